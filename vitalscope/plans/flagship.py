@@ -1,0 +1,87 @@
+"""The end-to-end held-out check on generated noisy vitals.
+
+Keys come from an existing table (order keys), vitals are drawn per class
+with keyed draws, about 15% of labels are flipped, the table is split 70/10/20
+by class, standardised from its train rows, and its test rows are scored by a
+fixed linear scorer: m = mean of the six scaled vitals, probabilities =
+softmax(-4m - 2, 0, 4m - 2).  Everything is built-in expressions, so the whole
+job stays inside generated code apart from the split's rank windows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vitalscope.functions.arrays import argmax
+from vitalscope.operators import evaluate as ev
+from vitalscope.operators.prepare import (apply_scaler, fit_scaler, flip_labels, generate_by_class,
+                                          scaler_to_dict, stratified_split)
+from vitalscope.operators.profile import class_weights
+from vitalscope.plans.common import risk_names
+from vitalscope.sources.tables import LABEL, VITALS, read_table
+
+
+def generate_noisy_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Noisy vitals keyed by order key: class ``k mod 3``, ~15% mislabelled."""
+    keys = read_table(spark, tables_dir, "orders").select("o_orderkey")
+    return flip_labels(generate_by_class(keys, "o_orderkey"), "row_id")
+
+
+def generate_vitals_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balanced labelled vitals keyed by patient id, with class names."""
+    keys = read_table(spark, tables_dir, "patients").select("patient_id")
+    names = risk_names(spark, tables_dir)
+    gen = generate_by_class(keys, "patient_id")
+    name_map = F.create_map(*[x for k, v in sorted(names.items()) for x in (F.lit(k), F.lit(v))])
+    return gen.withColumn("RiskLabel", F.try_element_at(name_map, F.col(LABEL)))
+
+
+def fixed_scorer(df: DataFrame, scaler: dict) -> DataFrame:
+    """softmax(-4m - 2, 0, 4m - 2) with m the mean of the scaled vitals."""
+    z = apply_scaler(df, scaler, prefix="_z_")
+    m = sum((F.col("_z_" + f) for f in VITALS), F.lit(0.0)) / F.lit(float(len(VITALS)))
+    z = z.withColumn("_m", m)
+    logits = [F.lit(-4.0) * F.col("_m") - 2.0, F.lit(0.0), F.lit(4.0) * F.col("_m") - 2.0]
+    top = F.greatest(*logits)
+    exps = [F.exp(lg - top) for lg in logits]
+    total = exps[0] + exps[1] + exps[2]
+    prob = F.array(*[e / total for e in exps])
+    return (z.withColumn("probability", prob)
+            .drop("_m", *["_z_" + f for f in VITALS])
+            .withColumns({"prediction": argmax(F.col("probability")),
+                          "confidence": F.array_max("probability")}))
+
+
+def flagship_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored held-out rows (``label``, ``probability``, ``prediction``)."""
+    noisy = generate_noisy_vitals(spark, tables_dir)
+    split = stratified_split(noisy, "row_id", LABEL, "split").persist()
+    scaler = scaler_to_dict(fit_scaler(split.filter(F.col("split") == "train")))
+    test = split.filter(F.col("split") == "test").withColumnRenamed(LABEL, "label")
+    return fixed_scorer(test, scaler)
+
+
+def flagship_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion counts of the fixed scorer on held-out noisy vitals."""
+    return ev.confusion_matrix(flagship_scored(spark, tables_dir), [])
+
+
+def flagship_precision_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-class precision, recall and F1 on held-out noisy vitals."""
+    conf = ev.confusion_matrix(flagship_scored(spark, tables_dir), [])
+    rep = ev.classification_report(conf, [], risk_names(spark, tables_dir))
+    return rep.orderBy("_o").drop("_o")
+
+
+def stratified_split_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stratified split on a string label: orders by status."""
+    orders = read_table(spark, tables_dir, "orders").select("o_orderkey", "o_orderstatus") \
+        .filter(F.col("o_orderstatus").isNotNull())
+    return stratified_split(orders, "o_orderkey", "o_orderstatus", "split")
+
+
+def class_weights_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balanced class weights of the document quality label."""
+    labels = read_table(spark, tables_dir, "labels").select("quality")
+    return class_weights(labels, "quality")
