@@ -129,7 +129,7 @@ def stratified_split(df: DataFrame, key: str, label: str, tag: str = "split",
     split = (F.when(F.col("_rank") < F.element_at(t_map, F.col(label)), F.lit("test"))
              .when(F.col("_rank") < F.element_at(tv_map, F.col(label)), F.lit("validation"))
              .otherwise(F.lit("train")))
-    return ranked.withColumn("split", split).drop("_u", "_rank")
+    return ranked.withColumn("split", split).select(*df.columns, "split")
 
 
 # --- permutations ---------------------------------------------------------------------

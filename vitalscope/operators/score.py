@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from vitalscope.functions import network
+from vitalscope.functions import network, ship_by_value
 from vitalscope.functions.arrays import argmax
 from vitalscope.operators.prepare import apply_scaler
 from vitalscope.sources.tables import VITALS
@@ -22,6 +22,7 @@ from vitalscope.sources.tables import VITALS
 
 def network_udf(params: dict, n_classes: int = 3):
     """Pandas UDF: scaled feature columns -> struct of class probabilities."""
+    ship_by_value(network)
     names = [f"p{k}" for k in range(n_classes)]
     schema = StructType([StructField(n, DoubleType()) for n in names])
     weights = {k: np.asarray(v, dtype=np.float64) for k, v in params.items()}
