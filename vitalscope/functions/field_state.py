@@ -1,0 +1,43 @@
+"""Per-request state kernel of the streaming field confusion matrix."""
+
+from __future__ import annotations
+
+import json
+
+import pandas as pd
+
+VALID = {0, 1, 2}
+DELTA_SCHEMA = "model_version string, label int, prediction int, delta long"
+STATE_SCHEMA = "recorded_us long, outcome_id long, label int, predictions string"
+
+
+def _cells(label, predictions: dict):
+    if label is None or label not in VALID:
+        return []
+    return [(v, label, p) for v, p in predictions.items()]
+
+
+def update_request(key, frames, state):
+    """Fold a request's new events into its state and emit cell deltas."""
+    if state.exists:
+        rec_us, oid, label, preds = state.get
+        preds = json.loads(preds)
+        label = None if label is None or pd.isna(label) else int(label)
+    else:
+        rec_us, oid, label, preds = None, None, None, {}
+    before = _cells(label, preds)
+    for pdf in frames:
+        for row in pdf.itertuples(index=False):
+            if row.kind == "p":
+                if pd.notna(row.prediction):
+                    preds[str(row.model_version)] = int(row.prediction)
+            else:
+                cand = (int(row.recorded_us), int(row.outcome_id))
+                if rec_us is None or cand > (rec_us, oid):
+                    rec_us, oid = cand
+                    label = None if pd.isna(row.label) else int(row.label)
+    after = _cells(label, preds)
+    state.update((rec_us, oid, label, json.dumps(preds, sort_keys=True)))
+    out = [(v, lab, p, -1) for v, lab, p in before] + [(v, lab, p, 1) for v, lab, p in after]
+    if out:
+        yield pd.DataFrame(out, columns=["model_version", "label", "prediction", "delta"])
