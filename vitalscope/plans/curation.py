@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalscope.operators import curate
+from vitalscope.plans import reference_sql as rs
 from vitalscope.plans.common import current_records, risk_names, training_rows
 from vitalscope.operators.prepare import decode_labels as _decode
 from vitalscope.sources.storage import cut_lineage, output_path, path_exists, write_table
@@ -90,3 +91,50 @@ def decode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def curated_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training_rows(spark, tables_dir)
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------
+
+_INVALID_REASON = (f"CASE WHEN NOT ({rs.ALL_VITALS_PRESENT}) THEN 'missing_vital' "
+                   "WHEN NOT coalesce(RiskLevel IN (0, 1, 2), false) THEN 'bad_label' END")
+
+INGEST_VITALS_SQL = f"WITH {rs.CURATED_CTES} SELECT * FROM train_rows"
+
+QUARANTINE_VITALS_SQL = f"""
+WITH {rs.CURATED_CTES},
+nv AS (SELECT record_id, count(DISTINCT ingested_at)::BIGINT AS n_versions FROM raw GROUP BY 1),
+q AS (SELECT cur.*, {_INVALID_REASON} AS reason FROM cur)
+SELECT q.record_id, q.reason, q.ingested_at, nv.n_versions
+FROM q JOIN nv USING (record_id) WHERE q.reason IS NOT NULL
+"""
+
+INGEST_VITALS_REPORT_SQL = f"""
+WITH {rs.CURATED_CTES},
+nv AS (SELECT record_id, count(DISTINCT ingested_at) AS n_versions FROM raw GROUP BY 1),
+q AS (SELECT cur.*, {_INVALID_REASON} AS reason FROM cur)
+SELECT (SELECT count(*) FROM raw)::BIGINT AS n_rows,
+       ((SELECT count(*) FROM raw) - (SELECT count(*) FROM (SELECT DISTINCT * FROM raw)))::BIGINT AS n_copies,
+       (SELECT count(*) FROM cur)::BIGINT AS n_records,
+       (SELECT count(*) FROM nv WHERE n_versions > 1)::BIGINT AS n_corrected,
+       (SELECT count(*) FROM q WHERE reason IS NULL)::BIGINT AS n_curated,
+       (SELECT count(*) FROM q WHERE reason = 'missing_vital')::BIGINT AS n_missing_vital,
+       (SELECT count(*) FROM q WHERE reason = 'bad_label')::BIGINT AS n_bad_label
+"""
+
+UPSERT_OUTCOMES_SQL = """
+SELECT request_id, outcome_id, recorded_at, RiskLevel, status, recorded_by,
+       (count(*) OVER (PARTITION BY request_id))::BIGINT AS n_versions
+FROM outcomes WHERE request_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY recorded_at DESC, outcome_id DESC) = 1
+"""
+
+TABLE_SHAPE_SQL = f"""
+WITH {rs.CURATED_CTES}
+SELECT (SELECT count(*) FROM vitals)::BIGINT AS n_rows, (SELECT count(*) FROM cur)::BIGINT AS n_records,
+       (SELECT count(*) FROM train_rows)::BIGINT AS n_training, 14::INTEGER AS n_columns
+"""
+
+DECODE_LABELS_SQL = f"""
+WITH {rs.CURATED_CTES}
+SELECT cur.record_id, cur.RiskLevel, r.class_name FROM cur LEFT JOIN risk_levels r ON r.RiskLevel = cur.RiskLevel
+"""

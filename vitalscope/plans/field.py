@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalscope.plans import reference_sql as rs
 from vitalscope.functions.arrays import argmax, clipped_log_loss
 from vitalscope.operators import curate
 from vitalscope.operators import evaluate as ev
@@ -190,3 +191,145 @@ def field_monitoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = output_path(spark, tables_dir, "field_monitoring")
     write_table(out, path)
     return spark.read.parquet(path)
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------
+
+_F = rs.FIELD_SCORED_CTES
+
+FIELD_SCORED_SQL = f"WITH {_F} SELECT * FROM scored"
+
+PREDICT_CLASS_SQL = """
+SELECT request_id, model_version, (list_position(p, list_max(p)) - 1)::INTEGER AS prediction, list_max(p) AS confidence
+FROM (SELECT request_id, model_version, any_value(probability) AS p FROM app_predictions
+      WHERE probability IS NOT NULL GROUP BY 1, 2)
+"""
+
+EVALUATE_SQL = f"""
+WITH {_F},
+m AS (SELECT model_version, count(*)::BIGINT AS n_rows, avg((prediction = label)::INTEGER::DOUBLE) AS accuracy,
+             avg(-ln(least(greatest(probability[label + 1], 1e-7), 1 - 1e-7))) AS cross_entropy
+      FROM scored GROUP BY 1),
+pen AS (SELECT model_version, 0.001 * sum(value * value) AS l2_penalty FROM model_weights
+        WHERE tensor = 'kernel' AND layer IN (0, 2) GROUP BY 1)
+SELECT m.model_version, n_rows, accuracy, cross_entropy, coalesce(l2_penalty, 0) AS l2_penalty,
+       cross_entropy + coalesce(l2_penalty, 0) AS loss
+FROM m LEFT JOIN pen USING (model_version)
+"""
+
+GRADE_ACCURACY_SQL = f"""
+WITH {_F}, a AS (SELECT model_version, avg((prediction = label)::INTEGER::DOUBLE) AS accuracy FROM scored GROUP BY 1)
+SELECT model_version, accuracy,
+       CASE WHEN accuracy >= 0.85 THEN 'GOOD' WHEN accuracy >= 0.75 THEN 'FAIR' ELSE 'POOR' END AS grade FROM a
+"""
+
+_CONF = f"{_F}, {rs.confusion_sql('scored', ['model_version'])}"
+
+CONFUSION_MATRIX_SQL = f"WITH {_CONF} SELECT model_version, label, prediction, n FROM conf"
+
+CONFUSION_NORMALIZED_SQL = f"""
+WITH {_CONF}
+SELECT model_version, label, prediction, n / nullif(sum(n) OVER (PARTITION BY model_version, label), 0) AS share
+FROM conf
+"""
+
+CLASSIFICATION_REPORT_SQL = f"WITH {_CONF} {rs.report_sql(['model_version'])}"
+
+_OVR = f"""{_F},
+m AS (SELECT model_version, label, unnest(range(3)) AS class, unnest(probability) AS score FROM scored),
+c AS (SELECT model_version, class::INTEGER AS class, score, count(*) FILTER (WHERE label = class) AS pos,
+             count(*) FILTER (WHERE label <> class) AS neg FROM m GROUP BY ALL),
+run AS (SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp,
+               row_number() OVER w - 1 AS idx
+        FROM c WINDOW w AS (PARTITION BY model_version, class ORDER BY score DESC ROWS UNBOUNDED PRECEDING))
+"""
+
+ROC_AUC_SQL = f"""
+WITH {_OVR},
+a AS (SELECT model_version, class, sum(pos) AS P, sum(neg) AS N, sum(neg * (2 * (tp - pos) + pos)) AS area
+      FROM run GROUP BY ALL),
+g AS (SELECT DISTINCT model_version, r.class::INTEGER AS class FROM scored, range(3) r(class))
+SELECT g.model_version, g.class, coalesce(P, 0)::BIGINT AS n_pos, coalesce(N, 0)::BIGINT AS n_neg,
+       CASE WHEN P > 0 AND N > 0 THEN area / (2.0 * P * N) END AS auc
+FROM g LEFT JOIN a USING (model_version, class)
+"""
+
+ROC_CURVE_SQL = f"""
+WITH {_OVR},
+tot AS (SELECT model_version, class, sum(pos) AS P, sum(neg) AS N, max(idx) AS last FROM run GROUP BY ALL
+        HAVING sum(pos) > 0 AND sum(neg) > 0),
+nb AS (SELECT r.*, t.P, t.N, t.last, lag(tp) OVER w AS tp_prev, lag(fp) OVER w AS fp_prev,
+              lead(tp) OVER w AS tp_next, lead(fp) OVER w AS fp_next
+       FROM run r JOIN tot t USING (model_version, class)
+       WINDOW w AS (PARTITION BY model_version, class ORDER BY idx)),
+kept AS (SELECT * FROM nb WHERE NOT (idx > 0 AND idx < last AND fp_next - 2 * fp + fp_prev = 0
+                                     AND tp_next - 2 * tp + tp_prev = 0))
+SELECT model_version, class, 0 AS point_index, 'inf'::DOUBLE AS threshold, 0.0 AS fpr, 0.0 AS tpr FROM tot
+UNION ALL
+SELECT model_version, class, (row_number() OVER (PARTITION BY model_version, class ORDER BY score DESC))::INTEGER,
+       score, fp / N, tp / P FROM kept
+"""
+
+CONFIDENCE_HISTOGRAM_SQL = f"""
+WITH {_F},
+d AS (SELECT *, prediction = label AS correct FROM scored),
+kinds AS (SELECT DISTINCT model_version, k.correct FROM scored, (VALUES (true), (false)) k(correct)),
+r0 AS (SELECT kinds.model_version, kinds.correct, min(d.confidence) AS lo, max(d.confidence) AS hi
+       FROM kinds LEFT JOIN d USING (model_version, correct) GROUP BY ALL),
+r AS (SELECT model_version, correct,
+             CASE WHEN lo IS NULL THEN 0.0 WHEN lo = hi THEN lo - 0.5 ELSE lo END AS lo,
+             CASE WHEN hi IS NULL THEN 1.0 WHEN lo = hi THEN hi + 0.5 ELSE hi END AS hi FROM r0),
+b AS (SELECT d.model_version, d.correct, least(floor((d.confidence - r.lo) / ((r.hi - r.lo) / 30)), 29)::INTEGER AS bin,
+             count(*) AS n
+      FROM d JOIN r USING (model_version, correct) GROUP BY ALL)
+SELECT r.model_version, r.correct, g.bin::INTEGER AS bin, r.lo + g.bin * (r.hi - r.lo) / 30 AS bin_start,
+       r.lo + (g.bin + 1) * (r.hi - r.lo) / 30 AS bin_end, coalesce(b.n, 0)::BIGINT AS n
+FROM r, range(30) g(bin) LEFT JOIN b ON b.model_version = r.model_version AND b.correct = r.correct AND b.bin = g.bin
+"""
+
+FILTER_OUTCOMES_SQL = f"""
+WITH {_F}
+SELECT request_id, model_version, label, prediction, confidence, prediction = label AS correct
+FROM scored WHERE prediction <> label
+"""
+
+MELT_PROBABILITIES_SQL = f"""
+WITH {_F}
+SELECT request_id, model_version, label, unnest(range(3))::INTEGER AS scored_class, unnest(probability) AS probability
+FROM scored
+"""
+
+PROBABILITY_BY_CLASS_SQL = f"""
+WITH {_F},
+vals AS (SELECT model_version, label, unnest(range(3))::INTEGER AS scored_class, unnest(probability) AS value
+         FROM scored)
+{rs.box_sql('vals', ['model_version', 'label', 'scored_class'])}
+"""
+
+PREDICTION_AGREEMENT_SQL = f"""
+WITH pc AS ({PREDICT_CLASS_SQL}),
+j AS (SELECT a.prediction AS pa, b.prediction AS pb FROM pc a JOIN pc b USING (request_id)
+      WHERE a.model_version = 'mh-2026.03' AND b.model_version = 'mh-2026.07')
+SELECT 'mh-2026.03' AS version_a, 'mh-2026.07' AS version_b, count(*)::BIGINT AS n_requests,
+       count(*) FILTER (WHERE pa <> pb)::BIGINT AS n_mismatch,
+       count(*) FILTER (WHERE pa <> pb) / nullif(count(*), 0) AS mismatch_share
+FROM j
+"""
+
+_RATES = """count(*)::BIGINT AS n_scored, avg((prediction = label)::INTEGER::DOUBLE) AS accuracy,
+       count(*) FILTER (WHERE label = 2 AND prediction = 2) / nullif(count(*) FILTER (WHERE label = 2), 0) AS recall_high"""
+
+FIELD_ACCURACY_BY_FACILITY_SQL = f"""
+WITH {_F}, req AS (SELECT request_id, any_value(facility_id) AS facility_id FROM score_requests GROUP BY 1)
+SELECT s.model_version, req.facility_id, f.facility_name, {_RATES}
+FROM scored s LEFT JOIN req USING (request_id) LEFT JOIN facilities f ON f.facility_id = req.facility_id
+GROUP BY s.model_version, req.facility_id, f.facility_name
+"""
+
+FIELD_MONITORING_SQL = f"""
+WITH {_F}, req AS (SELECT request_id, min(received_at) AS received_at FROM score_requests GROUP BY 1),
+m AS (SELECT s.model_version, date_trunc('month', req.received_at)::DATE AS month, {_RATES},
+             avg(s.confidence) AS mean_confidence
+      FROM scored s LEFT JOIN req USING (request_id) GROUP BY ALL)
+SELECT *, CASE WHEN accuracy >= 0.85 THEN 'GOOD' WHEN accuracy >= 0.75 THEN 'FAIR' ELSE 'POOR' END AS grade FROM m
+"""

@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalscope.plans import reference_sql as rs
 from vitalscope.functions.arrays import argmax
 from vitalscope.operators import evaluate as ev
-from vitalscope.operators.prepare import (apply_scaler, fit_scaler, flip_labels, generate_by_class,
+from vitalscope.operators.prepare import (CLASS_RANGES, apply_scaler, fit_scaler, flip_labels, generate_by_class,
                                           scaler_to_dict, stratified_split)
 from vitalscope.operators.profile import class_weights
 from vitalscope.plans.common import risk_names
-from vitalscope.sources.tables import LABEL, VITALS, read_table
+from vitalscope.sources.tables import LABEL, REAL_VITALS, VITALS, read_table
 
 
 def generate_noisy_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,3 +86,67 @@ def class_weights_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balanced class weights of the document quality label."""
     labels = read_table(spark, tables_dir, "labels").select("quality")
     return class_weights(labels, "quality")
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------
+
+def _draw_sql(key: str) -> str:
+    cols = []
+    for v, ranges in CLASS_RANGES.items():
+        u = rs.u_sql(repr(v), key)
+        cases = []
+        for c, (lo, hi) in enumerate(ranges):
+            if v in REAL_VITALS:
+                lo10, hi10 = round(lo * 10), round(hi * 10)
+                cases.append(f"WHEN {c} THEN ({lo10} + floor({u} * {hi10 - lo10} + 0.5)) / 10.0")
+            else:
+                cases.append(f"WHEN {c} THEN {lo} + floor({u} * {hi + 1 - lo})")
+        typ = "DOUBLE" if v in REAL_VITALS else "INTEGER"
+        cols.append(f"CAST(CASE ({key} % 3) {' '.join(cases)} END AS {typ}) AS {v}")
+    return ", ".join(cols)
+
+
+GENERATE_NOISY_VITALS_SQL = f"""
+SELECT o_orderkey AS row_id, {_draw_sql('o_orderkey')},
+       CAST(CASE WHEN {rs.u_sql("'flip'", 'o_orderkey')} < 0.15
+                 THEN ((o_orderkey % 3) + 1 + floor(2 * {rs.u_sql("'to'", 'o_orderkey')})) % 3
+                 ELSE o_orderkey % 3 END AS INTEGER) AS RiskLevel
+FROM orders
+"""
+
+GENERATE_BY_CLASS_SQL = f"""
+SELECT g.*, r.class_name AS RiskLabel FROM (
+  SELECT patient_id AS row_id, {_draw_sql('patient_id')}, CAST(patient_id % 3 AS INTEGER) AS RiskLevel
+  FROM patients) g LEFT JOIN risk_levels r ON r.RiskLevel = g.RiskLevel
+"""
+
+STRATIFIED_SPLIT_ORDERS_SQL = f"""
+WITH ord AS (SELECT o_orderkey, o_orderstatus FROM orders WHERE o_orderstatus IS NOT NULL),
+{rs.split_ctes('ord', 'o_orderkey', 'o_orderstatus')}
+SELECT o_orderkey, o_orderstatus, split FROM split_rows
+"""
+
+CLASS_WEIGHTS_QUALITY_SQL = """
+SELECT quality, count(*)::BIGINT AS n, sum(count(*)) OVER () / (count(*) OVER () * count(*)) AS weight
+FROM labels WHERE quality IS NOT NULL GROUP BY quality
+"""
+
+_FLAGSHIP_CTES = f"""
+noisy AS ({GENERATE_NOISY_VITALS_SQL}),
+{rs.split_ctes('noisy', 'row_id', 'RiskLevel')},
+sc_fit AS (SELECT {', '.join(f"avg({v}::DOUBLE) AS m_{v}, coalesce(nullif(stddev_pop({v}::DOUBLE), 0), 1) AS s_{v}" for v in VITALS)}
+           FROM split_rows WHERE split = 'train'),
+mz AS (SELECT t.RiskLevel AS label, ({' + '.join(f"({v} - m_{v}) / s_{v}" for v in VITALS)}) / 6.0 AS m
+       FROM split_rows t, sc_fit WHERE t.split = 'test'),
+pr AS (SELECT label, exp(-4 * m - 2 - greatest(-4 * m - 2, 0, 4 * m - 2)) AS e0,
+              exp(0 - greatest(-4 * m - 2, 0, 4 * m - 2)) AS e1,
+              exp(4 * m - 2 - greatest(-4 * m - 2, 0, 4 * m - 2)) AS e2 FROM mz),
+fs AS (SELECT label, e0 / (e0 + e1 + e2) AS p0, e1 / (e0 + e1 + e2) AS p1, e2 / (e0 + e1 + e2) AS p2 FROM pr),
+flag_scored AS (SELECT label, CASE WHEN p0 >= p1 AND p0 >= p2 THEN 0 WHEN p1 >= p2 THEN 1 ELSE 2 END AS prediction
+                FROM fs),
+{rs.confusion_sql('flag_scored', [])}
+"""
+
+FLAGSHIP_CONFUSION_SQL = f"WITH {_FLAGSHIP_CTES} SELECT label, prediction, n FROM conf"
+
+FLAGSHIP_PRECISION_RECALL_SQL = f"WITH {_FLAGSHIP_CTES} {rs.report_sql([])}"

@@ -16,3 +16,14 @@ def history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def early_stop_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each logged run would stop under the stopping and rate rules."""
     return hist.early_stop_replay(read_table(spark, tables_dir, "run_epochs"))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------
+
+HISTORY_SUMMARY_SQL = """
+WITH cur AS (SELECT * FROM run_epochs
+             QUALIFY row_number() OVER (PARTITION BY run_id, epoch ORDER BY logged_at DESC) = 1)
+SELECT run_id, count(DISTINCT epoch)::INTEGER AS epochs_run, max(val_accuracy) AS max_val_accuracy,
+       min(val_loss) AS min_val_loss, arg_min(epoch, (val_loss, epoch))::INTEGER AS best_epoch
+FROM cur GROUP BY run_id
+"""

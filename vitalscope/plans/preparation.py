@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitalscope.plans import reference_sql as rs
 from vitalscope.functions.keyed import uniform
 from vitalscope.operators import prepare as prep
 from vitalscope.operators.profile import class_weights as _weights
@@ -89,3 +90,69 @@ def permute_column(spark: SparkSession, tables_dir: str, feature: str = "Systoli
         raise ValueError(f"unknown vital {feature}")
     rows = training_rows(spark, tables_dir).select("record_id", *VITALS, LABEL)
     return prep.permute_column(rows, "record_id", feature)
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------
+
+_SPLIT = f"{rs.CURATED_CTES}, {rs.split_ctes('train_rows', 'record_id', 'RiskLevel')}"
+
+STRATIFIED_SPLIT_SQL = f"WITH {_SPLIT} SELECT record_id, RiskLevel, split FROM split_rows"
+
+SPLIT_SUMMARY_SQL = f"""
+WITH {_SPLIT}, names(split, o) AS (VALUES ('train', 0), ('validation', 1), ('test', 2)),
+c AS (SELECT split, count(*) AS n FROM split_rows GROUP BY 1)
+SELECT names.split, coalesce(c.n, 0)::BIGINT AS n, 100.0 * coalesce(c.n, 0) / sum(c.n) OVER () AS pct
+FROM names LEFT JOIN c USING (split) ORDER BY names.o
+"""
+
+CLASS_WEIGHTS_SQL = f"""
+WITH {_SPLIT}
+SELECT RiskLevel, count(*)::BIGINT AS n, sum(count(*)) OVER () / (count(*) OVER () * count(*)) AS weight
+FROM split_rows WHERE split = 'train' GROUP BY RiskLevel
+"""
+
+FIT_SCALER_SQL = f"WITH {_SPLIT} " + " UNION ALL ".join(
+    f"SELECT '{v}' AS feature, {i}::INTEGER AS position, avg({v}::DOUBLE) AS mean, "
+    f"coalesce(nullif(stddev_pop({v}::DOUBLE), 0), 1) AS scale FROM split_rows WHERE split = 'train'"
+    for i, v in enumerate(VITALS))
+
+APPLY_SCALER_SQL = f"""
+WITH {rs.CURATED_CTES}, sp AS (SELECT * FROM scaler_params WHERE model_version = 'mh-2026.07')
+SELECT record_id, {', '.join(f"({v}::DOUBLE - sp.mean[list_position(sp.feature_names, '{v}')]) / sp.scale[list_position(sp.feature_names, '{v}')] AS {v}" for v in VITALS)}
+FROM train_rows, sp
+"""
+
+ASSEMBLE_FEATURES_SQL = f"""
+WITH {rs.CURATED_CTES}
+SELECT record_id, [{', '.join(f"{v}::FLOAT" for v in VITALS)}] AS features, RiskLevel AS label FROM train_rows
+"""
+
+BINARIZE_LABELS_SQL = f"""
+WITH {rs.CURATED_CTES}
+SELECT record_id, RiskLevel, (RiskLevel = 0)::INTEGER AS is_low, (RiskLevel = 1)::INTEGER AS is_moderate,
+       (RiskLevel = 2)::INTEGER AS is_high
+FROM train_rows
+"""
+
+SHUFFLE_ROWS_SQL = f"""
+WITH {rs.CURATED_CTES}
+SELECT record_id, (row_number() OVER (ORDER BY {rs.u_sql("'shuffle'", 'record_id')}, record_id) - 1)::BIGINT AS position
+FROM train_rows
+"""
+
+HEAD_ROWS_SQL = f"""
+WITH {rs.CURATED_CTES},
+pos AS (SELECT record_id, (row_number() OVER (ORDER BY {rs.u_sql("'shuffle'", 'record_id')}, record_id) - 1)::BIGINT AS position
+        FROM train_rows)
+SELECT pos.position, t.record_id, {', '.join(f't.{v}' for v in VITALS)}, t.RiskLevel
+FROM pos JOIN train_rows t USING (record_id) WHERE pos.position < 5
+"""
+
+PERMUTE_COLUMN_SQL = f"""
+WITH {rs.CURATED_CTES},
+a AS (SELECT *, row_number() OVER (ORDER BY record_id) AS pos FROM train_rows),
+b AS (SELECT SystolicBP AS donor, row_number() OVER (ORDER BY {rs.u_sql("'perm_SystolicBP'", 'record_id')}, record_id) AS pos
+      FROM train_rows)
+SELECT a.record_id, a.Age, b.donor AS SystolicBP, a.DiastolicBP, a.BloodGlucose, a.BodyTemp, a.HeartRate, a.RiskLevel
+FROM a JOIN b USING (pos)
+"""

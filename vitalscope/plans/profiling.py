@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitalscope.plans import reference_sql as rs
 from vitalscope.operators import profile as prof
 from vitalscope.plans.common import current_records, risk_names, training_rows
 from vitalscope.plans.curation import table_shape
@@ -102,3 +103,80 @@ def profile_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
                       ("table_shape", table_shape)]:
         write_table(job(spark, tables_dir), output_path(spark, tables_dir, "profile", name))
     return describe_features(spark, tables_dir)
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------
+
+def _r2(x: str) -> str:
+    return f"floor(({x}) * 100 + 0.5) / 100"
+
+
+DESCRIBE_FEATURES_SQL = f"WITH {rs.CURATED_CTES} " + " UNION ALL ".join(
+    f"SELECT '{v}' AS feature, {i}::INTEGER AS position, count({v})::BIGINT AS count, "
+    f"{_r2(f'avg({v}::DOUBLE)')} AS mean, {_r2(f'stddev_samp({v}::DOUBLE)')} AS std, "
+    f"{_r2(f'min({v}::DOUBLE)')} AS min, {_r2(f'quantile_cont({v}::DOUBLE, 0.25)')} AS q25, "
+    f"{_r2(f'quantile_cont({v}::DOUBLE, 0.5)')} AS q50, {_r2(f'quantile_cont({v}::DOUBLE, 0.75)')} AS q75, "
+    f"{_r2(f'max({v}::DOUBLE)')} AS max FROM cur"
+    for i, v in enumerate(VITALS))
+
+_VALUES = f"""{rs.CURATED_CTES},
+vals AS (
+  SELECT RiskLevel, feature, value FROM (
+    UNPIVOT (SELECT RiskLevel, {', '.join(f'{v}::DOUBLE AS {v}' for v in VITALS)} FROM train_rows)
+    ON {', '.join(VITALS)} INTO NAME feature VALUE value))
+"""
+
+BOX_STATS_BY_CLASS_SQL = f"WITH {_VALUES} {rs.box_sql('vals', ['RiskLevel', 'feature'])}"
+
+DENSITY_BY_CLASS_SQL = f"""
+WITH {_VALUES},
+st AS (SELECT RiskLevel, feature, count(*) AS n, stddev_samp(value) AS sd, min(value) AS vmin, max(value) AS vmax
+       FROM vals GROUP BY ALL HAVING count(*) > 1 AND stddev_samp(value) > 0),
+bw AS (SELECT *, pow(n::DOUBLE, -0.2) * sd AS h FROM st),
+grid AS (SELECT bw.*, g.i AS grid_index, (vmin - 2 * h) + g.i * ((vmax + 2 * h) - (vmin - 2 * h)) / 99.0 AS x
+         FROM bw, range(100) g(i))
+SELECT grid.RiskLevel, grid.feature, grid.grid_index::INTEGER AS grid_index, grid.x,
+       sum(exp(-pow((grid.x - v.value) / grid.h, 2) / 2)) / (grid.n * grid.h * sqrt(2 * pi())) AS density
+FROM grid JOIN vals v ON v.RiskLevel = grid.RiskLevel AND v.feature = grid.feature
+GROUP BY grid.RiskLevel, grid.feature, grid.grid_index, grid.x, grid.n, grid.h
+"""
+
+
+def _corr_cell(a: int, b: int) -> str:
+    x, y = CORRELATION_COLUMNS[a], CORRELATION_COLUMNS[b]
+    if a == b:
+        r = f"CASE WHEN stddev_pop({x}::DOUBLE) > 0 THEN 1.0 END"
+    else:
+        r = (f"CASE WHEN stddev_pop({x}::DOUBLE) > 0 AND stddev_pop({y}::DOUBLE) > 0 THEN "
+             f"covar_pop({x}::DOUBLE, {y}::DOUBLE) / (stddev_pop({x}::DOUBLE) * stddev_pop({y}::DOUBLE)) END")
+    return (f"SELECT '{x}' AS row_var, '{y}' AS col_var, {a}::INTEGER AS row_index, {b}::INTEGER AS col_index, "
+            f"{r} AS r FROM train_rows")
+
+
+CORRELATION_MATRIX_SQL = f"WITH {rs.CURATED_CTES} " + " UNION ALL ".join(
+    _corr_cell(a, b) for a in range(len(CORRELATION_COLUMNS)) for b in range(a + 1))
+
+CLASS_COUNTS_SQL = f"""
+WITH {rs.CURATED_CTES}, c AS (SELECT RiskLevel, count(*) AS n FROM train_rows GROUP BY 1)
+SELECT r.RiskLevel, r.class_name, coalesce(c.n, 0)::BIGINT AS n, coalesce(c.n, 0) / sum(c.n) OVER () AS share
+FROM risk_levels r LEFT JOIN c USING (RiskLevel) ORDER BY r.RiskLevel
+"""
+
+CLASS_COUNTS_BY_FACILITY_SQL = f"""
+WITH {rs.CURATED_CTES},
+c AS (SELECT facility_id, count(*) FILTER (WHERE RiskLevel = 0) AS n_low,
+             count(*) FILTER (WHERE RiskLevel = 1) AS n_moderate, count(*) FILTER (WHERE RiskLevel = 2) AS n_high
+      FROM train_rows GROUP BY 1)
+SELECT f.facility_id, f.facility_name, f.level, coalesce(n_low, 0)::BIGINT AS n_low,
+       coalesce(n_moderate, 0)::BIGINT AS n_moderate, coalesce(n_high, 0)::BIGINT AS n_high,
+       (coalesce(n_low, 0) + coalesce(n_moderate, 0) + coalesce(n_high, 0))::BIGINT AS n_total
+FROM facilities f LEFT JOIN c USING (facility_id)
+"""
+
+RISK_MIX_BY_DISTRICT_MONTH_SQL = f"""
+WITH {rs.CURATED_CTES},
+pd AS (SELECT patient_id, nullif(lower(trim(regexp_replace(district, '\\s+', ' ', 'g'))), '') AS district FROM patients),
+c AS (SELECT pd.district, date_trunc('month', t.measured_at)::DATE AS month, t.RiskLevel, count(*) AS n
+      FROM train_rows t LEFT JOIN pd USING (patient_id) GROUP BY ALL)
+SELECT district, month, RiskLevel, n::BIGINT AS n, n / sum(n) OVER (PARTITION BY district, month) AS share FROM c
+"""

@@ -299,3 +299,16 @@ def diagnose_model(spark: SparkSession, tables_dir: str, model_version: str = DE
     conf.unpersist()
     importance.unpersist()
     return out
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------
+
+INVALID_REQUESTS_SQL = """
+WITH d AS (SELECT request_id, any_value(vitals) AS vitals FROM score_requests GROUP BY 1),
+r AS (SELECT request_id,
+             CASE WHEN vitals IS NULL THEN 'missing' WHEN len(vitals) <> 6 THEN 'wrong_length'
+                  WHEN list_bool_or([x IS NULL OR isnan(x) FOR x IN vitals]) THEN 'null_item' END AS reason,
+             CASE WHEN vitals IS NOT NULL THEN len(vitals) END::INTEGER AS n_items
+      FROM d)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
