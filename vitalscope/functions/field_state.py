@@ -14,7 +14,7 @@ STATE_SCHEMA = "recorded_us long, outcome_id long, label int, predictions string
 def _cells(label, predictions: dict):
     if label is None or label not in VALID:
         return []
-    return [(v, label, p) for v, p in predictions.items()]
+    return [(v, label, p) for v, (_, p) in predictions.items()]
 
 
 def update_request(key, frames, state):
@@ -30,7 +30,10 @@ def update_request(key, frames, state):
         for row in pdf.itertuples(index=False):
             if row.kind == "p":
                 if pd.notna(row.prediction):
-                    preds[str(row.model_version)] = int(row.prediction)
+                    logged = int(row.recorded_us)
+                    old = preds.get(str(row.model_version))
+                    if old is None or logged < old[0]:
+                        preds[str(row.model_version)] = [logged, int(row.prediction)]
             else:
                 cand = (int(row.recorded_us), int(row.outcome_id))
                 if rec_us is None or cand > (rec_us, oid):

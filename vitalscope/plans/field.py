@@ -28,9 +28,11 @@ VERSION_A, VERSION_B = "mh-2026.03", "mh-2026.07"
 def predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct logged predictions with a probability vector."""
     preds = read_table(spark, tables_dir, "app_predictions").select(
-        "request_id", "model_version", "probability").filter(F.col("probability").isNotNull())
-    # rows equal in (request_id, model_version) are copies of one another
-    return preds.dropDuplicates(["request_id", "model_version"])
+        "request_id", "model_version", "probability", "logged_at").filter(F.col("probability").isNotNull())
+    # Rows equal in (request_id, model_version) are copies; the earliest
+    # logged one is kept, which is deterministic even if copies differ.
+    return preds.groupBy("request_id", "model_version").agg(
+        F.min_by("probability", "logged_at").alias("probability"))
 
 
 def predict_class(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,7 +160,7 @@ def prediction_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def request_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request: its facility and earliest arrival."""
     return read_table(spark, tables_dir, "score_requests").groupBy("request_id").agg(
-        F.first("facility_id").alias("facility_id"), F.min("received_at").alias("received_at"))
+        F.min_by("facility_id", "received_at").alias("facility_id"), F.min("received_at").alias("received_at"))
 
 
 def _field_rates(df: DataFrame, group: list[str]) -> DataFrame:
@@ -201,7 +203,7 @@ FIELD_SCORED_SQL = f"WITH {_F} SELECT * FROM scored"
 
 PREDICT_CLASS_SQL = """
 SELECT request_id, model_version, (list_position(p, list_max(p)) - 1)::INTEGER AS prediction, list_max(p) AS confidence
-FROM (SELECT request_id, model_version, any_value(probability) AS p FROM app_predictions
+FROM (SELECT request_id, model_version, arg_min(probability, logged_at) AS p FROM app_predictions
       WHERE probability IS NOT NULL GROUP BY 1, 2)
 """
 
@@ -320,7 +322,7 @@ _RATES = """count(*)::BIGINT AS n_scored, avg((prediction = label)::INTEGER::DOU
        count(*) FILTER (WHERE label = 2 AND prediction = 2) / nullif(count(*) FILTER (WHERE label = 2), 0) AS recall_high"""
 
 FIELD_ACCURACY_BY_FACILITY_SQL = f"""
-WITH {_F}, req AS (SELECT request_id, any_value(facility_id) AS facility_id FROM score_requests GROUP BY 1)
+WITH {_F}, req AS (SELECT request_id, arg_min_null(facility_id, received_at) AS facility_id FROM score_requests GROUP BY 1)
 SELECT s.model_version, req.facility_id, f.facility_name, {_RATES}
 FROM scored s LEFT JOIN req USING (request_id) LEFT JOIN facilities f ON f.facility_id = req.facility_id
 GROUP BY s.model_version, req.facility_id, f.facility_name

@@ -59,7 +59,7 @@ split_rows AS (
 # request's current confirmed class.
 FIELD_SCORED_CTES = """
 preds AS (
-  SELECT request_id, model_version, any_value(probability) AS probability
+  SELECT request_id, model_version, arg_min(probability, logged_at) AS probability
   FROM app_predictions WHERE probability IS NOT NULL GROUP BY 1, 2),
 cur_out AS (
   SELECT request_id, RiskLevel FROM outcomes WHERE request_id IS NOT NULL

@@ -93,10 +93,12 @@ def score_demo_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- app requests ---------------------------------------------------------------------
 
 def distinct_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per request: earliest arrival; retries share the payload."""
+    """One row per request at its earliest arrival, with that arrival's
+    payload (retries repeat it; taking the first keeps the result unique
+    even if a retry differs)."""
     req = read_table(spark, tables_dir, "score_requests")
     return req.groupBy("request_id").agg(F.min("received_at").alias("received_at"),
-                                         F.first("vitals").alias("vitals"))
+                                         F.min_by("vitals", "received_at").alias("vitals"))
 
 
 def invalid_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -304,7 +306,7 @@ def diagnose_model(spark: SparkSession, tables_dir: str, model_version: str = DE
 # --- reference SQL (DuckDB) ------------------------------------------------------
 
 INVALID_REQUESTS_SQL = """
-WITH d AS (SELECT request_id, any_value(vitals) AS vitals FROM score_requests GROUP BY 1),
+WITH d AS (SELECT request_id, arg_min_null(vitals, received_at) AS vitals FROM score_requests GROUP BY 1),
 r AS (SELECT request_id,
              CASE WHEN vitals IS NULL THEN 'missing' WHEN len(vitals) <> 6 THEN 'wrong_length'
                   WHEN list_bool_or([x IS NULL OR isnan(x) FOR x IN vitals]) THEN 'null_item' END AS reason,

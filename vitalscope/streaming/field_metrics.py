@@ -29,7 +29,8 @@ EVENT_COLUMNS = ["request_id", "kind", "model_version", "prediction", "recorded_
 def prediction_events(preds: DataFrame) -> DataFrame:
     return preds.filter(F.col("probability").isNotNull()).select(
         "request_id", F.lit("p").alias("kind"), "model_version",
-        argmax(F.col("probability")).alias("prediction"), F.lit(None).cast("bigint").alias("recorded_us"),
+        argmax(F.col("probability")).alias("prediction"),
+        F.unix_micros(F.col("logged_at").cast("timestamp")).alias("recorded_us"),
         F.lit(None).cast("bigint").alias("outcome_id"), F.lit(None).cast("int").alias("label"))
 
 
