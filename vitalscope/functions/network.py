@@ -66,13 +66,23 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
+def dense(x: np.ndarray, kernel: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """x @ kernel + bias, accumulated input by input in a fixed order, so a
+    row's result does not depend on how many rows share its batch (a BLAS
+    product may round differently for different batch shapes)."""
+    out = np.broadcast_to(bias, (x.shape[0], kernel.shape[1])).copy()
+    for i in range(kernel.shape[0]):
+        out += x[:, i:i + 1] * kernel[i]
+    return out
+
+
 def forward(z: np.ndarray, p: dict) -> np.ndarray:
     """Inference pass (no dropout, stored batch statistics)."""
-    h1 = np.maximum(z @ p["0/kernel"] + p["0/bias"], 0.0)
+    h1 = np.maximum(dense(z, p["0/kernel"], p["0/bias"]), 0.0)
     n = p["1/gamma"] * (h1 - p["1/moving_mean"]) / np.sqrt(p["1/moving_variance"] + BN_EPSILON) \
         + p["1/beta"]
-    h2 = np.maximum(n @ p["2/kernel"] + p["2/bias"], 0.0)
-    return softmax(h2 @ p["3/kernel"] + p["3/bias"])
+    h2 = np.maximum(dense(n, p["2/kernel"], p["2/bias"]), 0.0)
+    return softmax(dense(h2, p["3/kernel"], p["3/bias"]))
 
 
 def round_half_away(x: np.ndarray) -> np.ndarray:
