@@ -119,6 +119,11 @@ def one_vs_rest(scored: DataFrame, group: list[str], n_classes: int = 3) -> Data
             .withColumn("class", F.col("class").cast("int")))
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    from vitalscope.sources.storage import cut_lineage
+    return cut_lineage(df.sparkSession, df)
+
+
 def roc_auc(scored: DataFrame, group: list[str], n_classes: int = 3,
             rows_per_bucket: int | None = None) -> DataFrame:
     """Exact area under each one-against-the-rest curve, ties counting half.
@@ -126,7 +131,7 @@ def roc_auc(scored: DataFrame, group: list[str], n_classes: int = 3,
     AUC = sum over scores of neg * (2 * tp_before + pos) / (2 * P * N), where
     tp_before counts positives with a strictly higher score: a distributed
     running sum over the distinct scores."""
-    counts = one_vs_rest(scored, group, n_classes)
+    counts = _materialise(one_vs_rest(scored, group, n_classes))
     ranked = _descending_running(counts, [*group, "class"], rows_per_bucket)
     area = ranked.groupBy(*group, "class").agg(
         F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
@@ -163,8 +168,11 @@ def roc_curve(scored: DataFrame, group: list[str], n_classes: int = 3,
     +infinity.  Neighbours are found by an equi-join on the point index, and
     kept points are renumbered by a second distributed ranking."""
     g = [*group, "class"]
-    counts = one_vs_rest(scored, group, n_classes)
-    pts = _descending_running(counts, g, rows_per_bucket)
+    # Distinct scores per class are read several times below (count,
+    # quantiles, ranking, neighbours): materialise them once in the
+    # checkpoint folder, which also cuts the lineage.
+    counts = _materialise(one_vs_rest(scored, group, n_classes))
+    pts = _materialise(_descending_running(counts, g, rows_per_bucket))
     totals = pts.groupBy(*g).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
                                  F.max("_idx").alias("_last"))
     pts = pts.join(totals.filter((F.col("P") > 0) & (F.col("N") > 0)), g)
@@ -178,6 +186,7 @@ def roc_curve(scored: DataFrame, group: list[str], n_classes: int = 3,
         flat = ((F.col("fp_next") - 2 * F.col("fp") + F.col("fp_prev")) == 0) & \
                ((F.col("tp_next") - 2 * F.col("tp") + F.col("tp_prev")) == 0)
         pts = j.filter(~(interior & flat)).drop("tp_prev", "fp_prev", "tp_next", "fp_next")
+    pts = _materialise(pts)
     n = pts.count()
     buckets = bucket_count(n, rows_per_bucket) if rows_per_bucket else bucket_count(n)
     kept = running_totals(pts.drop("_idx"), g, [F.col("score").desc()],

@@ -12,7 +12,7 @@ from vitalscope.operators.profile import class_weights, split_summary
 from vitalscope.operators.score import predict_proba
 from vitalscope.operators.train import HISTORY_SCHEMA, TrainConfig, n_parameters, train_network
 from vitalscope.functions import mlp
-from vitalscope.plans.common import split_training_rows
+from vitalscope.plans.common import training_rows
 from vitalscope.sources import model_store as store
 from vitalscope.sources.storage import output_path, path_exists, write_table
 from vitalscope.sources.tables import LABEL, VITALS
@@ -30,7 +30,10 @@ def train_risk_model(spark: SparkSession, tables_dir: str, config: TrainConfig |
     Reruns resume from the last completed epoch stored for this input."""
     config = config or TrainConfig()
     base = output_path(spark, tables_dir, "training")
-    split = split_training_rows(spark, tables_dir).select("record_id", *VITALS, LABEL, "split").persist()
+    # The curated rows feed the class counts, the rank buckets and the split
+    # itself: cache them once for this job (released at the end).
+    curated = training_rows(spark, tables_dir).select("record_id", *VITALS, LABEL).persist()
+    split = prep.stratified_split(curated, "record_id", LABEL, "split").persist()
     train = split.filter(F.col("split") == "train")
 
     scaler_df = prep.fit_scaler(train, VITALS)
@@ -75,6 +78,7 @@ def train_risk_model(spark: SparkSession, tables_dir: str, config: TrainConfig |
     write_table(out.select("test_accuracy", ev.grade(F.col("test_accuracy")).alias("grade")), f"{base}/grade")
     write_table(out, f"{base}/summary")
     split.unpersist()
+    curated.unpersist()
     return spark.read.schema(RESULT_SCHEMA).parquet(f"{base}/summary")
 
 
