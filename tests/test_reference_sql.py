@@ -54,6 +54,8 @@ CASES = [
     (field.prediction_agreement, field.PREDICTION_AGREEMENT_SQL),
     (field.field_accuracy_by_facility, field.FIELD_ACCURACY_BY_FACILITY_SQL),
     (field.field_monitoring, field.FIELD_MONITORING_SQL),
+    (field.calibration_by_confidence, field.CALIBRATION_BY_CONFIDENCE_SQL),
+    (field.latency_by_app_version, field.LATENCY_BY_APP_VERSION_SQL),
     (field_metrics.field_metrics_stream, field.CONFUSION_MATRIX_SQL),
     (history.history_summary, history.HISTORY_SUMMARY_SQL),
     (scoring.invalid_requests, scoring.INVALID_REQUESTS_SQL),

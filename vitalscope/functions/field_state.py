@@ -27,20 +27,26 @@ def update_request(key, frames, state):
         rec_us, oid, label, preds = None, None, None, {}
     before = _cells(label, preds)
     for pdf in frames:
-        for row in pdf.itertuples(index=False):
-            if row.kind == "p":
-                if pd.notna(row.prediction):
-                    logged = int(row.recorded_us)
-                    old = preds.get(str(row.model_version))
+        kinds = pdf["kind"].tolist()
+        versions = pdf["model_version"].tolist()
+        predictions = pdf["prediction"].tolist()
+        times = pdf["recorded_us"].tolist()
+        outcome_ids = pdf["outcome_id"].tolist()
+        labels = pdf["label"].tolist()
+        for i, kind in enumerate(kinds):
+            if kind == "p":
+                if predictions[i] is not None and not pd.isna(predictions[i]):
+                    logged = int(times[i])
+                    old = preds.get(versions[i])
                     if old is None or logged < old[0]:
-                        preds[str(row.model_version)] = [logged, int(row.prediction)]
+                        preds[versions[i]] = [logged, int(predictions[i])]
             else:
-                cand = (int(row.recorded_us), int(row.outcome_id))
+                cand = (int(times[i]), int(outcome_ids[i]))
                 if rec_us is None or cand > (rec_us, oid):
                     rec_us, oid = cand
-                    label = None if pd.isna(row.label) else int(row.label)
+                    label = None if labels[i] is None or pd.isna(labels[i]) else int(labels[i])
     after = _cells(label, preds)
     state.update((rec_us, oid, label, json.dumps(preds, sort_keys=True)))
-    out = [(v, lab, p, -1) for v, lab, p in before] + [(v, lab, p, 1) for v, lab, p in after]
-    if out:
-        yield pd.DataFrame(out, columns=["model_version", "label", "prediction", "delta"])
+    if before != after:
+        rows = [(v, lab, p, -1) for v, lab, p in before] + [(v, lab, p, 1) for v, lab, p in after]
+        yield pd.DataFrame(rows, columns=["model_version", "label", "prediction", "delta"])

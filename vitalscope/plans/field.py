@@ -8,7 +8,7 @@ before they meet in a shuffle join on ``request_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalscope.plans import reference_sql as rs
@@ -195,6 +195,44 @@ def field_monitoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def calibration_by_confidence(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
+    """Reliability of phone probabilities: per model version and equal
+    confidence bin on [0, 1], rows, mean confidence, accuracy and their gap,
+    with the version's expected calibration error (row-weighted mean of
+    |accuracy - confidence| over bins).  Empty bins are kept with n 0."""
+    s = field_scored(spark, tables_dir)
+    b = F.least(F.floor(F.col("confidence") * bins), F.lit(bins - 1)).cast("int")
+    per = s.groupBy("model_version", b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("confidence").alias("mean_confidence"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
+    grid = s.select("model_version").distinct().withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    out = grid.join(per, ["model_version", "bin"], "left").select(
+        "model_version", F.col("bin").cast("int"), (F.col("bin") / F.lit(float(bins))).alias("bin_start"),
+        ((F.col("bin") + 1) / F.lit(float(bins))).alias("bin_end"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mean_confidence", "accuracy",
+        (F.col("accuracy") - F.col("mean_confidence")).alias("gap"))
+    w = Window.partitionBy("model_version")  # over the version's bins only
+    return out.withColumn("ece", F.sum(F.col("n") * F.abs(F.coalesce("gap", F.lit(0.0)))).over(w)
+                          / F.sum("n").over(w))
+
+
+def latency_by_app_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phone scoring latency per app version and model version: rows with a
+    latency, mean and exact median, 90th and 99th percentiles (linear
+    interpolation).  The app version is that of the request's earliest
+    arrival; each prediction counts once (its earliest logged copy)."""
+    preds = read_table(spark, tables_dir, "app_predictions").groupBy("request_id", "model_version").agg(
+        F.min_by("latency_ms", "logged_at").alias("latency_ms"))
+    apps = read_table(spark, tables_dir, "score_requests").groupBy("request_id").agg(
+        F.min_by("app_version", "received_at").alias("app_version"))
+    j = preds.join(apps, "request_id").filter(F.col("latency_ms").isNotNull())
+    q = F.percentile(F.col("latency_ms").cast("double"), [0.5, 0.9, 0.99])
+    return j.groupBy("app_version", "model_version").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("latency_ms").alias("mean_ms"), q.alias("_q")).select(
+        "app_version", "model_version", F.col("n").cast("bigint"), "mean_ms",
+        F.get("_q", 0).alias("p50_ms"), F.get("_q", 1).alias("p90_ms"), F.get("_q", 2).alias("p99_ms"))
+
+
 # --- reference SQL (DuckDB) ------------------------------------------------------
 
 _F = rs.FIELD_SCORED_CTES
@@ -335,3 +373,27 @@ m AS (SELECT s.model_version, date_trunc('month', req.received_at)::DATE AS mont
       FROM scored s LEFT JOIN req USING (request_id) GROUP BY ALL)
 SELECT *, CASE WHEN accuracy >= 0.85 THEN 'GOOD' WHEN accuracy >= 0.75 THEN 'FAIR' ELSE 'POOR' END AS grade FROM m
 """
+
+CALIBRATION_BY_CONFIDENCE_SQL = f"""
+WITH {_F},
+per AS (SELECT model_version, least(floor(confidence * 10), 9)::INTEGER AS bin, count(*) AS n,
+               avg(confidence) AS mean_confidence, avg((prediction = label)::INTEGER::DOUBLE) AS accuracy
+        FROM scored GROUP BY ALL),
+grid AS (SELECT DISTINCT model_version, g.bin::INTEGER AS bin FROM scored, range(10) g(bin)),
+o AS (SELECT grid.model_version, grid.bin, grid.bin / 10.0 AS bin_start, (grid.bin + 1) / 10.0 AS bin_end,
+             coalesce(per.n, 0)::BIGINT AS n, per.mean_confidence, per.accuracy,
+             per.accuracy - per.mean_confidence AS gap
+      FROM grid LEFT JOIN per USING (model_version, bin))
+SELECT *, sum(n * abs(coalesce(gap, 0))) OVER (PARTITION BY model_version) / sum(n) OVER (PARTITION BY model_version) AS ece
+FROM o
+"""
+
+LATENCY_BY_APP_VERSION_SQL = """
+WITH p AS (SELECT request_id, model_version, arg_min_null(latency_ms, logged_at) AS latency_ms
+           FROM app_predictions GROUP BY 1, 2),
+a AS (SELECT request_id, arg_min_null(app_version, received_at) AS app_version FROM score_requests GROUP BY 1)
+SELECT a.app_version, p.model_version, count(*)::BIGINT AS n, avg(latency_ms) AS mean_ms,
+       quantile_cont(latency_ms::DOUBLE, 0.5) AS p50_ms, quantile_cont(latency_ms::DOUBLE, 0.9) AS p90_ms,
+       quantile_cont(latency_ms::DOUBLE, 0.99) AS p99_ms
+FROM p JOIN a USING (request_id) WHERE latency_ms IS NOT NULL GROUP BY 1, 2
+"""
