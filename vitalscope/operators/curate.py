@@ -60,10 +60,17 @@ def curate(current: DataFrame) -> DataFrame:
     return current.withColumn("reason", invalid_reason())
 
 
-def training_rows(vitals: DataFrame) -> DataFrame:
-    """Curated training rows: valid current versions, all columns unchanged."""
-    cur = current_vitals(vitals)
-    return cur.filter(vitals_complete() & label_valid()).select(*vitals.columns)
+def training_rows(vitals: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Curated training rows: valid current versions, columns unchanged.
+
+    ``columns`` narrows the output; the columns that decide the version and
+    validity are always read, the rest are pruned before the shuffle (the
+    optimizer cannot prune fields inside the aggregated struct)."""
+    keep = list(vitals.columns) if columns is None else list(columns)
+    needed = ["record_id", "ingested_at", *VITALS, LABEL]
+    read = [c for c in vitals.columns if c in needed or c in keep]
+    cur = current_vitals(vitals.select(*read))
+    return cur.filter(vitals_complete() & label_valid()).select(*keep)
 
 
 def quarantine(vitals: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalscope.functions.keyed import DEFAULT_SEED, int_between, one_decimal_between, uniform
@@ -107,29 +107,100 @@ def _literal_map(d: dict) -> Column:
     return F.create_map(*items)
 
 
+# Draw buckets used to locate split cut points; bucket counts (at most
+# classes x buckets rows) are the only per-row summary that reaches the driver.
+SPLIT_BUCKETS = 65_536
+MAX_BUCKET_ROWS = 4_000_000
+
+
+def _cut_points(totals: dict, quotas: dict) -> dict:
+    """For each class and cut position c (number of rows before the cut),
+    the draw bucket holding the row at rank c and that row's rank inside
+    the bucket; None when the cut is past the last row."""
+    cuts = {}
+    for c, (t, v) in quotas.items():
+        buckets = sorted(totals[c].items())
+        for name, pos in (("test", t), ("validation", t + v)):
+            seen = 0
+            found = None
+            for b, n in buckets:
+                if pos < seen + n:
+                    found = (b, pos - seen)
+                    break
+                seen += n
+            cuts[(c, name)] = found
+    return cuts
+
+
 def stratified_split(df: DataFrame, key: str, label: str, tag: str = "split",
                      seed: int = DEFAULT_SEED, test: Fraction = Fraction(1, 5),
                      validation: Fraction = Fraction(1, 8),
                      rows_per_bucket: int | None = None) -> DataFrame:
     """Add ``split`` (train / validation / test) keeping class shares.
 
-    Within each class rows rank by ``(u(tag, key), key)``; the first test-quota
-    rows are test, the next validation, the rest train.  Ranks are computed
-    per (class, draw bucket) with bucket offsets, never per whole class."""
-    counts = class_counts_dict(df, label)
+    Within each class rows rank by ``(u(tag, key), key)`` (``key`` unique);
+    the first test-quota rows are test, the next validation, the rest
+    train; rows without a label are left out.  Only two cut points per class matter, so the rows are never
+    ranked as a whole: one aggregate counts rows per (class, draw bucket);
+    the quotas and the buckets holding the cuts follow on the driver; only
+    the rows of those few boundary buckets are ranked exactly; and every
+    row is then labelled by comparing its (draw, key) with the cut rows, a
+    map-side projection with no shuffle of the table."""
+    del rows_per_bucket  # the cut-point method needs no rank buckets
+    d = df.filter(F.col(label).isNotNull()).withColumn("_u", uniform(tag, key, seed))
+    n_buckets = SPLIT_BUCKETS
+    d = d.withColumn("_b", F.floor(F.col("_u") * F.lit(n_buckets)).cast("int"))
+    rows = d.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("n")).limit(MAX_BUCKET_ROWS + 1).collect()
+    if len(rows) > MAX_BUCKET_ROWS:
+        raise ValueError("too many classes for a stratified split")
+    totals: dict = {}
+    for r in rows:
+        if r[label] is None:
+            continue
+        totals.setdefault(r[label], {})[r["_b"]] = r["n"]
+    if len(totals) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} classes in {label}")
+    counts = {c: sum(b.values()) for c, b in totals.items()}
     quotas = split_quotas(counts, test, validation)
-    biggest = max(counts.values()) if counts else 0
-    buckets = bucket_count(biggest, rows_per_bucket) if rows_per_bucket else bucket_count(biggest)
-    u = uniform(tag, key, seed)
-    ranked = running_totals(
-        df.withColumn("_u", u), [label], [F.col("_u"), F.col(key)],
-        F.floor(F.col("_u") * F.lit(buckets)), {}, count_name="_rank")
-    t_map = _literal_map({c: q[0] for c, q in quotas.items()})
-    tv_map = _literal_map({c: q[0] + q[1] for c, q in quotas.items()})
-    split = (F.when(F.col("_rank") < F.element_at(t_map, F.col(label)), F.lit("test"))
-             .when(F.col("_rank") < F.element_at(tv_map, F.col(label)), F.lit("validation"))
+    cuts = _cut_points(totals, quotas)
+    wanted = {(c, cut[0]) for (c, _), cut in cuts.items() if cut is not None}
+    cut_rows = {}
+    if wanted:
+        cond = None
+        for c, b in sorted(wanted, key=lambda x: (str(x[0]), x[1])):
+            one = (F.col(label) == F.lit(c)) & (F.col("_b") == F.lit(b))
+            cond = one if cond is None else cond | one
+        w = Window.partitionBy(label, "_b").orderBy("_u", key)  # a few boundary buckets only
+        ranked = d.filter(cond).select(label, "_b", "_u", key, (F.row_number().over(w) - 1).alias("_r"))
+        picks = {}
+        for (c, name), cut in cuts.items():
+            if cut is not None:
+                picks.setdefault((c, cut[0]), set()).add(cut[1])
+        pick_cond = None
+        for (c, b), ranks in picks.items():
+            one = (F.col(label) == F.lit(c)) & (F.col("_b") == F.lit(b)) & F.col("_r").isin(*sorted(ranks))
+            pick_cond = one if pick_cond is None else pick_cond | one
+        for r in ranked.filter(pick_cond).collect():
+            cut_rows[(r[label], r["_b"], r["_r"])] = (r["_u"], r[key])
+    before = {}
+    for (c, name), cut in cuts.items():
+        before[(c, name)] = None if cut is None else cut_rows[(c, cut[0], cut[1])]
+
+    def below(name: str):
+        """Row comes before the class's ``name`` cut row in (draw, key) order."""
+        expr = None
+        for c in sorted(counts, key=str):
+            thr = before[(c, name)]
+            if thr is None:
+                test_c = F.lit(True)
+            else:
+                test_c = (F.col("_u") < F.lit(thr[0])) | ((F.col("_u") == F.lit(thr[0])) & (F.col(key) < F.lit(thr[1])))
+            expr = F.when(F.col(label) == F.lit(c), test_c) if expr is None else expr.when(F.col(label) == F.lit(c), test_c)
+        return expr if expr is not None else F.lit(False)
+
+    split = (F.when(below("test"), F.lit("test")).when(below("validation"), F.lit("validation"))
              .otherwise(F.lit("train")))
-    return ranked.withColumn("split", split).select(*df.columns, "split")
+    return d.withColumn("split", split).select(*df.columns, "split")
 
 
 # --- permutations ---------------------------------------------------------------------

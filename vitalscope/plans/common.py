@@ -12,9 +12,10 @@ from vitalscope.sources.tables import LABEL, read_table, read_vitals
 MAX_LABELS = 10_000
 
 
-def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Curated training rows: valid current versions of the vitals."""
-    return curate.training_rows(read_vitals(spark, tables_dir))
+def training_rows(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Curated training rows: valid current versions of the vitals
+    (``columns`` to read and shuffle only what a job needs)."""
+    return curate.training_rows(read_vitals(spark, tables_dir), columns)
 
 
 def current_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,6 +30,8 @@ def risk_names(spark: SparkSession, tables_dir: str) -> dict:
     return {r["RiskLevel"]: r["class_name"] for r in rows}
 
 
-def split_training_rows(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+def split_training_rows(spark: SparkSession, tables_dir: str, columns: list[str] | None = None,
+                        **kw) -> DataFrame:
     """Training rows with their stratified 70/10/20 ``split``."""
-    return stratified_split(training_rows(spark, tables_dir), "record_id", LABEL, "split", **kw)
+    cols = None if columns is None else list(dict.fromkeys(["record_id", *columns, LABEL]))
+    return stratified_split(training_rows(spark, tables_dir, cols), "record_id", LABEL, "split", **kw)

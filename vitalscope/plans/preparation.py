@@ -20,7 +20,7 @@ INDICATORS = {0: "is_low", 1: "is_moderate", 2: "is_high"}
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stratified 70/10/20 split of the training rows."""
-    return split_training_rows(spark, tables_dir).select("record_id", LABEL, "split")
+    return split_training_rows(spark, tables_dir, [LABEL]).select("record_id", LABEL, "split")
 
 
 def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return split_training_rows(spark, tables_dir).filter(F.col("split") == "train")
+    return split_training_rows(spark, tables_dir, VITALS).filter(F.col("split") == "train")
 
 
 def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,31 +53,31 @@ def apply_scaler(spark: SparkSession, tables_dir: str,
                  model_version: str = store.DEFAULT_VERSION) -> DataFrame:
     """Standardise every training row with a stored scaler."""
     scaler = store.load_scaler(spark, tables_dir, model_version)
-    rows = training_rows(spark, tables_dir).select("record_id", *VITALS)
+    rows = training_rows(spark, tables_dir, ["record_id", *VITALS])
     return prep.apply_scaler(rows, scaler)
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six vitals as array<float> in network order, with the label."""
-    return prep.assemble_features(training_rows(spark, tables_dir))
+    return prep.assemble_features(training_rows(spark, tables_dir, ["record_id", *VITALS, LABEL]))
 
 
 def binarize_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-against-the-rest indicators per risk class."""
-    rows = training_rows(spark, tables_dir).select("record_id", LABEL)
+    rows = training_rows(spark, tables_dir, ["record_id", LABEL])
     return prep.binarize_labels(rows, INDICATORS)
 
 
 def shuffle_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reproducible permutation of the training rows, positions from 0."""
-    rows = training_rows(spark, tables_dir).select("record_id")
+    rows = training_rows(spark, tables_dir, ["record_id"])
     return prep.keyed_positions(rows, "record_id", "shuffle").select("record_id", "position")
 
 
 def head_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` shuffled training rows.  A top-n by the same keyed draw
     that orders shuffle_rows: no global rank is needed for the first n."""
-    rows = training_rows(spark, tables_dir).select("record_id", *VITALS, LABEL)
+    rows = training_rows(spark, tables_dir, ["record_id", *VITALS, LABEL])
     first = rows.withColumn("_u", uniform("shuffle", "record_id")).orderBy("_u", "record_id").limit(n)
     w = Window.orderBy("_u", "record_id")  # over at most n rows
     return first.select((F.row_number().over(w) - 1).cast("bigint").alias("position"),
@@ -88,7 +88,7 @@ def permute_column(spark: SparkSession, tables_dir: str, feature: str = "Systoli
     """Shuffle one vital across training rows, other columns in place."""
     if feature not in VITALS:
         raise ValueError(f"unknown vital {feature}")
-    rows = training_rows(spark, tables_dir).select("record_id", *VITALS, LABEL)
+    rows = training_rows(spark, tables_dir, ["record_id", *VITALS, LABEL])
     return prep.permute_column(rows, "record_id", feature)
 
 

@@ -27,7 +27,7 @@ def approx_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _values_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prof.long_values(training_rows(spark, tables_dir), [LABEL], VITALS)
+    return prof.long_values(training_rows(spark, tables_dir, [*VITALS, LABEL]), [LABEL], VITALS)
 
 
 def box_stats_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,12 +47,12 @@ def density_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson r among the vitals and the label, lower triangle with diagonal."""
-    return prof.correlation_lower(training_rows(spark, tables_dir), CORRELATION_COLUMNS)
+    return prof.correlation_lower(training_rows(spark, tables_dir, CORRELATION_COLUMNS), CORRELATION_COLUMNS)
 
 
 def class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows per risk class with names and shares, empty classes included."""
-    counts = training_rows(spark, tables_dir).groupBy(LABEL).agg(F.count(F.lit(1)).alias("n"))
+    counts = training_rows(spark, tables_dir, [LABEL]).groupBy(LABEL).agg(F.count(F.lit(1)).alias("n"))
     levels = read_table(spark, tables_dir, "risk_levels")
     w = Window.partitionBy()  # over the class dictionary only
     return (levels.join(counts, LABEL, "left")
@@ -66,7 +66,7 @@ def class_counts_by_facility(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Counting happens before the join (map-side combine), so the hot referral
     facility is one partial row per task, not a skewed join key."""
-    per = training_rows(spark, tables_dir).groupBy("facility_id").agg(
+    per = training_rows(spark, tables_dir, ["facility_id", LABEL]).groupBy("facility_id").agg(
         F.count_if(F.col(LABEL) == 0).alias("n_low"), F.count_if(F.col(LABEL) == 1).alias("n_moderate"),
         F.count_if(F.col(LABEL) == 2).alias("n_high"))
     fac = read_table(spark, tables_dir, "facilities").select("facility_id", "facility_name", "level")
@@ -84,7 +84,7 @@ def normalized_district(c):
 
 def risk_mix_by_district_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly class counts and shares per patient home district."""
-    rows = training_rows(spark, tables_dir).select("patient_id", "measured_at", LABEL)
+    rows = training_rows(spark, tables_dir, ["patient_id", "measured_at", LABEL])
     patients = read_table(spark, tables_dir, "patients").select(
         "patient_id", normalized_district(F.col("district")).alias("district"))
     joined = rows.join(patients, "patient_id", "left")

@@ -40,7 +40,7 @@ def predict_proba(spark: SparkSession, tables_dir: str, model_version: str = DEF
     """Class probabilities of every training row under a stored network."""
     params = store.load_network(spark, tables_dir, model_version)
     scaler = store.load_scaler(spark, tables_dir, model_version)
-    rows = training_rows(spark, tables_dir).select("record_id", *VITALS)
+    rows = training_rows(spark, tables_dir, ["record_id", *VITALS])
     return _proba(rows, params, scaler).select("record_id", F.lit(model_version).alias("model_version"),
                                                "probability")
 
@@ -49,7 +49,7 @@ def score_quantized(spark: SparkSession, tables_dir: str, model_version: str = D
     """Scores with 8-bit kernels (per-unit symmetric scale), biases exact."""
     params = network.quantize_kernels(store.load_network(spark, tables_dir, model_version))
     scaler = store.load_scaler(spark, tables_dir, model_version)
-    rows = training_rows(spark, tables_dir).select("record_id", *VITALS)
+    rows = training_rows(spark, tables_dir, ["record_id", *VITALS])
     return _proba(rows, params, scaler).select(
         "record_id", F.lit(model_version).alias("model_version"), "probability",
         argmax(F.col("probability")).alias("prediction"))
@@ -58,7 +58,7 @@ def score_quantized(spark: SparkSession, tables_dir: str, model_version: str = D
 def quantized_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full-precision against 8-bit predictions over all training rows, per
     stored version; both scores come from one pass over the rows."""
-    rows = training_rows(spark, tables_dir).select("record_id", *VITALS)
+    rows = training_rows(spark, tables_dir, ["record_id", *VITALS])
     parts = []
     for version in store.model_versions(spark, tables_dir):
         params = store.load_network(spark, tables_dir, version)
@@ -156,7 +156,7 @@ def patient_current_risk(spark: SparkSession, tables_dir: str,
 def request_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shift of field request vitals from the training data, in training
     standard deviations, per vital."""
-    train = split_training_rows(spark, tables_dir).filter(F.col("split") == "train")
+    train = split_training_rows(spark, tables_dir, VITALS).filter(F.col("split") == "train")
     ref = prep.fit_scaler(train, VITALS)
     req = unpack_request(distinct_requests(spark, tables_dir)).filter(
         request_problem(F.col("vitals")).isNull())
@@ -185,7 +185,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, model_version: str = D
     params2 = network.params_from_rows(store.weights_rows(w2, model_version))
     scaler2 = store.scaler_from_row(s2.limit(2).collect()[0])
     original = predict_proba(spark, tables_dir, model_version)
-    rows = training_rows(spark, tables_dir).select("record_id", *VITALS)
+    rows = training_rows(spark, tables_dir, ["record_id", *VITALS])
     again = _proba(rows, params2, scaler2, out="p2").select("record_id", "p2")
     n_diff = original.join(again, "record_id").filter(F.col("probability") != F.col("p2")).count()
     if n_diff:
@@ -199,7 +199,7 @@ def scored_test_rows(spark: SparkSession, tables_dir: str, model_version: str =
                      params: dict | None = None, scaler: dict | None = None) -> DataFrame:
     params = params or store.load_network(spark, tables_dir, model_version)
     scaler = scaler or store.load_scaler(spark, tables_dir, model_version)
-    test = split_training_rows(spark, tables_dir).filter(F.col("split") == "test")
+    test = split_training_rows(spark, tables_dir, VITALS).filter(F.col("split") == "test")
     s = _proba(test.select("record_id", *VITALS, LABEL), params, scaler)
     p = F.col("probability")
     return s.select("record_id", F.lit(model_version).alias("model_version"), *VITALS,
@@ -246,7 +246,7 @@ def permutation_importance(spark: SparkSession, tables_dir: str,
     """Accuracy lost on test rows when each vital is shuffled once."""
     params = store.load_network(spark, tables_dir, model_version)
     scaler = store.load_scaler(spark, tables_dir, model_version)
-    test = split_training_rows(spark, tables_dir).filter(F.col("split") == "test") \
+    test = split_training_rows(spark, tables_dir, VITALS).filter(F.col("split") == "test") \
         .select("record_id", *VITALS, F.col(LABEL).alias("label"))
     return permutation_importance_of(test, params, scaler, model_version)
 

@@ -32,7 +32,7 @@ def train_risk_model(spark: SparkSession, tables_dir: str, config: TrainConfig |
     base = output_path(spark, tables_dir, "training")
     # The curated rows feed the class counts, the rank buckets and the split
     # itself: cache them once for this job (released at the end).
-    curated = training_rows(spark, tables_dir).select("record_id", *VITALS, LABEL).persist()
+    curated = training_rows(spark, tables_dir, ["record_id", *VITALS, LABEL]).persist()
     split = prep.stratified_split(curated, "record_id", LABEL, "split").persist()
     train = split.filter(F.col("split") == "train")
 
