@@ -127,3 +127,21 @@ def test_approx_auc_close_to_exact(spark):
     for k in range(3):
         assert abs(exact[k] - approx[k]) <= 0.005
         assert not math.isnan(approx[k])
+
+
+def test_roc_same_with_many_rank_buckets(spark):
+    import random
+    rnd = random.Random(7)
+    rows = []
+    for i in range(600):
+        label = rnd.randrange(3)
+        raw = [rnd.random() + (0.5 if k == label else 0) for k in range(3)]
+        tot = sum(raw)
+        rows.append(("m", label, [round(x / tot, 2) for x in raw]))
+    df = ev.add_prediction(spark.createDataFrame(rows, "model_version string, label int, probability array<double>"))
+    a = ev.roc_curve(df, ["model_version"])
+    b = ev.roc_curve(df, ["model_version"], rows_per_bucket=7)
+    assert a.count() > 20 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    x = ev.roc_auc(df, ["model_version"])
+    y = ev.roc_auc(df, ["model_version"], rows_per_bucket=5)
+    assert x.exceptAll(y).count() == 0

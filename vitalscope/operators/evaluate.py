@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalscope.functions.arrays import argmax, clipped_log_loss
-from vitalscope.operators.ranking import bucket_count, quantile_bucket, running_totals
+from vitalscope.operators.ranking import bucket_count, running_totals, with_quantile_bucket
 
 
 def add_prediction(df: DataFrame, probability: str = "probability") -> DataFrame:
@@ -154,9 +154,9 @@ def _descending_running(counts: DataFrame, group: list[str], rows_per_bucket: in
     """Inclusive running ``tp``/``fp`` and 0-based index by descending score."""
     n = counts.count()
     buckets = bucket_count(n, rows_per_bucket) if rows_per_bucket else bucket_count(n)
-    bucket = quantile_bucket(counts, "score", buckets, descending=True)
-    return running_totals(counts, group, [F.col("score").desc()], bucket,
-                          {"tp": F.col("pos"), "fp": F.col("neg")}, count_name="_idx")
+    counts = with_quantile_bucket(counts, "score", buckets, "_qb", descending=True)
+    return running_totals(counts, group, [F.col("score").desc()], F.col("_qb"),
+                          {"tp": F.col("pos"), "fp": F.col("neg")}, count_name="_idx").drop("_qb")
 
 
 def roc_curve(scored: DataFrame, group: list[str], n_classes: int = 3,
@@ -189,9 +189,8 @@ def roc_curve(scored: DataFrame, group: list[str], n_classes: int = 3,
     pts = _materialise(pts)
     n = pts.count()
     buckets = bucket_count(n, rows_per_bucket) if rows_per_bucket else bucket_count(n)
-    kept = running_totals(pts.drop("_idx"), g, [F.col("score").desc()],
-                          quantile_bucket(pts, "score", buckets, descending=True), {},
-                          count_name="_k")
+    pts = with_quantile_bucket(pts.drop("_idx"), "score", buckets, "_qb", descending=True)
+    kept = running_totals(pts, g, [F.col("score").desc()], F.col("_qb"), {}, count_name="_k")
     body = kept.select(*g, (F.col("_k") + 1).cast("int").alias("point_index"),
                        F.col("score").alias("threshold"),
                        (F.col("fp") / F.col("N")).alias("fpr"), (F.col("tp") / F.col("P")).alias("tpr"))

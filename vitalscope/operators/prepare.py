@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalscope.functions.keyed import DEFAULT_SEED, int_between, one_decimal_between, uniform
-from vitalscope.operators.ranking import bucket_count, quantile_bucket, running_totals
+from vitalscope.operators.ranking import bucket_count, running_totals, with_quantile_bucket
 from vitalscope.sources.tables import LABEL, REAL_VITALS, VITALS
 
 # Inclusive per-class ranges of the synthetic vitals, for classes 0 (Low),
@@ -222,8 +222,8 @@ def key_positions(df: DataFrame, key: str, name: str = "position",
     """0-based position of every row by ascending ``key`` (a unique key)."""
     n = n_rows if n_rows is not None else df.count()
     buckets = bucket_count(n, rows_per_bucket) if rows_per_bucket else bucket_count(n)
-    return running_totals(df, [], [F.col(key)], quantile_bucket(df, key, buckets), {},
-                          count_name=name)
+    d = with_quantile_bucket(df, key, buckets, "_qb")
+    return running_totals(d, [], [F.col(key)], F.col("_qb"), {}, count_name=name).drop("_qb")
 
 
 def permute_column(df: DataFrame, key: str, column: str, tag: str | None = None,

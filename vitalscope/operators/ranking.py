@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import functions as F
 
 # Rows a single window task should hold at most; buckets are sized from it.
@@ -25,18 +26,23 @@ def bucket_count(n_rows: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) ->
     return max(1, min(MAX_BUCKETS, math.ceil(n_rows / max(1, rows_per_bucket))))
 
 
-def quantile_bucket(df: DataFrame, col: str, n_buckets: int, descending: bool = False) -> Column:
-    """Bucket index monotone in ``col`` (ascending, or descending if asked),
-    from approximate quantile boundaries.  Equal values share a bucket."""
+def with_quantile_bucket(df: DataFrame, col: str, n_buckets: int, out: str = "_qb",
+                         descending: bool = False) -> DataFrame:
+    """Add ``out``, a bucket index monotone in ``col`` (ascending, or
+    descending if asked) from approximate quantile boundaries; equal values
+    share a bucket.  Only the boundaries (``n_buckets`` numbers) reach the
+    driver, and each row finds its bucket by binary search (Bucketizer)."""
     if n_buckets <= 1:
-        return F.lit(0)
+        return df.withColumn(out, F.lit(0))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = df.agg(F.percentile_approx(col, probs, 10_000).alias("b")).first()["b"] or []
     bounds = sorted(set(float(b) for b in bounds if b is not None))
-    arr = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<double>")
-    # number of boundaries strictly below the value: monotone, ties stay together
-    idx = F.size(F.filter(arr, lambda b: b < F.col(col).cast("double")))
-    return (F.lit(len(bounds)) - idx) if descending else idx
+    splits = [-math.inf, *bounds, math.inf]
+    tmp = f"{out}_x"
+    d = df.withColumn(tmp, F.col(col).cast("double"))
+    d = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep").transform(d).drop(tmp)
+    idx = F.col(out).cast("long")
+    return d.withColumn(out, (F.lit(len(splits) - 2) - idx) if descending else idx)
 
 
 def running_totals(df: DataFrame, group: list[str], order: list[Column], bucket: Column,
