@@ -25,7 +25,8 @@ def current_by(df: DataFrame, key: str, order: list[str], keep: list[str] | None
     before the shuffle.  ``extra_aggs`` are further aggregates per key.
     """
     keep = keep if keep is not None else [c for c in df.columns if c != key]
-    aggs = [F.max_by(F.struct(*keep), F.struct(*order)).alias("_cur")]
+    ordering = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    aggs = [F.max_by(F.struct(*keep), ordering).alias("_cur")]
     for name, expr in (extra_aggs or {}).items():
         aggs.append(expr.alias(name))
     out = df.groupBy(key).agg(*aggs)

@@ -109,7 +109,7 @@ def _literal_map(d: dict) -> Column:
 
 # Draw buckets used to locate split cut points; bucket counts (at most
 # classes x buckets rows) are the only per-row summary that reaches the driver.
-SPLIT_BUCKETS = 65_536
+SPLIT_BUCKETS = 16_384
 MAX_BUCKET_ROWS = 4_000_000
 
 
@@ -150,14 +150,13 @@ def stratified_split(df: DataFrame, key: str, label: str, tag: str = "split",
     d = df.filter(F.col(label).isNotNull()).withColumn("_u", uniform(tag, key, seed))
     n_buckets = SPLIT_BUCKETS
     d = d.withColumn("_b", F.floor(F.col("_u") * F.lit(n_buckets)).cast("int"))
-    rows = d.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("n")).limit(MAX_BUCKET_ROWS + 1).collect()
-    if len(rows) > MAX_BUCKET_ROWS:
+    table = d.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("n")).limit(MAX_BUCKET_ROWS + 1).toArrow()
+    if table.num_rows > MAX_BUCKET_ROWS:
         raise ValueError("too many classes for a stratified split")
     totals: dict = {}
-    for r in rows:
-        if r[label] is None:
-            continue
-        totals.setdefault(r[label], {})[r["_b"]] = r["n"]
+    for c, b, n in zip(table.column(label).to_pylist(), table.column("_b").to_pylist(),
+                       table.column("n").to_pylist()):
+        totals.setdefault(c, {})[b] = n
     if len(totals) > MAX_CLASSES:
         raise ValueError(f"more than {MAX_CLASSES} classes in {label}")
     counts = {c: sum(b.values()) for c, b in totals.items()}

@@ -20,6 +20,7 @@ from vitalscope.operators.prepare import (CLASS_RANGES, apply_scaler, fit_scaler
                                           scaler_to_dict, stratified_split)
 from vitalscope.operators.profile import class_weights
 from vitalscope.plans.common import risk_names
+from vitalscope.sources.storage import cut_lineage
 from vitalscope.sources.tables import LABEL, REAL_VITALS, VITALS, read_table
 
 
@@ -57,7 +58,7 @@ def fixed_scorer(df: DataFrame, scaler: dict) -> DataFrame:
 def flagship_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored held-out rows (``label``, ``probability``, ``prediction``)."""
     noisy = generate_noisy_vitals(spark, tables_dir)
-    split = stratified_split(noisy, "row_id", LABEL, "split").persist()
+    split = cut_lineage(spark, stratified_split(noisy, "row_id", LABEL, "split"))
     scaler = scaler_to_dict(fit_scaler(split.filter(F.col("split") == "train")))
     test = split.filter(F.col("split") == "test").withColumnRenamed(LABEL, "label")
     return fixed_scorer(test, scaler)

@@ -20,7 +20,7 @@ from vitalscope.operators.score import request_problem, unpack_request
 from vitalscope.plans.common import current_records, risk_names, split_training_rows, training_rows
 from vitalscope.plans.field import L2
 from vitalscope.sources import model_store as store
-from vitalscope.sources.storage import output_path, write_table
+from vitalscope.sources.storage import cut_lineage, output_path, write_table
 from vitalscope.sources.tables import LABEL, VITALS, read_table
 
 DEFAULT_VERSION = store.DEFAULT_VERSION
@@ -248,7 +248,9 @@ def permutation_importance(spark: SparkSession, tables_dir: str,
     scaler = store.load_scaler(spark, tables_dir, model_version)
     test = split_training_rows(spark, tables_dir, VITALS).filter(F.col("split") == "test") \
         .select("record_id", *VITALS, F.col(LABEL).alias("label"))
-    return permutation_importance_of(test, params, scaler, model_version)
+    # The test rows feed a count, two rankings and two scoring passes:
+    # materialise them once in the checkpoint folder.
+    return permutation_importance_of(cut_lineage(spark, test), params, scaler, model_version)
 
 
 def rank_features(importance: DataFrame, threshold: float = 0.005) -> DataFrame:
@@ -270,7 +272,7 @@ def diagnose_model(spark: SparkSession, tables_dir: str, model_version: str = DE
     params = store.load_network(spark, tables_dir, model_version)
     scaler = store.load_scaler(spark, tables_dir, model_version)
     names = risk_names(spark, tables_dir)
-    scored = scored_test_rows(spark, tables_dir, model_version, params, scaler).persist()
+    scored = cut_lineage(spark, scored_test_rows(spark, tables_dir, model_version, params, scaler))
     g = ["model_version"]
     conf = ev.confusion_matrix(scored, g).persist()
     base = output_path(spark, tables_dir, "diagnostics", model_version)
@@ -297,7 +299,6 @@ def diagnose_model(spark: SparkSession, tables_dir: str, model_version: str = DE
     report = ev.classification_report(conf, g, names).orderBy("_o").drop("_o")
     write_table(report, f"{base}/classification_report")
     out = spark.read.parquet(f"{base}/classification_report")
-    scored.unpersist()
     conf.unpersist()
     importance.unpersist()
     return out
