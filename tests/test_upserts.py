@@ -17,13 +17,13 @@ def test_vitals_upsert_in_two_deliveries(spark, scratch):
     early = raw.filter(micros <= cut)
     path = os.path.join(scratch, "state")
     upsert_vitals(spark, early, path)
-    upsert_vitals(spark, early, path)          # rerun: no change
-    state = upsert_vitals(spark, raw, path)    # extended input
+    upsert_vitals(spark, early, path)                   # rerun: no change
+    state, versions = upsert_vitals(spark, raw, path)   # extended input
     got = curate.curated_from_state(state, raw.columns)
     want = curate.training_rows(raw)
     assert got.count() == want.count() == got.select("record_id").distinct().count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    q_got = curate.quarantine_from_state(state)
+    q_got = curate.quarantine_from_state(state, versions)
     q_want = curate.quarantine(raw)
     assert q_got.exceptAll(q_want).count() == 0 and q_want.exceptAll(q_got).count() == 0
 
@@ -31,9 +31,9 @@ def test_vitals_upsert_in_two_deliveries(spark, scratch):
 def test_outcomes_merge_is_idempotent(spark):
     out = read_table(spark, tables("sf0.001"), "outcomes")
     half = out.filter(F.col("outcome_id") % 2 == 0)
-    state = curate.outcomes_state(half)
-    state = curate.merge_outcomes_state(state, out)
-    state = curate.merge_outcomes_state(state, out)
-    got = curate.outcomes_from_state(state)
+    state, ids = curate.merge_outcomes(None, None, half)
+    state, ids = curate.merge_outcomes(state, ids, out)
+    state, ids = curate.merge_outcomes(state, ids, out)
+    got = curate.outcomes_from_state(state, ids)
     want = curate.current_outcomes(out)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -105,34 +105,37 @@ def ingest_report(vitals: DataFrame) -> DataFrame:
 
 
 # --- versioned state for upserts ------------------------------------------------
+#
+# The stored state of curated vitals is two tables: ``current`` (one row per
+# record, its latest version) and ``versions`` (distinct (record_id,
+# ingested_at) pairs).  Versions are rows, never per-record arrays, so even a
+# record delivered millions of times stays spread over tasks and is counted
+# by partial aggregation.
 
-def vitals_state(vitals: DataFrame) -> DataFrame:
-    """Per-record state kept between runs: the current version and the set of
-    distinct ``ingested_at`` values seen (a handful per record)."""
-    return current_by(vitals, "record_id", ["ingested_at"],
-                      extra_aggs={"versions": F.array_sort(F.collect_set("ingested_at"))})
+def merge_vitals(current: DataFrame | None, versions: DataFrame | None,
+                 new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Upsert raw rows: latest ``ingested_at`` wins per record; version
+    pairs are unioned and deduplicated.  Idempotent on repeated input."""
+    incoming = current_vitals(new_rows)
+    new_versions = new_rows.select("record_id", "ingested_at").distinct()
+    if current is None:
+        return incoming, new_versions
+    merged = current_by(current.unionByName(incoming), "record_id", ["ingested_at"])
+    return merged, versions.unionByName(new_versions).distinct()
 
 
-def merge_vitals_state(state: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Upsert new raw rows into the state: latest ``ingested_at`` wins and the
-    version sets are unioned.  Idempotent: merging the same rows twice gives
-    the same state."""
-    incoming = vitals_state(new_rows)
-    cols = [c for c in incoming.columns if c not in ("record_id", "versions")]
-    both = state.unionByName(incoming)
-    return current_by(both, "record_id", ["ingested_at"], keep=cols,
-                      extra_aggs={"versions": F.array_sort(F.array_distinct(
-                          F.flatten(F.collect_list("versions"))))})
+def version_counts(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("record_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_versions"))
 
 
-def curated_from_state(state: DataFrame, columns: list[str]) -> DataFrame:
-    return state.filter(vitals_complete() & label_valid()).select(*columns)
+def curated_from_state(current: DataFrame, columns: list[str]) -> DataFrame:
+    return current.filter(vitals_complete() & label_valid()).select(*columns)
 
 
-def quarantine_from_state(state: DataFrame) -> DataFrame:
-    return (curate(state).filter(F.col("reason").isNotNull())
-            .select("record_id", "reason", "ingested_at",
-                    F.size("versions").cast("bigint").alias("n_versions")))
+def quarantine_from_state(current: DataFrame, versions: DataFrame) -> DataFrame:
+    bad = curate(current).filter(F.col("reason").isNotNull()).select("record_id", "reason", "ingested_at")
+    return bad.join(version_counts(versions), "record_id").select(
+        "record_id", "reason", "ingested_at", "n_versions")
 
 
 # --- outcomes --------------------------------------------------------------------
@@ -140,29 +143,28 @@ def quarantine_from_state(state: DataFrame) -> DataFrame:
 OUTCOME_COLUMNS = ["outcome_id", "recorded_at", "RiskLevel", "status", "recorded_by"]
 
 
-def outcomes_state(outcomes: DataFrame) -> DataFrame:
-    """One current outcome per request (latest ``recorded_at``, ties to the
-    larger ``outcome_id``) plus the ids of all its outcome rows."""
-    keyed = outcomes.filter(F.col("request_id").isNotNull())
-    return current_by(keyed, "request_id", ["recorded_at", "outcome_id"], keep=OUTCOME_COLUMNS,
-                      extra_aggs={"outcome_ids": F.array_sort(F.collect_set("outcome_id"))})
-
-
-def merge_outcomes_state(state: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Upsert new outcome rows; idempotent, since ids are unioned as sets."""
-    both = state.unionByName(outcomes_state(new_rows))
-    return current_by(both, "request_id", ["recorded_at", "outcome_id"], keep=OUTCOME_COLUMNS,
-                      extra_aggs={"outcome_ids": F.array_sort(F.array_distinct(
-                          F.flatten(F.collect_list("outcome_ids"))))})
-
-
-def outcomes_from_state(state: DataFrame) -> DataFrame:
-    return state.select("request_id", *OUTCOME_COLUMNS,
-                        F.size("outcome_ids").cast("bigint").alias("n_versions"))
-
-
 def current_outcomes(outcomes: DataFrame) -> DataFrame:
     """One current outcome per request with ``n_versions``, all its rows."""
     keyed = outcomes.filter(F.col("request_id").isNotNull())
     return current_by(keyed, "request_id", ["recorded_at", "outcome_id"], keep=OUTCOME_COLUMNS,
                       extra_aggs={"n_versions": F.count(F.lit(1)).cast("bigint")})
+
+
+def merge_outcomes(current: DataFrame | None, ids: DataFrame | None,
+                   new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Upsert outcome rows: latest ``recorded_at`` (then larger id) wins per
+    request; (request_id, outcome_id) pairs are kept as distinct rows, so a
+    repeated delivery never double counts."""
+    keyed = new_rows.filter(F.col("request_id").isNotNull())
+    incoming = current_by(keyed, "request_id", ["recorded_at", "outcome_id"], keep=OUTCOME_COLUMNS)
+    new_ids = keyed.select("request_id", "outcome_id").distinct()
+    if current is None:
+        return incoming, new_ids
+    merged = current_by(current.unionByName(incoming), "request_id", ["recorded_at", "outcome_id"],
+                        keep=OUTCOME_COLUMNS)
+    return merged, ids.unionByName(new_ids).distinct()
+
+
+def outcomes_from_state(current: DataFrame, ids: DataFrame) -> DataFrame:
+    counts = ids.groupBy("request_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_versions"))
+    return current.join(counts, "request_id").select("request_id", *OUTCOME_COLUMNS, "n_versions")

@@ -13,33 +13,44 @@ from vitalscope.sources.storage import cut_lineage, output_path, path_exists, wr
 from vitalscope.sources.tables import read_table, read_vitals, schema_of
 
 
-def upsert_vitals(spark: SparkSession, new_rows: DataFrame, state_path: str) -> DataFrame:
-    """Merge raw vitals rows into the stored per-record state and rewrite it.
+def _read_state(spark: SparkSession, path: str):
+    if path_exists(spark, f"{path}/current") and path_exists(spark, f"{path}/versions"):
+        return spark.read.parquet(f"{path}/current"), spark.read.parquet(f"{path}/versions")
+    return None, None
 
-    The merged state is checkpointed before the overwrite, so the write never
-    reads the files it replaces."""
-    if path_exists(spark, state_path):
-        state = spark.read.parquet(state_path)
-        merged = curate.merge_vitals_state(state, new_rows)
-    else:
-        merged = curate.vitals_state(new_rows)
-    merged = cut_lineage(spark, merged)
-    write_table(merged, state_path)
-    return spark.read.parquet(state_path)
+
+def _write_state(spark: SparkSession, path: str, current: DataFrame, versions: DataFrame):
+    """Materialise the merged state in the checkpoint folder first, so the
+    overwrite never reads the files it replaces."""
+    current = cut_lineage(spark, current)
+    versions = cut_lineage(spark, versions)
+    write_table(current, f"{path}/current")
+    write_table(versions, f"{path}/versions")
+    return spark.read.parquet(f"{path}/current"), spark.read.parquet(f"{path}/versions")
+
+
+def upsert_vitals(spark: SparkSession, new_rows: DataFrame, state_path: str) -> tuple[DataFrame, DataFrame]:
+    """Merge raw vitals rows into the stored state (current version per
+    record and distinct versions) and rewrite it."""
+    current, versions = _read_state(spark, state_path)
+    merged, merged_versions = curate.merge_vitals(current, versions, new_rows)
+    return _write_state(spark, state_path, merged, merged_versions)
 
 
 def ingest_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load raw vitals, keep each record's current version, set invalid ones
     aside with a reason, and upsert the curated training rows.
 
-    Writes ``vitals_state`` (current version per record), ``curated_vitals``
-    and ``quarantined_vitals`` under the storage root; a rerun on the same or
-    extended input merges by ``record_id`` and never duplicates a record."""
+    Writes the record state (current versions and distinct versions),
+    ``curated_vitals``, ``quarantined_vitals`` and ``ingest_report`` under
+    the storage root; a rerun on the same or extended input merges by
+    ``record_id`` and never duplicates a record."""
     raw = read_vitals(spark, tables_dir)
     columns = raw.columns
-    state = upsert_vitals(spark, raw, output_path(spark, tables_dir, "vitals_state"))
-    write_table(curate.curated_from_state(state, columns), output_path(spark, tables_dir, "curated_vitals"))
-    write_table(curate.quarantine_from_state(state), output_path(spark, tables_dir, "quarantined_vitals"))
+    current, versions = upsert_vitals(spark, raw, output_path(spark, tables_dir, "vitals_state"))
+    write_table(curate.curated_from_state(current, columns), output_path(spark, tables_dir, "curated_vitals"))
+    write_table(curate.quarantine_from_state(current, versions),
+                output_path(spark, tables_dir, "quarantined_vitals"))
     write_table(curate.ingest_report(raw), output_path(spark, tables_dir, "ingest_report"))
     return spark.read.schema(schema_of("vitals")).parquet(output_path(spark, tables_dir, "curated_vitals"))
 
@@ -56,19 +67,25 @@ def ingest_vitals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge outcomes and amendments into one current outcome per request and
-    write the merged table (rerun-safe: outcome ids merge as sets)."""
+    write the merged table (rerun-safe: outcome ids merge as distinct rows)."""
     raw = read_table(spark, tables_dir, "outcomes")
     path = output_path(spark, tables_dir, "outcomes_state")
-    if path_exists(spark, path):
-        merged = curate.merge_outcomes_state(spark.read.parquet(path), raw)
-    else:
-        merged = curate.outcomes_state(raw)
-    write_table(cut_lineage(spark, merged), path)
-    out = curate.outcomes_from_state(spark.read.parquet(path))
+    current, ids = _read_state_pair(spark, path, "current", "ids")
+    merged, merged_ids = curate.merge_outcomes(current, ids, raw)
+    merged, merged_ids = cut_lineage(spark, merged), cut_lineage(spark, merged_ids)
+    write_table(merged, f"{path}/current")
+    write_table(merged_ids, f"{path}/ids")
+    out = curate.outcomes_from_state(spark.read.parquet(f"{path}/current"), spark.read.parquet(f"{path}/ids"))
     write_table(out, output_path(spark, tables_dir, "current_outcomes"))
     return spark.read.parquet(output_path(spark, tables_dir, "current_outcomes"))
 
 
+def _read_state_pair(spark: SparkSession, path: str, a: str, b: str):
+    if path_exists(spark, f"{path}/{a}") and path_exists(spark, f"{path}/{b}"):
+        return spark.read.parquet(f"{path}/{a}"), spark.read.parquet(f"{path}/{b}")
+    return None, None
+
+
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows as read, distinct records and training rows of the vitals table."""
     raw = read_vitals(spark, tables_dir)

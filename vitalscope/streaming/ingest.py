@@ -1,12 +1,14 @@
 """Continuous curation of vitals.
 
 A streaming aggregation keyed by ``record_id`` keeps each record's current
-version (latest ``ingested_at``) and its set of versions in the state store;
-no watermark is set, because a correction may arrive after any delay.  Each
-micro-batch emits only the records it changed; ``foreachBatch`` writes them
-to an append-only change table, one folder per batch id (overwritten on
-replay, so a restarted batch is written once).  The curated table is the
-latest change of every record that is valid.
+version (latest ``ingested_at``) in the state store; no watermark is set,
+because a correction may arrive after any delay.  Each micro-batch emits only
+the records it changed; ``foreachBatch`` writes them to an append-only change
+table, one folder per batch id (overwritten on replay, so a restarted batch
+is written once).  A second query de-duplicates (record_id, ingested_at)
+pairs into a versions table through the exactly-once file sink; versions stay
+rows, never per-record arrays.  The curated table is the latest change of
+every record that is valid.
 """
 
 from __future__ import annotations
@@ -21,12 +23,11 @@ from vitalscope.streaming.sources import run_stream, stream_table, table_glob
 
 
 def record_changes(raw: DataFrame) -> DataFrame:
-    """Per record: its current version and the versions seen (streaming)."""
+    """Per record: its current version (streaming aggregation)."""
     cols = [c for c in raw.columns if c != "record_id"]
     return (raw.groupBy("record_id")
-            .agg(F.max_by(F.struct(*cols), F.col("ingested_at")).alias("_cur"),
-                 F.collect_set("ingested_at").alias("versions"))
-            .select("record_id", "_cur.*", F.array_sort("versions").alias("versions")))
+            .agg(F.max_by(F.struct(*cols), F.col("ingested_at")).alias("_cur"))
+            .select("record_id", "_cur.*"))
 
 
 def latest_state(spark: SparkSession, changes_path: str) -> DataFrame:
@@ -50,6 +51,11 @@ def run_ingest_stream(spark: SparkSession, source: str, folder: str, files_per_b
     query = (record_changes(raw).writeStream.outputMode("update").foreachBatch(write_batch)
              .option("checkpointLocation", f"{folder}/checkpoint"))
     run_stream(query, max_batches)
+    versions = (stream_table(spark, source, "vitals", files_per_batch).select("record_id", "ingested_at")
+                .dropDuplicates(["record_id", "ingested_at"]))
+    writer = (versions.writeStream.format("parquet").outputMode("append")
+              .option("path", f"{folder}/versions").option("checkpointLocation", f"{folder}/versions_checkpoint"))
+    run_stream(writer, max_batches)
 
 
 def curated_from_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +67,8 @@ def curated_from_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_from_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return curate.quarantine_from_state(latest_state(spark, f"{folder}/changes"))
+    versions = spark.read.schema("record_id bigint, ingested_at timestamp_ntz").parquet(f"{folder}/versions")
+    return curate.quarantine_from_state(latest_state(spark, f"{folder}/changes"), versions)
 
 
 def ingest_vitals_stream(spark: SparkSession, tables_dir: str, source: str | None = None) -> DataFrame:
