@@ -83,13 +83,18 @@ def normalized_district(c):
 
 
 def risk_mix_by_district_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly class counts and shares per patient home district."""
+    """Monthly class counts and shares per patient home district.
+
+    Readings are counted per (patient, month, class) before the join, so a
+    patient with very many readings is one row per month and class by the
+    time it meets the patients table."""
     rows = training_rows(spark, tables_dir, ["patient_id", "measured_at", LABEL])
+    per_patient = rows.groupBy("patient_id", F.trunc(F.to_date("measured_at"), "month").alias("month"), LABEL) \
+        .agg(F.count(F.lit(1)).alias("n"))
     patients = read_table(spark, tables_dir, "patients").select(
         "patient_id", normalized_district(F.col("district")).alias("district"))
-    joined = rows.join(patients, "patient_id", "left")
-    counts = (joined.groupBy("district", F.trunc(F.to_date("measured_at"), "month").alias("month"), LABEL)
-              .agg(F.count(F.lit(1)).alias("n")))
+    joined = per_patient.join(patients, "patient_id", "left")
+    counts = joined.groupBy("district", "month", LABEL).agg(F.sum("n").alias("n"))
     w = Window.partitionBy("district", "month")  # over the aggregated cells
     return counts.select("district", "month", LABEL, F.col("n").cast("bigint"),
                          (F.col("n") / F.sum("n").over(w)).alias("share"))
