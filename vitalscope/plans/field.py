@@ -44,8 +44,11 @@ def predict_class(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scored_from(preds: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Join predictions with the current confirmed class of their request."""
-    cur = curate.current_outcomes(outcomes).filter(curate.label_valid()).select(
-        "request_id", F.col("RiskLevel").alias("label"))
+    # Only the confirmed class is needed: keep the aggregated struct narrow so
+    # the scan reads four columns.
+    keyed = outcomes.filter(F.col("request_id").isNotNull())
+    cur = curate.current_by(keyed, "request_id", ["recorded_at", "outcome_id"], keep=["RiskLevel"]) \
+        .filter(curate.label_valid()).select("request_id", F.col("RiskLevel").alias("label"))
     p = F.col("probability")
     return preds.join(cur, "request_id").select(
         "request_id", "model_version", "label", "probability",
