@@ -44,11 +44,3 @@ def one_decimal_between(u: Column, lo: float, hi: float) -> Column:
     lo10 = round(lo * 10)
     hi10 = round(hi * 10)
     return (F.lit(lo10) + F.floor(u * F.lit(hi10 - lo10) + F.lit(0.5))).cast("double") / F.lit(10.0)
-
-
-def uniform_sql(tag_sql: str, key_sql: str, seed: int = DEFAULT_SEED) -> str:
-    """The same draw as a DuckDB SQL expression (used by reference SQL)."""
-    return (
-        f"(('0x' || substr(md5('{seed}:' || {tag_sql} || ':' || CAST({key_sql} AS VARCHAR)), 1, 13))"
-        f"::BIGINT / 4503599627370496.0)"
-    )

@@ -93,12 +93,6 @@ def split_quotas(counts: dict, test: Fraction = Fraction(1, 5),
     return {c: (t[c], v[c]) for c in counts}
 
 
-def class_counts_dict(df: DataFrame, label: str) -> dict:
-    rows = df.groupBy(label).count().limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes in {label}")
-    return {r[label]: r["count"] for r in rows}
-
 
 def _literal_map(d: dict) -> Column:
     items = []

@@ -15,7 +15,6 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from vitalscope.functions import network, ship_by_value
-from vitalscope.functions.arrays import argmax
 from vitalscope.operators.prepare import apply_scaler
 from vitalscope.sources.tables import VITALS
 
@@ -51,11 +50,6 @@ def predict_proba(df: DataFrame, params: dict, scaler: dict, features: list[str]
         *["_z_" + f for f in features])
 
 
-def predict_with_class(df: DataFrame, params: dict, scaler: dict) -> DataFrame:
-    scored = predict_proba(df, params, scaler)
-    return scored.withColumns({"prediction": argmax(F.col("probability")),
-                               "confidence": F.array_max("probability")})
-
 
 # --- app request arrays ------------------------------------------------------------
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalscope.operators import curate
 from vitalscope.plans import reference_sql as rs
-from vitalscope.plans.common import current_records, risk_names, training_rows
+from vitalscope.plans.common import current_records, risk_names
 from vitalscope.operators.prepare import decode_labels as _decode
 from vitalscope.sources.storage import cut_lineage, output_path, path_exists, write_table
 from vitalscope.sources.tables import read_table, read_vitals, schema_of
@@ -106,9 +106,6 @@ def decode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _decode(cur, risk_names(spark, tables_dir))
 
 
-def curated_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return training_rows(spark, tables_dir)
-
 
 # --- reference SQL (DuckDB) ------------------------------------------------------
 

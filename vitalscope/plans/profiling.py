@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalscope.plans import reference_sql as rs
 from vitalscope.operators import profile as prof
-from vitalscope.plans.common import current_records, risk_names, training_rows
+from vitalscope.plans.common import current_records, training_rows
 from vitalscope.plans.curation import table_shape
 from vitalscope.sources.storage import output_path, write_table
 from vitalscope.sources.tables import LABEL, VITALS, read_table
