@@ -139,3 +139,57 @@ SELECT {", ".join(f"b.{c}" for c in group)}, b.n, b.q1, b.median, b.q3, least(r.
        greatest(r.wh, b.q3) AS whisker_high, r.n_out::BIGINT AS n_outliers
 FROM boxes b JOIN reach r USING ({g})
 """
+
+
+def forward_sql(inputs: str, key: str, version: str, quantized: bool = False) -> str:
+    """CTEs ending in ``prob(<key>, probability)``: the stored network of
+    ``version`` applied to ``inputs(<key>, feature, x)`` (raw vitals, one
+    row per feature), following the layer order and scaling of the scoring
+    jobs.  With ``quantized`` each kernel is rounded per output unit to
+    127 levels of its largest absolute weight."""
+    if quantized:
+        weights = f"""
+w0 AS (SELECT * FROM model_weights WHERE model_version = '{version}'),
+qs AS (SELECT layer, j, max(abs(value)) / 127 AS s FROM w0 WHERE tensor = 'kernel' GROUP BY ALL),
+w AS (SELECT w0.model_version, w0.layer, w0.tensor, w0.i, w0.j,
+             CASE WHEN w0.tensor = 'kernel' AND qs.s > 0
+                  THEN sign(w0.value / qs.s) * floor(abs(w0.value / qs.s) + 0.5) * qs.s
+                  ELSE w0.value END AS value
+      FROM w0 LEFT JOIN qs ON qs.layer = w0.layer AND qs.j = w0.j AND w0.tensor = 'kernel')"""
+    else:
+        weights = f"w AS (SELECT * FROM model_weights WHERE model_version = '{version}')"
+    return f"""
+sp AS (SELECT * FROM scaler_params WHERE model_version = '{version}'),
+{weights},
+zx AS (SELECT f.{key}, list_position(sp.feature_names, f.feature) - 1 AS i,
+              (f.x::FLOAT::DOUBLE - sp.mean[list_position(sp.feature_names, f.feature)])
+                / sp.scale[list_position(sp.feature_names, f.feature)] AS z
+       FROM {inputs} f, sp),
+h1 AS (SELECT zx.{key}, k.j, greatest(sum(zx.z * k.value) + any_value(b.value), 0) AS h
+       FROM zx JOIN w k ON k.layer = 0 AND k.tensor = 'kernel' AND k.i = zx.i
+       JOIN w b ON b.layer = 0 AND b.tensor = 'bias' AND b.j = k.j GROUP BY ALL),
+bn AS (SELECT h1.{key}, h1.j, g.value * (h1.h - mm.value) / sqrt(mv.value + 0.001) + be.value AS h
+       FROM h1 JOIN w g ON g.layer = 1 AND g.tensor = 'gamma' AND g.j = h1.j
+       JOIN w be ON be.layer = 1 AND be.tensor = 'beta' AND be.j = h1.j
+       JOIN w mm ON mm.layer = 1 AND mm.tensor = 'moving_mean' AND mm.j = h1.j
+       JOIN w mv ON mv.layer = 1 AND mv.tensor = 'moving_variance' AND mv.j = h1.j),
+h2 AS (SELECT bn.{key}, k.j, greatest(sum(bn.h * k.value) + any_value(b.value), 0) AS h
+       FROM bn JOIN w k ON k.layer = 2 AND k.tensor = 'kernel' AND k.i = bn.j
+       JOIN w b ON b.layer = 2 AND b.tensor = 'bias' AND b.j = k.j GROUP BY ALL),
+lg AS (SELECT h2.{key}, k.j, sum(h2.h * k.value) + any_value(b.value) AS logit
+       FROM h2 JOIN w k ON k.layer = 3 AND k.tensor = 'kernel' AND k.i = h2.j
+       JOIN w b ON b.layer = 3 AND b.tensor = 'bias' AND b.j = k.j GROUP BY ALL),
+ex AS (SELECT {key}, j, exp(logit - max(logit) OVER (PARTITION BY {key})) AS e FROM lg),
+prob AS (SELECT {key}, list(e / tot ORDER BY j) AS probability
+         FROM (SELECT *, sum(e) OVER (PARTITION BY {key}) AS tot FROM ex) GROUP BY {key})
+"""
+
+
+def long_vitals(rows: str, key: str) -> str:
+    """SELECT of (key, feature, x) from a table with the six vital columns."""
+    return (f"SELECT {key}, feature, x FROM (UNPIVOT (SELECT {key}, "
+            + ", ".join(f"{v}::DOUBLE AS {v}" for v in VITAL_COLUMNS.split(", "))
+            + f" FROM {rows}) ON {VITAL_COLUMNS} INTO NAME feature VALUE x)")
+
+
+ARGMAX_SQL = "(list_position(probability, list_max(probability)) - 1)::INTEGER"

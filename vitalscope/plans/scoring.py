@@ -17,6 +17,7 @@ from vitalscope.operators.profile import box_stats
 from vitalscope.operators.ranking import bucket_count, running_totals
 from vitalscope.operators.score import predict_proba as _proba
 from vitalscope.operators.score import request_problem, unpack_request
+from vitalscope.plans import reference_sql as rs
 from vitalscope.plans.common import current_records, risk_names, split_training_rows, training_rows
 from vitalscope.plans.field import L2
 from vitalscope.sources import model_store as store
@@ -315,3 +316,132 @@ r AS (SELECT request_id,
       FROM d)
 SELECT * FROM r WHERE reason IS NOT NULL
 """
+
+_V = "mh-2026.07"
+
+PREDICT_PROBA_SQL = f"""
+WITH {rs.CURATED_CTES}, xin AS ({rs.long_vitals('train_rows', 'record_id')}),
+{rs.forward_sql('xin', 'record_id', _V)}
+SELECT record_id, '{_V}' AS model_version, probability FROM prob
+"""
+
+SCORE_QUANTIZED_SQL = f"""
+WITH {rs.CURATED_CTES}, xin AS ({rs.long_vitals('train_rows', 'record_id')}),
+{rs.forward_sql('xin', 'record_id', _V, quantized=True)}
+SELECT record_id, '{_V}' AS model_version, probability, {rs.ARGMAX_SQL} AS prediction FROM prob
+"""
+
+PATIENT_CURRENT_RISK_SQL = f"""
+WITH {rs.CURATED_CTES},
+usable AS (SELECT * FROM cur WHERE patient_id IS NOT NULL AND {rs.ALL_VITALS_PRESENT}
+           QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY measured_at DESC, record_id DESC) = 1),
+xin AS ({rs.long_vitals('usable', 'record_id')}),
+{rs.forward_sql('xin', 'record_id', _V)}
+SELECT u.patient_id, u.record_id, u.measured_at, {rs.ARGMAX_SQL} AS prediction, r.class_name,
+       100 * list_max(probability) AS confidence_pct
+FROM usable u JOIN prob USING (record_id) LEFT JOIN risk_levels r ON r.RiskLevel = {rs.ARGMAX_SQL}
+"""
+
+SCORE_REQUESTS_BATCH_SQL = f"""
+WITH d AS (SELECT request_id, min(received_at) AS received_at, arg_min_null(vitals, received_at) AS vitals
+           FROM score_requests GROUP BY 1),
+ok AS (SELECT * FROM d WHERE vitals IS NOT NULL AND len(vitals) = 6
+         AND NOT list_bool_or([x IS NULL OR isnan(x) FOR x IN vitals])),
+xin AS (SELECT request_id, ['{"', '".join(rs.VITAL_COLUMNS.split(", "))}'][i] AS feature, vitals[i]::DOUBLE AS x
+        FROM ok, range(1, 7) t(i)),
+{rs.forward_sql('xin', 'request_id', _V)}
+SELECT d.request_id, d.received_at, '{_V}' AS model_version, prob.probability,
+       {rs.ARGMAX_SQL} AS prediction, r.class_name, 100 * list_max(prob.probability) AS confidence_pct
+FROM d LEFT JOIN prob USING (request_id) LEFT JOIN risk_levels r ON r.RiskLevel = {rs.ARGMAX_SQL}
+"""
+
+REQUEST_FEATURE_DRIFT_SQL = f"""
+WITH {rs.CURATED_CTES}, {rs.split_ctes('train_rows', 'record_id', 'RiskLevel')},
+ref AS ({' UNION ALL '.join(f"SELECT '{v}' AS feature, {i} AS position, avg({v}::DOUBLE) AS train_mean, coalesce(nullif(stddev_pop({v}::DOUBLE), 0), 1) AS train_scale FROM split_rows WHERE split = 'train'" for i, v in enumerate(rs.VITAL_COLUMNS.split(", ")))}),
+d AS (SELECT request_id, arg_min_null(vitals, received_at) AS vitals FROM score_requests GROUP BY 1),
+ok AS (SELECT * FROM d WHERE vitals IS NOT NULL AND len(vitals) = 6
+         AND NOT list_bool_or([x IS NULL OR isnan(x) FOR x IN vitals])),
+fld AS (SELECT i - 1 AS position, count(*)::BIGINT AS n_requests, avg(vitals[i]::DOUBLE) AS request_mean,
+               stddev_pop(vitals[i]::DOUBLE) AS request_std
+        FROM ok, range(1, 7) t(i) GROUP BY i)
+SELECT ref.feature, ref.position::INTEGER AS position, train_mean, train_scale, n_requests, request_mean, request_std,
+       (request_mean - train_mean) / train_scale AS shift, request_std / train_scale AS std_ratio
+FROM ref JOIN fld USING (position)
+"""
+
+SCORE_DEMO_RECORDS_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (
+WITH demo(record, feature, x) AS (VALUES {', '.join(f"('{r}', '{f}', {x})" for r, xs in DEMO_RECORDS for f, x in zip(rs.VITAL_COLUMNS.split(', '), xs))}),
+{rs.forward_sql('demo', 'record', ver)}
+SELECT record, '{ver}' AS model_version, probability, {rs.ARGMAX_SQL} AS prediction, r.class_name,
+       100 * list_max(probability) AS confidence_pct
+FROM prob LEFT JOIN risk_levels r ON r.RiskLevel = {rs.ARGMAX_SQL})"""
+    for ver in ("mh-2026.03", "mh-2026.07"))
+
+_FEATURE_INDEX = " ".join(f"WHEN '{v}' THEN {i}" for i, v in enumerate(rs.VITAL_COLUMNS.split(", ")))
+
+_TEST_CTES = f"""{rs.CURATED_CTES}, {rs.split_ctes('train_rows', 'record_id', 'RiskLevel')},
+test AS (SELECT record_id, {rs.VITAL_COLUMNS}, RiskLevel AS label FROM split_rows WHERE split = 'test')"""
+
+PERMUTATION_IMPORTANCE_SQL = f"""
+WITH {_TEST_CTES},
+own AS ({rs.long_vitals('test', 'record_id')}),
+posk AS (SELECT record_id, row_number() OVER (ORDER BY record_id) AS p FROM test),
+don AS (SELECT feature AS pf, row_number() OVER (PARTITION BY feature
+               ORDER BY {rs.u_sql("('perm_' || feature)", 'record_id')}, record_id) AS p, x AS dx FROM own),
+copies AS (
+  SELECT f.pf || ':' || CAST(o.record_id AS VARCHAR) AS ckey, f.pf, o.record_id, o.feature,
+         CASE WHEN o.feature = f.pf THEN d.dx ELSE o.x END AS x
+  FROM (SELECT DISTINCT feature AS pf FROM own) f CROSS JOIN own o
+  JOIN posk ON posk.record_id = o.record_id
+  JOIN don d ON d.pf = f.pf AND d.p = posk.p),
+base_in AS (SELECT CAST(record_id AS VARCHAR) AS ckey, feature, x FROM own),
+cin AS (SELECT ckey, feature, x FROM copies UNION ALL SELECT ckey, feature, x FROM base_in),
+{rs.forward_sql('cin', 'ckey', _V)},
+keyed AS (SELECT DISTINCT ckey, pf, record_id FROM copies
+          UNION ALL SELECT CAST(record_id AS VARCHAR), NULL, record_id FROM test),
+right_rows AS (SELECT k.pf, ({rs.ARGMAX_SQL} = t.label)::INTEGER::DOUBLE AS ok
+               FROM prob JOIN keyed k USING (ckey) JOIN test t ON t.record_id = k.record_id),
+base AS (SELECT avg(ok) AS baseline_accuracy FROM right_rows WHERE pf IS NULL),
+perm AS (SELECT pf AS feature, avg(ok) AS permuted_accuracy FROM right_rows WHERE pf IS NOT NULL GROUP BY 1)
+SELECT '{_V}' AS model_version, feature, (CASE feature {_FEATURE_INDEX} END)::INTEGER AS feature_index,
+       baseline_accuracy, permuted_accuracy, baseline_accuracy - permuted_accuracy AS "drop"
+FROM perm, base
+"""
+
+RANK_IMPORTANCE_SQL = f"""
+WITH imp AS ({PERMUTATION_IMPORTANCE_SQL})
+SELECT model_version, feature,
+       (row_number() OVER (PARTITION BY model_version ORDER BY "drop" DESC, feature_index DESC))::INTEGER AS rank,
+       "drop", "drop" > 0.005 AS important
+FROM imp
+"""
+
+DIAGNOSE_MODEL_SQL = f"""
+WITH {_TEST_CTES}, xin AS ({rs.long_vitals('test', 'record_id')}),
+{rs.forward_sql('xin', 'record_id', _V)},
+dscored AS (SELECT '{_V}' AS model_version, t.label, {rs.ARGMAX_SQL} AS prediction
+            FROM prob JOIN test t USING (record_id)),
+{rs.confusion_sql('dscored', ['model_version'])}
+{rs.report_sql(['model_version'])}
+"""
+
+QUANTIZED_AGREEMENT_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (
+WITH {rs.CURATED_CTES}, xin AS ({rs.long_vitals('train_rows', 'record_id')}),
+{rs.forward_sql('xin', 'record_id', ver)}, full_p AS (SELECT * FROM prob)
+SELECT '{ver}' AS model_version, count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE (list_position(a.probability, list_max(a.probability)))
+                        <> (list_position(b.probability, list_max(b.probability))))::BIGINT AS n_mismatch,
+       max(list_max(list_transform(list_zip(a.probability, b.probability), lambda z: abs(z[1] - z[2])))) AS max_abs_diff
+FROM full_p a JOIN (
+  WITH {rs.CURATED_CTES}, xin AS ({rs.long_vitals('train_rows', 'record_id')}),
+  {rs.forward_sql('xin', 'record_id', ver, quantized=True)}
+  SELECT * FROM prob) b USING (record_id))"""
+    for ver in ("mh-2026.03", "mh-2026.07"))
+
+SCORE_REQUESTS_STREAM_SQL = f"""
+WITH b AS ({SCORE_REQUESTS_BATCH_SQL})
+SELECT r.request_id, r.received_at, b.model_version, b.probability, b.prediction, b.class_name, b.confidence_pct
+FROM score_requests r JOIN b USING (request_id)
+"""
