@@ -59,6 +59,7 @@ CASES = [
     (field.latency_by_app_version, field.LATENCY_BY_APP_VERSION_SQL),
     (field_metrics.field_metrics_stream, field.CONFUSION_MATRIX_SQL),
     (history.history_summary, history.HISTORY_SUMMARY_SQL),
+    (history.early_stop_replay, history.EARLY_STOP_REPLAY_SQL),
     (scoring.invalid_requests, scoring.INVALID_REQUESTS_SQL),
     (scoring.predict_proba, scoring.PREDICT_PROBA_SQL),
     (scoring.score_quantized, scoring.SCORE_QUANTIZED_SQL),
