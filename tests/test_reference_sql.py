@@ -5,7 +5,7 @@ import pytest
 
 from tests.conftest import tables
 from tests.frames import compare
-from vitalscope.plans import curation, field, flagship, history, preparation, profiling, scoring
+from vitalscope.plans import curation, field, holdout, history, preparation, profiling, scoring
 from vitalscope.streaming import field_metrics
 from vitalscope.streaming import scoring as stream_scoring
 
@@ -16,12 +16,12 @@ CASES = [
     (curation.upsert_outcomes, curation.UPSERT_OUTCOMES_SQL),
     (curation.table_shape, curation.TABLE_SHAPE_SQL),
     (curation.decode_labels, curation.DECODE_LABELS_SQL),
-    (flagship.generate_noisy_vitals, flagship.GENERATE_NOISY_VITALS_SQL),
-    (flagship.generate_vitals_by_class, flagship.GENERATE_BY_CLASS_SQL),
-    (flagship.stratified_split_orders, flagship.STRATIFIED_SPLIT_ORDERS_SQL),
-    (flagship.class_weights_quality, flagship.CLASS_WEIGHTS_QUALITY_SQL),
-    (flagship.flagship_confusion, flagship.FLAGSHIP_CONFUSION_SQL),
-    (flagship.flagship_precision_recall, flagship.FLAGSHIP_PRECISION_RECALL_SQL),
+    (holdout.generate_noisy_vitals, holdout.GENERATE_NOISY_VITALS_SQL),
+    (holdout.generate_vitals_by_class, holdout.GENERATE_BY_CLASS_SQL),
+    (holdout.stratified_split_orders, holdout.STRATIFIED_SPLIT_ORDERS_SQL),
+    (holdout.class_weights_quality, holdout.CLASS_WEIGHTS_QUALITY_SQL),
+    (holdout.holdout_confusion, holdout.HOLDOUT_CONFUSION_SQL),
+    (holdout.holdout_precision_recall, holdout.HOLDOUT_PRECISION_RECALL_SQL),
     (preparation.stratified_split, preparation.STRATIFIED_SPLIT_SQL),
     (preparation.split_summary, preparation.SPLIT_SUMMARY_SQL),
     (preparation.class_weights, preparation.CLASS_WEIGHTS_SQL),

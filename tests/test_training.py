@@ -7,13 +7,13 @@ from tests.conftest import tables
 from vitalscope.functions import network
 from vitalscope.operators import prepare as prep
 from vitalscope.operators.train import TrainConfig, train_network
-from vitalscope.plans import flagship
+from vitalscope.plans import holdout
 from vitalscope.sources.tables import VITALS
 
 
 def clean_inputs(spark):
     """Separable vitals generated from patient keys, scaled and split."""
-    gen = flagship.generate_vitals_by_class(spark, tables("sf0.01")).withColumnRenamed("row_id", "record_id")
+    gen = holdout.generate_vitals_by_class(spark, tables("sf0.01")).withColumnRenamed("row_id", "record_id")
     split = prep.stratified_split(gen, "record_id", "RiskLevel")
     scaler = prep.scaler_to_dict(prep.fit_scaler(split.filter("split = 'train'")))
     z = prep.apply_scaler(split, scaler, as_float32=True, prefix="z_")

@@ -55,7 +55,7 @@ def fixed_scorer(df: DataFrame, scaler: dict) -> DataFrame:
                           "confidence": F.array_max("probability")}))
 
 
-def flagship_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
+def holdout_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored held-out rows (``label``, ``probability``, ``prediction``)."""
     noisy = generate_noisy_vitals(spark, tables_dir)
     split = cut_lineage(spark, stratified_split(noisy, "row_id", LABEL, "split"))
@@ -64,14 +64,14 @@ def flagship_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fixed_scorer(test, scaler)
 
 
-def flagship_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+def holdout_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion counts of the fixed scorer on held-out noisy vitals."""
-    return ev.confusion_matrix(flagship_scored(spark, tables_dir), [])
+    return ev.confusion_matrix(holdout_scored(spark, tables_dir), [])
 
 
-def flagship_precision_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+def holdout_precision_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-class precision, recall and F1 on held-out noisy vitals."""
-    conf = ev.confusion_matrix(flagship_scored(spark, tables_dir), [])
+    conf = ev.confusion_matrix(holdout_scored(spark, tables_dir), [])
     rep = ev.classification_report(conf, [], risk_names(spark, tables_dir))
     return rep.orderBy("_o").drop("_o")
 
@@ -132,7 +132,7 @@ SELECT quality, count(*)::BIGINT AS n, sum(count(*)) OVER () / (count(*) OVER ()
 FROM labels WHERE quality IS NOT NULL GROUP BY quality
 """
 
-_FLAGSHIP_CTES = f"""
+_HOLDOUT_CTES = f"""
 noisy AS ({GENERATE_NOISY_VITALS_SQL}),
 {rs.split_ctes('noisy', 'row_id', 'RiskLevel')},
 sc_fit AS (SELECT {', '.join(f"avg({v}::DOUBLE) AS m_{v}, coalesce(nullif(stddev_pop({v}::DOUBLE), 0), 1) AS s_{v}" for v in VITALS)}
@@ -143,11 +143,11 @@ pr AS (SELECT label, exp(-4 * m - 2 - greatest(-4 * m - 2, 0, 4 * m - 2)) AS e0,
               exp(0 - greatest(-4 * m - 2, 0, 4 * m - 2)) AS e1,
               exp(4 * m - 2 - greatest(-4 * m - 2, 0, 4 * m - 2)) AS e2 FROM mz),
 fs AS (SELECT label, e0 / (e0 + e1 + e2) AS p0, e1 / (e0 + e1 + e2) AS p1, e2 / (e0 + e1 + e2) AS p2 FROM pr),
-flag_scored AS (SELECT label, CASE WHEN p0 >= p1 AND p0 >= p2 THEN 0 WHEN p1 >= p2 THEN 1 ELSE 2 END AS prediction
+holdout_rows AS (SELECT label, CASE WHEN p0 >= p1 AND p0 >= p2 THEN 0 WHEN p1 >= p2 THEN 1 ELSE 2 END AS prediction
                 FROM fs),
-{rs.confusion_sql('flag_scored', [])}
+{rs.confusion_sql('holdout_rows', [])}
 """
 
-FLAGSHIP_CONFUSION_SQL = f"WITH {_FLAGSHIP_CTES} SELECT label, prediction, n FROM conf"
+HOLDOUT_CONFUSION_SQL = f"WITH {_HOLDOUT_CTES} SELECT label, prediction, n FROM conf"
 
-FLAGSHIP_PRECISION_RECALL_SQL = f"WITH {_FLAGSHIP_CTES} {rs.report_sql([])}"
+HOLDOUT_PRECISION_RECALL_SQL = f"WITH {_HOLDOUT_CTES} {rs.report_sql([])}"
