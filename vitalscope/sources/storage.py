@@ -1,9 +1,9 @@
 """Where jobs write their tables.
 
-Jobs write under the shared folder the cluster names in
-``spark.checkpoint.dir`` (or an explicit ``vitalscope.output.dir``), never
-under a machine-local temporary folder, so that a lost executor or a rerun
-finds the same files.
+Jobs write under an explicit ``vitalscope.output.dir``, else the shared
+folder the cluster names in ``spark.checkpoint.dir``, else a sub-folder of the
+session's SQL warehouse; never under a machine-local temporary folder, so that
+a lost executor or a rerun finds the same files.
 """
 
 from __future__ import annotations
@@ -20,9 +20,10 @@ def storage_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "No shared storage folder: set spark.checkpoint.dir (or vitalscope.output.dir)."
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("No shared storage folder: set spark.checkpoint.dir or vitalscope.output.dir.")
+        root = warehouse.rstrip("/") + "/vitalscope-work"
     return root.rstrip("/")
 
 
