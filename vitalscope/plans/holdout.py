@@ -57,7 +57,9 @@ def fixed_scorer(df: DataFrame, scaler: dict) -> DataFrame:
 
 def holdout_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored held-out rows (``label``, ``probability``, ``prediction``)."""
-    noisy = generate_noisy_vitals(spark, tables_dir)
+    # Generation costs eight md5 draws per row and the split reads its input
+    # three times: materialise the generated table once, then the split.
+    noisy = cut_lineage(spark, generate_noisy_vitals(spark, tables_dir))
     split = cut_lineage(spark, stratified_split(noisy, "row_id", LABEL, "split"))
     scaler = scaler_to_dict(fit_scaler(split.filter(F.col("split") == "train")))
     test = split.filter(F.col("split") == "test").withColumnRenamed(LABEL, "label")
