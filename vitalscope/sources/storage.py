@@ -1,29 +1,30 @@
 """Where jobs write their tables.
 
-Jobs write under an explicit ``vitalscope.output.dir``, else the shared
-folder the cluster names in ``spark.checkpoint.dir``, else a sub-folder of the
-session's SQL warehouse; never under a machine-local temporary folder, so that
-a lost executor or a rerun finds the same files.
+Jobs write under an explicit ``vitalscope.output.dir``, else under the shared
+folder the cluster names in ``spark.checkpoint.dir``, so that a lost executor
+or a rerun finds the same files.  A cluster session without either is refused;
+only a session with a ``local`` master gets a temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalscope.sources.tables import source_tag
 
 
 def storage_root(spark: SparkSession) -> str:
-    root = spark.conf.get("vitalscope.output.dir", None)
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = (spark.conf.get("vitalscope.output.dir", None)
+            or spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir())
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
             raise RuntimeError("No shared storage folder: set spark.checkpoint.dir or vitalscope.output.dir.")
-        root = warehouse.rstrip("/") + "/vitalscope-work"
+        root = tempfile.mkdtemp(prefix="vitalscope-")
+        spark.conf.set("vitalscope.output.dir", root)
     return root.rstrip("/")
 
 
@@ -53,3 +54,21 @@ def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table in the shared folder and read it back.
+
+    Cuts lineage like a checkpoint, but later readers can prune columns.  The
+    shuffle files behind it are dropped as soon as the table is written.
+    """
+    spark = df.sparkSession
+    path = f"{storage_root(spark)}/vitalscope/steps/{name}-{uuid.uuid4().hex}"
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.schema(df.schema).parquet(path)
