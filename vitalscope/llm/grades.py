@@ -22,8 +22,10 @@ from vitalscope.llm.words import WHITE_SPACE, Words, lists, slices
 #: Bits of a feature number.
 BITS = 18
 #: Labelled documents that the model is fitted on, at most.
-SAMPLE = 12_000
-EPOCHS, BATCH, RATE, SHRINK = 12, 128, 0.02, 2e-6
+SAMPLE = 16_000
+#: Share of the sample in which a feature has to occur to get a weight.
+COMMON = 0.0014
+STEPS, BATCH, RATE, SHRINK = 2200, 128, 0.01, 1e-4
 
 _LETTERS = bytes(i for i in range(256) if i > 127 or chr(i).isalnum()) + WHITE_SPACE
 
@@ -67,32 +69,32 @@ def _chances(score: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 
 def fit_arrays(grades: np.ndarray, numbers: np.ndarray, bounds: np.ndarray) -> GradeModel:
     """Fit by mini-batches with Adam; thresholds are kept in order."""
+    common = np.bincount(numbers, minlength=1 << BITS)[numbers] >= COMMON * len(grades)
+    numbers, bounds = numbers[common], np.concatenate([[0], np.cumsum(common)])[bounds]
     levels, rng = int(grades.max(initial=1)), np.random.default_rng(3)
     above = np.array([(grades > k).mean() if len(grades) else 0.5 for k in range(levels)]).clip(0.01, 0.99)
     p = np.concatenate([np.zeros(1 << BITS), np.log((1 - above) / above)])
-    m, v, step = np.zeros_like(p), np.zeros_like(p), 0
-    for _ in range(EPOCHS):
-        order = rng.permutation(len(grades))
-        for at in range(0, len(order), BATCH):
-            rows = order[at:at + BATCH]
-            sizes = bounds[rows + 1] - bounds[rows]
-            own = np.concatenate([numbers[bounds[r]:bounds[r + 1]] for r in rows])
-            owner = np.repeat(np.arange(len(rows)), sizes)
-            up = _chances(np.bincount(owner, p[own], len(rows)), p[1 << BITS:])
-            edge = np.concatenate([np.ones((len(rows), 1)), up, np.zeros((len(rows), 1))], axis=1)
-            y = grades[rows]
-            i = np.arange(len(rows))
-            chance = np.maximum(edge[i, y] - edge[i, y + 1], 1e-9)
-            slope = edge * (1 - edge)
-            score_slope = -(slope[i, y] - slope[i, y + 1]) / chance
-            g = np.bincount(own, score_slope[owner], len(p)) / len(rows) + SHRINK * p
-            for k in range(levels):
-                g[(1 << BITS) + k] = (slope[:, k + 1] * ((y == k + 1) * 1.0 - (y == k)) / chance).sum() / len(rows)
-            step += 1
-            m += 0.1 * (g - m)
-            v += 0.001 * (g * g - v)
-            p -= RATE * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
-            p[1 << BITS:] = np.maximum.accumulate(p[1 << BITS:])
+    m, v = np.zeros_like(p), np.zeros_like(p)
+    order = np.concatenate([rng.permutation(len(grades)) for _ in range(1 + STEPS * BATCH // len(grades))])
+    for step in range(1, STEPS + 1):
+        rows = order[(step - 1) * BATCH:step * BATCH]
+        sizes = bounds[rows + 1] - bounds[rows]
+        own = np.concatenate([numbers[bounds[r]:bounds[r + 1]] for r in rows])
+        owner = np.repeat(np.arange(len(rows)), sizes)
+        up = _chances(np.bincount(owner, p[own], len(rows)), p[1 << BITS:])
+        edge = np.concatenate([np.ones((len(rows), 1)), up, np.zeros((len(rows), 1))], axis=1)
+        y = grades[rows]
+        i = np.arange(len(rows))
+        chance = np.maximum(edge[i, y] - edge[i, y + 1], 1e-9)
+        slope = edge * (1 - edge)
+        score_slope = -(slope[i, y] - slope[i, y + 1]) / chance
+        g = np.bincount(own, score_slope[owner], len(p)) / len(rows) + SHRINK * p
+        for k in range(levels):
+            g[(1 << BITS) + k] = (slope[:, k + 1] * ((y == k + 1) * 1.0 - (y == k)) / chance).sum() / len(rows)
+        m += 0.1 * (g - m)
+        v += 0.001 * (g * g - v)
+        p -= RATE * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
+        p[1 << BITS:] = np.maximum.accumulate(p[1 << BITS:])
     return GradeModel(p[:1 << BITS].astype(np.float32), p[1 << BITS:])
 
 
