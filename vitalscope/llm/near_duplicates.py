@@ -8,11 +8,11 @@ compared hash by hash in batches and given up once the posterior chance that
 its similarity reaches the threshold falls below ``MISS``; what survives is
 confirmed on the full sets.
 
-Within a band all members are first compared with one of them, then those of
-other components with one of the lowest component; both cost as much as there
-are members and join nearly all copies.  Only pairs that still lie in different
-components are then compared with each other, so no link between components is
-lost and no group of copies is expanded into all its pairs.
+Within a band all members are first compared with one of them.  Then they meet
+in small random slots.  Both cost as much as there are members and join nearly
+all copies.  Members that still lie in different components are then compared
+block by block inside tasks, so no link between components is lost and only
+links become rows.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ SHINGLE = 5
 #: Similarity from which two documents are linked, in percent.
 PERCENT = 75
 HASHES, BANDS, BATCH = 128, 32, 32
+#: Classes of one band that are compared with each other in one task.
+BLOCK = 1024
 #: Chance at which a pair's similarity may still reach the threshold when it is given up.
 MISS = 1e-7
 
@@ -172,7 +174,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = classes.select("node").join(described.withColumnRenamed("row", "node"), "node")
     banded = members.select("node", F.explode("bands").alias("band"))
     shared = saved(banded.join(banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("first"))
-                               .where("n > 1"), "band").select("band", "node", "first"), "bands")
+                               .where("n > 1"), "band").select("band", "node", "first", "n"), "bands")
     signed = saved(members.join(shared.select("node").distinct(), "node", "left_semi")
                    .select("node", "doc_id", "key1", "key2", "n_shingles", "signature"), "candidates")
     sets = docs.select("doc_id", "text").join(
@@ -192,22 +194,55 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     stars = promising(shared.where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b")))
     best = stars.groupBy("a").agg(F.max_by("b", F.struct("matches", "b")).alias("b"))
     links = saved(confirmed(best), "links")
-    apart = _apart(shared, links)
-    if apart.isEmpty():
-        return _named(described, classes, components(links))
-    lowest = apart.groupBy("band").agg(F.min_by("node", F.struct("component", "node")).alias("b"), F.min("component").alias("low"))
-    links = links.union(saved(confirmed(promising(
-        apart.join(lowest, "band").where("component > low").select(F.col("node").alias("a"), "b"))), "links"))
-    apart = _apart(shared, links)
-    crossing = apart.alias("x").join(apart.alias("y"), F.expr("x.band = y.band and x.component < y.component")).select(
-        F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    links = links.union(saved(confirmed(promising(crossing)), "links"))
+    # Deal each band's members into random slots of about four and compare within them.
+    dealt = _apart(shared, links).withColumn("slot", F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / 4)))
+    links = links.union(saved(confirmed(promising(_crossing(dealt))), "links"))
+    links = links.union(saved(_linked_in_bands(_apart(shared, links), signed, sets), "links"))
     return _named(described, classes, components(links))
 
 
+def _crossing(dealt: DataFrame) -> DataFrame:
+    """Pairs of one slot that lie in different components."""
+    return dealt.alias("x").join(dealt.alias("y"), F.expr("x.band = y.band and x.slot = y.slot and x.component < y.component")).select(
+        F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+
+
+def _linked_in_bands(apart: DataFrame, signed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between components within each band, of which only those found become rows.
+
+    A band's members are dealt into blocks of bounded size and every two blocks
+    are compared in a task of their own.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    sent = (apart.withColumn("blocks", blocks).withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+            .join(signed.select("node", "signature"), "node").join(sets, "node")
+            .select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "component", "signature", "shingles"))
+    return sent.groupBy("band", "i", "j").applyInArrow(_compare_blocks, "a bigint, b bigint")
+
+
+def _compare_blocks(table: pa.Table) -> pa.Table:
+    node, component, own = (table[c].to_numpy() for c in ("node", "component", "own"))
+    signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, HASHES)
+    shingles = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
+    sizes = np.array([len(x) for x in shingles])
+    least, two, found = least_matches(HASHES), len(np.unique(own)) > 1, [np.empty((0, 2), np.int64)]
+    for x in range(len(node) - 1):
+        others = np.flatnonzero((component[x + 1:] != component[x]) & ((own[x + 1:] != own[x]) | (not two))) + x + 1
+        others = others[(signatures[others] == signatures[x]).sum(1) >= least]
+        if len(others):
+            joined = np.concatenate([shingles[y] for y in others])
+            place = np.minimum(np.searchsorted(shingles[x], joined), sizes[x] - 1)
+            common = np.add.reduceat((shingles[x][place] == joined).astype(np.int64), np.cumsum(sizes[others]) - sizes[others])
+            linked = others[100 * common >= PERCENT * (sizes[x] + sizes[others] - common)]
+            found.append(np.column_stack([np.full(len(linked), node[x]), node[linked]]))
+    pairs = np.concatenate(found)
+    return pa.table([pairs[:, 0], pairs[:, 1]], ["a", "b"])
+
+
 def _apart(shared: DataFrame, links: DataFrame) -> DataFrame:
     """Members, with their component so far, of bands that hold several components."""
-    placed = shared.select("band", "node").join(components(links), "node", "left").withColumn(
+    placed = shared.select("band", "node", "n").join(components(links), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     return saved(placed.join(mixed.select("band"), "band", "left_semi"), "bands")
