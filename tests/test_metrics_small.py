@@ -145,3 +145,10 @@ def test_roc_same_with_many_rank_buckets(spark):
     x = ev.roc_auc(df, ["model_version"])
     y = ev.roc_auc(df, ["model_version"], rows_per_bucket=5)
     assert x.exceptAll(y).count() == 0
+
+
+def test_approx_auc_tells_scores_near_zero_and_one_apart(spark):
+    rows = [("m", 0, [1e-5, 0.5, 0.5]), ("m", 1, [1e-7, 1 - 1e-9, 0.5]), ("m", 2, [0.0, 1 - 1e-6, 0.5])]
+    df = spark.createDataFrame(rows, "model_version string, label int, probability array<double>")
+    auc = {r["class"]: r.auc for r in ev.approx_roc_auc(df, ["model_version"]).collect()}
+    assert auc == {0: 1.0, 1: 1.0, 2: 0.5}

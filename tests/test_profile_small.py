@@ -103,3 +103,11 @@ def test_positions_are_a_permutation(spark):
     assert sorted(r.position for r in pos.collect()) == list(range(1000))
     pos2 = prep.keyed_positions(df.repartition(3), "k", "shuffle")
     assert pos.exceptAll(pos2).count() == 0
+
+
+def test_approximate_quartiles_of_small_groups(spark):
+    rows = [(g, float((i * 37) % n) / 7) for g, n in ((0, 5), (1, 323)) for i in range(n)]
+    values = spark.createDataFrame(rows, "g int, value double")
+    exact, near = ({r.g: r for r in prof.box_stats(values, ["g"], exact=e).collect()} for e in (True, False))
+    for g in exact:
+        assert all(abs(exact[g][q] - near[g][q]) <= 1e-3 for q in ("q1", "median", "q3"))

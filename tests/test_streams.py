@@ -31,7 +31,7 @@ def test_ingest_stream_restart_equals_batch(spark, scratch):
     raw = read_table(spark, tables("sf0.001"), "vitals")
     split_into_files(spark, raw, "ingested_at", src, "vitals")
     folder = os.path.join(scratch, "job")
-    ingest.run_ingest_stream(spark, f"{src}/vitals*.parquet", folder, max_batches=1)
+    ingest.run_ingest_stream(spark, f"{src}/vitals*.parquet", folder, files_per_batch=1, max_batches=1)
     first = ingest.curated_from_changes(spark, folder).count()
     ingest.run_ingest_stream(spark, f"{src}/vitals*.parquet", folder)
     got = ingest.curated_from_changes(spark, folder)
@@ -51,7 +51,7 @@ def test_score_stream_exactly_once_across_restart(spark, scratch):
     split_into_files(spark, req, "received_at", src, "score_requests")
     folder = os.path.join(scratch, "job")
     stream_scoring.run_score_stream(spark, tables("sf0.001"), f"{src}/score_requests*.parquet", folder,
-                                    max_batches=2)
+                                    files_per_batch=1, max_batches=2)
     stream_scoring.run_score_stream(spark, tables("sf0.001"), f"{src}/score_requests*.parquet", folder)
     out = stream_scoring.read_scored(spark, folder)
     assert out.count() == req.count()
@@ -71,7 +71,7 @@ def test_field_metrics_stream_restart_equals_batch(spark, scratch):
     split_into_files(spark, read_table(spark, tables("sf0.001"), "outcomes"), "recorded_at", src, "outcomes", 3)
     folder = os.path.join(scratch, "job")
     field_metrics.run_field_metrics_stream(spark, f"{src}/app_predictions*.parquet", f"{src}/outcomes*.parquet",
-                                           folder, max_batches=1)
+                                           folder, files_per_batch=1, max_batches=1)
     field_metrics.run_field_metrics_stream(spark, f"{src}/app_predictions*.parquet", f"{src}/outcomes*.parquet",
                                            folder)
     got = field_metrics.matrix_from_deltas(spark, folder)

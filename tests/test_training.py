@@ -7,7 +7,7 @@ from tests.conftest import tables
 from vitalscope.functions import network
 from vitalscope.operators import prepare as prep
 from vitalscope.operators.train import TrainConfig, train_network
-from vitalscope.plans import holdout
+from vitalscope.plans import holdout, training
 from vitalscope.sources.tables import VITALS
 
 
@@ -51,3 +51,18 @@ def test_resume_continues_from_last_epoch(spark, scratch):
     assert resumed.history[:3] == first.history
     for k in straight.params:
         assert np.allclose(resumed.params[k], straight.params[k])
+
+
+def test_changed_labels_train_anew(spark, scratch):
+    """Swapping two labels, made up for the test, must give another model and history."""
+    config = TrainConfig(epochs=2)
+    for name in ("vitals", "risk_levels"):
+        spark.read.parquet(f"{tables('sf0.001')}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    first = training.train_risk_model(spark, scratch, config).first()
+    history = training.training_history(spark, scratch, config).collect()
+    assert first.epochs_run == len(history) == 2
+    assert training.train_risk_model(spark, scratch, config).first() == first
+    swapped = spark.read.parquet(f"{tables('sf0.001')}/vitals.parquet").withColumn(
+        "RiskLevel", F.expr("case RiskLevel when 0 then 2 when 2 then 0 else RiskLevel end"))
+    swapped.write.mode("overwrite").parquet(f"{scratch}/vitals.parquet")
+    assert training.training_history(spark, scratch, config).collect() != history

@@ -37,3 +37,13 @@ def test_outcomes_merge_is_idempotent(spark):
     got = curate.outcomes_from_state(state, ids)
     want = curate.current_outcomes(out)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_interrupted_write_keeps_the_old_state(spark, scratch):
+    raw = read_vitals(spark, tables("sf0.001"))
+    path = os.path.join(scratch, "state")
+    state, _ = upsert_vitals(spark, raw, path)
+    records = state.count()
+    state.limit(3).write.parquet(f"{path}/state=2/current")  # stopped before its other parts
+    state, _ = upsert_vitals(spark, raw.limit(10), path)
+    assert state.count() == records

@@ -201,20 +201,23 @@ def roc_curve(scored: DataFrame, group: list[str], n_classes: int = 3,
 
 
 def approx_roc_auc(scored: DataFrame, group: list[str], n_classes: int = 3,
-                   n_bins: int = 10_000) -> DataFrame:
-    """AUC from score histograms of ``n_bins`` equal bins on [0, 1]: scores in
-    one bin are treated as tied, so the error is at most the share of
-    (positive, negative) pairs that share a bin.  The histogram has at most
-    groups x classes x bins rows whatever the table size."""
+                   bins_per_unit: int = 200) -> DataFrame:
+    """AUC from score histograms with equal bins of the log-odds, so that
+    scores crowded near 0 or 1 stay apart; 0 and 1 have bins of their own.
+    Scores in one bin are treated as tied, so the error is at most the share of
+    (positive, negative) pairs that share a bin.  Log-odds of doubles lie
+    within 750, which bounds the histogram whatever the table size."""
     melted = scored.select(*group, "label", F.posexplode("probability").alias("class", "score"))
-    binned = melted.withColumn("score", F.least(F.floor(F.col("score") * n_bins), F.lit(n_bins - 1)))
+    binned = melted.withColumn("score", F.when(F.col("score") <= 0, F.lit(-1000 * bins_per_unit)).when(
+        F.col("score") >= 1, F.lit(1000 * bins_per_unit)).otherwise(
+        F.floor((F.log("score") - F.log1p(-F.col("score"))) * bins_per_unit)))
     counts = (binned.groupBy(*group, "class", "score")
               .agg(F.count_if(F.col("label") == F.col("class")).alias("pos"),
                    F.count_if(F.col("label") != F.col("class")).alias("neg"))
               .withColumn("class", F.col("class").cast("int")))
     w = Window.partitionBy(*group, "class").orderBy(F.col("score").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    # at most n_bins rows per (group, class): a bounded window
+    # a bounded number of rows per (group, class): a bounded window
     ranked = counts.withColumn("tp", F.sum("pos").over(w))
     area = ranked.groupBy(*group, "class").agg(
         F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),

@@ -255,7 +255,7 @@ def fit_scaler(train: DataFrame, features: list[str] = VITALS) -> DataFrame:
 
 def scaler_to_dict(scaler: DataFrame) -> dict:
     """Collect a scaler (one row per feature: a bounded, tiny table)."""
-    rows = scaler.orderBy("position").limit(10_000).collect()
+    rows = scaler.orderBy("position").collect()
     return {"feature_names": [r["feature"] for r in rows], "mean": [r["mean"] for r in rows],
             "scale": [r["scale"] for r in rows]}
 

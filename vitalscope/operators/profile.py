@@ -28,16 +28,16 @@ def _features_long(stats: DataFrame, features: list[str], fields: list[str]) ->
 
 
 def describe(df: DataFrame, features: list[str], decimals: int | None = 2,
-             exact: bool = True, accuracy: int = 10_000) -> DataFrame:
+             exact: bool = True, decimals_kept: int = 3) -> DataFrame:
     """Count, mean, sample std, min, quartiles, max per feature in one pass.
 
-    Quartiles interpolate linearly (exact ``percentile``), or come from
-    ``percentile_approx`` when ``exact`` is False; approximate quartiles are
-    returned unrounded."""
+    Quartiles interpolate linearly.  When ``exact`` is False they are taken
+    over values rounded to ``decimals_kept``, which bounds the distinct values
+    that an aggregate holds, and are returned unrounded."""
     aggs = []
     for i, f in enumerate(features):
         x = F.col(f).cast("double")
-        q = F.percentile(x, QUARTILES) if exact else F.percentile_approx(x, QUARTILES, accuracy)
+        q = F.percentile(x if exact else F.round(x, decimals_kept), QUARTILES)
         aggs += [F.count(x).alias(f"count_{i}"), F.avg(x).alias(f"mean_{i}"),
                  F.stddev_samp(x).alias(f"std_{i}"), F.min(x).alias(f"min_{i}"),
                  q.alias(f"q_{i}"), F.max(x).alias(f"max_{i}")]
@@ -64,10 +64,11 @@ def long_values(df: DataFrame, group: list[str], features: list[str]) -> DataFra
 
 
 def box_stats(values: DataFrame, group: list[str], exact: bool = True,
-              accuracy: int = 100_000) -> DataFrame:
+              decimals_kept: int = 3) -> DataFrame:
     """Quartiles, whiskers (1.5 IQR, never inside the box) and outlier counts
-    per group of a long (group..., value) table."""
-    q = F.percentile("value", QUARTILES) if exact else F.percentile_approx("value", QUARTILES, accuracy)
+    per group of a long (group..., value) table.  When ``exact`` is False the
+    quartiles are taken over values rounded to ``decimals_kept``."""
+    q = F.percentile("value" if exact else F.round("value", decimals_kept), QUARTILES)
     boxes = values.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         *group, "n", F.get("_q", 0).cast("double").alias("q1"),
         F.get("_q", 1).cast("double").alias("median"), F.get("_q", 2).cast("double").alias("q3"))

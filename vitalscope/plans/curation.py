@@ -9,32 +9,33 @@ from vitalscope.operators import curate
 from vitalscope.plans import reference_sql as rs
 from vitalscope.plans.common import current_records, risk_names
 from vitalscope.operators.prepare import decode_labels as _decode
-from vitalscope.sources.storage import cut_lineage, output_path, path_exists, write_table
+from vitalscope.sources.storage import numbered, output_path, path_exists, write_table
 from vitalscope.sources.tables import read_table, read_vitals, schema_of
 
 
-def _read_state(spark: SparkSession, path: str):
-    if path_exists(spark, f"{path}/current") and path_exists(spark, f"{path}/versions"):
-        return spark.read.parquet(f"{path}/current"), spark.read.parquet(f"{path}/versions")
-    return None, None
+def _read_state(spark: SparkSession, path: str, parts: tuple[str, ...]) -> tuple[int, list[DataFrame | None]]:
+    """Number and tables of the newest complete state; 0 and Nones if there is none."""
+    last = max((n for n in numbered(spark, path, "state=") if path_exists(spark, f"{path}/state={n}/complete/_SUCCESS")), default=0)
+    return last, [spark.read.parquet(f"{path}/state={last}/{part}") if last else None for part in parts]
 
 
-def _write_state(spark: SparkSession, path: str, current: DataFrame, versions: DataFrame):
-    """Materialise the merged state in the checkpoint folder first, so the
-    overwrite never reads the files it replaces."""
-    current = cut_lineage(spark, current)
-    versions = cut_lineage(spark, versions)
-    write_table(current, f"{path}/current")
-    write_table(versions, f"{path}/versions")
-    return spark.read.parquet(f"{path}/current"), spark.read.parquet(f"{path}/versions")
+def _write_state(spark: SparkSession, path: str, last: int, tables: dict[str, DataFrame]) -> list[DataFrame]:
+    """Write the state after ``last`` beside it.  Its ``complete`` table comes
+    last, so an interrupted write leaves the old state in force."""
+    new = f"{path}/state={last + 1}"
+    for part, table in tables.items():
+        write_table(table, f"{new}/{part}")
+    write_table(spark.createDataFrame([(last + 1,)], "state int"), f"{new}/complete")
+    return [spark.read.parquet(f"{new}/{part}") for part in tables]
 
 
 def upsert_vitals(spark: SparkSession, new_rows: DataFrame, state_path: str) -> tuple[DataFrame, DataFrame]:
     """Merge raw vitals rows into the stored state (current version per
-    record and distinct versions) and rewrite it."""
-    current, versions = _read_state(spark, state_path)
-    merged, merged_versions = curate.merge_vitals(current, versions, new_rows)
-    return _write_state(spark, state_path, merged, merged_versions)
+    record and distinct versions) and write it as the next state."""
+    last, (current, versions) = _read_state(spark, state_path, ("current", "versions"))
+    current, versions = curate.merge_vitals(current, versions, new_rows)
+    current, versions = _write_state(spark, state_path, last, {"current": current, "versions": versions})
+    return current, versions
 
 
 def ingest_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,22 +71,13 @@ def upsert_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     write the merged table (rerun-safe: outcome ids merge as distinct rows)."""
     raw = read_table(spark, tables_dir, "outcomes")
     path = output_path(spark, tables_dir, "outcomes_state")
-    current, ids = _read_state_pair(spark, path, "current", "ids")
+    last, (current, ids) = _read_state(spark, path, ("current", "ids"))
     merged, merged_ids = curate.merge_outcomes(current, ids, raw)
-    merged, merged_ids = cut_lineage(spark, merged), cut_lineage(spark, merged_ids)
-    write_table(merged, f"{path}/current")
-    write_table(merged_ids, f"{path}/ids")
-    out = curate.outcomes_from_state(spark.read.parquet(f"{path}/current"), spark.read.parquet(f"{path}/ids"))
+    out = curate.outcomes_from_state(*_write_state(spark, path, last, {"current": merged, "ids": merged_ids}))
     write_table(out, output_path(spark, tables_dir, "current_outcomes"))
     return spark.read.parquet(output_path(spark, tables_dir, "current_outcomes"))
 
 
-def _read_state_pair(spark: SparkSession, path: str, a: str, b: str):
-    if path_exists(spark, f"{path}/{a}") and path_exists(spark, f"{path}/{b}"):
-        return spark.read.parquet(f"{path}/{a}"), spark.read.parquet(f"{path}/{b}")
-    return None, None
-
-
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows as read, distinct records and training rows of the vitals table."""
     raw = read_vitals(spark, tables_dir)

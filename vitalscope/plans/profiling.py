@@ -36,7 +36,7 @@ def box_stats_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """box_stats_by_class with approximate quartiles (relative error 1e-5)."""
+    """box_stats_by_class with quartiles over values rounded to 3 decimals."""
     return prof.box_stats(_values_by_class(spark, tables_dir), [LABEL, "feature"], exact=False)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +29,14 @@ def train_risk_model(spark: SparkSession, tables_dir: str, config: TrainConfig |
     train the network with the stopping rules, evaluate on test rows and
     store model, scaler, history, split sizes, class weights and grade.
 
-    Reruns resume from the last completed epoch stored for this input."""
+    Everything is stored under a fingerprint of the curated rows and the
+    configuration: an interrupted run resumes from its last stored epoch, and
+    changed rows or settings train anew."""
     config = config or TrainConfig()
-    base = output_path(spark, tables_dir, "training")
     # The curated rows feed the class counts, the rank buckets and the split
     # itself: cache them once for this job (released at the end).
     curated = training_rows(spark, tables_dir, ["record_id", *VITALS, LABEL]).persist()
+    base = _run_folder(spark, tables_dir, curated, config)
     split = prep.stratified_split(curated, "record_id", LABEL, "split").persist()
     train = split.filter(F.col("split") == "train")
 
@@ -43,7 +47,7 @@ def train_risk_model(spark: SparkSession, tables_dir: str, config: TrainConfig |
     write_table(sizes, f"{base}/split_summary")
     weights = class_weights(train, LABEL)
     write_table(weights, f"{base}/class_weights")
-    w_map = {r[LABEL]: r["weight"] for r in weights.limit(prep.MAX_CLASSES + 1).collect()}
+    w_map = {r[LABEL]: r["weight"] for r in weights.collect()}
     w_col = F.element_at(F.create_map(*[x for k, v in sorted(w_map.items()) for x in (F.lit(k), F.lit(v))]),
                          F.col(LABEL))
 
@@ -82,10 +86,20 @@ def train_risk_model(spark: SparkSession, tables_dir: str, config: TrainConfig |
     return spark.read.schema(RESULT_SCHEMA).parquet(f"{base}/summary")
 
 
-def training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-epoch history of the training run for this input (training first
-    when no completed run is stored)."""
-    base = output_path(spark, tables_dir, "training")
-    if not path_exists(spark, f"{base}/history"):
-        train_risk_model(spark, tables_dir)
+def _run_folder(spark: SparkSession, tables_dir: str, curated: DataFrame, config: TrainConfig) -> str:
+    """Output folder of the run on exactly these rows and settings."""
+    rows = curated.select(F.xxhash64("record_id", *VITALS, LABEL).cast("decimal(38,0)").alias("h")).agg(
+        F.count(F.lit(1)), F.sum("h")).first()
+    key = hashlib.sha256(repr((tuple(rows), config)).encode()).hexdigest()[:16]
+    return output_path(spark, tables_dir, "training", key)
+
+
+def training_history(spark: SparkSession, tables_dir: str, config: TrainConfig | None = None) -> DataFrame:
+    """Per-epoch history of the training run on the current rows (training
+    first when no completed run on them is stored)."""
+    config = config or TrainConfig()
+    curated = training_rows(spark, tables_dir, ["record_id", *VITALS, LABEL])
+    base = _run_folder(spark, tables_dir, curated, config)
+    if not path_exists(spark, f"{base}/summary/_SUCCESS"):
+        train_risk_model(spark, tables_dir, config)
     return spark.read.schema(HISTORY_SCHEMA).parquet(f"{base}/history").orderBy("epoch")

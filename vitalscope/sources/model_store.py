@@ -35,8 +35,7 @@ def load_network(spark: SparkSession, tables_dir: str, version: str = DEFAULT_VE
 
 
 def model_versions(spark: SparkSession, tables_dir: str) -> list[str]:
-    rows = read_table(spark, tables_dir, "model_weights").select("model_version").distinct() \
-        .limit(10_001).collect()
+    rows = read_table(spark, tables_dir, "model_weights").select("model_version").distinct().collect()
     return sorted(r[0] for r in rows)
 
 

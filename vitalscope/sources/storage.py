@@ -46,6 +46,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers of the folders ``<prefix><number>`` in ``path``."""
+    if not path_exists(spark, path):
+        return []
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(jpath)]
+    return [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+
+
 def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the shared checkpoint folder."""
     ensure_checkpoint_dir(spark)

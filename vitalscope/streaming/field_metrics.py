@@ -43,7 +43,7 @@ def outcome_events(outcomes: DataFrame) -> DataFrame:
 
 
 def run_field_metrics_stream(spark: SparkSession, pred_source: str, outcome_source: str, folder: str,
-                             files_per_batch: int = 1, max_batches: int | None = None) -> None:
+                             files_per_batch: int = 1000, max_batches: int | None = None) -> None:
     ship_by_value(field_state)
     events = prediction_events(stream_table(spark, pred_source, "app_predictions", files_per_batch)) \
         .unionByName(outcome_events(stream_table(spark, outcome_source, "outcomes", files_per_batch)))
@@ -67,7 +67,9 @@ def matrix_from_deltas(spark: SparkSession, folder: str, n_classes: int = 3) ->
         return spark.createDataFrame([], schema)
     d = spark.read.parquet(f"{folder}/deltas")
     sums = d.groupBy("model_version", "label", "prediction").agg(F.sum("delta").alias("n"))
-    grid = (d.select("model_version").distinct()
+    # A version whose outcomes were all withdrawn has no counted request left.
+    counted = d.groupBy("model_version").agg(F.sum("delta").alias("n")).where("n > 0")
+    grid = (counted.select("model_version")
             .withColumn("label", F.explode(F.sequence(F.lit(0), F.lit(n_classes - 1))))
             .withColumn("prediction", F.explode(F.sequence(F.lit(0), F.lit(n_classes - 1)))))
     return grid.join(sums, ["model_version", "label", "prediction"], "left").select(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalscope.operators import curate
-from vitalscope.sources.storage import output_path, path_exists
+from vitalscope.sources.storage import output_path, path_exists, write_table
 from vitalscope.sources.tables import schema_of
 from vitalscope.streaming.sources import run_stream, stream_table, table_glob
 
@@ -37,7 +37,7 @@ def latest_state(spark: SparkSession, changes_path: str) -> DataFrame:
     return curate.current_by(changes, "record_id", ["batch_id"], keep=cols)
 
 
-def run_ingest_stream(spark: SparkSession, source: str, folder: str, files_per_batch: int = 1,
+def run_ingest_stream(spark: SparkSession, source: str, folder: str, files_per_batch: int = 1000,
                       max_batches: int | None = None) -> None:
     """Process the files available under ``source`` and stop.  With
     ``max_batches`` the run stops early (a simulated interruption)."""
@@ -73,7 +73,12 @@ def quarantine_from_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_vitals_stream(spark: SparkSession, tables_dir: str, source: str | None = None) -> DataFrame:
     """Run the continuous curation over the vitals files available now and
-    return the curated table (equal to batch ingestion of the same files)."""
+    return the curated table (equal to batch ingestion of the same files).
+
+    Records set aside are written with their reason to ``quarantined_vitals``
+    beside the stream's state."""
     folder = output_path(spark, tables_dir, "stream", "ingest_vitals")
     run_ingest_stream(spark, source or table_glob(tables_dir, "vitals"), folder)
+    if path_exists(spark, f"{folder}/changes"):
+        write_table(quarantine_from_changes(spark, folder), f"{folder}/quarantined_vitals")
     return curated_from_changes(spark, folder)
