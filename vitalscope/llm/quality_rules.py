@@ -120,4 +120,7 @@ def _judged(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
 def passing(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Rows of ``docs`` that ``judge`` keeps, with their own columns."""
     whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_row"), "text")
-    return _judged(whole, rules).where("kept").select("_row.*")
+    # The row number keeps the optimizer from moving the filter below the measures,
+    # where each of them would be worked out again for every word.
+    judged = _judged(whole, rules).withColumn("_place", F.monotonically_increasing_id())
+    return judged.where("kept and _place >= 0").select("_row.*")
