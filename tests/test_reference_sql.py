@@ -11,6 +11,7 @@ from vitalscope.streaming import scoring as stream_scoring
 
 CASES = [
     (curation.ingest_vitals, curation.INGEST_VITALS_SQL),
+    (curation.repair_vitals, curation.REPAIR_VITALS_SQL),
     (curation.quarantine_vitals, curation.QUARANTINE_VITALS_SQL),
     (curation.ingest_vitals_report, curation.INGEST_VITALS_REPORT_SQL),
     (curation.upsert_outcomes, curation.UPSERT_OUTCOMES_SQL),
@@ -57,6 +58,8 @@ CASES = [
     (field.field_monitoring, field.FIELD_MONITORING_SQL),
     (field.calibration_by_confidence, field.CALIBRATION_BY_CONFIDENCE_SQL),
     (field.latency_by_app_version, field.LATENCY_BY_APP_VERSION_SQL),
+    (field.field_training_rows, field.FIELD_TRAINING_ROWS_SQL),
+    (field.missed_high_risk_followup, field.MISSED_HIGH_RISK_FOLLOWUP_SQL),
     (field_metrics.field_metrics_stream, field.CONFUSION_MATRIX_SQL),
     (history.history_summary, history.HISTORY_SUMMARY_SQL),
     (history.early_stop_replay, history.EARLY_STOP_REPLAY_SQL),
@@ -68,6 +71,7 @@ CASES = [
     (scoring.score_requests_batch, scoring.SCORE_REQUESTS_BATCH_SQL),
     (stream_scoring.score_requests_stream, scoring.SCORE_REQUESTS_STREAM_SQL),
     (scoring.request_feature_drift, scoring.REQUEST_FEATURE_DRIFT_SQL),
+    (scoring.facility_request_drift, scoring.FACILITY_REQUEST_DRIFT_SQL),
     (scoring.score_demo_records, scoring.SCORE_DEMO_RECORDS_SQL),
     (scoring.permutation_importance, scoring.PERMUTATION_IMPORTANCE_SQL),
     (scoring.rank_importance, scoring.RANK_IMPORTANCE_SQL),

@@ -74,6 +74,19 @@ def training_rows(vitals: DataFrame, columns: list[str] | None = None) -> DataFr
     return cur.filter(vitals_complete() & label_valid()).select(*keep)
 
 
+def repaired(rows: DataFrame) -> DataFrame:
+    """Mend values that no body has, and count them in ``n_repairs``.
+
+    A temperature above 50 was entered in Fahrenheit and becomes Celsius; a
+    pressure or heart rate of 0 was not measured and becomes null."""
+    hot = F.col("BodyTemp") > 50
+    zero = {v: F.col(v) == 0 for v in ("SystolicBP", "DiastolicBP", "HeartRate")}
+    wrong = [F.coalesce(w.cast("int"), F.lit(0)) for w in (hot, *zero.values())]
+    return rows.withColumns({
+        "BodyTemp": F.when(hot, (F.col("BodyTemp") - 32) * 5 / 9).otherwise(F.col("BodyTemp")),
+        **{v: F.when(~w, F.col(v)) for v, w in zero.items()}, "n_repairs": sum(wrong[1:], wrong[0])})
+
+
 def quarantine(vitals: DataFrame) -> DataFrame:
     """Records whose current version is unusable, with the reason."""
     cur = curate(current_vitals(vitals, with_versions=True))

@@ -1,10 +1,14 @@
 """``pyspark.ml`` stages over the scaling and scoring operators, so a
 scaler and a stored network compose into a ``PipelineModel`` that scores
-raw records in one narrow pass."""
+raw records in one narrow pass.  Fitted stages keep their numbers as
+parameters, so a whole pipeline is saved and loaded as one unit."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml.param import Param, Params
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +19,18 @@ from vitalscope.operators.score import probability_column
 from vitalscope.sources.tables import VITALS
 
 
-class VitalsScalerModel(Model):
+class VitalsScalerModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     """Standardises feature columns in place with fitted means and scales."""
 
+    fitted = Param(Params._dummy(), "fitted", "feature names with their means and scales")
+
     def __init__(self, scaler: dict | None = None):
         super().__init__()
-        self.scaler = scaler or {"feature_names": [], "mean": [], "scale": []}
+        self._set(fitted=scaler or {"feature_names": [], "mean": [], "scale": []})
+
+    @property
+    def scaler(self) -> dict:
+        return self.getOrDefault(self.fitted)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return prepare.apply_scaler(dataset, self.scaler, as_float32=True)
@@ -38,14 +48,25 @@ class VitalsScaler(Estimator):
         return VitalsScalerModel(prepare.scaler_to_dict(prepare.fit_scaler(dataset, self.features)))
 
 
-class RiskNetworkModel(Model):
+class RiskNetworkModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     """Adds ``probability``, ``prediction`` and ``confidence`` from standardised
     feature columns with a stored network (Arrow-batched, no shuffle)."""
 
+    tensors = Param(Params._dummy(), "tensors", "weights of every layer, as nested lists")
+    inputs = Param(Params._dummy(), "inputs", "feature columns in network order")
+
     def __init__(self, weights: dict | None = None, features: list[str] | None = None):
         super().__init__()
-        self.weights = weights or {}
-        self.features = list(features or VITALS)
+        self._set(tensors={k: np.asarray(v, np.float64).tolist() for k, v in (weights or {}).items()},
+                  inputs=list(features or VITALS))
+
+    @property
+    def weights(self) -> dict:
+        return {k: np.asarray(v) for k, v in self.getOrDefault(self.tensors).items()}
+
+    @property
+    def features(self) -> list[str]:
+        return self.getOrDefault(self.inputs)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         n_classes = len(self.weights["3/bias"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalscope.operators import curate
 from vitalscope.operators.prepare import stratified_split
@@ -35,3 +36,11 @@ def split_training_rows(spark: SparkSession, tables_dir: str, columns: list[str]
     """Training rows with their stratified 70/10/20 ``split``."""
     cols = None if columns is None else list(dict.fromkeys(["record_id", *columns, LABEL]))
     return stratified_split(training_rows(spark, tables_dir, cols), "record_id", LABEL, "split", **kw)
+
+
+def earliest_requests(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """``request_id``, ``received_at`` and ``columns`` of every app request's
+    earliest arrival; retries and copies are left out."""
+    first = read_table(spark, tables_dir, "score_requests").groupBy("request_id").agg(
+        F.min_by(F.struct("received_at", *columns), "received_at").alias("_first"))
+    return first.select("request_id", "_first.*")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from vitalscope.operators import curate
 from vitalscope.plans import reference_sql as rs
-from vitalscope.plans.common import current_records, risk_names
+from vitalscope.plans.common import current_records, risk_names, training_rows
 from vitalscope.operators.prepare import decode_labels as _decode
 from vitalscope.sources.storage import numbered, output_path, path_exists, write_table
-from vitalscope.sources.tables import read_table, read_vitals, schema_of
+from vitalscope.sources.tables import LABEL, VITALS, read_table, read_vitals, schema_of
 
 
 def _read_state(spark: SparkSession, path: str, parts: tuple[str, ...]) -> tuple[int, list[DataFrame | None]]:
@@ -98,6 +98,10 @@ def decode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _decode(cur, risk_names(spark, tables_dir))
 
 
+def repair_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows with temperatures in Celsius and unmeasured zeros blank."""
+    return curate.repaired(training_rows(spark, tables_dir, ["record_id", *VITALS, LABEL]))
+
 
 # --- reference SQL (DuckDB) ------------------------------------------------------
 
@@ -106,6 +110,15 @@ _INVALID_REASON = (f"CASE WHEN NOT ({rs.ALL_VITALS_PRESENT}) THEN 'missing_vital
 
 INGEST_VITALS_SQL = f"WITH {rs.CURATED_CTES} SELECT * FROM train_rows"
 
+REPAIR_VITALS_SQL = f"""
+WITH {rs.CURATED_CTES}
+SELECT record_id, Age, nullif(SystolicBP, 0) AS SystolicBP, nullif(DiastolicBP, 0) AS DiastolicBP, BloodGlucose,
+       CASE WHEN BodyTemp > 50 THEN (BodyTemp - 32) * 5 / 9 ELSE BodyTemp END AS BodyTemp,
+       nullif(HeartRate, 0) AS HeartRate, RiskLevel,
+       (SystolicBP = 0)::INTEGER + (DiastolicBP = 0)::INTEGER + (HeartRate = 0)::INTEGER + (BodyTemp > 50)::INTEGER AS n_repairs
+FROM train_rows
+"""
+
 QUARANTINE_VITALS_SQL = f"""
 WITH {rs.CURATED_CTES},
 nv AS (SELECT record_id, count(DISTINCT ingested_at)::BIGINT AS n_versions FROM raw GROUP BY 1),

@@ -16,9 +16,10 @@ from vitalscope.functions.arrays import argmax
 from vitalscope.operators import curate
 from vitalscope.operators import evaluate as ev
 from vitalscope.operators.profile import box_stats
-from vitalscope.plans.common import risk_names
+from vitalscope.operators.score import request_problem, unpack_request
+from vitalscope.plans.common import earliest_requests, risk_names
 from vitalscope.sources.storage import output_path, write_table
-from vitalscope.sources.tables import read_table
+from vitalscope.sources.tables import LABEL, VITALS, read_table
 
 GROUP = ["model_version"]
 L2 = 1e-3
@@ -236,6 +237,48 @@ def latency_by_app_version(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.get("_q", 0).alias("p50_ms"), F.get("_q", 1).alias("p90_ms"), F.get("_q", 2).alias("p99_ms"))
 
 
+def confirmed_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``request_id``, ``recorded_at`` and ``RiskLevel`` of each request's
+    current outcome, where it names a class."""
+    outcomes = read_table(spark, tables_dir, "outcomes").filter(F.col("request_id").isNotNull())
+    return curate.current_by(outcomes, "request_id", ["recorded_at", "outcome_id"],
+                             keep=["recorded_at", LABEL]).filter(curate.label_valid())
+
+
+def field_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """App requests with a confirmed class as labelled rows for training."""
+    requests = earliest_requests(spark, tables_dir, ["patient_id", "facility_id", "vitals"])
+    usable = unpack_request(requests.filter(request_problem(F.col("vitals")).isNull()))
+    return usable.join(confirmed_classes(spark, tables_dir), "request_id").select(
+        "request_id", "patient_id", "facility_id", "received_at", *VITALS, LABEL,
+        F.col("recorded_at").alias("confirmed_at"))
+
+
+def missed_high_risk_followup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confirmed high-risk requests that the app classed lower, with the
+    patient's next clinic reading, so that missed patients can be called back.
+
+    Requests and readings of a patient are put in one order, latest first, and
+    a running window carries the nearest later reading: linear in the rows,
+    where a join on the patient would pair every request with every reading."""
+    missed = field_scored(spark, tables_dir).where("label = 2 and prediction < 2").select(
+        "request_id", "model_version", "prediction", F.get("probability", 2).alias("probability_high"))
+    missed = missed.join(earliest_requests(spark, tables_dir, ["patient_id", "facility_id"]), "request_id", "left")
+    readings = curate.current_vitals(read_table(spark, tables_dir, "vitals").select(
+        "record_id", "patient_id", "measured_at", "ingested_at")).where("patient_id is not null and measured_at is not null")
+    events = missed.withColumn("at", F.col("received_at")).unionByName(readings.select(
+        "patient_id", F.col("measured_at").alias("at"), F.struct("record_id", "measured_at").alias("reading")),
+        allowMissingColumns=True)
+    # Anonymous requests get a partition each: none has a next reading.
+    alone = F.when(F.col("patient_id").isNull() | F.col("at").isNull(), F.col("request_id"))
+    order = Window.partitionBy("patient_id", alone).orderBy(
+        F.desc("at"), F.col("reading").isNotNull(), F.desc("reading.record_id"))
+    later = F.last("reading", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return events.withColumn("_next", later).where("model_version is not null").select(
+        "request_id", "model_version", "patient_id", "facility_id", "received_at", "prediction", "probability_high",
+        F.col("_next.record_id").alias("next_record_id"), F.col("_next.measured_at").alias("next_measured_at"))
+
+
 # --- reference SQL (DuckDB) ------------------------------------------------------
 
 _F = rs.FIELD_SCORED_CTES
@@ -400,3 +443,29 @@ SELECT a.app_version, p.model_version, count(*)::BIGINT AS n, avg(latency_ms) AS
        quantile_cont(latency_ms::DOUBLE, 0.99) AS p99_ms
 FROM p JOIN a USING (request_id) WHERE latency_ms IS NOT NULL GROUP BY 1, 2
 """
+
+_FIRST_REQUESTS = """
+first AS (SELECT request_id, min(received_at) AS received_at, arg_min_null(patient_id, received_at) AS patient_id,
+                 arg_min_null(facility_id, received_at) AS facility_id, arg_min_null(vitals, received_at) AS vitals
+          FROM score_requests GROUP BY 1)
+"""
+
+FIELD_TRAINING_ROWS_SQL = f"""
+WITH {_FIRST_REQUESTS},
+o AS (SELECT request_id, RiskLevel, recorded_at FROM outcomes WHERE request_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY recorded_at DESC, outcome_id DESC) = 1)
+SELECT request_id, patient_id, facility_id, received_at,
+       {', '.join(f"vitals[{i}]::DOUBLE AS {v}" for i, v in enumerate(VITALS, 1))}, RiskLevel, recorded_at AS confirmed_at
+FROM first JOIN o USING (request_id)
+WHERE len(vitals) = 6 AND NOT list_bool_or([x IS NULL OR isnan(x) FOR x IN vitals]) AND RiskLevel IN (0, 1, 2)
+"""
+
+MISSED_HIGH_RISK_FOLLOWUP_SQL = f"""
+WITH {_F}, {rs.CURATED_CTES}, {_FIRST_REQUESTS},
+missed AS (SELECT s.request_id, model_version, patient_id, facility_id, received_at, prediction,
+                  probability[3] AS probability_high
+           FROM scored s LEFT JOIN first USING (request_id) WHERE label = 2 AND prediction < 2)
+SELECT m.*, v.record_id AS next_record_id, v.measured_at AS next_measured_at
+FROM missed m LEFT JOIN cur v ON v.patient_id = m.patient_id AND v.measured_at > m.received_at
+QUALIFY row_number() OVER (PARTITION BY m.request_id, m.model_version ORDER BY v.measured_at, v.record_id) = 1
+"""

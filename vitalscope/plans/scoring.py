@@ -18,7 +18,7 @@ from vitalscope.operators.ranking import bucket_count, running_totals
 from vitalscope.operators.score import predict_proba as _proba
 from vitalscope.operators.score import request_problem, unpack_request
 from vitalscope.plans import reference_sql as rs
-from vitalscope.plans.common import current_records, risk_names, split_training_rows, training_rows
+from vitalscope.plans.common import current_records, earliest_requests, risk_names, split_training_rows, training_rows
 from vitalscope.plans.field import L2
 from vitalscope.sources import model_store as store
 from vitalscope.sources.storage import cut_lineage, output_path, write_table
@@ -175,6 +175,26 @@ def request_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("request_std") / F.col("scale")).alias("std_ratio"))
 
 
+def facility_request_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shift of each facility's monthly request vitals from the training data,
+    to find devices or sites that measure differently."""
+    train = split_training_rows(spark, tables_dir, VITALS).filter(F.col("split") == "train")
+    requests = earliest_requests(spark, tables_dir, ["facility_id", "vitals"]).filter(
+        request_problem(F.col("vitals")).isNull())
+    stats = unpack_request(requests).groupBy(
+        "facility_id", F.trunc("received_at", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        *[f(v).alias(f"{f.__name__}_{v}") for v in VITALS for f in (F.avg, F.stddev_pop)])
+    long = stats.select("facility_id", "month", "n_requests", F.inline(F.array(*[F.struct(
+        F.lit(v).alias("feature"), F.col(f"avg_{v}").alias("request_mean"),
+        F.col(f"stddev_pop_{v}").alias("request_std")) for v in VITALS])))
+    # The fitted scaler has one row per vital.
+    return long.join(F.broadcast(prep.fit_scaler(train, VITALS)), "feature").select(
+        "facility_id", "month", "feature", F.col("position").cast("int"), "n_requests", "request_mean", "request_std",
+        ((F.col("request_mean") - F.col("mean")) / F.col("scale")).alias("shift"),
+        (F.col("request_std") / F.col("scale")).alias("std_ratio"))
+
+
 def model_roundtrip(spark: SparkSession, tables_dir: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
     """Store a version's network and scaler, read them back in a new job,
     and check the reloaded model scores every training row identically."""
@@ -369,6 +389,20 @@ SELECT ref.feature, ref.position::INTEGER AS position, train_mean, train_scale,
 FROM ref JOIN fld USING (position)
 """
 
+FACILITY_REQUEST_DRIFT_SQL = f"""
+WITH {rs.CURATED_CTES}, {rs.split_ctes('train_rows', 'record_id', 'RiskLevel')},
+ref AS ({' UNION ALL '.join(f"SELECT '{v}' AS feature, {i} AS position, avg({v}::DOUBLE) AS mean, coalesce(nullif(stddev_pop({v}::DOUBLE), 0), 1) AS scale FROM split_rows WHERE split = 'train'" for i, v in enumerate(VITALS))}),
+d AS (SELECT request_id, min(received_at) AS received_at, arg_min_null(facility_id, received_at) AS facility_id,
+             arg_min_null(vitals, received_at) AS vitals FROM score_requests GROUP BY 1),
+fld AS (SELECT facility_id, date_trunc('month', received_at)::DATE AS month, i - 1 AS position, count(*)::BIGINT AS n_requests,
+               avg(vitals[i]::DOUBLE) AS request_mean, stddev_pop(vitals[i]::DOUBLE) AS request_std
+        FROM d, range(1, 7) t(i)
+        WHERE len(vitals) = 6 AND NOT list_bool_or([x IS NULL OR isnan(x) FOR x IN vitals]) GROUP BY ALL)
+SELECT facility_id, month, feature, position::INTEGER AS position, n_requests, request_mean, request_std,
+       (request_mean - mean) / scale AS shift, request_std / scale AS std_ratio
+FROM fld JOIN ref USING (position)
+"""
+
 SCORE_DEMO_RECORDS_SQL = " UNION ALL ".join(
     f"""SELECT * FROM (
 WITH demo(record, feature, x) AS (VALUES {', '.join(f"('{r}', '{f}', {x})" for r, xs in DEMO_RECORDS for f, x in zip(rs.VITAL_COLUMNS.split(', '), xs))}),

@@ -12,8 +12,8 @@ from vitalscope.operators import evaluate as ev
 from vitalscope.operators import prepare as prep
 from vitalscope.operators.profile import class_weights, split_summary
 from vitalscope.operators.score import predict_proba
-from vitalscope.operators.train import HISTORY_SCHEMA, TrainConfig, n_parameters, train_network
-from vitalscope.functions import mlp
+from vitalscope.operators.train import HISTORY_SCHEMA, TrainConfig, TrainResult, n_parameters, train_network
+from vitalscope.functions import mlp, network
 from vitalscope.plans.common import training_rows
 from vitalscope.sources import model_store as store
 from vitalscope.sources.storage import output_path, path_exists, write_table
@@ -24,29 +24,16 @@ RESULT_SCHEMA = ("n_train bigint, n_validation bigint, n_test bigint, epochs_run
                  "best_val_accuracy double, test_loss double, test_accuracy double, n_params int")
 
 
-def train_risk_model(spark: SparkSession, tables_dir: str, config: TrainConfig | None = None) -> DataFrame:
-    """Split the curated rows, fit the scaler on train rows, weight classes,
-    train the network with the stopping rules, evaluate on test rows and
-    store model, scaler, history, split sizes, class weights and grade.
-
-    Everything is stored under a fingerprint of the curated rows and the
-    configuration: an interrupted run resumes from its last stored epoch, and
-    changed rows or settings train anew."""
-    config = config or TrainConfig()
-    # The curated rows feed the class counts, the rank buckets and the split
-    # itself: cache them once for this job (released at the end).
-    curated = training_rows(spark, tables_dir, ["record_id", *VITALS, LABEL]).persist()
-    base = _run_folder(spark, tables_dir, curated, config)
-    split = prep.stratified_split(curated, "record_id", LABEL, "split").persist()
+def fit_model(spark: SparkSession, split: DataFrame, folder: str, config: TrainConfig) -> TrainResult:
+    """Fit scaler, class weights and network on the train rows of ``split``
+    (record_id, vitals, RiskLevel, split), stopped by its validation rows, and
+    store all three with the history in ``folder``."""
     train = split.filter(F.col("split") == "train")
-
     scaler_df = prep.fit_scaler(train, VITALS)
     scaler = prep.scaler_to_dict(scaler_df)
-    store.write_scaler_json(store.scaler_document(scaler_df), f"{base}/scaler_json")
-    sizes = split_summary(split)
-    write_table(sizes, f"{base}/split_summary")
+    store.write_scaler_json(store.scaler_document(scaler_df), f"{folder}/scaler_json")
     weights = class_weights(train, LABEL)
-    write_table(weights, f"{base}/class_weights")
+    write_table(weights, f"{folder}/class_weights")
     w_map = {r[LABEL]: r["weight"] for r in weights.collect()}
     w_col = F.element_at(F.create_map(*[x for k, v in sorted(w_map.items()) for x in (F.lit(k), F.lit(v))]),
                          F.col(LABEL))
@@ -56,17 +43,56 @@ def train_risk_model(spark: SparkSession, tables_dir: str, config: TrainConfig |
     train_z = z.filter(F.col("split") == "train").select(
         "record_id", *zf, F.col(LABEL).alias("label"), w_col.alias("weight"))
     val_z = z.filter(F.col("split") == "validation").select(*zf, F.col(LABEL).alias("label"))
-    result = train_network(spark, train_z, val_z, zf, config, f"{base}/epochs")
+    result = train_network(spark, train_z, val_z, zf, config, f"{folder}/epochs")
 
     history = spark.createDataFrame(
         [(h["epoch"], h["loss"], h["accuracy"], h["val_loss"], h["val_accuracy"], h["learning_rate"])
          for h in result.history], HISTORY_SCHEMA)
-    write_table(history, f"{base}/history")
+    write_table(history, f"{folder}/history")
     weights_df = store.network_frame(spark, result.params, TRAINED_VERSION)
     scaler_row = spark.createDataFrame(
         [(TRAINED_VERSION, scaler["mean"], scaler["scale"], scaler["feature_names"], store.SCALER_NOTE)],
         "model_version string, mean array<double>, scale array<double>, feature_names array<string>, note string")
-    store.save_model(weights_df, scaler_row, f"{base}/model")
+    store.save_model(weights_df, scaler_row, f"{folder}/model")
+    return result
+
+
+def load_model(spark: SparkSession, folder: str) -> tuple[dict, dict]:
+    """Network and scaler that ``fit_model`` stored in ``folder``."""
+    weights, scaler = store.read_model(spark, f"{folder}/model")
+    return (network.params_from_rows(store.weights_rows(weights, TRAINED_VERSION)),
+            store.scaler_from_row(scaler.first()))
+
+
+def current_model(spark: SparkSession, tables_dir: str, config: TrainConfig | None = None) -> str:
+    """Folder of the completed training run on the current rows, trained
+    first when there is none."""
+    config = config or TrainConfig()
+    curated = training_rows(spark, tables_dir, ["record_id", *VITALS, LABEL])
+    folder = run_folder(spark, tables_dir, curated, config)
+    if not path_exists(spark, f"{folder}/summary/_SUCCESS"):
+        train_risk_model(spark, tables_dir, config)
+    return folder
+
+
+def train_risk_model(spark: SparkSession, tables_dir: str, config: TrainConfig | None = None) -> DataFrame:
+    """Split the curated rows, fit the scaler on train rows, weight classes,
+    train the network with the stopping rules, evaluate on test rows and
+    store model, scaler, history, split sizes, class weights and grade.
+
+    Everything is stored under a fingerprint of the curated rows and the
+    configuration: an interrupted run resumes from its last stored epoch, and
+    changed rows or settings train anew."""
+    config = config or TrainConfig()
+    # The curated rows feed the class counts, the rank buckets and the split
+    # itself: cache them once for this job (released at the end).
+    curated = training_rows(spark, tables_dir, ["record_id", *VITALS, LABEL]).persist()
+    base = run_folder(spark, tables_dir, curated, config)
+    split = prep.stratified_split(curated, "record_id", LABEL, "split").persist()
+    sizes = split_summary(split)
+    write_table(sizes, f"{base}/split_summary")
+    result = fit_model(spark, split, base, config)
+    scaler = load_model(spark, base)[1]
 
     test = split.filter(F.col("split") == "test")
     scored = predict_proba(test, result.params, scaler)
@@ -86,9 +112,9 @@ def train_risk_model(spark: SparkSession, tables_dir: str, config: TrainConfig |
     return spark.read.schema(RESULT_SCHEMA).parquet(f"{base}/summary")
 
 
-def _run_folder(spark: SparkSession, tables_dir: str, curated: DataFrame, config: TrainConfig) -> str:
+def run_folder(spark: SparkSession, tables_dir: str, curated: DataFrame, config: TrainConfig) -> str:
     """Output folder of the run on exactly these rows and settings."""
-    rows = curated.select(F.xxhash64("record_id", *VITALS, LABEL).cast("decimal(38,0)").alias("h")).agg(
+    rows = curated.select(F.xxhash64(*curated.columns).cast("decimal(38,0)").alias("h")).agg(
         F.count(F.lit(1)), F.sum("h")).first()
     key = hashlib.sha256(repr((tuple(rows), config)).encode()).hexdigest()[:16]
     return output_path(spark, tables_dir, "training", key)
@@ -97,9 +123,5 @@ def _run_folder(spark: SparkSession, tables_dir: str, curated: DataFrame, config
 def training_history(spark: SparkSession, tables_dir: str, config: TrainConfig | None = None) -> DataFrame:
     """Per-epoch history of the training run on the current rows (training
     first when no completed run on them is stored)."""
-    config = config or TrainConfig()
-    curated = training_rows(spark, tables_dir, ["record_id", *VITALS, LABEL])
-    base = _run_folder(spark, tables_dir, curated, config)
-    if not path_exists(spark, f"{base}/summary/_SUCCESS"):
-        train_risk_model(spark, tables_dir, config)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{base}/history").orderBy("epoch")
+    folder = current_model(spark, tables_dir, config)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{folder}/history").orderBy("epoch")
