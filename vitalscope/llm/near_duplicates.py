@@ -193,12 +193,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     stars = promising(shared.where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b")))
     best = stars.groupBy("a").agg(F.max_by("b", F.struct("matches", "b")).alias("b"))
-    links = saved(confirmed(best), "links")
+    groups = components(confirmed(best))
     # Deal each band's members into random slots of about four and compare within them.
-    dealt = _apart(shared, links).withColumn("slot", F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / 4)))
-    links = links.union(saved(confirmed(promising(_crossing(dealt))), "links"))
-    links = links.union(saved(_linked_in_bands(_apart(shared, links), signed, sets), "links"))
-    return _named(described, classes, components(links))
+    dealt = _apart(shared, groups).withColumn("slot", F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / 4)))
+    groups = _merged(groups, confirmed(promising(_crossing(dealt))))
+    groups = _merged(groups, _linked_in_bands(_apart(shared, groups), signed, sets))
+    return _named(described, classes, groups)
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after further links; those that no link touches stay as they are."""
+    return components(groups.toDF("a", "b").union(links))
 
 
 def _crossing(dealt: DataFrame) -> DataFrame:
@@ -240,9 +245,9 @@ def _compare_blocks(table: pa.Table) -> pa.Table:
     return pa.table([pairs[:, 0], pairs[:, 1]], ["a", "b"])
 
 
-def _apart(shared: DataFrame, links: DataFrame) -> DataFrame:
+def _apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """Members, with their component so far, of bands that hold several components."""
-    placed = shared.select("band", "node", "n").join(components(links), "node", "left").withColumn(
+    placed = shared.select("band", "node", "n").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     return saved(placed.join(mixed.select("band"), "band", "left_semi"), "bands")
