@@ -51,11 +51,12 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def _words_in_repeats(words: Column, size: int) -> Column:
     """Words covered by runs of ``size`` words that the text holds more than once.
 
-    Runs are sorted by hash, so equal ones become neighbours; the places of
+    Most texts repeat no run, which counting distinct hashes tells.  In others,
+    runs are sorted by hash, so equal ones become neighbours; the places of
     those are sorted again and their lengths added up without overlaps.
     """
-    runs = F.transform(F.sequence(F.lit(0), F.size(words) - size), lambda i: F.struct(
-        F.xxhash64(*[F.get(words, i + k) for k in range(size)]).alias("h"), i.alias("at")))
+    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - size), lambda i: F.xxhash64(
+        *[F.get(words, i + k) for k in range(size)]))
 
     def repeated(runs: Column) -> Column:
         same = F.filter(runs, lambda x, k: F.coalesce(x.h == F.get(runs, k + 1).h, F.lit(False))
@@ -66,9 +67,14 @@ def _words_in_repeats(words: Column, size: int) -> Column:
         end = at + size
         return F.struct((done.n + end - F.greatest(done.end, at)).cast("bigint").alias("n"), end.alias("end"))
 
-    start = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).alias("end"))
-    covered = F.aggregate(_let(F.sort_array(runs), repeated), start, add, lambda done: done.n)
-    return F.when(F.size(words) > size, covered).otherwise(F.lit(0).cast("bigint"))
+    def covered(hashes: Column) -> Column:
+        runs = F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("at")))
+        start = F.struct(none.alias("n"), F.lit(0).alias("end"))
+        words_in_runs = F.aggregate(_let(F.sort_array(runs), repeated), start, add, lambda done: done.n)
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), words_in_runs).otherwise(none)
+
+    none = F.lit(0).cast("bigint")
+    return F.when(F.size(words) > size, _let(hashes, covered)).otherwise(none)
 
 
 def measured(docs: DataFrame) -> DataFrame:
