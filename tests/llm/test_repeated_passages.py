@@ -44,3 +44,12 @@ def test_repeated_rows_and_missing_ids(spark):
     got = [tuple(r) for r in repeated_passages.without_repeats(spark.createDataFrame(rows, SCHEMA)).collect()]
     assert sorted(got, key=str) == sorted([(1, 40, 40, ""), (1, 40, 40, ""), (None, 41, 40, "b"), (None, 0, 0, "")], key=str)
     assert repeated_passages.without_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_copies_under_other_ids_in_pages_of_their_own(spark):
+    """Partitions that hold equal texts in equal order, as many or as few as one."""
+    text = " ".join(f"w{i}" for i in range(40))
+    for copies, partitions in ((2, 2), (48, 6)):
+        rows = spark.sparkContext.parallelize([(i, text, 1, "x") for i in range(copies)], partitions)
+        got = [tuple(r) for r in repeated_passages.without_repeats(spark.createDataFrame(rows, SCHEMA)).collect()]
+        assert sorted(got) == [(i, 40, 40, "") for i in range(copies)]

@@ -59,6 +59,14 @@ def _places(column: pa.Array, firsts: np.ndarray) -> np.ndarray:
     return np.concatenate(parts) if parts else np.empty(0, np.int64)
 
 
+def _page(ids: pa.Array, keys: np.ndarray) -> int:
+    """Number of a page, from the ids and texts of its rows in their order."""
+    known = ids.is_valid().to_numpy(zero_copy_only=False)
+    rows = mix(ids.fill_null(0).to_numpy().view(np.uint64)) + known
+    rows = mix(keys + mix(rows + np.arange(len(keys), dtype=np.uint64)))
+    return int(mix(np.bitwise_xor.reduce(rows, keepdims=True) + np.uint64(len(keys)))[0].view(np.int64))
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], buckets: int, extend: bool) -> Iterator[pa.RecordBatch]:
     """Hashes of a page's windows by bucket, and one row with the page's documents.
 
@@ -96,7 +104,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], buckets: int, extend: bool) -> It
         gaps[bounds[:-1]] = at[bounds[:-1]]
         n = len(bounds) - 1
         keys = batch.column("text_key").to_numpy().view(np.uint64)
-        page = int(mix(np.array([np.bitwise_xor.reduce(mix(keys + np.arange(len(keys), dtype=np.uint64))) + np.uint64(len(keys))]))[0].view(np.int64))
+        page = _page(batch.column("doc_id"), keys)
         lists = [pa.array([None] * n + [x], pa.list_(pa.int64())) for x in (
             batch.column("doc_id").to_pylist(), keys.view(np.int64), words.first[:-1])]
         yield pa.RecordBatch.from_arrays([
