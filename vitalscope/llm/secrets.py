@@ -2,9 +2,10 @@
 
 Patterns find passwords, access keys and long hexadecimal strings; these always
 count.  Other random-looking strings are only candidates.  Over the whole corpus
-each candidate's hash is counted by distinct owners and repositories: a string
-that several owners have is a copied example, one that a single owner has looks
-like a live credential and is reported too.
+each candidate's hash is counted by distinct owners and repositories, where a
+text and its near copies belong to one owner: copying a document does not make
+the credential in it an example.  A string that is spread widely even so is a
+copied example; any other looks like a live credential and is reported too.
 """
 
 from __future__ import annotations
@@ -20,12 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalscope.llm.near_duplicates import near_duplicates
 from vitalscope.llm.words import slices
 from vitalscope.sources.storage import saved
 
 KINDS = ("assign", "access", "hex", "random")
-#: Distinct owners from which a string counts as a copied example.
-COPIED = 2
+#: Distinct owners from which a certain secret counts as shared.
+SHARED = 2
+#: Owners and repositories, both needed, from which a random-looking string is a copied example.
+COPIED = (5, 8)
 
 _ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _PATTERNS = {
@@ -69,6 +73,29 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "text_key", "owner", "repository", "secrets"])
 
 
+def _copied(docs: DataFrame, each: DataFrame, spread: DataFrame) -> DataFrame:
+    """Hashes of random-looking strings that many owners have in texts of their own.
+
+    A group of near copies counts for one owner only: of those in it, the one
+    that has the string in most groups.
+    """
+    wide = f"owners >= {COPIED[0]} and repositories >= {COPIED[1]}"
+    likely = spread.where(wide).join(each.where(f"kind = {KINDS.index('random')}").select("hash").distinct(), "hash", "left_semi")
+    who = F.xxhash64("owner", F.isnull("owner"))
+    held = saved(each.join(likely, "hash", "left_semi").select(
+        "hash", "text_key", who.alias("who"), F.xxhash64(who, "repository", F.isnull("repository")).alias("place")).distinct(), "spread-secrets")
+    if held.isEmpty():
+        return held.select("hash")
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text").join(
+        held.select(F.col("text_key").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    groups = near_duplicates(saved(texts, "spread-texts")).select(F.col("doc_id").alias("text_key"), "component_id")
+    placed = saved(held.join(groups, "text_key").select("hash", "component_id", "who", "place").distinct(), "secret-groups")
+    strength = placed.select("hash", "who", "component_id").distinct().groupBy("hash", "who").agg(F.count(F.lit(1)).alias("n"))
+    owned = placed.join(strength, ["hash", "who"]).groupBy("hash", "component_id").agg(F.max(F.struct("n", "who", "place")).alias("first"))
+    return owned.groupBy("hash").agg(
+        F.count_distinct("first.who").alias("owners"), F.count_distinct("first.place").alias("repositories")).where(wide).select("hash")
+
+
 def find_secrets(docs: DataFrame, owner: Column, repository: Column) -> DataFrame:
     """Secrets of every row of ``docs(doc_id, text, ...)``.
 
@@ -82,10 +109,11 @@ def find_secrets(docs: DataFrame, owner: Column, repository: Column) -> DataFram
         F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"),
         owner.cast("string").alias("owner"), repository.cast("string").alias("repository")).mapInArrow(_search, _FOUND)
         .withColumn("row", F.monotonically_increasing_id()), "secrets")
-    each = found.where("size(secrets) > 0").select("row", "owner", "repository", F.inline("secrets"))
+    each = found.where("size(secrets) > 0").select("row", "text_key", "owner", "repository", F.inline("secrets"))
     spread = (each.groupBy("hash", "owner", "repository").agg(F.lit(1)).groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("n"))
               .groupBy("hash").agg(F.count(F.lit(1)).alias("owners"), F.sum("n").alias("repositories")))
-    judged = each.join(spread, "hash").where(f"kind < {KINDS.index('random')} or owners < {COPIED}")
+    copied = _copied(docs, each, spread).withColumn("copied", F.lit(True))
+    judged = each.join(spread, "hash").join(copied, "hash", "left").where(f"kind < {KINDS.index('random')} or copied is null")
     by_row = judged.groupBy("row").agg(F.sort_array(F.collect_list(
         F.struct("start", "kind", "end", "owners", "repositories"))).alias("all"))
     return found.select("doc_id", "text_key", "row").join(by_row, "row", "left").select(
@@ -106,7 +134,7 @@ def secret_report(docs: DataFrame, owner: Column, repository: Column) -> DataFra
     counts = [(F.size(secrets) - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return find_secrets(docs, owner, repository).select(
         "doc_id", *counts, F.sha2(spelled(certain), 256).alias("base_sha256"), spelled(secrets).alias("spans"),
-        F.size(F.filter(secrets, lambda s: s.owners >= COPIED)).cast("bigint").alias("n_copied"))
+        F.size(F.filter(certain, lambda s: s.owners >= SHARED)).cast("bigint").alias("n_copied"))
 
 
 def redacted(docs: DataFrame, owner: Column, repository: Column) -> DataFrame:
