@@ -36,6 +36,16 @@ def test_scores_on_held_out_texts(spark, monkeypatch):
     assert len(unseen) > 20 and sum(r.score for r in unseen) > 0.85 * sum(r.base_score for r in unseen)
 
 
+def test_the_preceding_word_counts_not_only_its_ending(spark):
+    """Texts made up for the test in which each word decides the next one and all end alike."""
+    rng, rows = random.Random(7), []
+    for i in range(400):
+        start = rng.randrange(50)
+        rows.append((i, " ".join(f"w{(start + 7 * k) % 50}ka" for k in range(20)), "s", "p"))
+    unseen = language_model.scored(spark.createDataFrame(rows, SCHEMA)).where("held_out").collect()
+    assert len(unseen) > 20 and sum(r.score for r in unseen) > 0.5 * sum(r.base_score for r in unseen)
+
+
 def test_no_documents(spark):
     assert language_model.scored(spark.createDataFrame([], SCHEMA)).count() == 0
 

@@ -1,53 +1,78 @@
 """Score texts with a hierarchical Pitman-Yor language model of the corpus.
 
-Words are customers of Chinese restaurants.  Each ending of the preceding word
-has a restaurant of its own, and all of them share one parent: a new table in a
-context's restaurant is a customer of the parent, whose new tables draw from a
-uniform choice among all known words and one unknown.  Seatings are sampled by
-Gibbs sweeps, and the probabilities after the first sweeps are averaged.
+Words are customers of Chinese restaurants.  Each preceding word has a
+restaurant of its own.  Its parent is shared by all words of like ending, and
+those share one root: a new table in a restaurant is a customer of its parent,
+and new tables of the root draw from a uniform choice among all known words and
+one unknown.  Seatings are sampled by Gibbs sweeps, and the probabilities after
+the first sweeps are averaged.
 
 A word's seats in all restaurants depend on other words only through the
-restaurants' totals.  So the counts lie in buckets by word, every sweep seats
-each bucket by itself, and only the totals, a few numbers per context, travel
-between sweeps.  To score, documents are dealt into pages; a page asks the
-buckets for its distinct pairs of context and word, in a fixed order, and gets
-one number for each.
+restaurants' totals.  So the counts lie in buckets by word, and every sweep
+seats each bucket by itself.  Totals lie in buckets by restaurant: there each
+sweep's tables are added up, and every bucket of words gets the totals of the
+restaurants it knows.  To score, documents are dealt into pages; a page asks the
+buckets for its distinct pairs of context and word and for its contexts' totals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalscope.llm.words import Words, mix, slices
 from vitalscope.sources.storage import saved
 
-#: Restaurants below the shared one; endings are hashed to them.
-CONTEXTS = 64
-#: Discount and strength of the context restaurants and of their parent.
-DISCOUNT, STRENGTH = (0.7, 0.8), (5.0, 50.0)
+#: Restaurants between the root and those of whole words; endings are hashed to them.
+ENDINGS = 64
+#: Discount and strength of the restaurants of words, of endings and of the root.
+DISCOUNT, STRENGTH = (0.8, 0.7, 0.8), (2.0, 5.0, 50.0)
 #: Gibbs sweeps in all, and those at the start that don't count.
 SWEEPS, BURN_IN = 4, 1
 #: Bytes of text per bucket of counts and per page of documents.
 BUCKET_BYTES, PAGE_BYTES = 8_000_000, 8_000_000
 
 _END = mix(np.array([1], np.uint64))[0]
-_PIECE = "bucket int, page bigint, words binary, contexts binary, counts binary"
-_ANSWER = "page bigint, bucket int, scores binary, counts binary"
+#: A context is its ending in the top bits and the word's hash below; a text's start has ending 0.
+_START, _SHIFT = np.uint64(1 << 40), np.uint64(58)
+#: Totals of all words, kept like those of contexts: by ending its tables and customers, then one number each.
+_TABLES, _CUSTOMERS, _ROOT, _WORDS, _TOKENS = 0, ENDINGS, 2 * ENDINGS, 2 * ENDINGS + 1, 2 * ENDINGS + 2
+_COMMON = 2 * ENDINGS + 3
 
+_COUNTS = "bucket bigint, words binary, sizes binary, contexts binary, counts binary"
+_ASKED = "bucket bigint, page bigint, words binary, sizes binary, contexts binary, wanted binary"
+_KNOWN = "dealt bigint, bucket bigint, keys binary"
+_SENT = "dealt bigint, bucket bigint, totals binary"
+_TOTALS = "bucket bigint, own boolean, dealt bigint, keys binary, totals binary"
+_ANSWER = "page bigint, bucket bigint, pairs binary, endings binary, words binary, counts binary, totals binary"
+_SCORES = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
-class Totals(NamedTuple):
-    """Customers of each context, distinct words, and what each sweep seated."""
 
-    customers: np.ndarray
-    distinct: int
-    sweeps: tuple[np.ndarray, ...] = ()  # tables of each context, then of the parent
+def _names(schema: str) -> list[str]:
+    return [part.split()[0] for part in schema.split(", ")]
+
+
+def _read(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _by_byte(numbers: np.ndarray) -> bytes:
+    """Numbers as all their lowest bytes, then all the next ones: mostly zeros, which pack well."""
+    return np.ascontiguousarray(numbers, np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_bytes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+def _numbers(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int64), *map(_from_bytes, column.to_pylist())])
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,55 +81,79 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     last = words.data[words.ends - 1].astype(np.uint64)
     before = np.where(words.ends - words.starts > 1, words.data[np.maximum(words.ends - 2, 0)], 0).astype(np.uint64)
     fold = lambda b: np.where((b >= 65) & (b <= 90), b + np.uint64(32), b)
-    own = (mix(fold(last) << np.uint64(8) | fold(before)) % np.uint64(CONTEXTS - 1) + np.uint64(1)).astype(np.uint8)
+    ending = mix(fold(last) << np.uint64(8) | fold(before)) % np.uint64(ENDINGS - 1) + np.uint64(1)
     bounds = words.first + np.arange(len(words.first))
     hashes = np.full(bounds[-1], _END, np.uint64)
-    contexts = np.zeros(bounds[-1], np.uint8)
+    contexts = np.full(bounds[-1], _START, np.uint64)
     at = np.arange(len(words)) + words.documents()
     hashes[at] = words.hashes
-    contexts[at + 1] = own
+    contexts[at + 1] = ending << _SHIFT | words.hashes >> np.uint64(6)
     return hashes, contexts, bounds
 
 
-def _pairs(hashes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    """Word hash with its lowest bits replaced by the context."""
-    return hashes & ~np.uint64(CONTEXTS - 1) | contexts
+def _heads(*columns: np.ndarray) -> np.ndarray:
+    """Where sorted rows differ from the row before."""
+    new = np.zeros(len(columns[0]), bool)
+    new[:1] = True
+    for x in columns:
+        new[1:] |= x[1:] != x[:-1]
+    return np.flatnonzero(new)
 
 
-def _split(page: int, pairs: np.ndarray, counts: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Sorted pairs by bucket, which rises with the hash."""
-    bucket = ((pairs >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
-    heads = np.flatnonzero(np.diff(bucket, prepend=-1))
-    bounds = [*heads.tolist(), len(pairs)]
-    cut = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
-    return pa.RecordBatch.from_arrays([
-        pa.array(bucket[heads]), pa.array(np.full(len(heads), page)), cut(pairs & ~np.uint64(CONTEXTS - 1)),
-        cut((pairs & np.uint64(CONTEXTS - 1)).astype(np.uint8)), cut(counts.astype(np.int64))], ["bucket", "page", "words", "contexts", "counts"])
+def _sum(values: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, heads) if len(heads) else values[:0]
 
 
-def _count(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        hashes, contexts, _ = tokens(batch.column("text"))
-        yield _split(0, *np.unique(_pairs(hashes, contexts), return_counts=True), buckets)
+def _sizes(heads: np.ndarray, n: int) -> np.ndarray:
+    return np.diff(np.append(heads, n))
+
+
+def _by_word(words: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket of every word; it rises with the hash."""
+    return ((words >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+
 
+def _by_context(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return ((keys & np.uint64(0xFFFFFFFF)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
-def _joined(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    words = np.frombuffer(b"".join(table["words"].to_pylist()), np.uint64)
-    return words | np.frombuffer(b"".join(table["contexts"].to_pylist()), np.uint8), np.frombuffer(b"".join(table["counts"].to_pylist()), np.int64)
+
+def _keys(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Names of the common totals and of all distinct contexts, and each context's place there."""
+    distinct, place = np.unique(contexts, return_inverse=True)
+    return np.concatenate([np.arange(_COMMON, dtype=np.uint64), distinct]), place + _COMMON
+
+
+def _packed(words: np.ndarray, contexts: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """Sorted pairs, with every word written once."""
+    heads = _heads(words)
+    return words[heads].tobytes(), _sizes(heads, len(words)).astype(np.int32).tobytes(), contexts.tobytes()
+
+
+def _pairs(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return np.repeat(_read(table["words"], np.uint64), _read(table["sizes"], np.int32)), _read(table["contexts"], np.uint64)
+
+
+def _count(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        words, contexts, _ = tokens(batch.column("text"))
+        order = np.lexsort((contexts, words))
+        words, contexts = words[order], contexts[order]
+        heads = _heads(words, contexts)
+        counts, words, contexts = _sizes(heads, len(words)), words[heads], contexts[heads]
+        bucket = _by_word(words, buckets)
+        bounds = [*_heads(bucket).tolist(), len(words)]
+        rows = [(int(bucket[a]), *_packed(words[a:b], contexts[a:b]), _by_byte(counts[a:b])) for a, b in zip(bounds, bounds[1:])]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], _names(_COUNTS))
 
 
 def _merge(key: tuple, table: pa.Table) -> pa.Table:
-    pairs, counts = _joined(table)
-    order = np.argsort(pairs)
-    pairs, counts = pairs[order], counts[order]
-    heads = np.flatnonzero(np.diff(pairs, prepend=~pairs[:1]) != 0)
-    pairs, counts = pairs[heads], np.add.reduceat(counts, heads)
-    contexts = pairs & np.uint64(CONTEXTS - 1)
-    customers = np.bincount(contexts.astype(int), counts, CONTEXTS).astype(np.int64)
-    return pa.table([
-        pa.array([key[0].as_py()], pa.int32()), [(pairs ^ contexts).tobytes()], [contexts.astype(np.uint8).tobytes()], [counts.tobytes()],
-        pa.array([customers.tolist()], pa.list_(pa.int64())), [len(np.unique(pairs ^ contexts))]],
-        ["bucket", "words", "contexts", "counts", "customers", "distinct"])
+    words, contexts = _pairs(table)
+    order = np.lexsort((contexts, words))
+    words, contexts = words[order], contexts[order]
+    heads = _heads(words, contexts)
+    counts = _sum(_numbers(table["counts"])[order], heads)
+    row = (key[0].as_py(), *_packed(words[heads], contexts[heads]), _by_byte(counts))
+    return pa.table([pa.array([x]) for x in row], _names(_COUNTS))
 
 
 def seat(counts: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -132,93 +181,206 @@ def seat(counts: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.G
     return tables
 
 
-def _sweeps(bucket: int, pairs: np.ndarray, counts: np.ndarray, totals: Totals) -> Iterator[tuple]:
-    """Seat a bucket again for every sweep whose totals are known, and once more.
+class Seats:
+    """Words of one bucket in all restaurants, seated anew by every sweep."""
+
+    def __init__(self, bucket: int, model: pa.Table, answers: pa.Table, buckets: int):
+        self.bucket = bucket
+        self.words, self.contexts = _pairs(model)
+        self.counts = _numbers(model["counts"])
+        self.keys, self.place = _keys(self.contexts)
+        self.by_ending = _heads(self.words, self.contexts >> _SHIFT)
+        self.endings = (self.contexts[self.by_ending] >> _SHIFT).astype(int)
+        self.by_word = _heads(self.words[self.by_ending])
+        self.totals = _totals(answers, self.keys, buckets) if answers else []
+
+    def customers(self) -> np.ndarray:
+        """Number of customers of every context, of words and of tokens."""
+        totals = np.bincount(self.place, self.counts, len(self.keys)).astype(np.int64)
+        totals[[_WORDS, _TOKENS]] = len(self.by_word), self.counts.sum()
+        return totals
+
+    def tables(self, low: np.ndarray, middle: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Tables of every context, and what the restaurants above them seated."""
+        totals = np.bincount(self.place, low, len(self.keys)).astype(np.int64)
+        totals[_TABLES:_TABLES + ENDINGS] = np.bincount(self.endings, middle, ENDINGS)
+        totals[_CUSTOMERS:_CUSTOMERS + ENDINGS] = np.bincount(self.endings, _sum(low, self.by_ending), ENDINGS)
+        totals[_ROOT] = high.sum()
+        return totals
+
+    def sweeps(self, n: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Tables by pair, by word and ending, and by word after each of ``n`` sweeps."""
+        per_ending, per_word = _sizes(self.by_ending, len(self.words)), _sizes(self.by_word, len(self.by_ending))
+        first = self.totals[0]
+        even = 1 / (first[_WORDS] + 1)
+        ending, root = np.full(len(self.by_ending), even), np.full(len(self.by_word), even)
+        for k in range(n):
+            rng = np.random.default_rng([17, self.bucket, k])
+            before = self.totals[k] if k else np.concatenate([np.zeros(_COMMON, np.int64), first[_COMMON:] // 2])
+            low = seat(self.counts, (STRENGTH[0] + DISCOUNT[0] * before[self.place]) * np.repeat(ending, per_ending), DISCOUNT[0], rng)
+            served = _sum(low, self.by_ending)
+            middle = seat(served, (STRENGTH[1] + DISCOUNT[1] * before[_TABLES + self.endings]) * np.repeat(root, per_word), DISCOUNT[1], rng)
+            above = _sum(middle, self.by_word)
+            high = seat(above, np.full(len(above), (STRENGTH[2] + DISCOUNT[2] * before[_ROOT]) * even), DISCOUNT[2], rng)
+            yield low, middle, high
+            if k + 1 < n:
+                root = _root(above - DISCOUNT[2] * high, self.totals[k + 1], even)
+                ending = _ending(served - DISCOUNT[1] * middle, self.endings, np.repeat(root, per_word), self.totals[k + 1])
+
+
+def _root(left: np.ndarray, totals: np.ndarray, even: float) -> np.ndarray:
+    """Probability of words in the root, from their customers less discounts."""
+    return (left + (STRENGTH[2] + DISCOUNT[2] * totals[_ROOT]) * even) / (STRENGTH[2] + totals[_TABLES:_TABLES + ENDINGS].sum())
+
+
+def _ending(left: np.ndarray, endings: np.ndarray, root: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Probability of words after an ending."""
+    return (left + (STRENGTH[1] + DISCOUNT[1] * totals[_TABLES + endings]) * root) / (STRENGTH[1] + totals[_CUSTOMERS + endings])
+
+
+def _totals(answers: pa.Table, keys: np.ndarray, buckets: int) -> list[np.ndarray]:
+    """Totals of ``keys`` by step, from one answer of each bucket of contexts and step."""
+    order, out = np.argsort(_by_context(keys, buckets), kind="stable"), []
+    steps = answers["step"].to_numpy()
+    for step in np.unique(steps):
+        totals = np.empty(len(keys), np.int64)
+        totals[order] = _numbers(answers.filter(pa.array(steps == step)).sort_by("dealt")["totals"])
+        out.append(totals)
+    return out
+
+
+def _deal(seats: Seats, values: np.ndarray, buckets: int, name: str, pack: Callable[[np.ndarray], bytes]) -> pa.Table:
+    """``values`` of a bucket's keys, dealt to the buckets of contexts."""
+    dealt = _by_context(seats.keys, buckets)
+    order = np.argsort(dealt, kind="stable")
+    dealt, values = dealt[order], values[order]
+    bounds = [*_heads(dealt).tolist(), len(dealt)]
+    packed = pa.array([pack(values[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary())
+    return pa.table([dealt[bounds[:-1]], np.full(len(bounds) - 1, seats.bucket), packed], ["dealt", "bucket", name])
+
+
+def _know(key: tuple, model: pa.Table, buckets: int) -> pa.Table:
+    """Contexts of a bucket of words."""
+    seats = Seats(key[0].as_py(), model, None, buckets)
+    return _deal(seats, seats.keys, buckets, "keys", np.ndarray.tobytes)
+
+
+def _send(key: tuple, model: pa.Table, answers: pa.Table, buckets: int, step: int) -> pa.Table:
+    """A bucket's share of all totals: customers at first, then what the next sweep seats."""
+    seats = Seats(key[0].as_py(), model, answers, buckets)
+    if step:
+        *_, last = seats.sweeps(step)
+    return _deal(seats, seats.tables(*last) if step else seats.customers(), buckets, "totals", _by_byte)
+
+
+def _add(key: tuple, known: pa.Table, sent: pa.Table, step: int) -> pa.Table:
+    """Totals of a bucket of contexts, one row for itself and one for each sender."""
+    known, sent = known.sort_by("bucket"), sent.sort_by("bucket")
+    keys, place = np.unique(_read(known["keys"], np.uint64), return_inverse=True)
+    totals = np.zeros(len(keys), np.int64)
+    np.add.at(totals, place, _numbers(sent["totals"]))
+    bounds = np.cumsum([0, *(len(x) // 8 for x in known["keys"].to_pylist())])
+    told = [_by_byte(totals[place[a:b]]) for a, b in zip(bounds, bounds[1:])]
+    dealt, n = key[0].as_py(), known.num_rows
+    return pa.table([
+        pa.array([*known["bucket"].to_pylist(), dealt]), pa.array([False] * n + [True]), pa.array([dealt] * (n + 1)),
+        pa.array([b""] * n + [b"" if step else keys.tobytes()]), pa.array([*told, _by_byte(totals)])], _names(_TOTALS))
 
-    Yields the words' first places, and tables by pair and by word.
-    """
-    contexts = (pairs & np.uint64(CONTEXTS - 1)).astype(int)
-    words = pairs >> np.uint64(6)
-    heads = np.flatnonzero(np.diff(words, prepend=~words[:1]) != 0)
-    sizes = np.diff(np.append(heads, len(pairs)))
-    share = np.full(len(heads), 1 / (totals.distinct + 1))
-    for k in range(len(totals.sweeps) + 1):
-        rng = np.random.default_rng([17, bucket, k])
-        before = totals.sweeps[k - 1] if k else np.append(totals.customers // 2, 0)
-        pull = (STRENGTH[0] + DISCOUNT[0] * before[contexts]) * np.repeat(share, sizes)
-        low = seat(counts, pull, DISCOUNT[0], rng)
-        served = np.add.reduceat(low, heads)
-        high = seat(served, np.full(len(heads), (STRENGTH[1] + DISCOUNT[1] * before[-1]) / (totals.distinct + 1)), DISCOUNT[1], rng)
-        yield heads, sizes, low, high
-        if k < len(totals.sweeps):
-            share = _parent(served, high, totals, k)
-
-
-def _parent(served: np.ndarray, tables: np.ndarray, totals: Totals, k: int) -> np.ndarray:
-    """Probability of words in the shared restaurant after sweep ``k``."""
-    now = totals.sweeps[k]
-    new = (STRENGTH[1] + DISCOUNT[1] * now[-1]) / (totals.distinct + 1)
-    return (served - DISCOUNT[1] * tables + new) / (STRENGTH[1] + now[:-1].sum())
-
-
-def _seated(batches: Iterator[pa.RecordBatch], totals: Totals) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            row = pa.Table.from_batches([batch.slice(i, 1)])
-            pairs, counts = _joined(row)
-            *_, (_, _, low, high) = _sweeps(row["bucket"][0].as_py(), pairs, counts, totals)
-            tables = np.append(np.bincount((pairs & np.uint64(CONTEXTS - 1)).astype(int), low, CONTEXTS), high.sum())
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(CONTEXTS + 1)), pa.array(tables.astype(np.int64))], ["context", "tables"])
+
+def _distinct(words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct pairs, and the place of every pair among them."""
+    order = np.lexsort((contexts, words))
+    heads = _heads(words[order], contexts[order])
+    place = np.empty(len(order), np.int64)
+    place[order] = np.repeat(np.arange(len(heads)), _sizes(heads, len(order)))
+    return words[order[heads]], contexts[order[heads]], place
 
 
 def _ask(key: tuple, table: pa.Table, buckets: int) -> pa.Table:
-    hashes, contexts, _ = tokens(table["text"].combine_chunks())
-    pairs = np.unique(_pairs(hashes, contexts))
-    return pa.Table.from_batches([_split(key[0].as_py(), pairs, np.empty(0), buckets)])
-
-
-def _answer(key: tuple, asked: pa.Table, model: pa.Table, totals: Totals) -> pa.Table:
-    """Averaged probability and count of every asked pair, in the order asked."""
-    if not asked.num_rows:
-        return pa.table([pa.array([], t) for t in (pa.int64(), pa.int32(), pa.binary(), pa.binary())], ["page", "bucket", "scores", "counts"])
-    sizes = [len(c) for c in asked["contexts"].to_pylist()]
-    wanted = _joined(asked)[0]
-    context = (wanted & np.uint64(CONTEXTS - 1)).astype(int)
-    chance, count = np.zeros(len(wanted)), np.zeros(len(wanted), np.int64)
-    known, counts = _joined(model) if model.num_rows else (np.empty(0, np.uint64), np.empty(0, np.int64))
-    sweeps = _sweeps(key[0].as_py(), known, counts, totals._replace(sweeps=totals.sweeps[:-1])) if len(known) else [None] * SWEEPS
-    for k, seats in enumerate(sweeps):
-        tables = totals.sweeps[k]
-        parent = np.full(len(wanted), _parent(0, 0, totals, k))
-        own = np.zeros(len(wanted))
+    words, contexts, _ = _distinct(*tokens(table["text"].combine_chunks())[:2])
+    keys = _keys(contexts)[0]
+    dealt = _by_context(keys, buckets)
+    keys = keys[np.argsort(dealt, kind="stable")]
+    of_words = np.searchsorted(_by_word(words, buckets), np.arange(buckets + 1))
+    of_keys = np.searchsorted(np.sort(dealt), np.arange(buckets + 1))
+    rows = [(i, key[0].as_py(), *_packed(words[a:b], contexts[a:b]), keys[c:d].tobytes())
+            for i, (a, b, c, d) in enumerate(zip(of_words, of_words[1:], of_keys, of_keys[1:])) if b > a or d > c]
+    return pa.table([pa.array(c) for c in zip(*rows)], _names(_ASKED))
+
+
+def _found(known: list[np.ndarray], wanted: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the distinct rows ``wanted`` are ``known``, and their places there."""
+    both = [np.concatenate(x) for x in zip(known, wanted)]
+    order = np.lexsort(both[::-1])
+    twice = np.flatnonzero(np.all([x[order[1:]] == x[order[:-1]] for x in both], axis=0))
+    return order[twice + 1] - len(known[0]), order[twice]
+
+
+def _answer(key: tuple, model: pa.Table, asked: pa.Table, buckets: int) -> pa.Table:
+    """Customers less discounts of every asked pair, and totals of the asked contexts, in the order asked."""
+    own = asked["own"]
+    asked, answers, own = (asked.filter(mask) for mask in (pc.is_null(own), pc.equal(own, False), pc.equal(own, True)))
+    seats = Seats(key[0].as_py(), model, answers, buckets) if model.num_rows and asked.num_rows else None
+    seated = list(seats.sweeps(SWEEPS))[BURN_IN:] if seats else []
+    own = own.sort_by("step")
+    names = np.frombuffer(own["keys"][0].as_py(), np.uint64) if own.num_rows else np.empty(0, np.uint64)
+    sums = _numbers(own["totals"]).reshape(-1, len(names)) if own.num_rows else np.empty((SWEEPS + 1, 0), np.int64)
+    if seats:
+        ending_words, ending = seats.words[seats.by_ending], seats.contexts[seats.by_ending] >> _SHIFT
+        known = ending_words[seats.by_word]
+        pair_left = sum(seats.counts - DISCOUNT[0] * low for low, _, _ in seated)
+        ending_left = np.array([_sum(low, seats.by_ending) - DISCOUNT[1] * middle for low, middle, _ in seated])
+        word_left = np.array([_sum(middle, seats.by_word) - DISCOUNT[2] * high for _, middle, high in seated])
+        word_counts = _sum(_sum(seats.counts, seats.by_ending), seats.by_word)
+    rows = []
+    for i in range(asked.num_rows):
+        row = asked.slice(i, 1)
+        words, contexts = _pairs(row)
+        by_ending = _heads(words, contexts >> _SHIFT)
+        single = words[_heads(words)]
+        pairs, counts = np.zeros(len(words), np.float32), np.zeros(len(single), np.int64)
+        endings, roots = (np.zeros((SWEEPS - BURN_IN, len(x)), np.float32) for x in (by_ending, single))
         if seats:
-            heads, _, low, high = seats
-            names = known[heads] >> np.uint64(6)
-            at = np.minimum(np.searchsorted(names, wanted >> np.uint64(6)), len(names) - 1)
-            there = names[at] == wanted >> np.uint64(6)
-            parent[there] = _parent(np.add.reduceat(low, heads), high, totals, k)[at[there]]
-            count[there] = np.add.reduceat(counts, heads)[at[there]]
-            at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-            there = known[at] == wanted
-            own[there] = (counts - DISCOUNT[0] * low)[at[there]]
-        if k >= BURN_IN:
-            chance += (own + (STRENGTH[0] + DISCOUNT[0] * tables[context]) * parent) / (STRENGTH[0] + totals.customers[context])
-    scores, bounds = np.log10(chance / (SWEEPS - BURN_IN)).astype(np.float32), np.cumsum([0, *sizes])
-    cut = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
-    return pa.table([asked["page"], asked["bucket"], cut(scores), cut(count)], ["page", "bucket", "scores", "counts"])
-
-
-def _score(docs: pa.Table, answers: pa.Table, totals: Totals) -> pa.Table:
-    hashes, contexts, bounds = tokens(docs["text"].combine_chunks())
-    pairs = _pairs(hashes, contexts)
-    at = np.searchsorted(np.unique(pairs), pairs)
+            at, there = _found([seats.words, seats.contexts], [words, contexts])
+            pairs[at] = pair_left[there]
+            at, there = _found([ending_words, ending], [words[by_ending], contexts[by_ending] >> _SHIFT])
+            endings[:, at] = ending_left[:, there]
+            at, there = _found([known], [single])
+            roots[:, at], counts[at] = word_left[:, there], word_counts[there]
+        keys = _read(row["wanted"], np.uint64)
+        totals = np.zeros((SWEEPS + 1, len(keys)), np.int64)
+        at, there = _found([names], [keys])
+        totals[:, at] = sums[:, there]
+        rows.append((row["page"][0].as_py(), key[0].as_py(), *(x.tobytes() for x in (pairs, endings, roots)), _by_byte(counts), _by_byte(totals)))
+    kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 5]
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 7, kinds)], _names(_ANSWER))
+
+
+def _score(docs: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
+    words, contexts, bounds = tokens(docs["text"].combine_chunks())
+    words, contexts, place = _distinct(words, contexts)
     answers = answers.sort_by("bucket")
-    score = np.frombuffer(b"".join(answers["scores"].to_pylist()), np.float32).astype(float)[at]
-    count = np.frombuffer(b"".join(answers["counts"].to_pylist()), np.int64)[at]
-    base = np.log10((count + 0.1) / (totals.customers.sum() + 0.1 * (totals.distinct + 1)))
+    side_by_side = lambda column, read, n: np.concatenate([read(x).reshape(n, -1) for x in answers[column].to_pylist()], axis=1)
+    keys, context = _keys(contexts)
+    totals = np.empty((SWEEPS + 1, len(keys)), np.int64)
+    totals[:, np.argsort(_by_context(keys, buckets), kind="stable")] = side_by_side("totals", _from_bytes, SWEEPS + 1)
+    by_ending = _heads(words, contexts >> _SHIFT)
+    ending = (contexts[by_ending] >> _SHIFT).astype(int)
+    by_word = _heads(words[by_ending])
+    per_ending, per_word = _sizes(by_ending, len(words)), _sizes(by_word, len(by_ending))
+    even = 1 / (totals[0, _WORDS] + 1)
+    chance = _read(answers["pairs"], np.float32).astype(float)
+    endings, roots = (side_by_side(c, partial(np.frombuffer, dtype=np.float32), SWEEPS - BURN_IN) for c in ("endings", "words"))
+    for now, of_ending, of_root in zip(totals[1 + BURN_IN:], endings, roots):
+        parent = _ending(of_ending, ending, np.repeat(_root(of_root, now, even), per_word), now)
+        chance += (STRENGTH[0] + DISCOUNT[0] * now[context]) * np.repeat(parent, per_ending)
+    score = np.log10(chance / (SWEEPS - BURN_IN) / (STRENGTH[0] + totals[0, context]))
+    count = np.repeat(np.repeat(_numbers(answers["counts"]), per_word), per_ending)[place]
+    trained = int(totals[0, _TOKENS])
+    base = np.log10((count + 0.1) / (trained + 0.1 * (totals[0, _WORDS] + 1)))
     total = lambda x: pa.array(np.add.reduceat(x, bounds[:-1]))
-    return pa.table([docs["doc_id"], docs["held_out"], pa.array(np.diff(bounds)), total((count > 0).astype(np.int64)), total(base), total(score)],
-                    ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+    return pa.table([docs["doc_id"], docs["held_out"], pa.array(np.diff(bounds)), total((count > 0).astype(np.int64)),
+                     pa.array(np.full(docs.num_rows, trained)), total(base), total(score[place])], _names(_SCORES))
 
 
 def scored(docs: DataFrame) -> DataFrame:
@@ -236,18 +398,20 @@ def scored(docs: DataFrame) -> DataFrame:
     buckets, pages = 1 + size // BUCKET_BYTES, 1 + size // PAGE_BYTES
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", (F.crc32(number) % 10 == 0).alias("held_out"),
                        F.pmod(F.xxhash64("doc_id", "text"), F.lit(pages)).alias("page"))
-    model = saved(docs.where("not held_out").select("text").mapInArrow(partial(_count, buckets=buckets), _PIECE).groupBy("bucket").applyInArrow(
-        _merge, "bucket int, words binary, contexts binary, counts binary, customers array<bigint>, distinct bigint"), "word-counts")
-    customers = dict(model.select(F.posexplode("customers")).groupBy("pos").agg(F.sum("col")).collect())
-    totals = Totals(np.array([customers.get(k, 0) for k in range(CONTEXTS)]), model.agg(F.sum("distinct")).first()[0] or 0)
-    for _ in range(SWEEPS):
-        tables = dict(model.select("bucket", "words", "contexts", "counts").mapInArrow(
-            partial(_seated, totals=totals), "context bigint, tables bigint").groupBy("context").agg(F.sum("tables")).collect())
-        totals = totals._replace(sweeps=(*totals.sweeps, np.array([tables.get(k, 0) for k in range(CONTEXTS + 1)])))
-    asked = docs.select("page", "text").groupBy("page").applyInArrow(
-        lambda key, table: _ask(key, table, buckets), _PIECE)
-    answers = saved(asked.groupBy("bucket").cogroup(model.select("bucket", "words", "contexts", "counts").groupBy("bucket")).applyInArrow(
-        lambda key, asked, counts: _answer(key, asked, counts, totals), _ANSWER), "word-scores")
-    return docs.groupBy("page").cogroup(answers.groupBy("page")).applyInArrow(
-        lambda texts, scores: _score(texts, scores, totals), "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double").select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(int(totals.customers.sum())).cast("bigint").alias("train_tokens"), "base_score", "score")
+    model = (docs.where("not held_out").select("text").mapInArrow(partial(_count, buckets=buckets), _COUNTS)
+             .groupBy("bucket").applyInArrow(_merge, _COUNTS).repartition(buckets, "bucket").persist())
+    known = model.groupBy("bucket").applyInArrow(lambda key, table: _know(key, table, buckets), _KNOWN).repartition(buckets, "dealt").persist()
+    totals = docs.sparkSession.createDataFrame([], _TOTALS + ", step int")
+    for step in range(SWEEPS + 1):
+        sent = model.groupBy("bucket").cogroup(totals.where("not own").groupBy("bucket")).applyInArrow(
+            partial(_send, buckets=buckets, step=step), _SENT)
+        added = known.groupBy("dealt").cogroup(sent.groupBy("dealt")).applyInArrow(
+            partial(_add, step=step), _TOTALS)
+        totals = totals.union(saved(added.withColumn("step", F.lit(step)), "context-totals"))
+    asked = docs.select("page", "text").groupBy("page").applyInArrow(lambda key, table: _ask(key, table, buckets), _ASKED)
+    asked = asked.unionByName(totals, allowMissingColumns=True)
+    answers = saved(model.groupBy("bucket").cogroup(asked.groupBy("bucket")).applyInArrow(
+        partial(_answer, buckets=buckets), _ANSWER), "word-scores")
+    known.unpersist()
+    model.unpersist()
+    return docs.groupBy("page").cogroup(answers.groupBy("page")).applyInArrow(partial(_score, buckets=buckets), _SCORES)
