@@ -60,6 +60,12 @@ def test_missing_ids_and_an_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rows = [(1, "a b c d e f"), (1, "u v w x y z"), (None, "k l m n o p"), (None, "K l m n o p"), (None, "a b c d e f"), (2, "A b c d e f")]
+    kept = keep_one_of_each_group(spark.createDataFrame([(*r, None, None, None) for r in rows], SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == [(0, "k l m n o p"), (1, "a b c d e f"), (1, "u v w x y z")]
+
+
 def test_fewest_matches_keep_pairs_at_the_threshold():
     assert [least_matches(n) for n in (32, 128)] == sorted(least_matches(n) for n in (32, 128))
     assert least_matches(128) < 0.75 * 128

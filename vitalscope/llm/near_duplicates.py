@@ -22,7 +22,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalscope.llm.components import components
@@ -266,12 +266,15 @@ def _named(described: DataFrame, classes: DataFrame, groups: DataFrame) -> DataF
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """Rows of ``docs`` without those near-duplicate to a document of lower doc_id.
+    """One row of ``docs`` for each group of near-duplicate texts, that of the lowest doc_id.
 
-    Rows that repeat a doc_id count as one document, of which the first by text
-    stays.  Rows without a doc_id are kept.
+    Rows are told apart by doc_id and text together, so different texts under
+    one doc_id all stay and copies without a doc_id don't.  A row without a
+    doc_id stays only if no row of its group has one.
     """
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    one = docs.join(kept, "doc_id", "left_semi").withColumn("_place", first).where("_place = 1").drop("_place")
-    return one.union(docs.where("doc_id is null"))
+    row = F.xxhash64("doc_id", F.isnull("doc_id"), "text", F.isnull("text"))
+    groups = near_duplicates(docs.select(row.alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    named = docs.select(row.alias("_row"), "doc_id").distinct().join(groups, "_row")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")).alias("first"))
+    kept = docs.withColumn("_row", row).join(first.select("first._row"), "_row", "left_semi")
+    return kept.dropDuplicates(["_row"]).select(*docs.columns)
