@@ -129,22 +129,33 @@ def test_approx_auc_close_to_exact(spark):
         assert not math.isnan(approx[k])
 
 
-def test_roc_same_with_many_rank_buckets(spark):
+def test_roc_equals_a_plain_walk(spark):
+    """Curves that cross range edges keep their sums, neighbours and numbers."""
     import random
     rnd = random.Random(7)
     rows = []
-    for i in range(600):
+    for i in range(2000):
         label = rnd.randrange(3)
         raw = [rnd.random() + (0.5 if k == label else 0) for k in range(3)]
         tot = sum(raw)
-        rows.append(("m", label, [round(x / tot, 2) for x in raw]))
+        rows.append(("m", label, [round(x / tot, 2 + i % 3) for x in raw]))
     df = ev.add_prediction(spark.createDataFrame(rows, "model_version string, label int, probability array<double>"))
-    a = ev.roc_curve(df, ["model_version"])
-    b = ev.roc_curve(df, ["model_version"], rows_per_bucket=7)
-    assert a.count() > 20 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    x = ev.roc_auc(df, ["model_version"])
-    y = ev.roc_auc(df, ["model_version"], rows_per_bucket=5)
-    assert x.exceptAll(y).count() == 0
+    curve = {(r["class"], r.point_index): (r.threshold, r.fpr, r.tpr) for r in ev.roc_curve(df, ["model_version"]).collect()}
+    auc = {r["class"]: r.auc for r in ev.roc_auc(df, ["model_version"]).collect()}
+    for k in range(3):
+        pos, neg = (sum((label == k) is hit for _, label, _ in rows) for hit in (True, False))
+        points, tp, fp, area = [], 0, 0, 0.0
+        for t in sorted({p[k] for *_, p in rows}, reverse=True):
+            a = sum(p[k] == t and label == k for _, label, p in rows)
+            b = sum(p[k] == t and label != k for _, label, p in rows)
+            area += b * (2 * tp + a)
+            tp, fp = tp + a, fp + b
+            points.append((t, fp, tp))
+        kept = [x for i, x in enumerate(points) if i in (0, len(points) - 1) or any(
+            points[i + 1][j] - x[j] != x[j] - points[i - 1][j] for j in (1, 2))]
+        wanted = [(math.inf, 0.0, 0.0)] + [(t, b / neg, a / pos) for t, b, a in kept]
+        assert len(wanted) > 200 and [curve.get((k, i)) for i in range(len(wanted) + 1)] == wanted + [None]
+        assert abs(auc[k] - area / (2 * pos * neg)) < 1e-12
 
 
 def test_approx_auc_tells_scores_near_zero_and_one_apart(spark):

@@ -5,9 +5,13 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from vitalscope.functions.keyed import uniform
 from vitalscope.operators import prepare as prep
 from vitalscope.operators import profile as prof
+from vitalscope.operators.ranking import quantiles
+from vitalscope.sources.storage import saved
 
 
 @pytest.fixture()
@@ -63,34 +67,59 @@ def test_correlation_matches_pandas(spark):
         assert abs(r.r - ref.loc[r.row_var, r.col_var]) < 1e-9
 
 
-def test_split_quotas_small_classes():
-    q = prep.split_quotas({0: 7, 1: 5, 2: 3})
+def quotas(spark, counts, *shares):
+    table = spark.createDataFrame(list(counts.items()), "c int, n bigint")
+    return {r.c: (r.test, r.validation) for r in prep.split_quotas(table, "c", *shares).collect()}
+
+
+def test_split_quotas_small_classes(spark):
+    q = quotas(spark, {0: 7, 1: 5, 2: 3})
     assert [q[c][0] for c in (0, 1, 2)] == [1, 1, 1]
 
 
-def test_split_quotas_default_sizes():
-    q = prep.split_quotas({0: 400, 1: 400, 2: 400})
+def test_split_quotas_default_sizes(spark):
+    q = quotas(spark, {0: 400, 1: 400, 2: 400})
     assert all(q[c] == (80, 40) for c in q)
-    assert sum(t for t, _ in prep.split_quotas({0: 100}, Fraction(7, 100)).values()) == 7
+    assert sum(t for t, _ in quotas(spark, {0: 100}, Fraction(7, 100)).values()) == 7
+    assert quotas(spark, {0: 4 * 10**15, 1: 10**15}) == {0: (8 * 10**14, 4 * 10**14), 1: (2 * 10**14, 10**14)}
 
 
-def test_split_rejects_single_row_class():
+def test_split_rejects_single_row_class(spark):
+    df = spark.range(11).selectExpr("id AS k", "CAST(id = 10 AS INT) AS c")
     with pytest.raises(ValueError):
-        prep.split_quotas({0: 10, 1: 1})
+        prep.stratified_split(df, "k", "c")
 
 
-def test_split_same_with_many_rank_buckets(spark):
+def test_split_does_not_depend_on_partitions(spark):
     df = spark.range(3000).selectExpr("id AS k", "CAST(id % 3 AS INT) AS c")
     a = prep.stratified_split(df, "k", "c")
-    b = prep.stratified_split(df, "k", "c", rows_per_bucket=50)
+    b = prep.stratified_split(df.repartition(5), "k", "c")
     assert a.exceptAll(b).count() == 0
     sizes = {r.split: r["count"] for r in a.groupBy("split").count().collect()}
     assert sizes == {"test": 600, "validation": 300, "train": 2100}
 
 
+def test_split_of_thousands_of_classes(spark):
+    """Every class keeps its quotas, and its rows are dealt in the order of their draws."""
+    df = spark.range(60_000).selectExpr("id AS k", "concat('c', id * id % 5003) AS c").repartition(7)
+    n = df.groupBy("c").count()
+    kept = df.join(n.where("count > 1").select("c"), "c").select("k", "c")
+    got = prep.stratified_split(kept, "k", "c").withColumn("u", uniform("split", "k")).toPandas()
+    assert len(got) == kept.count() and got.c.nunique() > 2000
+    shares = got.split.value_counts()
+    assert shares["test"] == -(-len(got) // 5) and shares["validation"] == -(-(len(got) - shares["test"]) // 8)
+    counts = got.groupby("c").size()
+    wanted = {r.c: [r.test, r.validation] for r in prep.split_quotas(
+        spark.createDataFrame(list(counts.items()), "c string, n bigint"), "c").collect()}
+    for c, rows in got.sort_values(["u", "k"]).groupby("c"):
+        test, validation = wanted[c]
+        assert abs(test - len(rows) / 5) <= 1
+        assert list(rows.split) == ["test"] * test + ["validation"] * validation + ["train"] * (len(rows) - test - validation)
+
+
 def test_permutation_keeps_multiset_and_other_columns(spark):
     df = spark.range(500).selectExpr("id AS k", "id * 7 % 13 AS v", "id AS w")
-    p = prep.permute_column(df, "k", "v", rows_per_bucket=40)
+    p = prep.permute_column(df, "k", "v")
     assert sorted(r.v for r in p.collect()) == sorted(r.v for r in df.collect())
     assert p.filter("k != w").count() == 0
     q = prep.permute_column(df.repartition(5), "k", "v")
@@ -99,7 +128,7 @@ def test_permutation_keeps_multiset_and_other_columns(spark):
 
 def test_positions_are_a_permutation(spark):
     df = spark.range(1000).withColumnRenamed("id", "k")
-    pos = prep.keyed_positions(df, "k", "shuffle", rows_per_bucket=64)
+    pos = prep.keyed_positions(df, "k", "shuffle")
     assert sorted(r.position for r in pos.collect()) == list(range(1000))
     pos2 = prep.keyed_positions(df.repartition(3), "k", "shuffle")
     assert pos.exceptAll(pos2).count() == 0
@@ -111,3 +140,17 @@ def test_approximate_quartiles_of_small_groups(spark):
     exact, near = ({r.g: r for r in prof.box_stats(values, ["g"], exact=e).collect()} for e in (True, False))
     for g in exact:
         assert all(abs(exact[g][q] - near[g][q]) <= 1e-3 for q in ("q1", "median", "q3"))
+
+
+def test_quantiles_equal_percentile(spark):
+    """Over very uneven, tied, tiny and huge values."""
+    values = spark.range(200_000).selectExpr(
+        "id % 3 AS g", "CASE id % 3 WHEN 0 THEN exp(30 * rand(1)) WHEN 1 THEN floor(5 * rand(2)) ELSE 1.7e308 * (2 * rand(3) - 1) END AS value")
+    odd = spark.createDataFrame([(3, 7.5), (4, None), (4, float("nan")), (5, 1.0), (5, 2.0), (None, 3.0)], "g bigint, value double")
+    values = saved(values.unionByName(odd), "test-values")
+    probabilities = [0.0, 0.1, 0.25, 0.5, 0.999, 1.0]
+    got = {r[0]: list(r[1:]) for r in quantiles(values, ["g"], probabilities, bins=64).collect()}
+    exact = values.where("g != 4").groupBy("g").agg(F.percentile("value", probabilities)).collect()
+    assert got == {g: q for g, q in exact}
+    one = quantiles(values.where("g = 1"), [], [0.5]).first()
+    assert list(one) == [got[1][3]]

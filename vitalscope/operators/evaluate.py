@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalscope.functions.arrays import argmax, clipped_log_loss
-from vitalscope.operators.ranking import bucket_count, running_totals, with_quantile_bucket
+from vitalscope.operators.ranking import in_ranges
+from vitalscope.sources.storage import saved
 
 
 def add_prediction(df: DataFrame, probability: str = "probability") -> DataFrame:
@@ -119,21 +120,35 @@ def one_vs_rest(scored: DataFrame, group: list[str], n_classes: int = 3) -> Data
             .withColumn("class", F.col("class").cast("int")))
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    from vitalscope.sources.storage import cut_lineage
-    return cut_lineage(df.sparkSession, df)
+def _curve_points(scored: DataFrame, group: list[str], n_classes: int) -> DataFrame:
+    """Distinct scores of every (group, class) with ``tp`` and ``fp`` at or above them.
 
-
-def roc_auc(scored: DataFrame, group: list[str], n_classes: int = 3,
-            rows_per_bucket: int | None = None) -> DataFrame:
+    ``P`` and ``N`` are the totals and ``next`` holds ``pos`` and ``neg`` of the next
+    lower score.  Sums and neighbours are found within ranges of the scores; a
+    table with a row per range and curve carries them over the edges."""
+    g = [*group, "class"]
+    points = in_ranges(saved(one_vs_rest(scored, group, n_classes), "score-counts"), [*g, F.col("score").desc()])
+    row = F.struct("pos", "neg")
+    curve = Window.partitionBy(*g)
+    along, before = curve.orderBy("_range"), curve.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    edges = points.groupBy("_range", *g).agg(
+        F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg"), F.min_by(row, "_at").alias("_first")).select(
+        "_range", *g, F.coalesce(F.sum("_pos").over(before), F.lit(0)).alias("_tp"),
+        F.coalesce(F.sum("_neg").over(before), F.lit(0)).alias("_fp"), F.lead("_first").over(along).alias("_over"),
+        F.sum("_pos").over(curve).alias("P"), F.sum("_neg").over(curve).alias("N"))
+    inside = Window.partitionBy("_range", *g).orderBy("_at")
+    points = points.withColumns({"tp": F.sum("pos").over(inside), "fp": F.sum("neg").over(inside), "next": F.lead(row).over(inside)})
+    return points.join(edges, ["_range", *g]).withColumns({
+        "tp": F.col("tp") + F.col("_tp"), "fp": F.col("fp") + F.col("_fp"), "next": F.coalesce("next", "_over")})
+
+
+def roc_auc(scored: DataFrame, group: list[str], n_classes: int = 3) -> DataFrame:
     """Exact area under each one-against-the-rest curve, ties counting half.
 
     AUC = sum over scores of neg * (2 * tp_before + pos) / (2 * P * N), where
     tp_before counts positives with a strictly higher score: a distributed
     running sum over the distinct scores."""
-    counts = _materialise(one_vs_rest(scored, group, n_classes))
-    ranked = _descending_running(counts, [*group, "class"], rows_per_bucket)
-    area = ranked.groupBy(*group, "class").agg(
+    area = _curve_points(scored, group, n_classes).groupBy(*group, "class").agg(
         F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
         F.sum(F.col("neg").cast("double") * (2 * (F.col("tp") - F.col("pos")) + F.col("pos")))
         .alias("_area"))
@@ -150,51 +165,26 @@ def _all_classes(per_class: DataFrame, group: list[str], n_classes: int) -> Data
     return grid.join(per_class, [*group, "class"], "left")
 
 
-def _descending_running(counts: DataFrame, group: list[str], rows_per_bucket: int | None) -> DataFrame:
-    """Inclusive running ``tp``/``fp`` and 0-based index by descending score."""
-    n = counts.count()
-    buckets = bucket_count(n, rows_per_bucket) if rows_per_bucket else bucket_count(n)
-    counts = with_quantile_bucket(counts, "score", buckets, "_qb", descending=True)
-    return running_totals(counts, group, [F.col("score").desc()], F.col("_qb"),
-                          {"tp": F.col("pos"), "fp": F.col("neg")}, count_name="_idx").drop("_qb")
-
-
 def roc_curve(scored: DataFrame, group: list[str], n_classes: int = 3,
-              drop_intermediate: bool = True, rows_per_bucket: int | None = None) -> DataFrame:
+              drop_intermediate: bool = True) -> DataFrame:
     """ROC points per (group, class) at each distinct score, descending.
 
-    Interior points whose neighbours change fp and tp by the same amounts
-    (zero second differences) are dropped; (0, 0) is put first at threshold
-    +infinity.  Neighbours are found by an equi-join on the point index, and
-    kept points are renumbered by a second distributed ranking."""
+    An interior point is dropped when fp and tp change by the same amounts
+    before and after it; (0, 0) is put first at threshold +infinity.  Kept points
+    are numbered within ranges, after those of the ranges before."""
     g = [*group, "class"]
-    # Distinct scores per class are read several times below (count,
-    # quantiles, ranking, neighbours): materialise them once in the
-    # checkpoint folder, which also cuts the lineage.
-    counts = _materialise(one_vs_rest(scored, group, n_classes))
-    pts = _materialise(_descending_running(counts, g, rows_per_bucket))
-    totals = pts.groupBy(*g).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-                                 F.max("_idx").alias("_last"))
-    pts = pts.join(totals.filter((F.col("P") > 0) & (F.col("N") > 0)), g)
+    points = _curve_points(scored, group, n_classes).where("P > 0 and N > 0")
     if drop_intermediate:
-        prev = pts.select(*g, (F.col("_idx") + 1).alias("_idx"), F.col("tp").alias("tp_prev"),
-                          F.col("fp").alias("fp_prev"))
-        nxt = pts.select(*g, (F.col("_idx") - 1).alias("_idx"), F.col("tp").alias("tp_next"),
-                         F.col("fp").alias("fp_next"))
-        j = pts.join(prev, [*g, "_idx"], "left").join(nxt, [*g, "_idx"], "left")
-        interior = (F.col("_idx") > 0) & (F.col("_idx") < F.col("_last"))
-        flat = ((F.col("fp_next") - 2 * F.col("fp") + F.col("fp_prev")) == 0) & \
-               ((F.col("tp_next") - 2 * F.col("tp") + F.col("tp_prev")) == 0)
-        pts = j.filter(~(interior & flat)).drop("tp_prev", "fp_prev", "tp_next", "fp_next")
-    pts = _materialise(pts)
-    n = pts.count()
-    buckets = bucket_count(n, rows_per_bucket) if rows_per_bucket else bucket_count(n)
-    pts = with_quantile_bucket(pts.drop("_idx"), "score", buckets, "_qb", descending=True)
-    kept = running_totals(pts, g, [F.col("score").desc()], F.col("_qb"), {}, count_name="_k")
-    body = kept.select(*g, (F.col("_k") + 1).cast("int").alias("point_index"),
-                       F.col("score").alias("threshold"),
-                       (F.col("fp") / F.col("N")).alias("fpr"), (F.col("tp") / F.col("P")).alias("tpr"))
-    origin = totals.filter((F.col("P") > 0) & (F.col("N") > 0)).select(
+        points = points.where("tp + fp = pos + neg or next is null or next.pos != pos or next.neg != neg")
+    inside = Window.partitionBy("_range", *g).orderBy("_at")
+    kept = saved(points.select("_range", *g, "score", "tp", "fp", "P", "N", F.row_number().over(inside).alias("_k")), "roc-points")
+    before = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = kept.groupBy("_range", *g).agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", *g, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    body = kept.join(offsets, ["_range", *g]).select(
+        *g, (F.col("_before") + F.col("_k")).cast("int").alias("point_index"), F.col("score").alias("threshold"),
+        (F.col("fp") / F.col("N")).alias("fpr"), (F.col("tp") / F.col("P")).alias("tpr"))
+    origin = kept.select(*g).distinct().select(
         *g, F.lit(0).alias("point_index"), F.lit(float("inf")).alias("threshold"),
         F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     return origin.unionByName(body)
@@ -235,19 +225,20 @@ def confidence_histogram(scored: DataFrame, group: list[str], bins: int = 30) ->
 
     Each (group, correct) has its own range: least to greatest confidence, a
     constant group spans v - 0.5 to v + 0.5, an empty group 0 to 1.  The last
-    bin also holds the maximum.  Ranges are a small per-group table joined
-    back; empty bins come from exploding the bin sequence."""
+    bin also holds the maximum.  Ranges are stored with two rows per group, so
+    Spark knows their size and sends them to the rows if it is small; empty bins
+    come from exploding the bin sequence."""
     d = scored.withColumn("correct", F.col("prediction") == F.col("label"))
     groups = scored.select(*group).distinct()
     kinds = groups.withColumn("correct", F.explode(F.array(F.lit(True), F.lit(False))))
     rng = d.groupBy(*group, "correct").agg(F.min("confidence").alias("lo"),
                                            F.max("confidence").alias("hi"))
-    rng = kinds.join(rng, [*group, "correct"], "left").select(
+    rng = saved(kinds.join(rng, [*group, "correct"], "left").select(
         *group, "correct",
         F.when(F.col("lo").isNull(), F.lit(0.0)).when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5)
         .otherwise(F.col("lo")).alias("lo"),
         F.when(F.col("hi").isNull(), F.lit(1.0)).when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5)
-        .otherwise(F.col("hi")).alias("hi"))
+        .otherwise(F.col("hi")).alias("hi")), "confidence-ranges")
     width = (F.col("hi") - F.col("lo")) / F.lit(bins)
     b = F.least(F.floor((F.col("confidence") - F.col("lo")) / width), F.lit(bins - 1)).cast("int")
     counts = d.join(rng, [*group, "correct"]).withColumn("bin", b) \

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalscope.functions.keyed import DEFAULT_SEED, int_between, one_decimal_between, uniform
-from vitalscope.operators.ranking import bucket_count, running_totals, with_quantile_bucket
+from vitalscope.operators.ranking import with_places
+from vitalscope.sources.storage import saved
 from vitalscope.sources.tables import LABEL, REAL_VITALS, VITALS
 
 # Inclusive per-class ranges of the synthetic vitals, for classes 0 (Low),
@@ -24,10 +24,6 @@ CLASS_RANGES = {
     "HeartRate": [(60, 79), (75, 94), (90, 119)],
 }
 
-# Largest number of classes a split or weighting step accepts; per-class
-# counts and quotas are collected to the driver, so they must stay small.
-MAX_CLASSES = 10_000
-
 
 # --- generation --------------------------------------------------------------------
 
@@ -64,174 +60,111 @@ def flip_labels(df: DataFrame, key: str = "row_id", share: float = 0.15,
 
 # --- stratified split -----------------------------------------------------------------
 
-def largest_remainder(total: int, counts: dict, n: int) -> dict:
-    """Share ``total`` units among classes in proportion to ``counts`` (which
-    sum to ``n``): floors first, then one unit each to the largest remainders,
-    ties to the lower class."""
-    if n == 0:
-        return {c: 0 for c in counts}
-    quotas = {c: (total * k) // n for c, k in counts.items()}
-    left = total - sum(quotas.values())
-    order = sorted(counts, key=lambda c: (-((total * counts[c]) % n), c))
-    for c in order[:left]:
-        quotas[c] += 1
-    return quotas
-
-
-def split_quotas(counts: dict, test: Fraction = Fraction(1, 5),
-                 validation: Fraction = Fraction(1, 8)) -> dict:
-    """Per-class (test, validation) quotas in exact arithmetic."""
-    n = sum(counts.values())
-    for c, k in counts.items():
-        if k < 2:
-            raise ValueError(f"class {c!r} has {k} row(s); a stratified split needs at least 2")
-    t_total = math.ceil(Fraction(n) * test)
-    v_total = math.ceil(Fraction(n - t_total) * validation)
-    t = largest_remainder(t_total, counts, n)
-    rest = {c: counts[c] - t[c] for c in counts}
-    v = largest_remainder(v_total, rest, n - t_total)
-    return {c: (t[c], v[c]) for c in counts}
-
-
-
-def _literal_map(d: dict) -> Column:
-    items = []
-    for k, v in sorted(d.items()):
-        items += [F.lit(k), F.lit(v)]
-    return F.create_map(*items)
+# Draw buckets per class that locate the cut points of a split.
+SPLIT_BUCKETS = 16_384
 
 
-# Draw buckets used to locate split cut points; bucket counts (at most
-# classes x buckets rows) are the only per-row summary that reaches the driver.
-SPLIT_BUCKETS = 16_384
-MAX_BUCKET_ROWS = 4_000_000
-
-
-def _cut_points(totals: dict, quotas: dict) -> dict:
-    """For each class and cut position c (number of rows before the cut),
-    the draw bucket holding the row at rank c and that row's rank inside
-    the bucket; None when the cut is past the last row."""
-    cuts = {}
-    for c, (t, v) in quotas.items():
-        buckets = sorted(totals[c].items())
-        for name, pos in (("test", t), ("validation", t + v)):
-            seen = 0
-            found = None
-            for b, n in buckets:
-                if pos < seen + n:
-                    found = (b, pos - seen)
-                    break
-                seen += n
-            cuts[(c, name)] = found
-    return cuts
+def split_quotas(counts: DataFrame, label: str, test: Fraction = Fraction(1, 5),
+                 validation: Fraction = Fraction(1, 8)) -> DataFrame:
+    """Rows of each class of ``counts(label, n)`` that go to ``test`` and ``validation``.
+
+    A share is rounded up over all classes and dealt in proportion to the rows
+    that each class has left: whole parts first, then one row each to the
+    largest remainders, ties to the lower class.  All arithmetic is exact."""
+    every = Window.partitionBy()  # one row per class
+    out = counts.withColumn("_rest", F.col("n"))
+    for name, share in (("test", test), ("validation", validation)):
+        out = out.withColumn("_all", F.sum("_rest").over(every)).withColumns({
+            "_units": F.expr(f"(_all * {share.numerator} + {share.denominator - 1}) div {share.denominator}"),
+        }).withColumn("_product", F.expr("cast(_units as decimal(19)) * cast(_rest as decimal(19))")).withColumns({
+            name: F.expr("coalesce(_product div nullif(_all, 0), 0)"),
+            "_part": F.expr("_product % nullif(_all, 0)"),
+        }).withColumns({
+            "_left": F.col("_units") - F.sum(name).over(every),
+            "_place": F.row_number().over(Window.orderBy(F.col("_part").desc(), label)),
+        })
+        out = out.withColumn(name, F.col(name) + (F.col("_place") <= F.col("_left")).cast("int"))
+        out = out.withColumn("_rest", F.col("_rest") - F.col(name))
+    return out.select(label, "n", "test", "validation")
+
+
+def _cut_rows(drawn: DataFrame, key: str, label: str, test: Fraction, validation: Fraction) -> DataFrame:
+    """Draw and key of the first row after the test rows of each class and after its validation rows.
+
+    A cut is null where no row of the class comes after it."""
+    buckets = saved(drawn.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("n")), "split-buckets")
+    counts = buckets.groupBy(label).agg(F.sum("n").alias("n"))
+    small = counts.where("n < 2").first()
+    if small:
+        raise ValueError(f"class {small[0]!r} has {small[1]} row(s); a stratified split needs at least 2")
+    quotas = split_quotas(counts, label, test, validation).select(
+        label, F.posexplode(F.array(F.col("test"), F.col("test") + F.col("validation"))).alias("_cut", "_at"))
+    ends = buckets.withColumn("_end", F.sum("n").over(Window.partitionBy(label).orderBy("_b")))
+    wanted = ends.join(quotas, label).where("_at >= _end - n and _at < _end").select(
+        label, "_b", "_cut", (F.col("_at") - F.col("_end") + F.col("n") + 1).alias("_place"))
+    # Only the buckets that hold a cut are ranked.
+    order = Window.partitionBy(label, "_b", "_cut").orderBy("_u", key)
+    found = drawn.select(label, "_b", "_u", key).join(wanted, [label, "_b"]).withColumn(
+        "_row", F.row_number().over(order)).where("_row = _place")
+    row = F.struct(F.col("_u").alias("u"), F.col(key).alias("key"))
+    return found.groupBy(label).agg(F.max(F.when(F.col("_cut") == 0, row)).alias("_test"),
+                                    F.max(F.when(F.col("_cut") == 1, row)).alias("_validation"))
 
 
 def stratified_split(df: DataFrame, key: str, label: str, tag: str = "split",
                      seed: int = DEFAULT_SEED, test: Fraction = Fraction(1, 5),
-                     validation: Fraction = Fraction(1, 8),
-                     rows_per_bucket: int | None = None) -> DataFrame:
+                     validation: Fraction = Fraction(1, 8)) -> DataFrame:
     """Add ``split`` (train / validation / test) keeping class shares.
 
     Within each class rows rank by ``(u(tag, key), key)`` (``key`` unique);
     the first test-quota rows are test, the next validation, the rest
-    train; rows without a label are left out.  Only two cut points per class matter, so the rows are never
-    ranked as a whole: one aggregate counts rows per (class, draw bucket);
-    the quotas and the buckets holding the cuts follow on the driver; only
-    the rows of those few boundary buckets are ranked exactly; and every
-    row is then labelled by comparing its (draw, key) with the cut rows, a
-    map-side projection with no shuffle of the table."""
-    del rows_per_bucket  # the cut-point method needs no rank buckets
-    d = df.filter(F.col(label).isNotNull()).withColumn("_u", uniform(tag, key, seed))
-    n_buckets = SPLIT_BUCKETS
-    d = d.withColumn("_b", F.floor(F.col("_u") * F.lit(n_buckets)).cast("int"))
-    table = d.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("n")).limit(MAX_BUCKET_ROWS + 1).toArrow()
-    if table.num_rows > MAX_BUCKET_ROWS:
-        raise ValueError("too many classes for a stratified split")
-    totals: dict = {}
-    for c, b, n in zip(table.column(label).to_pylist(), table.column("_b").to_pylist(),
-                       table.column("n").to_pylist()):
-        totals.setdefault(c, {})[b] = n
-    if len(totals) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes in {label}")
-    counts = {c: sum(b.values()) for c, b in totals.items()}
-    quotas = split_quotas(counts, test, validation)
-    cuts = _cut_points(totals, quotas)
-    wanted = {(c, cut[0]) for (c, _), cut in cuts.items() if cut is not None}
-    cut_rows = {}
-    if wanted:
-        cond = None
-        for c, b in sorted(wanted, key=lambda x: (str(x[0]), x[1])):
-            one = (F.col(label) == F.lit(c)) & (F.col("_b") == F.lit(b))
-            cond = one if cond is None else cond | one
-        w = Window.partitionBy(label, "_b").orderBy("_u", key)  # a few boundary buckets only
-        ranked = d.filter(cond).select(label, "_b", "_u", key, (F.row_number().over(w) - 1).alias("_r"))
-        picks = {}
-        for (c, name), cut in cuts.items():
-            if cut is not None:
-                picks.setdefault((c, cut[0]), set()).add(cut[1])
-        pick_cond = None
-        for (c, b), ranks in picks.items():
-            one = (F.col(label) == F.lit(c)) & (F.col("_b") == F.lit(b)) & F.col("_r").isin(*sorted(ranks))
-            pick_cond = one if pick_cond is None else pick_cond | one
-        for r in ranked.filter(pick_cond).collect():
-            cut_rows[(r[label], r["_b"], r["_r"])] = (r["_u"], r[key])
-    before = {}
-    for (c, name), cut in cuts.items():
-        before[(c, name)] = None if cut is None else cut_rows[(c, cut[0], cut[1])]
-
-    def below(name: str):
-        """Row comes before the class's ``name`` cut row in (draw, key) order."""
-        expr = None
-        for c in sorted(counts, key=str):
-            thr = before[(c, name)]
-            if thr is None:
-                test_c = F.lit(True)
-            else:
-                test_c = (F.col("_u") < F.lit(thr[0])) | ((F.col("_u") == F.lit(thr[0])) & (F.col(key) < F.lit(thr[1])))
-            expr = F.when(F.col(label) == F.lit(c), test_c) if expr is None else expr.when(F.col(label) == F.lit(c), test_c)
-        return expr if expr is not None else F.lit(False)
-
-    split = (F.when(below("test"), F.lit("test")).when(below("validation"), F.lit("validation"))
-             .otherwise(F.lit("train")))
-    return d.withColumn("split", split).select(*df.columns, "split")
+    train; rows without a label are left out.  Only two cuts per class
+    matter, so the rows are never ranked as a whole: rows are counted per class
+    and draw bucket, the buckets that hold a cut are ranked, and every row is
+    compared with the two cut rows of its class.  Counts, quotas and cuts stay
+    in tables, whatever the number of classes.  ``df`` is read three times, so it
+    should be a stored table or cheap to work out."""
+    drawn = df.where(F.col(label).isNotNull()).withColumn("_u", uniform(tag, key, seed)).withColumn(
+        "_b", F.floor(F.col("_u") * F.lit(SPLIT_BUCKETS)).cast("int"))
+    # Stored, so that Spark knows its size and sends it to the rows if it is small.
+    cuts = saved(_cut_rows(drawn, key, label, test, validation), "split-cuts")
+    row = F.struct(F.col("_u").alias("u"), F.col(key).alias("key"))
+
+    def before(cut: str) -> Column:
+        return F.col(cut).isNull() | (row < F.col(cut))
+
+    split = F.when(before("_test"), "test").when(before("_validation"), "validation").otherwise("train")
+    return drawn.join(cuts, label, "left").withColumn("split", split).select(*df.columns, "split")
+
+
+def _literal_map(d: dict) -> Column:
+    items = []
+    for k, v in sorted(d.items()):
+        items += [F.lit(k), F.lit(v)]
+    return F.create_map(*items)
 
 
 # --- permutations ---------------------------------------------------------------------
 
 def keyed_positions(df: DataFrame, key: str, tag: str, seed: int = DEFAULT_SEED,
-                    name: str = "position", rows_per_bucket: int | None = None,
-                    n_rows: int | None = None) -> DataFrame:
+                    name: str = "position") -> DataFrame:
     """0-based position of every row by ascending ``(u(tag, key), key)``."""
-    n = n_rows if n_rows is not None else df.count()
-    buckets = bucket_count(n, rows_per_bucket) if rows_per_bucket else bucket_count(n)
-    d = df.withColumn("_u", uniform(tag, key, seed))
-    out = running_totals(d, [], [F.col("_u"), F.col(key)],
-                         F.floor(F.col("_u") * F.lit(buckets)), {}, count_name=name)
-    return out.drop("_u")
-
-
-def key_positions(df: DataFrame, key: str, name: str = "position",
-                  rows_per_bucket: int | None = None, n_rows: int | None = None) -> DataFrame:
-    """0-based position of every row by ascending ``key`` (a unique key)."""
-    n = n_rows if n_rows is not None else df.count()
-    buckets = bucket_count(n, rows_per_bucket) if rows_per_bucket else bucket_count(n)
-    d = with_quantile_bucket(df, key, buckets, "_qb")
-    return running_totals(d, [], [F.col(key)], F.col("_qb"), {}, count_name=name).drop("_qb")
+    drawn = df.withColumn("_u", uniform(tag, key, seed))
+    return with_places(drawn, [F.col("_u"), F.col(key)], name).drop("_u")
 
 
 def permute_column(df: DataFrame, key: str, column: str, tag: str | None = None,
-                   seed: int = DEFAULT_SEED, rows_per_bucket: int | None = None) -> DataFrame:
+                   seed: int = DEFAULT_SEED) -> DataFrame:
     """Shuffle one column across rows, other columns in place.
 
     The row at key position i takes ``column`` from the row at position i of
-    the keyed-draw order.  Both positions are distributed ranks; the values
-    move by an equi-join on position."""
-    n = df.count()
-    tag = tag or f"perm_{column}"
-    by_key = key_positions(df.drop(column), key, "_pos", rows_per_bucket, n)
-    donors = keyed_positions(df.select(key, column), key, tag, seed, "_pos", rows_per_bucket, n)
-    moved = by_key.join(donors.select("_pos", column), "_pos").drop("_pos")
-    return moved.select(*df.columns)
+    the keyed-draw order.  Only keys and values are ranked; the other columns are
+    joined to them at the end.  ``df`` is read several times, so it should be a
+    stored table."""
+    givers = keyed_positions(df.select(key, column), key, tag or f"perm_{column}", seed, "_pos")
+    takers = with_places(df.select(key), [F.col(key)], "_pos")
+    moved = takers.join(givers.select("_pos", column), "_pos").drop("_pos")
+    return df.drop(column).join(moved, key).select(*df.columns)
 
 
 # --- scaling --------------------------------------------------------------------------

@@ -12,6 +12,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalscope.operators.ranking import quantiles
+from vitalscope.sources.storage import saved
+
 QUARTILES = [0.25, 0.5, 0.75]
 
 
@@ -29,31 +32,30 @@ def _features_long(stats: DataFrame, features: list[str], fields: list[str]) ->
 
 def describe(df: DataFrame, features: list[str], decimals: int | None = 2,
              exact: bool = True, decimals_kept: int = 3) -> DataFrame:
-    """Count, mean, sample std, min, quartiles, max per feature in one pass.
+    """Count, mean, sample std, min, quartiles, max per feature.
 
     Quartiles interpolate linearly.  When ``exact`` is False they are taken
-    over values rounded to ``decimals_kept``, which bounds the distinct values
-    that an aggregate holds, and are returned unrounded."""
+    over values rounded to ``decimals_kept`` in the same pass as the rest, and are
+    returned unrounded.  Otherwise ``df`` is read several times, so it should be a
+    stored table."""
     aggs = []
     for i, f in enumerate(features):
         x = F.col(f).cast("double")
-        q = F.percentile(x if exact else F.round(x, decimals_kept), QUARTILES)
         aggs += [F.count(x).alias(f"count_{i}"), F.avg(x).alias(f"mean_{i}"),
-                 F.stddev_samp(x).alias(f"std_{i}"), F.min(x).alias(f"min_{i}"),
-                 q.alias(f"q_{i}"), F.max(x).alias(f"max_{i}")]
-    stats = df.agg(*aggs)
-    stats = stats.select(*[c for i in range(len(features)) for c in (
-        F.col(f"count_{i}"), F.col(f"mean_{i}"), F.col(f"std_{i}"), F.col(f"min_{i}"),
-        F.get(f"q_{i}", 0).cast("double").alias(f"q25_{i}"),
-        F.get(f"q_{i}", 1).cast("double").alias(f"q50_{i}"),
-        F.get(f"q_{i}", 2).cast("double").alias(f"q75_{i}"), F.col(f"max_{i}"))])
-    fields = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
-    out = _features_long(stats, features, fields)
+                 F.stddev_samp(x).alias(f"std_{i}"), F.min(x).alias(f"min_{i}"), F.max(x).alias(f"max_{i}")]
+        if not exact:
+            aggs.append(F.percentile(F.round(x, decimals_kept), QUARTILES).alias(f"q_{i}"))
+    fields = ["count", "mean", "std", "min", "max"] + ([] if exact else ["q"])
+    out = _features_long(df.agg(*aggs), features, fields)
+    if exact:
+        out = out.join(quantiles(long_values(df, [], features), ["feature"], QUARTILES), "feature", "left")
+    else:
+        out = out.withColumns({f"q{i}": F.get("q", i) for i in range(3)})
     rnd = (lambda c: round_half_up(F.col(c), decimals)) if decimals is not None else F.col
     quart = rnd if exact else F.col
     return out.select("feature", "position", F.col("count").cast("bigint"),
                       rnd("mean").alias("mean"), rnd("std").alias("std"), rnd("min").alias("min"),
-                      quart("q25").alias("q25"), quart("q50").alias("q50"), quart("q75").alias("q75"),
+                      quart("q0").alias("q25"), quart("q1").alias("q50"), quart("q2").alias("q75"),
                       rnd("max").alias("max"))
 
 
@@ -67,26 +69,26 @@ def box_stats(values: DataFrame, group: list[str], exact: bool = True,
               decimals_kept: int = 3) -> DataFrame:
     """Quartiles, whiskers (1.5 IQR, never inside the box) and outlier counts
     per group of a long (group..., value) table.  When ``exact`` is False the
-    quartiles are taken over values rounded to ``decimals_kept``."""
-    q = F.percentile("value" if exact else F.round("value", decimals_kept), QUARTILES)
-    boxes = values.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
-        *group, "n", F.get("_q", 0).cast("double").alias("q1"),
-        F.get("_q", 1).cast("double").alias("median"), F.get("_q", 2).cast("double").alias("q3"))
-    boxes = boxes.withColumns({"_lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
-                               "_hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
-    # One row per group, joined back by key (adaptive execution broadcasts it).
+    quartiles are taken over values rounded to ``decimals_kept``.  ``values`` is read
+    several times, so it should be a stored table."""
+    if exact:
+        boxes = quantiles(values, group, QUARTILES)
+    else:
+        boxes = values.groupBy(*group).agg(F.percentile(F.round("value", decimals_kept), QUARTILES).alias("_q")).select(
+            *group, *[F.get("_q", i).alias(f"q{i}") for i in range(3)])
+    fence = 1.5 * (F.col("q2") - F.col("q0"))
+    # One row per group, stored so that Spark knows its size and sends it to the
+    # values if it is small.
+    boxes = saved(boxes.withColumns({"_lo": F.col("q0") - fence, "_hi": F.col("q2") + fence}), "boxes")
     # A value lies beyond the whiskers exactly when it lies beyond the fences,
     # so the whisker reach and the outlier count come from one pass.
-    j = values.join(boxes.select(*group, "_lo", "_hi"), group)
-    reach = j.groupBy(*group).agg(
-        F.min(F.when(F.col("value") >= F.col("_lo"), F.col("value"))).alias("_wl"),
+    reach = values.join(boxes, group).groupBy(*group, "q0", "q1", "q2").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.when(F.col("value") >= F.col("_lo"), F.col("value"))).alias("_wl"),
         F.max(F.when(F.col("value") <= F.col("_hi"), F.col("value"))).alias("_wh"),
         F.count_if((F.col("value") < F.col("_lo")) | (F.col("value") > F.col("_hi"))).alias("n_outliers"))
-    out = boxes.join(reach, group).withColumns({
-        "whisker_low": F.least(F.col("_wl"), F.col("q1")),
-        "whisker_high": F.greatest(F.col("_wh"), F.col("q3"))})
-    return out.select(
-        *group, F.col("n").cast("bigint"), "q1", "median", "q3", "whisker_low", "whisker_high",
+    return reach.select(
+        *group, F.col("n").cast("bigint"), F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"),
+        F.least("_wl", "q0").alias("whisker_low"), F.greatest("_wh", "q2").alias("whisker_high"),
         F.col("n_outliers").cast("bigint"))
 
 

@@ -1,76 +1,76 @@
 """Distributed ranks and running sums.
 
 A window partitioned only by class would send a third of a three-class table
-to one task.  Instead the sort key is cut into ordered buckets, each bucket is
-totalled, the prefix sums of that small bucket table give each bucket's
-offset, and the final window runs within ``(group, bucket)`` only.  Buckets
-come from the key itself when it is a uniform draw, or from approximate
-quantiles otherwise; only the bucket boundaries (a bounded list) reach the
-driver.
+to one task.  Instead rows are dealt to ranges of about equal size along the whole
+order, windows run within a range, and a small table with a row per range says
+what came before it.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import functions as F
 
-# Rows a single window task should hold at most; buckets are sized from it.
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 100_000
+from vitalscope.sources.storage import saved
 
+def in_ranges(rows: DataFrame, order: list[Column | str]) -> DataFrame:
+    """``rows`` dealt to ranges of about equal size along ``order``, and stored.
 
-def bucket_count(n_rows: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
-    return max(1, min(MAX_BUCKETS, math.ceil(n_rows / max(1, rows_per_bucket))))
+    ``_range`` numbers the ranges and ``_at`` the rows of each from 0.  The rows
+    are shuffled once but read twice, first for a sample that sets the bounds, so
+    they should be a stored table or cheap to work out.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = saved(ranges.withColumn("_at", F.monotonically_increasing_id()), "ranges")
+    # An id holds the number of the range above 33 bits with the place in it.
+    return ranges.withColumns({"_range": F.shiftright("_at", 33), "_at": F.col("_at").bitwiseAND((1 << 33) - 1)})
 
 
-def with_quantile_bucket(df: DataFrame, col: str, n_buckets: int, out: str = "_qb",
-                         descending: bool = False) -> DataFrame:
-    """Add ``out``, a bucket index monotone in ``col`` (ascending, or
-    descending if asked) from approximate quantile boundaries; equal values
-    share a bucket.  Only the boundaries (``n_buckets`` numbers) reach the
-    driver, and each row finds its bucket by binary search (Bucketizer)."""
-    if n_buckets <= 1:
-        return df.withColumn(out, F.lit(0))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = df.agg(F.percentile_approx(col, probs, 10_000).alias("b")).first()["b"] or []
-    bounds = sorted(set(float(b) for b in bounds if b is not None))
-    splits = [-math.inf, *bounds, math.inf]
-    tmp = f"{out}_x"
-    d = df.withColumn(tmp, F.col(col).cast("double"))
-    d = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep").transform(d).drop(tmp)
-    idx = F.col(out).cast("long")
-    return d.withColumn(out, (F.lit(len(splits) - 2) - idx) if descending else idx)
+def with_places(rows: DataFrame, order: list[Column | str], name: str = "position") -> DataFrame:
+    """Add ``name``, the 0-based place of every row by ``order``: its place in
+    its range after all rows of the ranges before.  ``rows`` is read twice."""
+    ranges = in_ranges(rows, order)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    # One row per range, and there are no more ranges than shuffle partitions.
+    return ranges.join(F.broadcast(offsets), "_range").withColumn(
+        name, F.col("_before") + F.col("_at")).drop("_range", "_at", "_before")
 
 
-def running_totals(df: DataFrame, group: list[str], order: list[Column], bucket: Column,
-                   sums: dict[str, Column], count_name: str | None = "_rank") -> DataFrame:
-    """Add inclusive running sums over ``order`` within ``group``.
+def quantiles(values: DataFrame, group: list[str], probabilities: list[float], bins: int = 4096) -> DataFrame:
+    """Exact quantiles of the finite ``value`` in each group, as ``q0``, ``q1``, ...
 
-    ``bucket`` must be monotone non-decreasing along ``order`` within a group.
-    ``sums`` maps output names to the per-row values to accumulate;
-    ``count_name`` (if given) receives the 0-based row position.
+    Quantile p of n sorted values lies at position p * (n - 1), interpolated
+    between neighbours.  Each position is looked for in a span, at first from the
+    least to the greatest value.  Values are counted in ``bins`` equal bins of
+    their span, and the bin that holds the position is the next span, until it
+    holds one value.  A round reads ``values`` once and keeps at most ``bins``
+    counts per span, whatever the number of distinct values, so ``values`` should be
+    a stored table.  Groups without finite values and null groups have no row.
     """
-    d = df.withColumn("_bkt", bucket)
-    vals = dict(sums)
-    if count_name:
-        vals[count_name] = F.lit(1)
-    d = d.withColumns({f"_v_{k}": v for k, v in vals.items()})
-    totals = d.groupBy(*group, "_bkt").agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in vals])
-    w_b = Window.partitionBy(*group).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group, "_bkt", *[
-        F.coalesce(F.sum(f"_t_{k}").over(w_b), F.lit(0)).alias(f"_o_{k}") for k in vals])
-    # The offsets table has one row per (group, bucket); adaptive execution
-    # broadcasts it when its measured size is under the broadcast threshold
-    # and shuffles it otherwise.
-    joined = d.join(offsets, on=[*group, "_bkt"], how="inner")
-    w = Window.partitionBy(*group, "_bkt").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    out = joined.withColumns({
-        k: (F.sum(f"_v_{k}").over(w) + F.col(f"_o_{k}")) for k in vals})
-    if count_name:
-        out = out.withColumn(count_name, (F.col(count_name) - 1).cast("bigint"))
-    drop = ["_bkt"] + [f"_v_{k}" for k in vals] + [f"_o_{k}" for k in vals]
-    return out.drop(*drop)
+    v = values.select(*group, F.col("value").cast("double").alias("_v")).where("abs(_v) < double('Infinity')")
+    v = v.dropna(subset=group) if group else v
+    ends = v.groupBy(*group).agg(F.count("_v").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    at = [F.lit(float(p)) * (F.col("_n") - 1) for p in probabilities]
+    places = F.array_distinct(F.flatten(F.array(*[F.array(F.floor(x), F.ceil(x)) for x in at])))
+    spans = ends.select(*group, "_n", F.explode(places).alias("_place"), F.lit(0).cast("bigint").alias("_before"), "_lo", "_hi")
+    share = (F.col("_v") / 2 - F.col("_lo") / 2) / (F.col("_hi") / 2 - F.col("_lo") / 2)  # halves can't overflow
+    along = Window.partitionBy(*group, "_lo", "_hi").orderBy("_bin")
+    while True:
+        spans = saved(spans, "quantile-spans")
+        wide = spans.where("_lo < _hi")
+        if wide.isEmpty():
+            break
+        inside = v.join(wide.select(*group, "_lo", "_hi").distinct(), group or F.lit(True)).where("_v between _lo and _hi")
+        counts = inside.groupBy(*group, "_lo", "_hi", F.floor(share * bins).alias("_bin")).agg(
+            F.count("_v").alias("_c"), F.min("_v").alias("_least"), F.max("_v").alias("_most"))
+        counts = counts.withColumn("_upto", F.sum("_c").over(along))
+        found = wide.join(counts, [*group, "_lo", "_hi"]).where("_place - _before between _upto - _c and _upto - 1")
+        spans = spans.where("_lo = _hi").unionByName(found.select(
+            *group, "_n", "_place", (F.col("_before") + F.col("_upto") - F.col("_c")).alias("_before"),
+            F.col("_least").alias("_lo"), F.col("_most").alias("_hi")))
+    found = spans.groupBy(*group, "_n").agg(F.map_from_entries(F.collect_list(F.struct("_place", "_lo"))).alias("_found"))
+    below, above = ([F.element_at("_found", f(x)) for x in at] for f in (F.floor, F.ceil))
+    return found.select(*group, *[F.when(lo == hi, lo).otherwise((F.ceil(x) - x) * lo + (x - F.floor(x)) * hi).alias(f"q{i}")
+                                  for i, (x, lo, hi) in enumerate(zip(at, below, above))])

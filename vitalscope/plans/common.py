@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalscope.operators import curate
 from vitalscope.operators.prepare import stratified_split
+from vitalscope.sources.storage import saved
 from vitalscope.sources.tables import LABEL, read_table, read_vitals
 
 # Largest label dictionary collected to the driver.
@@ -19,9 +20,10 @@ def training_rows(spark: SparkSession, tables_dir: str, columns: list[str] | Non
     return curate.training_rows(read_vitals(spark, tables_dir), columns)
 
 
-def current_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current version of every vitals record, valid or not."""
-    return curate.current_vitals(read_vitals(spark, tables_dir))
+def current_records(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """``record_id`` and ``columns`` of every record's current version, valid or not."""
+    return curate.current_vitals(read_vitals(spark, tables_dir).select(
+        *dict.fromkeys(["record_id", "ingested_at", *columns]))).select("record_id", *columns)
 
 
 def risk_names(spark: SparkSession, tables_dir: str) -> dict:
@@ -33,9 +35,10 @@ def risk_names(spark: SparkSession, tables_dir: str) -> dict:
 
 def split_training_rows(spark: SparkSession, tables_dir: str, columns: list[str] | None = None,
                         **kw) -> DataFrame:
-    """Training rows with their stratified 70/10/20 ``split``."""
+    """Training rows with their stratified 70/10/20 ``split``; vitals are curated once."""
     cols = None if columns is None else list(dict.fromkeys(["record_id", *columns, LABEL]))
-    return stratified_split(training_rows(spark, tables_dir, cols), "record_id", LABEL, "split", **kw)
+    rows = saved(training_rows(spark, tables_dir, cols), "training-rows")
+    return stratified_split(rows, "record_id", LABEL, "split", **kw)
 
 
 def earliest_requests(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:

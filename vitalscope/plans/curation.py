@@ -82,7 +82,7 @@ def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows as read, distinct records and training rows of the vitals table."""
     raw = read_vitals(spark, tables_dir)
     n_cols = len(raw.columns)
-    per_record = curate.current_vitals(raw).agg(
+    per_record = current_records(spark, tables_dir, [*VITALS, LABEL]).agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count_if(curate.vitals_complete() & curate.label_valid()).alias("n_training"))
     n_rows = raw.agg(F.count(F.lit(1)).alias("n_rows"))
@@ -94,8 +94,7 @@ def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class name of every current record; unknown or missing codes give NULL."""
-    cur = current_records(spark, tables_dir).select("record_id", "RiskLevel")
-    return _decode(cur, risk_names(spark, tables_dir))
+    return _decode(current_records(spark, tables_dir, [LABEL]), risk_names(spark, tables_dir))
 
 
 def repair_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from vitalscope.operators import evaluate as ev
 from vitalscope.operators.profile import box_stats
 from vitalscope.operators.score import request_problem, unpack_request
 from vitalscope.plans.common import earliest_requests, risk_names
-from vitalscope.sources.storage import output_path, write_table
+from vitalscope.sources.storage import output_path, saved, write_table
 from vitalscope.sources.tables import LABEL, VITALS, read_table
 
 GROUP = ["model_version"]
@@ -145,7 +145,8 @@ def melt_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def probability_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box statistics of probability per version, true class and scored class."""
-    melted = melt_probabilities(spark, tables_dir).withColumnRenamed("probability", "value")
+    scored = saved(field_scored(spark, tables_dir).select("model_version", "label", "probability"), "field-scores")
+    melted = ev.melt_probabilities(scored, GROUP).withColumnRenamed("probability", "value")
     return box_stats(melted, ["model_version", "label", "scored_class"], exact=True)
 
 

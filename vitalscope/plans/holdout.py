@@ -20,7 +20,7 @@ from vitalscope.operators.prepare import (CLASS_RANGES, apply_scaler, fit_scaler
                                           scaler_to_dict, stratified_split)
 from vitalscope.operators.profile import class_weights
 from vitalscope.plans.common import risk_names
-from vitalscope.sources.storage import cut_lineage
+from vitalscope.sources.storage import saved
 from vitalscope.sources.tables import LABEL, REAL_VITALS, VITALS, read_table
 
 
@@ -59,8 +59,8 @@ def holdout_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored held-out rows (``label``, ``probability``, ``prediction``)."""
     # Generation costs eight md5 draws per row and the split reads its input
     # three times: materialise the generated table once, then the split.
-    noisy = cut_lineage(spark, generate_noisy_vitals(spark, tables_dir))
-    split = cut_lineage(spark, stratified_split(noisy, "row_id", LABEL, "split"))
+    noisy = saved(generate_noisy_vitals(spark, tables_dir), "noisy-vitals")
+    split = saved(stratified_split(noisy, "row_id", LABEL, "split"), "noisy-split")
     scaler = scaler_to_dict(fit_scaler(split.filter(F.col("split") == "train")))
     test = split.filter(F.col("split") == "test").withColumnRenamed(LABEL, "label")
     return fixed_scorer(test, scaler)

@@ -12,7 +12,7 @@ from vitalscope.operators.profile import class_weights as _weights
 from vitalscope.operators.profile import split_summary as _summary
 from vitalscope.plans.common import split_training_rows, training_rows
 from vitalscope.sources import model_store as store
-from vitalscope.sources.storage import output_path
+from vitalscope.sources.storage import output_path, saved
 from vitalscope.sources.tables import LABEL, VITALS
 
 INDICATORS = {0: "is_low", 1: "is_moderate", 2: "is_high"}
@@ -70,7 +70,7 @@ def binarize_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shuffle_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reproducible permutation of the training rows, positions from 0."""
-    rows = training_rows(spark, tables_dir, ["record_id"])
+    rows = saved(training_rows(spark, tables_dir, ["record_id"]), "record-ids")
     return prep.keyed_positions(rows, "record_id", "shuffle").select("record_id", "position")
 
 
@@ -88,7 +88,7 @@ def permute_column(spark: SparkSession, tables_dir: str, feature: str = "Systoli
     """Shuffle one vital across training rows, other columns in place."""
     if feature not in VITALS:
         raise ValueError(f"unknown vital {feature}")
-    rows = training_rows(spark, tables_dir, ["record_id", *VITALS, LABEL])
+    rows = saved(training_rows(spark, tables_dir, ["record_id", *VITALS, LABEL]), "training-rows")
     return prep.permute_column(rows, "record_id", feature)
 
 

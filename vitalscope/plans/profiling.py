@@ -9,7 +9,7 @@ from vitalscope.plans import reference_sql as rs
 from vitalscope.operators import profile as prof
 from vitalscope.plans.common import current_records, training_rows
 from vitalscope.plans.curation import table_shape
-from vitalscope.sources.storage import output_path, write_table
+from vitalscope.sources.storage import output_path, saved, write_table
 from vitalscope.sources.tables import LABEL, VITALS, read_table
 
 CORRELATION_COLUMNS = VITALS + [LABEL]
@@ -18,16 +18,17 @@ CORRELATION_COLUMNS = VITALS + [LABEL]
 def describe_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of each vital over the
     current version of every record, rounded to 2 decimals."""
-    return prof.describe(current_records(spark, tables_dir), VITALS, 2, exact=True)
+    return prof.describe(saved(current_records(spark, tables_dir, VITALS), "current-vitals"), VITALS)
 
 
 def approx_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """describe_features with approximate quartiles, for very large tables."""
-    return prof.describe(current_records(spark, tables_dir), VITALS, 2, exact=False)
+    return prof.describe(current_records(spark, tables_dir, VITALS), VITALS, exact=False)
 
 
 def _values_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prof.long_values(training_rows(spark, tables_dir, [*VITALS, LABEL]), [LABEL], VITALS)
+    rows = saved(training_rows(spark, tables_dir, [*VITALS, LABEL]), "training-rows")
+    return prof.long_values(rows, [LABEL], VITALS)
 
 
 def box_stats_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:

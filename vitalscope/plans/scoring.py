@@ -14,14 +14,14 @@ from vitalscope.operators import curate
 from vitalscope.operators import evaluate as ev
 from vitalscope.operators import prepare as prep
 from vitalscope.operators.profile import box_stats
-from vitalscope.operators.ranking import bucket_count, running_totals
+from vitalscope.operators.ranking import with_places
 from vitalscope.operators.score import predict_proba as _proba
 from vitalscope.operators.score import request_problem, unpack_request
 from vitalscope.plans import reference_sql as rs
 from vitalscope.plans.common import current_records, earliest_requests, risk_names, split_training_rows, training_rows
 from vitalscope.plans.field import L2
 from vitalscope.sources import model_store as store
-from vitalscope.sources.storage import cut_lineage, output_path, write_table
+from vitalscope.sources.storage import output_path, saved, write_table
 from vitalscope.sources.tables import LABEL, VITALS, read_table
 
 DEFAULT_VERSION = store.DEFAULT_VERSION
@@ -141,7 +141,7 @@ def score_requests_batch(spark: SparkSession, tables_dir: str,
 def patient_current_risk(spark: SparkSession, tables_dir: str,
                          model_version: str = DEFAULT_VERSION) -> DataFrame:
     """Each patient's latest complete reading, scored."""
-    cur = current_records(spark, tables_dir).filter(F.col("patient_id").isNotNull() & curate.vitals_complete())
+    cur = current_records(spark, tables_dir, ["patient_id", "measured_at", *VITALS]).filter(F.col("patient_id").isNotNull() & curate.vitals_complete())
     latest = curate.current_by(cur.select("patient_id", "record_id", "measured_at", *VITALS),
                                "patient_id", ["measured_at", "record_id"])
     params = store.load_network(spark, tables_dir, model_version)
@@ -228,25 +228,22 @@ def scored_test_rows(spark: SparkSession, tables_dir: str, model_version: str =
                     F.array_max(p).alias("confidence"))
 
 
-def permutation_importance_of(test: DataFrame, params: dict, scaler: dict, version: str,
-                              rows_per_bucket: int | None = None) -> DataFrame:
+def permutation_importance_of(test: DataFrame, params: dict, scaler: dict, version: str) -> DataFrame:
     """Accuracy lost when each vital is shuffled once across ``test`` rows.
 
-    Long form: every feature's keyed permutation is ranked in one distributed
-    pass grouped by feature; values move by an equi-join on (feature,
-    position); all permuted copies are scored in one UDF pass."""
+    One order by feature and keyed draw ranks all permutations together; values
+    move by an equi-join on (feature, position); all permuted copies are scored
+    in one UDF pass.  ``test`` is read several times, so it should be a stored
+    table."""
     n = test.count()
-    base = prep.key_positions(test.select("record_id", *VITALS, "label"), "record_id", "pos",
-                              rows_per_bucket, n)
+    base = with_places(test.select("record_id", *VITALS, "label"), [F.col("record_id")], "pos")
     long = test.select("record_id", F.explode(F.array(*[
         F.struct(F.lit(i).alias("feature_index"), F.lit(f).alias("feature"),
                  F.col(f).cast("double").alias("value")) for i, f in enumerate(VITALS)])).alias("x")
     ).select("record_id", "x.*")
     long = long.withColumn("_u", uniform(F.concat(F.lit("perm_"), F.col("feature")), "record_id"))
-    buckets = bucket_count(n, rows_per_bucket) if rows_per_bucket else bucket_count(n)
-    donors = running_totals(long, ["feature"], [F.col("_u"), F.col("record_id")],
-                            F.floor(F.col("_u") * F.lit(buckets)), {}, count_name="pos")
-    donors = donors.select("feature_index", "feature", "pos", F.col("value").alias("_donor"))
+    donors = with_places(long, [F.col("feature_index"), F.col("_u"), F.col("record_id")], "_place").select(
+        "feature_index", "feature", (F.col("_place") - F.col("feature_index") * n).alias("pos"), F.col("value").alias("_donor"))
     copies = base.join(donors, "pos")
     copies = copies.withColumns({f: F.when(F.col("feature") == f, F.col("_donor"))
                                  .otherwise(F.col(f).cast("double")) for f in VITALS})
@@ -270,8 +267,8 @@ def permutation_importance(spark: SparkSession, tables_dir: str,
     test = split_training_rows(spark, tables_dir, VITALS).filter(F.col("split") == "test") \
         .select("record_id", *VITALS, F.col(LABEL).alias("label"))
     # The test rows feed a count, two rankings and two scoring passes:
-    # materialise them once in the checkpoint folder.
-    return permutation_importance_of(cut_lineage(spark, test), params, scaler, model_version)
+    # store them once.
+    return permutation_importance_of(saved(test, "test-rows"), params, scaler, model_version)
 
 
 def rank_features(importance: DataFrame, threshold: float = 0.005) -> DataFrame:
@@ -293,7 +290,7 @@ def diagnose_model(spark: SparkSession, tables_dir: str, model_version: str = DE
     params = store.load_network(spark, tables_dir, model_version)
     scaler = store.load_scaler(spark, tables_dir, model_version)
     names = risk_names(spark, tables_dir)
-    scored = cut_lineage(spark, scored_test_rows(spark, tables_dir, model_version, params, scaler))
+    scored = saved(scored_test_rows(spark, tables_dir, model_version, params, scaler), "scored-test-rows")
     g = ["model_version"]
     conf = ev.confusion_matrix(scored, g).persist()
     base = output_path(spark, tables_dir, "diagnostics", model_version)
