@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalscope.llm import contamination, grades, language_model, mixing, near_duplicates, quality_rules, repeated_passages, secrets, token_counts
+from vitalscope.llm import (
+    contamination, divergence, grades, importance, language_model, mixing, near_duplicates, neighbours, quality_rules,
+    repeated_passages, secrets, token_counts)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -66,3 +68,18 @@ def grade_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document and whether it is the one to keep."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def find_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest rows for every twentieth vector."""
+    return neighbours.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def draw_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark, and the drawn quarter."""
+    return importance.resampled(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Divergence between the sources of each language, and the words that set them apart."""
+    return divergence.divergences(_table(spark, tables_dir, "documents"))
