@@ -24,8 +24,9 @@ from vitalscope.sources.storage import saved
 NEAREST = 20
 #: Bytes of 32-bit numbers in a block of vectors, which bounds a task's memory.
 BLOCK_BYTES = 8_000_000
-#: Smaller tables are dealt to up to this many blocks of at least this many vectors.
-SPREAD, LEAST_ROWS = 64, 1024
+#: Blocks of candidates at least.  Each returns its nearest for every query, so
+#: more blocks than memory asks for would only add rows to merge.
+SPREAD = 16
 #: Queries and candidates multiplied at a time, and pairs scored at a time.
 TILE = (128, 8192)
 SCORED = 50_000
@@ -139,7 +140,7 @@ def nearest_neighbours(vectors: DataFrame, asks: Column, nearest: int = NEAREST,
         F.min("embedding").alias("vector")).withColumn("asks", asks), "vectors")
     n, n_queries, longest = rows.agg(F.count(F.lit(1)), F.count_if("asks"), F.max(F.size("vector"))).first()
     most = max(1, block_bytes // (4 * (longest or 1)))
-    across = max(-(-n // most), min(SPREAD, -(-n // LEAST_ROWS)), 1)
+    across = max(-(-n // most), SPREAD)
     down = max(-(-n_queries // most), 1)
     key, size = F.xxhash64("vec_id"), F.size("vector").alias("size")
     candidates = rows.select("vec_id", "vector", size, F.lit(False).alias("asks"), F.pmod(key, F.lit(across)).alias("column"),
