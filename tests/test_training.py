@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.conftest import tables
-from vitalscope.functions import network
+from vitalscope.functions import mlp, network
 from vitalscope.operators import prepare as prep
 from vitalscope.operators.train import TrainConfig, train_network
 from vitalscope.plans import holdout, training
@@ -66,3 +66,21 @@ def test_changed_labels_train_anew(spark, scratch):
         "RiskLevel", F.expr("case RiskLevel when 0 then 2 when 2 then 0 else RiskLevel end"))
     swapped.write.mode("overwrite").parquet(f"{scratch}/vitals.parquet")
     assert training.training_history(spark, scratch, config).collect() != history
+
+
+def test_a_thousand_shards_send_one_vector(spark):
+    """Sums over partitions, then over groups of them, equal plain sums."""
+    n, size = 1000, 7
+    rows = spark.range(n).selectExpr("cast(id as int) as part", f"transform(sequence(1, {size}), x -> x * id / 8) as sums").repartition(40)
+    while n > 1:
+        n = -(-n // mlp.FAN_IN)
+        rows = rows.repartition(n, F.expr(f"part div {mlp.FAN_IN}")).mapInPandas(mlp.add_up, mlp.SUMS_SCHEMA)
+    (part, sums), = rows.collect()
+    assert (part, sums) == (0, [x * 999 * 1000 / 2 / 8 for x in range(1, size + 1)])
+
+
+def test_many_small_shards_learn(spark, scratch):
+    """More shards than one task adds up, each with only a step or two per epoch."""
+    train, val, test, zf = clean_inputs(spark)
+    many = train_network(spark, train, val, zf, TrainConfig(epochs=25, n_shards=40, lr=1e-2), scratch)
+    assert accuracy(many.params, test, zf) >= 0.75

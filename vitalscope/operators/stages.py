@@ -1,22 +1,30 @@
 """``pyspark.ml`` stages over the scaling and scoring operators, so a
 scaler and a stored network compose into a ``PipelineModel`` that scores
 raw records in one narrow pass.  Fitted stages keep their numbers as
-parameters, so a whole pipeline is saved and loaded as one unit."""
+parameters, so a whole pipeline is saved and loaded as one unit.  The network is an
+estimator with typed parameters, so Spark's tuning tools can search them."""
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.param import Param, Params
+from pyspark.ml.evaluation import Evaluator
+from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalscope.functions import network
-from vitalscope.functions.arrays import argmax
+from vitalscope.functions.arrays import argmax, clipped_log_loss
+from vitalscope.functions.keyed import uniform
 from vitalscope.operators import prepare
+from vitalscope.operators.profile import class_weights
 from vitalscope.operators.score import probability_column
-from vitalscope.sources.tables import VITALS
+from vitalscope.operators.train import TrainConfig, train_network
+from vitalscope.sources.storage import saved, storage_root
+from vitalscope.sources.tables import LABEL, VITALS
 
 
 class VitalsScalerModel(Model, DefaultParamsReadable, DefaultParamsWritable):
@@ -79,6 +87,78 @@ class RiskNetworkModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return network.n_params(self.weights)
 
 
+def _typed(name: str, doc: str, convert) -> Param:
+    return Param(Params._dummy(), name, doc, typeConverter=convert)
+
+
+class RiskNetwork(Estimator, DefaultParamsReadable, DefaultParamsWritable):
+    """Trains the risk network on standardised feature columns.
+
+    ``fit`` needs a unique key, the features and a label from 0; rows without a label
+    are left out.  Classes weigh the same in all.  Rows whose key draws below
+    ``validationShare`` don't train but decide when to stop.  The settings mean the
+    same as those of ``TrainConfig``, which gives their defaults."""
+
+    featuresCols = _typed("featuresCols", "standardised feature columns in network order", TypeConverters.toListString)
+    labelCol = _typed("labelCol", "column of the class, from 0", TypeConverters.toString)
+    keyCol = _typed("keyCol", "column with a whole number of its own for each row", TypeConverters.toString)
+    numClasses = _typed("numClasses", "number of classes", TypeConverters.toInt)
+    hidden = _typed("hidden", "units of the two hidden layers", TypeConverters.toListInt)
+    dropout = _typed("dropout", "share of units left out after each hidden layer", TypeConverters.toListFloat)
+    l2 = _typed("l2", "penalty on the squares of both hidden kernels", TypeConverters.toFloat)
+    learningRate = _typed("learningRate", "step size of the first epoch", TypeConverters.toFloat)
+    epochs = _typed("epochs", "epochs at most", TypeConverters.toInt)
+    patience = _typed("patience", "epochs without a lower validation loss before the end", TypeConverters.toInt)
+    batchSize = _typed("batchSize", "rows of a step", TypeConverters.toInt)
+    rowsPerShard = _typed("rowsPerShard", "training rows of a shard", TypeConverters.toInt)
+    validationShare = _typed("validationShare", "share of rows that decide when to stop", TypeConverters.toFloat)
+    seed = _typed("seed", "seed of weights, order and dropout", TypeConverters.toInt)
+
+    def __init__(self, **settings):
+        super().__init__()
+        c = TrainConfig()
+        self._setDefault(featuresCols=list(VITALS), labelCol=LABEL, keyCol="record_id", numClasses=3, hidden=list(c.hidden),
+                         dropout=list(c.dropout), l2=c.l2, learningRate=c.lr, epochs=c.epochs, patience=c.patience,
+                         batchSize=c.batch_size, rowsPerShard=c.rows_per_shard, validationShare=0.125, seed=c.seed)
+        self._set(**settings)
+
+    def _fit(self, dataset: DataFrame) -> RiskNetworkModel:
+        get = {p.name: self.getOrDefault(p) for p in self.params}
+        features = get["featuresCols"]
+        rows = saved(dataset.where(F.col(get["labelCol"]).isNotNull()).select(
+            F.col(get["keyCol"]).alias("record_id"), *features, F.col(get["labelCol"]).cast("int").alias("label")), "network-rows")
+        held = uniform("validation", "record_id", get["seed"]) < get["validationShare"]
+        # One row per class.
+        train = rows.where(~held).join(F.broadcast(class_weights(rows.where(~held), "label").select("label", "weight")), "label")
+        config = TrainConfig(hidden=tuple(get["hidden"]), dropout=tuple(get["dropout"]), l2=get["l2"], lr=get["learningRate"],
+                             epochs=get["epochs"], patience=get["patience"], batch_size=get["batchSize"],
+                             rows_per_shard=get["rowsPerShard"], seed=get["seed"])
+        folder = f"{storage_root(dataset.sparkSession)}/vitalscope/networks/{uuid.uuid4().hex}"
+        result = train_network(dataset.sparkSession, train, rows.where(held), features, config, folder, get["numClasses"])
+        return RiskNetworkModel(result.params, features)
+
+
+class NetworkQuality(Evaluator, DefaultParamsReadable, DefaultParamsWritable):
+    """Share of right predictions, or mean cross-entropy (less is better)."""
+
+    metric = _typed("metric", "accuracy or crossEntropy", TypeConverters.toString)
+    labelCol = _typed("labelCol", "column of the class, from 0", TypeConverters.toString)
+
+    def __init__(self, **settings):
+        super().__init__()
+        self._setDefault(metric="accuracy", labelCol=LABEL)
+        self._set(**settings)
+
+    def isLargerBetter(self) -> bool:
+        return self.getOrDefault("metric") == "accuracy"
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        label = F.col(self.getOrDefault("labelCol"))
+        value = {"accuracy": (F.col("prediction") == label).cast("double"),
+                 "crossEntropy": clipped_log_loss(F.col("probability"), label)}[self.getOrDefault("metric")]
+        return dataset.agg(F.avg(value)).first()[0]
+
+
 class ClassNames(Transformer):
     """Adds ``class_name`` for ``prediction``; unknown codes give NULL."""
 
