@@ -76,6 +76,8 @@ CASES = [
     (scoring.permutation_importance, scoring.PERMUTATION_IMPORTANCE_SQL),
     (scoring.rank_importance, scoring.RANK_IMPORTANCE_SQL),
     (scoring.diagnose_model, scoring.DIAGNOSE_MODEL_SQL),
+    (scoring.explain_requests, scoring.EXPLAIN_REQUESTS_SQL),
+    (scoring.verify_phone_scores, scoring.VERIFY_PHONE_SCORES_SQL),
 ]
 
 

@@ -50,6 +50,27 @@ def predict_proba(df: DataFrame, params: dict, scaler: dict, features: list[str]
         *["_z_" + f for f in features])
 
 
+def without_each(df: DataFrame, params: dict, scaler: dict, target: int, features: list[str] = VITALS,
+                 out: str = "chances") -> DataFrame:
+    """Add ``out`` with the probability of class ``target`` as ``whole`` and, as
+    ``without_0``, ``without_1`` and so on, after each feature is set to its mean."""
+    ship_by_value(network)
+    weights = {k: np.asarray(v, dtype=np.float64) for k, v in params.items()}
+    names = ["whole", *[f"without_{i}" for i in range(len(features))]]
+
+    @pandas_udf(StructType([StructField(n, DoubleType()) for n in names]))
+    def chances(*cols: pd.Series) -> pd.DataFrame:
+        z = np.column_stack([c.to_numpy(dtype=np.float64) for c in cols])
+        values = [network.forward(z, weights)[:, target]]
+        for i in range(z.shape[1]):
+            changed = z.copy()
+            changed[:, i] = 0.0  # the mean of a standardised feature
+            values.append(network.forward(changed, weights)[:, target])
+        return pd.DataFrame(dict(zip(names, values)))
+
+    scaled = apply_scaler(df, scaler, as_float32=True, prefix="_z_")
+    return scaled.withColumn(out, chances(*[F.col("_z_" + f) for f in features])).drop(*["_z_" + f for f in features])
+
 
 # --- app request arrays ------------------------------------------------------------
 

@@ -144,7 +144,7 @@ FROM boxes b JOIN reach r USING ({g})
 def forward_sql(inputs: str, key: str, version: str, quantized: bool = False) -> str:
     """CTEs ending in ``prob(<key>, probability)``: the stored network of
     ``version`` applied to ``inputs(<key>, feature, x)`` (raw vitals, one
-    row per feature), following the layer order and scaling of the scoring
+    row per feature; null stands for the mean), following the layer order and scaling of the scoring
     jobs.  With ``quantized`` each kernel is rounded per output unit to
     127 levels of its largest absolute weight."""
     if quantized:
@@ -162,8 +162,8 @@ w AS (SELECT w0.model_version, w0.layer, w0.tensor, w0.i, w0.j,
 sp AS (SELECT * FROM scaler_params WHERE model_version = '{version}'),
 {weights},
 zx AS (SELECT f.{key}, list_position(sp.feature_names, f.feature) - 1 AS i,
-              (f.x::FLOAT::DOUBLE - sp.mean[list_position(sp.feature_names, f.feature)])
-                / sp.scale[list_position(sp.feature_names, f.feature)] AS z
+              coalesce((f.x::FLOAT::DOUBLE - sp.mean[list_position(sp.feature_names, f.feature)])
+                / sp.scale[list_position(sp.feature_names, f.feature)], 0) AS z
        FROM {inputs} f, sp),
 h1 AS (SELECT zx.{key}, k.j, greatest(sum(zx.z * k.value) + any_value(b.value), 0) AS h
        FROM zx JOIN w k ON k.layer = 0 AND k.tensor = 'kernel' AND k.i = zx.i

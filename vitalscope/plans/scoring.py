@@ -16,15 +16,16 @@ from vitalscope.operators import prepare as prep
 from vitalscope.operators.profile import box_stats
 from vitalscope.operators.ranking import with_places
 from vitalscope.operators.score import predict_proba as _proba
-from vitalscope.operators.score import request_problem, unpack_request
+from vitalscope.operators.score import request_problem, unpack_request, without_each
 from vitalscope.plans import reference_sql as rs
 from vitalscope.plans.common import current_records, earliest_requests, risk_names, split_training_rows, training_rows
-from vitalscope.plans.field import L2
+from vitalscope.plans.field import L2, predictions
 from vitalscope.sources import model_store as store
 from vitalscope.sources.storage import output_path, saved, write_table
 from vitalscope.sources.tables import LABEL, VITALS, read_table
 
 DEFAULT_VERSION = store.DEFAULT_VERSION
+HIGH_RISK = 2
 # The literal demo records of the phone app: vitals in network input order.
 DEMO_RECORDS = [
     ("A", [22.0, 110.0, 72.0, 6.8, 36.9, 68.0]),
@@ -138,6 +139,40 @@ def score_requests_batch(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(path)
 
 
+def explain_requests(spark: SparkSession, tables_dir: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
+    """How much each vital of a scorable app request adds to its high-risk probability.
+
+    Each vital in turn is set to its training mean while the others stay.  One
+    pass over the requests works out all six changes."""
+    params = store.load_network(spark, tables_dir, model_version)
+    scaler = store.load_scaler(spark, tables_dir, model_version)
+    requests = distinct_requests(spark, tables_dir).where(request_problem(F.col("vitals")).isNull())
+    chances = without_each(unpack_request(requests), params, scaler, HIGH_RISK)
+    effects = F.array(*[F.struct(F.lit(v).alias("feature"), F.lit(i).alias("position"), F.col(v).alias("value"),
+                                 F.col("chances.whole").alias("probability_high"),
+                                 F.col(f"chances.without_{i}").alias("probability_if_mean")) for i, v in enumerate(VITALS)])
+    return chances.select("request_id", F.lit(model_version).alias("model_version"), F.inline(effects))
+
+
+def verify_phone_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether phones compute what the stored network computes, per model and app version.
+
+    A prediction is compared with the stored network's score of the request's first
+    arrival; requests that can't be scored and versions without a stored network
+    are left out."""
+    first = earliest_requests(spark, tables_dir, ["app_version", "vitals"]).where(request_problem(F.col("vitals")).isNull())
+    logged = predictions(spark, tables_dir).select("request_id", "model_version", F.col("probability").alias("phone"))
+    # Stored once, so that each row is scored by its own version only.
+    pairs = saved(unpack_request(logged.join(first, "request_id")).select("model_version", "app_version", "phone", *VITALS), "phone-scores")
+    scored = reduce(DataFrame.unionByName, [
+        _proba(pairs.where(F.col("model_version") == v), store.load_network(spark, tables_dir, v), store.load_scaler(spark, tables_dir, v))
+        for v in store.model_versions(spark, tables_dir)])
+    apart = F.array_max(F.zip_with("phone", "probability", lambda a, b: F.abs(a - b)))
+    return scored.groupBy("model_version", "app_version").agg(
+        F.count(F.lit(1)).alias("n_compared"), F.count_if(argmax(F.col("phone")) != argmax(F.col("probability"))).alias("n_mismatch"),
+        F.max(apart).alias("max_abs_diff"))
+
+
 def patient_current_risk(spark: SparkSession, tables_dir: str,
                          model_version: str = DEFAULT_VERSION) -> DataFrame:
     """Each patient's latest complete reading, scored."""
@@ -289,17 +324,22 @@ def diagnose_model(spark: SparkSession, tables_dir: str, model_version: str = DE
     table next to it, and return the per-class report."""
     params = store.load_network(spark, tables_dir, model_version)
     scaler = store.load_scaler(spark, tables_dir, model_version)
-    names = risk_names(spark, tables_dir)
-    scored = saved(scored_test_rows(spark, tables_dir, model_version, params, scaler), "scored-test-rows")
+    return write_diagnostics(scored_test_rows(spark, tables_dir, model_version, params, scaler), params, scaler, model_version,
+                             risk_names(spark, tables_dir), output_path(spark, tables_dir, "diagnostics", model_version))
+
+
+def write_diagnostics(scored: DataFrame, params: dict, scaler: dict, version: str, names: dict, folder: str) -> DataFrame:
+    """Write every evaluation table of rows that the network ``params`` scored
+    to ``folder`` and return the per-class report."""
+    spark = scored.sparkSession
+    scored = saved(scored, "scored-test-rows")
     g = ["model_version"]
     conf = ev.confusion_matrix(scored, g).persist()
-    base = output_path(spark, tables_dir, "diagnostics", model_version)
     penalty = float(L2 * sum((params[f"{k}/kernel"] ** 2).sum() for k in (0, 2)))
     metrics = ev.evaluate(scored, g).withColumns({
         "l2_penalty": F.lit(penalty), "loss": F.col("cross_entropy") + F.lit(penalty)})
     melted = ev.melt_probabilities(scored, ["record_id", "model_version"]).withColumnRenamed("probability", "value")
-    importance = permutation_importance_of(scored.select("record_id", *VITALS, "label"), params, scaler,
-                                           model_version).persist()
+    importance = permutation_importance_of(scored.select("record_id", *VITALS, "label"), params, scaler, version).persist()
     tables = {
         "confusion_matrix": conf,
         "confusion_normalized": ev.confusion_normalized(conf, g),
@@ -311,15 +351,13 @@ def diagnose_model(spark: SparkSession, tables_dir: str, model_version: str = DE
         "rank_importance": rank_features(importance),
         "evaluate": metrics,
         "grade_accuracy": metrics.select("model_version", "accuracy", ev.grade(F.col("accuracy")).alias("grade")),
+        "classification_report": ev.classification_report(conf, g, names).orderBy("_o").drop("_o"),
     }
     for name, df in tables.items():
-        write_table(df, f"{base}/{name}")
-    report = ev.classification_report(conf, g, names).orderBy("_o").drop("_o")
-    write_table(report, f"{base}/classification_report")
-    out = spark.read.parquet(f"{base}/classification_report")
+        write_table(df, f"{folder}/{name}")
     conf.unpersist()
     importance.unpersist()
-    return out
+    return spark.read.parquet(f"{folder}/classification_report")
 
 
 # --- reference SQL (DuckDB) ------------------------------------------------------
@@ -476,3 +514,33 @@ WITH b AS ({SCORE_REQUESTS_BATCH_SQL})
 SELECT r.request_id, r.received_at, b.model_version, b.probability, b.prediction, b.class_name, b.confidence_pct
 FROM score_requests r JOIN b USING (request_id)
 """
+
+_OK_REQUESTS = """
+d AS (SELECT request_id, arg_min_null(vitals, received_at) AS vitals, arg_min_null(app_version, received_at) AS app_version
+      FROM score_requests GROUP BY 1),
+ok AS (SELECT * FROM d WHERE vitals IS NOT NULL AND len(vitals) = 6 AND NOT list_bool_or([x IS NULL OR isnan(x) FOR x IN vitals]))"""
+_NAMES = "['" + "', '".join(VITALS) + "']"
+
+#: Every request stands seven times among the inputs: as it is, and with each vital at its mean.
+EXPLAIN_REQUESTS_SQL = f"""
+WITH {_OK_REQUESTS},
+xin AS (SELECT {{'id': request_id, 'change': c}} AS key, {_NAMES}[i] AS feature,
+               CASE WHEN c <> i THEN vitals[i]::DOUBLE END AS x
+        FROM ok, range(0, 7) cs(c), range(1, 7) t(i)),
+{rs.forward_sql('xin', 'key', _V)}
+SELECT ok.request_id, '{_V}' AS model_version, {_NAMES}[b.key.change] AS feature, (b.key.change - 1)::INTEGER AS position,
+       ok.vitals[b.key.change]::DOUBLE AS value, a.probability[3] AS probability_high, b.probability[3] AS probability_if_mean
+FROM ok JOIN prob a ON a.key.id = ok.request_id AND a.key.change = 0 JOIN prob b ON b.key.id = ok.request_id AND b.key.change > 0
+"""
+
+VERIFY_PHONE_SCORES_SQL = " UNION ALL ".join(f"""
+SELECT * FROM (
+WITH {_OK_REQUESTS},
+xin AS (SELECT request_id, {_NAMES}[i] AS feature, vitals[i]::DOUBLE AS x FROM ok, range(1, 7) t(i)),
+{rs.forward_sql('xin', 'request_id', v)},
+p AS (SELECT request_id, any_value(probability) AS phone FROM app_predictions
+      WHERE model_version = '{v}' AND probability IS NOT NULL GROUP BY 1)
+SELECT '{v}' AS model_version, ok.app_version, count(*)::BIGINT AS n_compared,
+       count(*) FILTER (WHERE list_position(phone, list_max(phone)) <> list_position(probability, list_max(probability)))::BIGINT AS n_mismatch,
+       max(list_max([abs(phone[i] - probability[i]) FOR i IN range(1, 4)])) AS max_abs_diff
+FROM p JOIN prob USING (request_id) JOIN ok USING (request_id) GROUP BY 2)""" for v in ("mh-2026.03", "mh-2026.07"))
