@@ -46,8 +46,12 @@ def vitals_complete(prefix: str = "") -> Column:
     return cond
 
 
+def valid_class(label: Column) -> Column:
+    return label.isNotNull() & label.isin(*VALID_LABELS)
+
+
 def label_valid(prefix: str = "") -> Column:
-    return F.col(prefix + LABEL).isNotNull() & F.col(prefix + LABEL).isin(*VALID_LABELS)
+    return valid_class(F.col(prefix + LABEL))
 
 
 def invalid_reason() -> Column:

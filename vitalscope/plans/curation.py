@@ -9,51 +9,42 @@ from vitalscope.operators import curate
 from vitalscope.plans import reference_sql as rs
 from vitalscope.plans.common import current_records, risk_names, training_rows
 from vitalscope.operators.prepare import decode_labels as _decode
-from vitalscope.sources.storage import numbered, output_path, path_exists, write_table
-from vitalscope.sources.tables import LABEL, VITALS, read_table, read_vitals, schema_of
+from vitalscope.sources.state import KeptTables
+from vitalscope.sources.storage import output_path, saved, write_table
+from vitalscope.sources.tables import LABEL, VITALS, read_table, read_vitals
 
 
-def _read_state(spark: SparkSession, path: str, parts: tuple[str, ...]) -> tuple[int, list[DataFrame | None]]:
-    """Number and tables of the newest complete state; 0 and Nones if there is none."""
-    last = max((n for n in numbered(spark, path, "state=") if path_exists(spark, f"{path}/state={n}/complete/_SUCCESS")), default=0)
-    return last, [spark.read.parquet(f"{path}/state={last}/{part}") if last else None for part in parts]
+VITALS_TABLES = ["current", "versions", "curated", "quarantined"]
 
 
-def _write_state(spark: SparkSession, path: str, last: int, tables: dict[str, DataFrame]) -> list[DataFrame]:
-    """Write the state after ``last`` beside it.  Its ``complete`` table comes
-    last, so an interrupted write leaves the old state in force."""
-    new = f"{path}/state={last + 1}"
-    for part, table in tables.items():
-        write_table(table, f"{new}/{part}")
-    write_table(spark.createDataFrame([(last + 1,)], "state int"), f"{new}/complete")
-    return [spark.read.parquet(f"{new}/{part}") for part in tables]
+def upsert_vitals(spark: SparkSession, new_rows: DataFrame, state_path: str) -> KeptTables:
+    """Merge raw vitals rows into the stored tables: the current version of every
+    record, its distinct versions, curated rows and quarantined records.  Only
+    buckets that hold a delivered record are rewritten."""
 
+    def merge(old: dict, rows: DataFrame) -> dict:
+        # Stored once, as the other two tables are worked out from them.
+        current, versions = (saved(t, "merged-vitals") for t in curate.merge_vitals(old["current"], old["versions"], rows))
+        return {"current": current, "versions": versions, "curated": curate.curated_from_state(current, rows.columns),
+                "quarantined": curate.quarantine_from_state(current, versions)}
 
-def upsert_vitals(spark: SparkSession, new_rows: DataFrame, state_path: str) -> tuple[DataFrame, DataFrame]:
-    """Merge raw vitals rows into the stored state (current version per
-    record and distinct versions) and write it as the next state."""
-    last, (current, versions) = _read_state(spark, state_path, ("current", "versions"))
-    current, versions = curate.merge_vitals(current, versions, new_rows)
-    current, versions = _write_state(spark, state_path, last, {"current": current, "versions": versions})
-    return current, versions
+    state = KeptTables(spark, state_path, "record_id")
+    state.update(new_rows, merge, VITALS_TABLES)
+    return state
 
 
 def ingest_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load raw vitals, keep each record's current version, set invalid ones
     aside with a reason, and upsert the curated training rows.
 
-    Writes the record state (current versions and distinct versions),
-    ``curated_vitals``, ``quarantined_vitals`` and ``ingest_report`` under
-    the storage root; a rerun on the same or extended input merges by
-    ``record_id`` and never duplicates a record."""
+    Curated rows, quarantined records and versions are kept in buckets under the
+    storage root, beside ``ingest_report``; a rerun on the same or extended input
+    merges by ``record_id`` and never duplicates a record."""
     raw = read_vitals(spark, tables_dir)
-    columns = raw.columns
-    current, versions = upsert_vitals(spark, raw, output_path(spark, tables_dir, "vitals_state"))
-    write_table(curate.curated_from_state(current, columns), output_path(spark, tables_dir, "curated_vitals"))
-    write_table(curate.quarantine_from_state(current, versions),
-                output_path(spark, tables_dir, "quarantined_vitals"))
+    state = upsert_vitals(spark, raw, output_path(spark, tables_dir, "vitals_tables"))
     write_table(curate.ingest_report(raw), output_path(spark, tables_dir, "ingest_report"))
-    return spark.read.schema(schema_of("vitals")).parquet(output_path(spark, tables_dir, "curated_vitals"))
+    curated = state.read("curated")
+    return raw.limit(0) if curated is None else curated
 
 
 def quarantine_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,14 +59,17 @@ def ingest_vitals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge outcomes and amendments into one current outcome per request and
-    write the merged table (rerun-safe: outcome ids merge as distinct rows)."""
-    raw = read_table(spark, tables_dir, "outcomes")
-    path = output_path(spark, tables_dir, "outcomes_state")
-    last, (current, ids) = _read_state(spark, path, ("current", "ids"))
-    merged, merged_ids = curate.merge_outcomes(current, ids, raw)
-    out = curate.outcomes_from_state(*_write_state(spark, path, last, {"current": merged, "ids": merged_ids}))
-    write_table(out, output_path(spark, tables_dir, "current_outcomes"))
-    return spark.read.parquet(output_path(spark, tables_dir, "current_outcomes"))
+    store it (rerun-safe: outcome ids merge as distinct rows)."""
+
+    def merge(old: dict, rows: DataFrame) -> dict:
+        current, ids = (saved(t, "merged-outcomes") for t in curate.merge_outcomes(old["current"], old["ids"], rows))
+        return {"current": current, "ids": ids, "outcomes": curate.outcomes_from_state(current, ids)}
+
+    raw = read_table(spark, tables_dir, "outcomes").where(F.col("request_id").isNotNull())
+    state = KeptTables(spark, output_path(spark, tables_dir, "outcomes_tables"), "request_id")
+    state.update(raw, merge, ["current", "ids", "outcomes"])
+    merged = state.read("outcomes")
+    return curate.current_outcomes(raw) if merged is None else merged
 
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
