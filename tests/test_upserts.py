@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import tables
 from vitalscope.operators import curate
-from vitalscope.plans.curation import upsert_vitals
+from vitalscope.plans.curation import OUTCOMES_TABLES, upsert_vitals
 from vitalscope.sources.state import KeptTables
 from vitalscope.sources.tables import read_table, read_vitals
 
@@ -29,13 +29,11 @@ def test_vitals_upsert_in_two_deliveries(spark, scratch):
     assert q_got.exceptAll(q_want).count() == 0 and q_want.exceptAll(q_got).count() == 0
 
 
-def test_outcomes_merge_is_idempotent(spark):
-    out = read_table(spark, tables("sf0.001"), "outcomes")
-    half = out.filter(F.col("outcome_id") % 2 == 0)
-    state, ids = curate.merge_outcomes(None, None, half)
-    state, ids = curate.merge_outcomes(state, ids, out)
-    state, ids = curate.merge_outcomes(state, ids, out)
-    got = curate.outcomes_from_state(state, ids)
+def test_outcomes_merge_is_idempotent(spark, scratch):
+    out = read_table(spark, tables("sf0.001"), "outcomes").where("request_id is not null")
+    for rows in (out.filter(F.col("outcome_id") % 2 == 0), out, out):
+        KeptTables(spark, scratch + "/outcomes", "request_id").update(rows, OUTCOMES_TABLES)
+    got = KeptTables(spark, scratch + "/outcomes", "request_id").read("outcomes")
     want = curate.current_outcomes(out)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -56,7 +54,7 @@ def test_few_records_rewrite_few_buckets(spark, scratch):
     os.makedirs(f"{path}/lists/list=2")
     assert upsert_vitals(spark, raw.limit(0), path).read("current").count() == n
     again = KeptTables(spark, path, "record_id")
-    touched = again.update(few, lambda old, rows: {"current": curate.merge_vitals(old["current"], old["versions"], rows)[0]}, ["current", "versions"])
+    touched = again.update(few, {"current": lambda old, new, rows: curate.merged_vitals(old["current"], rows)})
     assert 1 <= len(touched) <= 3
     now = KeptTables(spark, path, "record_id").read("current")
     assert now.count() == n and now.where("Age = 99").count() == 3

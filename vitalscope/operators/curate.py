@@ -129,16 +129,15 @@ def ingest_report(vitals: DataFrame) -> DataFrame:
 # record delivered millions of times stays spread over tasks and is counted
 # by partial aggregation.
 
-def merge_vitals(current: DataFrame | None, versions: DataFrame | None,
-                 new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Upsert raw rows: latest ``ingested_at`` wins per record; version
-    pairs are unioned and deduplicated.  Idempotent on repeated input."""
-    incoming = current_vitals(new_rows)
-    new_versions = new_rows.select("record_id", "ingested_at").distinct()
-    if current is None:
-        return incoming, new_versions
-    merged = current_by(current.unionByName(incoming), "record_id", ["ingested_at"])
-    return merged, versions.unionByName(new_versions).distinct()
+def merged_vitals(current: DataFrame | None, new_rows: DataFrame) -> DataFrame:
+    """Upsert raw rows: latest ``ingested_at`` wins per record."""
+    return current_vitals(new_rows if current is None else current.unionByName(new_rows))
+
+
+def merged_keys(known: DataFrame | None, new_rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct ``columns`` of known and new rows, so a repeated delivery never counts twice."""
+    keys = new_rows.select(*columns)
+    return (keys if known is None else known.unionByName(keys)).distinct()
 
 
 def version_counts(versions: DataFrame) -> DataFrame:
@@ -167,19 +166,11 @@ def current_outcomes(outcomes: DataFrame) -> DataFrame:
                       extra_aggs={"n_versions": F.count(F.lit(1)).cast("bigint")})
 
 
-def merge_outcomes(current: DataFrame | None, ids: DataFrame | None,
-                   new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Upsert outcome rows: latest ``recorded_at`` (then larger id) wins per
-    request; (request_id, outcome_id) pairs are kept as distinct rows, so a
-    repeated delivery never double counts."""
-    keyed = new_rows.filter(F.col("request_id").isNotNull())
-    incoming = current_by(keyed, "request_id", ["recorded_at", "outcome_id"], keep=OUTCOME_COLUMNS)
-    new_ids = keyed.select("request_id", "outcome_id").distinct()
-    if current is None:
-        return incoming, new_ids
-    merged = current_by(current.unionByName(incoming), "request_id", ["recorded_at", "outcome_id"],
-                        keep=OUTCOME_COLUMNS)
-    return merged, ids.unionByName(new_ids).distinct()
+def merged_outcomes(current: DataFrame | None, new_rows: DataFrame) -> DataFrame:
+    """Upsert outcome rows: latest ``recorded_at`` (then larger id) wins per request."""
+    rows = new_rows.where(F.col("request_id").isNotNull()).select("request_id", *OUTCOME_COLUMNS)
+    return current_by(rows if current is None else current.unionByName(rows), "request_id", ["recorded_at", "outcome_id"],
+                      keep=OUTCOME_COLUMNS)
 
 
 def outcomes_from_state(current: DataFrame, ids: DataFrame) -> DataFrame:

@@ -10,26 +10,29 @@ from vitalscope.plans import reference_sql as rs
 from vitalscope.plans.common import current_records, risk_names, training_rows
 from vitalscope.operators.prepare import decode_labels as _decode
 from vitalscope.sources.state import KeptTables
-from vitalscope.sources.storage import output_path, saved, write_table
+from vitalscope.sources.storage import output_path, write_table
 from vitalscope.sources.tables import LABEL, VITALS, read_table, read_vitals
 
 
-VITALS_TABLES = ["current", "versions", "curated", "quarantined"]
+VITALS_TABLES = {
+    "current": lambda old, new, rows: curate.merged_vitals(old["current"], rows),
+    "versions": lambda old, new, rows: curate.merged_keys(old["versions"], rows, ["record_id", "ingested_at"]),
+    "curated": lambda old, new, rows: curate.curated_from_state(new["current"], rows.columns),
+    "quarantined": lambda old, new, rows: curate.quarantine_from_state(new["current"], new["versions"]),
+}
+OUTCOMES_TABLES = {
+    "current": lambda old, new, rows: curate.merged_outcomes(old["current"], rows),
+    "ids": lambda old, new, rows: curate.merged_keys(old["ids"], rows, ["request_id", "outcome_id"]),
+    "outcomes": lambda old, new, rows: curate.outcomes_from_state(new["current"], new["ids"]),
+}
 
 
 def upsert_vitals(spark: SparkSession, new_rows: DataFrame, state_path: str) -> KeptTables:
     """Merge raw vitals rows into the stored tables: the current version of every
     record, its distinct versions, curated rows and quarantined records.  Only
     buckets that hold a delivered record are rewritten."""
-
-    def merge(old: dict, rows: DataFrame) -> dict:
-        # Stored once, as the other two tables are worked out from them.
-        current, versions = (saved(t, "merged-vitals") for t in curate.merge_vitals(old["current"], old["versions"], rows))
-        return {"current": current, "versions": versions, "curated": curate.curated_from_state(current, rows.columns),
-                "quarantined": curate.quarantine_from_state(current, versions)}
-
     state = KeptTables(spark, state_path, "record_id")
-    state.update(new_rows, merge, VITALS_TABLES)
+    state.update(new_rows, VITALS_TABLES)
     return state
 
 
@@ -60,14 +63,9 @@ def ingest_vitals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge outcomes and amendments into one current outcome per request and
     store it (rerun-safe: outcome ids merge as distinct rows)."""
-
-    def merge(old: dict, rows: DataFrame) -> dict:
-        current, ids = (saved(t, "merged-outcomes") for t in curate.merge_outcomes(old["current"], old["ids"], rows))
-        return {"current": current, "ids": ids, "outcomes": curate.outcomes_from_state(current, ids)}
-
     raw = read_table(spark, tables_dir, "outcomes").where(F.col("request_id").isNotNull())
     state = KeptTables(spark, output_path(spark, tables_dir, "outcomes_tables"), "request_id")
-    state.update(raw, merge, ["current", "ids", "outcomes"])
+    state.update(raw, OUTCOMES_TABLES)
     merged = state.read("outcomes")
     return curate.current_outcomes(raw) if merged is None else merged
 

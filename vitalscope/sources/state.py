@@ -46,23 +46,23 @@ class KeptTables:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
 
-    def update(self, rows: DataFrame, merge: Callable[[dict[str, DataFrame | None], DataFrame], dict[str, DataFrame]],
-               names: list[str]) -> list[int]:
-        """Merge new rows into the tables ``names`` and return the rewritten buckets.
+    def update(self, rows: DataFrame, steps: dict[str, Callable[[dict, dict, DataFrame], DataFrame]]) -> list[int]:
+        """Merge new rows into the tables that ``steps`` names and return the rewritten buckets.
 
-        ``merge`` gets the tables, cut to the buckets of the new rows, and those rows,
-        and returns the tables as they should be for these buckets.  It must give the
-        same result if rows come again."""
+        Each step gets the old tables, cut to the buckets of the new rows, those that
+        the steps before it have written, and the new rows.  It returns its table as it
+        should be for these buckets, and the same again if rows come again."""
         if self.buckets is None:
             self.buckets = min(max(rows.count() // ROWS_PER_BUCKET, LEAST_BUCKETS), MOST_BUCKETS)
         touched = sorted(r[0] for r in rows.select(self._bucket()).distinct().collect())
         if not touched:
             return []
         edition = "e" + uuid.uuid4().hex
-        old = {name: self.read(name, touched) for name in names}
-        for name, table in merge(old, rows).items():
-            table.withColumn("bucket", self._bucket()).repartition("bucket").write.partitionBy("bucket").parquet(
-                f"{self.path}/{name}/edition={edition}")
+        old, new = {name: self.read(name, touched) for name in steps}, {}
+        for name, step in steps.items():
+            table, path = step(old, new, rows), f"{self.path}/{name}/edition={edition}"
+            table.withColumn("bucket", self._bucket()).repartition("bucket").write.partitionBy("bucket").parquet(path)
+            new[name] = self.spark.read.schema(table.schema).parquet(path)
         self.editions |= dict.fromkeys(touched, edition)
         self.last += 1
         self.spark.createDataFrame([(b, e, self.buckets) for b, e in self.editions.items()], "bucket int, edition string, buckets int") \
