@@ -46,3 +46,11 @@ def test_viterbi_finds_the_best_of_all_paths():
         return model.start[path[0]] + sum(model.show[s, o] for s, o in zip(path, shown)) + sum(model.move[a, b] for a, b in zip(path, path[1:]))
 
     assert chat.viterbi(shown, model) == list(max(product(range(6), repeat=4), key=worth))
+
+
+def test_markers_take_linear_time():
+    """Lines made up for the test, on which a careless pattern would run for minutes."""
+    gap = " " * 1_000_000
+    for line in (gap + "word", "user" + gap + "word", "[" * 500_000 + "word", "user" + "]" * 500_000 + gap):
+        assert len(chat.observe([line])[0]) == 1
+    assert [bool(chat._MARKER.match(x)) for x in ("[user] : hi", "AI> hi", "** Bot **: hi", "user hi", "<<human>> hi")] == [True, True, True, False, True]

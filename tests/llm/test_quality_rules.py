@@ -32,3 +32,13 @@ def test_measures_equal_a_plain_count(spark):
 def test_the_rules_need_no_shuffle_and_no_python(spark):
     plan = judge(spark.createDataFrame([], SCHEMA))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_stop_words_in_any_case_and_only_of_known_languages(spark):
+    """Texts made up for the test."""
+    russian = "мама мыла раму а папа читал газету пока дети играли во дворе с мячом и собакой возле старого дома у реки " * 2
+    russian = " ".join(f"{w}{i // 20 or ''}" for i, w in enumerate(russian.split()))
+    docs = spark.createDataFrame([(1, russian, "ru"), (2, russian, "en"), (3, PROSE.upper(), "en"), (4, PROSE.title(), None)],
+                                 "doc_id bigint, text string, lang string")
+    assert {r.doc_id: r.kept for r in judge(docs).collect()} == {1: True, 2: False, 3: True, 4: True}
+    assert {r.doc_id for r in passing(docs).collect()} == {1, 3, 4}

@@ -32,7 +32,7 @@ STATES = 2 * len(ROLES)
 SYMBOLS = 64
 
 _NAMES = {name: role for role, names in enumerate(MARKERS.values(), 1) for name in names}
-_MARKER = re.compile(r"\s*[\[*#<]*\s*(" + "|".join(sorted(_NAMES, key=len, reverse=True)) + r")\s*[\]*>]*\s*[:>\]]\s*", re.IGNORECASE | re.ASCII)
+_MARKER = re.compile(r"\s*(?:[\[*#<]+\s*)?(" + "|".join(sorted(_NAMES, key=len, reverse=True)) + r")\s*(?:[\]*>]+\s*)?[:>\]]\s*", re.IGNORECASE | re.ASCII)
 _CHAT = "turns array<struct<role:string,text:string>>"
 
 

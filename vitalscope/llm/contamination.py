@@ -149,7 +149,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Rows of ``docs`` that ``contaminated`` does not report."""
+    """Rows of ``docs`` that ``contaminated`` does not report, with all their columns.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     for items in _blocks(benchmark):
         docs = docs.mapInArrow(partial(_clean, items=items), docs.schema)
     return docs

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalscope.llm.words import whole_rows
 from vitalscope.sources.storage import saved
 
 #: A source is repeated this often at most.
@@ -98,8 +99,11 @@ def mixed_sizes(docs: DataFrame) -> DataFrame:
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """Documents that the mix takes, with ``copies``, the times each is repeated."""
+    """Rows of ``docs`` that the mix takes, with ``copies``, the times each is repeated.
+
+    Nulls and repeated rows are treated as by ``mixed_sizes``.  Other columns stay
+    as they are, but for an earlier ``copies``, which is replaced.
+    """
     slim = saved(sized(docs.select("doc_id", "source", "text")).drop("text"), "mix-documents")
-    clean = docs.drop("size", "source_size", "target", "taken", "copies")
-    return mix(sized(clean), cuts(slim)).where("taken > 0").withColumn("copies", F.expr("taken div size")).drop(
-        "source_size", "target", "taken", "size")
+    taken = mix(sized(whole_rows(docs, "doc_id", "source", "text")), cuts(slim)).where("taken > 0")
+    return taken.select(*[F.col("_row")[c].alias(c) for c in docs.columns if c != "copies"], F.expr("taken div size").alias("copies"))

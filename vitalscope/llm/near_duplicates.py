@@ -276,5 +276,6 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     groups = near_duplicates(docs.select(row.alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id").distinct()
     named = docs.select(row.alias("_row"), "doc_id").distinct().join(groups, "_row")
     first = named.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")).alias("first"))
-    kept = docs.withColumn("_row", row).join(first.select("first._row"), "_row", "left_semi")
-    return kept.dropDuplicates(["_row"]).select(*docs.columns)
+    kept = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_whole"), row.alias("_row")).join(
+        first.select("first._row"), "_row", "left_semi")
+    return kept.dropDuplicates(["_row"]).select("_whole.*")

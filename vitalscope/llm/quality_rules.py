@@ -14,6 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalscope.llm.words import whole_rows
+
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: Words that running text of each language holds many of.
 STOP_WORDS = {
@@ -38,6 +40,7 @@ RULES = (
     Rule("word length", "word_chars / n_words", 2, 15),
     Rule("symbols", "n_symbols / n_words", None, 0.1),
     # One word is added so that a short clean text without any of them stays.
+    # A language without a list has no measure, so it passes.
     Rule("stop words", "(n_stop_words + 1) / n_words", 0.03, None),
     Rule("repeated lines", "n_dup_lines / n_lines", None, 0.3),
 )
@@ -77,10 +80,19 @@ def _words_in_repeats(words: Column, size: int) -> Column:
     return F.when(F.size(words) > size, _let(hashes, covered)).otherwise(none)
 
 
+def _listed(docs: DataFrame) -> Column:
+    """Whether there may be stop words for a text: its ``lang`` has a list, or nobody knows it."""
+    if "lang" not in docs.columns:
+        return F.lit(True)
+    lang = F.col("lang").cast("string")
+    return lang.isNull() | lang.isin(*STOP_WORDS)
+
+
 def measured(docs: DataFrame) -> DataFrame:
     """Add the measures that rules may use to ``docs(text, ...)``."""
     text = F.coalesce("text", F.lit(""))
-    stops = sorted(set().union(*STOP_WORDS.values()))
+    # As they stand in a sentence, at its start and in headings.
+    stops = sorted({way(w) for words in STOP_WORDS.values() for w in words for way in (str, str.capitalize, str.upper)})
     words, lines = F.col("_words"), F.col("_lines")
     return docs.withColumns({
         "_words": F.array_remove(F.split(text, WHITE_SPACE), ""),
@@ -92,7 +104,7 @@ def measured(docs: DataFrame) -> DataFrame:
         "n_lines": F.size(lines).cast("bigint"),
         "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint"),
         "n_repeat_words": _words_in_repeats(words, 5),
-        "n_stop_words": F.size(F.filter(words, lambda w: w.isin(stops))).cast("bigint"),
+        "n_stop_words": F.when(_listed(docs), F.size(F.filter(words, lambda w: w.isin(stops))).cast("bigint")),
     }).drop("_words", "_lines")
 
 
@@ -112,9 +124,11 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     ``base_failed`` marks texts under 10 words or with over a fifth of their
     words in repeated five-word runs; ``kept`` is false for them and for texts
     that break a rule.  A null text counts as empty; repeated rows are judged
-    alike and other columns are ignored.
+    alike and other columns are ignored, but for ``lang``: texts in a language
+    without stop words here aren't judged by them.
     """
-    return _judged(docs.select("doc_id", "text"), rules).drop("text")
+    own = [c for c in ("doc_id", "text", "lang") if c in docs.columns]
+    return _judged(docs.select(*own), rules).drop("text", "lang")
 
 
 def _judged(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
@@ -125,7 +139,7 @@ def _judged(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
 
 def passing(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Rows of ``docs`` that ``judge`` keeps, with their own columns."""
-    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_row"), "text")
+    whole = whole_rows(docs, "text", *[c for c in docs.columns if c == "lang"])
     # The row number keeps the optimizer from moving the filter below the measures,
     # where each of them would be worked out again for every word.
     judged = _judged(whole, rules).withColumn("_place", F.monotonically_increasing_id())

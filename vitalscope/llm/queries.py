@@ -18,7 +18,8 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of every document and whether the quality rules keep it."""
-    return quality_rules.judge(_table(spark, tables_dir, "documents"))
+    return quality_rules.judge(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_lines", "n_stop_words")
 
 
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,7 +39,8 @@ def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A source is an owner and each language of it a repository.
     """
-    return secrets.secret_report(_table(spark, tables_dir, "documents"), F.col("source"), F.concat_ws("/", "source", "lang"))
+    found = secrets.secret_report(_table(spark, tables_dir, "documents"), F.col("source"), F.concat_ws("/", "source", "lang"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_random", "n_copied")
 
 
 def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,9 +11,11 @@ copied example; any other looks like a live credential and is reported too.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import accumulate
 from math import log2
 
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalscope.llm.near_duplicates import near_duplicates
-from vitalscope.llm.words import slices
+from vitalscope.llm.words import slices, whole_rows
 from vitalscope.sources.storage import saved
 
 KINDS = ("assign", "access", "hex", "random")
@@ -55,9 +57,11 @@ def find(text: str) -> list[tuple[int, int, int, str]]:
     found = [(0, m.start(), m.end(), m[2]) for m in _PATTERNS["assign"].finditer(text) if len(m[2]) >= 6]
     found += [(1, m.start(), m.end(), m[0]) for m in _PATTERNS["access"].finditer(text) if len(m[0]) >= 20]
     found += [(2, m.start(), m.end(), m[0]) for m in _PATTERNS["hex"].finditer(text)]
-    certain = [(a, b) for _, a, b, _ in found]
+    certain = sorted((a, b) for _, a, b, _ in found)
+    starts, reach = [a for a, _ in certain], [0, *accumulate((b for _, b in certain), max)]
+    # Of the certain ones that start before its end, none may reach into a random one.
     found += [(3, m.start(), m.end(), m[0]) for m in _PATTERNS["random"].finditer(text)
-              if _random(m[0]) and not any(a < m.end() and m.start() < b for a, b in certain)]
+              if _random(m[0]) and reach[bisect_left(starts, m.end())] <= m.start()]
     return found
 
 
@@ -140,7 +144,8 @@ def secret_report(docs: DataFrame, owner: Column, repository: Column) -> DataFra
 def redacted(docs: DataFrame, owner: Column, repository: Column) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by its kind in brackets.
 
-    ``n_chars``, if there is such a column, follows the new text.
+    ``n_chars``, if there is such a column, follows the new text.  A null text stays
+    null, repeated rows stay repeated and all other columns stay as they are.
     """
     found = find_secrets(docs, owner, repository).where("size(secrets) > 0").select(
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("secrets").alias("_secrets")).dropDuplicates(["_id", "_key"])
@@ -154,9 +159,9 @@ def redacted(docs: DataFrame, owner: Column, repository: Column) -> DataFrame:
 
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
     clean = F.aggregate("_secrets", start, cut, lambda done: F.concat(done.text, F.substring(F.col("text"), done.end + 1, F.lit(2 ** 31 - 1))))
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
-    columns = {"text": F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)}
-    out = joined.withColumns(columns)
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_secrets").isNull(), F.col("n_chars")).otherwise(F.char_length("text")))
-    return out.select(*docs.columns)
+    joined = whole_rows(docs, "doc_id", "text").join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
+    out = joined.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean))
+    own = {c: F.col("_row")[c] for c in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in own:
+        own["n_chars"] = F.when(F.col("_secrets").isNull(), own["n_chars"]).otherwise(F.char_length("text"))
+    return out.select(*[value.alias(c) for c, value in own.items()])

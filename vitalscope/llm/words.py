@@ -15,6 +15,8 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
@@ -154,6 +156,13 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             start = end
 
 
+def whole_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of ``docs`` beside ``_row``, a struct of all its columns.
+
+    Steps may then add columns of any name without touching those of ``docs``."""
+    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_row"), *columns)
+
+
 def lists(values: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
     """Arrow lists ``values[bounds[i]:bounds[i + 1]]``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, kind))
