@@ -7,11 +7,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import tables
 from vitalscope.functions.keyed import uniform
 from vitalscope.operators import prepare as prep
 from vitalscope.operators import profile as prof
 from vitalscope.operators.ranking import quantiles
-from vitalscope.sources.storage import saved
+from vitalscope.plans import profiling
+from vitalscope.sources.storage import output_path, saved
 
 
 @pytest.fixture()
@@ -154,3 +156,20 @@ def test_quantiles_equal_percentile(spark):
     assert got == {g: q for g, q in exact}
     one = quantiles(values.where("g = 1"), [], [0.5]).first()
     assert list(one) == [got[1][3]]
+
+
+def test_profile_writes_the_tables_behind_it(spark):
+    """And approximate summaries lie close to exact ones."""
+    d = tables("sf0.001")
+    exact = {r.feature: r for r in profiling.profile_vitals(spark, d).collect()}
+    written = {name: spark.read.parquet(output_path(spark, d, "profile", name)) for name in (
+        "class_counts", "box_stats_by_class", "density_by_class", "correlation_matrix", "table_shape")}
+    assert [written[n].count() for n in ("class_counts", "box_stats_by_class", "correlation_matrix", "table_shape")] == [3, 18, 28, 1]
+    assert written["class_counts"].agg(F.sum("n")).first()[0] == written["table_shape"].first().n_training
+    for r in profiling.approx_describe(spark, d).collect():
+        e = exact[r.feature]
+        assert (r["count"], r.mean, r.min, r.max) == (e["count"], e.mean, e.min, e.max)
+        assert all(abs(r[q] - e[q]) <= 0.006 for q in ("q25", "q50", "q75"))
+    boxes = {(r.RiskLevel, r.feature): r for r in written["box_stats_by_class"].collect()}
+    for r in profiling.approx_box_stats(spark, d).collect():
+        assert abs(r.median - boxes[r.RiskLevel, r.feature].median) <= 1e-3
