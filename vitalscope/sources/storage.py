@@ -28,12 +28,6 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` use the configured shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(storage_root(spark) + "/_checkpoints")
-
-
 def output_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     """Output location for a table derived from ``tables_dir``."""
     return "/".join([storage_root(spark), "vitalscope", source_tag(tables_dir), *parts])
@@ -56,12 +50,6 @@ def numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
     return [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
 
 
-def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared checkpoint folder."""
-    ensure_checkpoint_dir(spark)
-    return df.checkpoint(eager=True)
-
-
 def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
