@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,14 +56,9 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new table in the shared folder and read it back.
-
-    Cuts lineage like a checkpoint, but later readers can prune columns.  The
-    shuffle files behind it are dropped as soon as the table is written.
-    """
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new table and read it back; the shuffle files behind it are dropped."""
     spark = df.sparkSession
-    path = f"{storage_root(spark)}/vitalscope/steps/{name}-{uuid.uuid4().hex}"
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(setting, "false")
     spark.conf.set(setting, "true")
@@ -70,3 +67,27 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(setting, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table in the shared folder and read it back.
+
+    Cuts lineage like a checkpoint, but later readers can prune columns.  The
+    shuffle files behind it are dropped as soon as the table is written.
+    """
+    return _written(df, f"{storage_root(df.sparkSession)}/vitalscope/steps/{name}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def step_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Like ``saved``, for tables that are needed only inside the ``with`` block.
+
+    They lie in a new folder of their own, which is deleted at the end; results
+    that outlive the block must be written elsewhere inside it.
+    """
+    folder = f"{storage_root(spark)}/vitalscope/steps/{uuid.uuid4().hex}"
+    try:
+        yield lambda df: _written(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
