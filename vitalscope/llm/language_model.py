@@ -7,27 +7,27 @@ and new tables of the root draw from a uniform choice among all known words and
 one unknown.  Seatings are sampled by Gibbs sweeps, and the probabilities after
 the first sweeps are averaged.
 
-A word's seats in all restaurants depend on other words only through the
-restaurants' totals.  So the counts lie in buckets by word, and every sweep
-seats each bucket by itself.  Totals lie in buckets by restaurant: there each
-sweep's tables are added up, and every bucket of words gets the totals of the
-restaurants it knows.  To score, documents are dealt into pages; a page asks the
-buckets for its distinct pairs of context and word and for its contexts' totals.
+Documents are dealt into pages.  A page sends its distinct pairs of context and
+word once, held-out ones with a count of 0, to buckets by word.  There all pages
+are merged, each page's pairs are kept as places in the merged list, and every
+sweep seats a bucket by itself: a word's seats depend on other words only through
+the restaurants' totals.  Those lie in buckets by restaurant, where each sweep's
+tables are added up and told to every bucket of words.  In the end a bucket knows
+the probability of all its pairs and sends each page its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalscope.llm.words import Words, mix, slices
-from vitalscope.sources.storage import saved
+from vitalscope.llm.words import Words, mix
+from vitalscope.sources.storage import saved, step_tables
 
 #: Restaurants between the root and those of whole words; endings are hashed to them.
 ENDINGS = 64
@@ -39,56 +39,44 @@ SWEEPS, BURN_IN = 4, 1
 BUCKET_BYTES, PAGE_BYTES = 8_000_000, 8_000_000
 
 _END = mix(np.array([1], np.uint64))[0]
-#: A context is its ending in the top bits and the word's hash below; a text's start has ending 0.
-_START, _SHIFT = np.uint64(1 << 40), np.uint64(58)
+#: A context has 48 bits: its ending and 42 of the word's hash; a text's start has ending 0.
+_START, _SHIFT = np.uint64(1 << 40), np.uint64(42)
 #: Totals of all words, kept like those of contexts: by ending its tables and customers, then one number each.
 _TABLES, _CUSTOMERS, _ROOT, _WORDS, _TOKENS = 0, ENDINGS, 2 * ENDINGS, 2 * ENDINGS + 1, 2 * ENDINGS + 2
 _COMMON = 2 * ENDINGS + 3
 
-_COUNTS = "bucket bigint, words binary, sizes binary, contexts binary, counts binary"
-_ASKED = "bucket bigint, page bigint, words binary, sizes binary, contexts binary, wanted binary"
-_KNOWN = "dealt bigint, bucket bigint, keys binary"
-_SENT = "dealt bigint, bucket bigint, totals binary"
-_TOTALS = "bucket bigint, own boolean, dealt bigint, keys binary, totals binary"
-_ANSWER = "page bigint, bucket bigint, pairs binary, endings binary, words binary, counts binary, totals binary"
+_PAIRS = "bucket bigint, page bigint, words binary, sizes binary, contexts binary, counts binary"
+#: One row for the merged pairs of a bucket, one for each page and one for each bucket of contexts.
+_MODEL = ("bucket bigint, counts binary, places binary, group_sizes binary, endings binary, word_sizes binary, deals binary, "
+          "page bigint, pairs binary, dealt bigint, keys binary, totals binary")
+#: One row for the seats of a bucket and one for each bucket of contexts.
+_SEATED = "bucket bigint, low binary, middle binary, high binary, dealt bigint, totals binary"
+_TOTALS = "bucket bigint, dealt bigint, totals binary"
+_ANSWER = "page bigint, bucket bigint, scores binary, counts binary, n_words bigint, n_tokens bigint"
 _SCORES = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
 
-def _names(schema: str) -> list[str]:
-    return [part.split()[0] for part in schema.split(", ")]
+def _table(rows: list[dict], schema: str) -> pa.Table:
+    kinds = {"bigint": pa.int64(), "binary": pa.binary()}
+    return pa.Table.from_pylist(rows, pa.schema([(name, kinds[kind]) for name, kind in (x.split() for x in schema.split(", "))]))
 
 
-def _read(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers from 0 as all their lowest bytes, then all the next ones, as many as the largest needs."""
+    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    planes = np.ascontiguousarray(numbers).astype(np.uint64, copy=False).view(np.uint8).reshape(-1, 8)[:, :width]
+    return bytes([width]) + planes.T.tobytes()
 
 
-def _by_byte(numbers: np.ndarray) -> bytes:
-    """Numbers as all their lowest bytes, then all the next ones: mostly zeros, which pack well."""
-    return np.ascontiguousarray(numbers, np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+def unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, :data[0]] = planes.T
+    return out.view(np.int64).ravel()
 
 
-def _from_bytes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
-
-
-def _numbers(column: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.int64), *map(_from_bytes, column.to_pylist())])
-
-
-def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and context of every token of some texts, each closed by an end, and their bounds."""
-    words = Words(texts, lower=True)
-    last = words.data[words.ends - 1].astype(np.uint64)
-    before = np.where(words.ends - words.starts > 1, words.data[np.maximum(words.ends - 2, 0)], 0).astype(np.uint64)
-    fold = lambda b: np.where((b >= 65) & (b <= 90), b + np.uint64(32), b)
-    ending = mix(fold(last) << np.uint64(8) | fold(before)) % np.uint64(ENDINGS - 1) + np.uint64(1)
-    bounds = words.first + np.arange(len(words.first))
-    hashes = np.full(bounds[-1], _END, np.uint64)
-    contexts = np.full(bounds[-1], _START, np.uint64)
-    at = np.arange(len(words)) + words.documents()
-    hashes[at] = words.hashes
-    contexts[at + 1] = ending << _SHIFT | words.hashes >> np.uint64(6)
-    return hashes, contexts, bounds
+def _all(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int64), *map(unpack, column.to_pylist())])
 
 
 def _heads(*columns: np.ndarray) -> np.ndarray:
@@ -100,6 +88,10 @@ def _heads(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    return np.cumsum(sizes) - sizes
+
+
 def _sum(values: np.ndarray, heads: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, heads) if len(heads) else values[:0]
 
@@ -108,52 +100,88 @@ def _sizes(heads: np.ndarray, n: int) -> np.ndarray:
     return np.diff(np.append(heads, n))
 
 
-def _by_word(words: np.ndarray, buckets: int) -> np.ndarray:
-    """Bucket of every word; it rises with the hash."""
-    return ((words >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-
-
-def _by_context(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return ((keys & np.uint64(0xFFFFFFFF)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+class Pairs:
+    """Distinct pairs of word and context, in order, and the place of every given pair among them."""
 
+    def __init__(self, words: np.ndarray, word: np.ndarray, contexts: np.ndarray, context: np.ndarray):
+        """Pair ``i`` is ``words[word[i]]`` after ``contexts[context[i]]``; both lists are sorted."""
+        pairs, self.place = np.unique(word << 32 | context, return_inverse=True)
+        self.words, self.contexts = words, contexts
+        self.word, self.context = pairs >> 32, pairs & 0xFFFFFFFF
 
-def _keys(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Names of the common totals and of all distinct contexts, and each context's place there."""
-    distinct, place = np.unique(contexts, return_inverse=True)
-    return np.concatenate([np.arange(_COMMON, dtype=np.uint64), distinct]), place + _COMMON
+    def __len__(self) -> int:
+        return len(self.word)
 
 
-def _packed(words: np.ndarray, contexts: np.ndarray) -> tuple[bytes, bytes, bytes]:
-    """Sorted pairs, with every word written once."""
-    heads = _heads(words)
-    return words[heads].tobytes(), _sizes(heads, len(words)).astype(np.int32).tobytes(), contexts.tobytes()
+def tokens(texts: pa.Array) -> tuple[Pairs, np.ndarray]:
+    """Pairs of some texts, each closed by an end, and the texts' bounds among all tokens."""
+    words = Words(texts, lower=True)
+    last = words.data[words.ends - 1].astype(np.uint64)
+    before = np.where(words.ends - words.starts > 1, words.data[np.maximum(words.ends - 2, 0)], 0).astype(np.uint64)
+    fold = lambda b: np.where((b >= 65) & (b <= 90), b + np.uint64(32), b)
+    ending = mix(fold(last) << np.uint64(8) | fold(before)) % np.uint64(ENDINGS - 1) + np.uint64(1)
+    bounds = words.first + np.arange(len(words.first))
+    hashes, following = np.full(bounds[-1], _END, np.uint64), np.full(bounds[-1], _START, np.uint64)
+    at = np.arange(len(words)) + words.documents()
+    hashes[at], following[at] = words.hashes, ending << _SHIFT | words.hashes >> np.uint64(22)
+    distinct, word = np.unique(hashes, return_inverse=True)
+    # Every word is the context of the next one, and an end that of the next text's first.
+    gives = np.empty(len(distinct), np.uint64)
+    gives[word] = following
+    contexts, context = np.unique(gives, return_inverse=True)
+    return Pairs(distinct, word, contexts, np.roll(context[word], 1)), bounds
 
 
-def _pairs(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return np.repeat(_read(table["words"], np.uint64), _read(table["sizes"], np.int32)), _read(table["contexts"], np.uint64)
+def _by_word(words: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket of every word; it rises with the hash."""
+    return ((words >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
-def _count(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        words, contexts, _ = tokens(batch.column("text"))
-        order = np.lexsort((contexts, words))
-        words, contexts = words[order], contexts[order]
-        heads = _heads(words, contexts)
-        counts, words, contexts = _sizes(heads, len(words)), words[heads], contexts[heads]
-        bucket = _by_word(words, buckets)
-        bounds = [*_heads(bucket).tolist(), len(words)]
-        rows = [(int(bucket[a]), *_packed(words[a:b], contexts[a:b]), _by_byte(counts[a:b])) for a, b in zip(bounds, bounds[1:])]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], _names(_COUNTS))
+def _by_context(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return ((keys & np.uint64(0xFFFFFFFF)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
-def _merge(key: tuple, table: pa.Table) -> pa.Table:
-    words, contexts = _pairs(table)
-    order = np.lexsort((contexts, words))
-    words, contexts = words[order], contexts[order]
-    heads = _heads(words, contexts)
-    counts = _sum(_numbers(table["counts"])[order], heads)
-    row = (key[0].as_py(), *_packed(words[heads], contexts[heads]), _by_byte(counts))
-    return pa.table([pa.array([x]) for x in row], _names(_COUNTS))
+def _count(key: tuple, docs: pa.Table, buckets: int) -> pa.Table:
+    """Distinct pairs of a page by bucket, with their number in texts to learn from."""
+    pairs, bounds = tokens(docs["text"].combine_chunks())
+    learnt = np.repeat(~docs["held_out"].to_numpy(), np.diff(bounds))
+    counts = np.bincount(pairs.place[learnt], minlength=len(pairs))
+    heads = _heads(pairs.word)
+    sizes = _sizes(heads, len(pairs))
+    cuts = np.searchsorted(_by_word(pairs.words, buckets), np.arange(buckets + 1))
+    at = np.append(heads, len(pairs))[cuts]
+    contexts = pairs.contexts[pairs.context]
+    return _table([{"bucket": i, "page": key[0].as_py(), "words": pack(pairs.words[a:b]), "sizes": pack(sizes[a:b]),
+                    "contexts": pack(contexts[c:d]), "counts": pack(counts[c:d])}
+                   for i, (a, b, c, d) in enumerate(zip(cuts, cuts[1:], at, at[1:])) if b > a], _PAIRS)
+
+
+def _merge(key: tuple, table: pa.Table, buckets: int) -> pa.Table:
+    """One bucket's pairs of all pages."""
+    bucket = key[0].as_py()
+    words, word = np.unique(_all(table["words"]).view(np.uint64), return_inverse=True)
+    contexts, context = np.unique(_all(table["contexts"]).view(np.uint64), return_inverse=True)
+    pairs = Pairs(words, np.repeat(word, _all(table["sizes"])), contexts, context)
+    counts = np.bincount(pairs.place, _all(table["counts"]), len(pairs)).astype(np.int64)
+    # Totals are numbered as the buckets of contexts will tell them.
+    keys = np.concatenate([np.arange(_COMMON, dtype=np.uint64), contexts])
+    dealt = _by_context(keys, buckets)
+    order = np.argsort(dealt, kind="stable")
+    number = np.empty(len(keys), np.int64)
+    number[order] = np.arange(len(keys))
+    ending = (contexts >> _SHIFT).astype(np.int64)[pairs.context]
+    groups = _heads(pairs.word, ending)
+    per_word = _sizes(_heads(pairs.word[groups]), len(groups))
+    row = {"bucket": bucket, "counts": pack(counts), "places": pack(number[pairs.context + _COMMON]), "endings": pack(ending[groups]),
+           "group_sizes": pack(_sizes(groups, len(pairs))), "word_sizes": pack(per_word), "deals": pack(np.bincount(dealt, minlength=buckets))}
+    seats = Seats(row)
+    customers = np.bincount(seats.place, counts, len(keys)).astype(np.int64)
+    customers[number[[_WORDS, _TOKENS]]] = (seats.word_counts() > 0).sum(), counts.sum()
+    ends = np.cumsum([len(unpack(x)) for x in table["contexts"].to_pylist()])
+    pages = [{"bucket": bucket, "page": page, "pairs": pack(np.diff(place, prepend=0))}
+             for page, place in zip(table["page"].to_pylist(), np.split(pairs.place, ends[:-1]))]
+    known = [x | {"keys": pack(part)} for x, part in zip(seats.deal(customers), seats.split(keys[order]))]
+    return _table([row, *pages, *known], _MODEL)
 
 
 def seat(counts: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -182,205 +210,152 @@ def seat(counts: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.G
 
 
 class Seats:
-    """Words of one bucket in all restaurants, seated anew by every sweep."""
-
-    def __init__(self, bucket: int, model: pa.Table, answers: pa.Table, buckets: int):
-        self.bucket = bucket
-        self.words, self.contexts = _pairs(model)
-        self.counts = _numbers(model["counts"])
-        self.keys, self.place = _keys(self.contexts)
-        self.by_ending = _heads(self.words, self.contexts >> _SHIFT)
-        self.endings = (self.contexts[self.by_ending] >> _SHIFT).astype(int)
-        self.by_word = _heads(self.words[self.by_ending])
-        self.totals = _totals(answers, self.keys, buckets) if answers else []
-
-    def customers(self) -> np.ndarray:
-        """Number of customers of every context, of words and of tokens."""
-        totals = np.bincount(self.place, self.counts, len(self.keys)).astype(np.int64)
-        totals[[_WORDS, _TOKENS]] = len(self.by_word), self.counts.sum()
-        return totals
+    """Pairs of one bucket, grouped by word and ending, in all restaurants."""
+
+    def __init__(self, row: dict):
+        self.bucket = row["bucket"]
+        self.counts, self.place, self.endings = (unpack(row[c]) for c in ("counts", "places", "endings"))
+        self.per_ending, self.per_word, self.deals = (unpack(row[c]) for c in ("group_sizes", "word_sizes", "deals"))
+        self.by_ending, self.by_word = _starts(self.per_ending), _starts(self.per_word)
+
+    def word_counts(self) -> np.ndarray:
+        return _sum(_sum(self.counts, self.by_ending), self.by_word)
+
+    def split(self, values: np.ndarray) -> list[np.ndarray]:
+        """``values`` of all totals by the buckets of contexts that have any."""
+        return [x for x in np.split(values, np.cumsum(self.deals)[:-1]) if len(x)]
+
+    def deal(self, totals: np.ndarray) -> list[dict]:
+        return [{"bucket": self.bucket, "dealt": int(dealt), "totals": pack(part)}
+                for dealt, part in zip(np.flatnonzero(self.deals), self.split(totals))]
+
+    def parents(self, middle: np.ndarray, high: np.ndarray, low: np.ndarray, totals: np.ndarray, even: float) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of words after every ending, and in the root, from a sweep's tables."""
+        above = _sum(middle, self.by_word)
+        root = (above - DISCOUNT[2] * high + (STRENGTH[2] + DISCOUNT[2] * totals[_ROOT]) * even) / (
+            STRENGTH[2] + totals[_TABLES:_TABLES + ENDINGS].sum())
+        served = _sum(low, self.by_ending)
+        ending = (served - DISCOUNT[1] * middle + (STRENGTH[1] + DISCOUNT[1] * totals[_TABLES + self.endings]) * np.repeat(root, self.per_word)
+                  ) / (STRENGTH[1] + totals[_CUSTOMERS + self.endings])
+        return ending, root
+
+    def sweep(self, k: int, before: np.ndarray, ending: np.ndarray, root: np.ndarray, even: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tables by pair, by word and ending, and by word, seated anew under the totals ``before``."""
+        rng = np.random.default_rng([17, self.bucket, k])
+        low = seat(self.counts, (STRENGTH[0] + DISCOUNT[0] * before[self.place]) * np.repeat(ending, self.per_ending), DISCOUNT[0], rng)
+        middle = seat(_sum(low, self.by_ending), (STRENGTH[1] + DISCOUNT[1] * before[_TABLES + self.endings])
+                      * np.repeat(root, self.per_word), DISCOUNT[1], rng)
+        above = _sum(middle, self.by_word)
+        high = seat(above, np.full(len(above), (STRENGTH[2] + DISCOUNT[2] * before[_ROOT]) * even), DISCOUNT[2], rng)
+        return low, middle, high
 
     def tables(self, low: np.ndarray, middle: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Tables of every context, and what the restaurants above them seated."""
-        totals = np.bincount(self.place, low, len(self.keys)).astype(np.int64)
+        totals = np.bincount(self.place, low, self.deals.sum()).astype(np.int64)
         totals[_TABLES:_TABLES + ENDINGS] = np.bincount(self.endings, middle, ENDINGS)
         totals[_CUSTOMERS:_CUSTOMERS + ENDINGS] = np.bincount(self.endings, _sum(low, self.by_ending), ENDINGS)
         totals[_ROOT] = high.sum()
         return totals
 
-    def sweeps(self, n: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Tables by pair, by word and ending, and by word after each of ``n`` sweeps."""
-        per_ending, per_word = _sizes(self.by_ending, len(self.words)), _sizes(self.by_word, len(self.by_ending))
-        first = self.totals[0]
-        even = 1 / (first[_WORDS] + 1)
-        ending, root = np.full(len(self.by_ending), even), np.full(len(self.by_word), even)
-        for k in range(n):
-            rng = np.random.default_rng([17, self.bucket, k])
-            before = self.totals[k] if k else np.concatenate([np.zeros(_COMMON, np.int64), first[_COMMON:] // 2])
-            low = seat(self.counts, (STRENGTH[0] + DISCOUNT[0] * before[self.place]) * np.repeat(ending, per_ending), DISCOUNT[0], rng)
-            served = _sum(low, self.by_ending)
-            middle = seat(served, (STRENGTH[1] + DISCOUNT[1] * before[_TABLES + self.endings]) * np.repeat(root, per_word), DISCOUNT[1], rng)
-            above = _sum(middle, self.by_word)
-            high = seat(above, np.full(len(above), (STRENGTH[2] + DISCOUNT[2] * before[_ROOT]) * even), DISCOUNT[2], rng)
-            yield low, middle, high
-            if k + 1 < n:
-                root = _root(above - DISCOUNT[2] * high, self.totals[k + 1], even)
-                ending = _ending(served - DISCOUNT[1] * middle, self.endings, np.repeat(root, per_word), self.totals[k + 1])
-
-
-def _root(left: np.ndarray, totals: np.ndarray, even: float) -> np.ndarray:
-    """Probability of words in the root, from their customers less discounts."""
-    return (left + (STRENGTH[2] + DISCOUNT[2] * totals[_ROOT]) * even) / (STRENGTH[2] + totals[_TABLES:_TABLES + ENDINGS].sum())
-
-
-def _ending(left: np.ndarray, endings: np.ndarray, root: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Probability of words after an ending."""
-    return (left + (STRENGTH[1] + DISCOUNT[1] * totals[_TABLES + endings]) * root) / (STRENGTH[1] + totals[_CUSTOMERS + endings])
-
-
-def _totals(answers: pa.Table, keys: np.ndarray, buckets: int) -> list[np.ndarray]:
-    """Totals of ``keys`` by step, from one answer of each bucket of contexts and step."""
-    order, out = np.argsort(_by_context(keys, buckets), kind="stable"), []
-    steps = answers["step"].to_numpy()
-    for step in np.unique(steps):
-        totals = np.empty(len(keys), np.int64)
-        totals[order] = _numbers(answers.filter(pa.array(steps == step)).sort_by("dealt")["totals"])
-        out.append(totals)
-    return out
-
-
-def _deal(seats: Seats, values: np.ndarray, buckets: int, name: str, pack: Callable[[np.ndarray], bytes]) -> pa.Table:
-    """``values`` of a bucket's keys, dealt to the buckets of contexts."""
-    dealt = _by_context(seats.keys, buckets)
-    order = np.argsort(dealt, kind="stable")
-    dealt, values = dealt[order], values[order]
-    bounds = [*_heads(dealt).tolist(), len(dealt)]
-    packed = pa.array([pack(values[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary())
-    return pa.table([dealt[bounds[:-1]], np.full(len(bounds) - 1, seats.bucket), packed], ["dealt", "bucket", name])
-
 
-def _know(key: tuple, model: pa.Table, buckets: int) -> pa.Table:
-    """Contexts of a bucket of words."""
-    seats = Seats(key[0].as_py(), model, None, buckets)
-    return _deal(seats, seats.keys, buckets, "keys", np.ndarray.tobytes)
-
-
-def _send(key: tuple, model: pa.Table, answers: pa.Table, buckets: int, step: int) -> pa.Table:
-    """A bucket's share of all totals: customers at first, then what the next sweep seats."""
-    seats = Seats(key[0].as_py(), model, answers, buckets)
-    if step:
-        *_, last = seats.sweeps(step)
-    return _deal(seats, seats.tables(*last) if step else seats.customers(), buckets, "totals", _by_byte)
-
-
-def _add(key: tuple, known: pa.Table, sent: pa.Table, step: int) -> pa.Table:
-    """Totals of a bucket of contexts, one row for itself and one for each sender."""
+def _history(told: pa.Table) -> tuple[dict[int, np.ndarray], dict[int, tuple]]:
+    """Totals and seats by sweep; sweep 0 has the customers' numbers and no seats."""
+    totals, seats = {}, {}
+    for row in told.sort_by([("step", "ascending"), ("dealt", "ascending")]).to_pylist():
+        if row["low"] is None:
+            totals.setdefault(row["step"], []).append(unpack(row["totals"]))
+        else:
+            seats[row["step"]] = tuple(unpack(row[c]) for c in ("low", "middle", "high"))
+    return {step: np.concatenate(parts) for step, parts in totals.items()}, seats
+
+
+def _sweep(key: tuple, model: pa.Table, told: pa.Table, step: int) -> pa.Table:
+    """Seat a bucket once more; returns its seats and its share of all totals."""
+    seats = Seats(model.to_pylist()[0])
+    totals, earlier = _history(told)
+    even = 1 / (totals[0][_WORDS] + 1)
+    if step == 1:
+        before = totals[0] // 2
+        before[:_COMMON] = 0
+        ending, root = np.full(len(seats.by_ending), even), np.full(len(seats.by_word), even)
+    else:
+        before = totals[step - 1]
+        low, middle, high = earlier[step - 1]
+        ending, root = seats.parents(middle, high, low, before, even)
+    low, middle, high = seats.sweep(step, before, ending, root, even)
+    row = {"bucket": seats.bucket, "low": pack(low), "middle": pack(middle), "high": pack(high)}
+    return _table([row, *seats.deal(seats.tables(low, middle, high))], _SEATED)
+
+
+def _add(key: tuple, known: pa.Table, sent: pa.Table) -> pa.Table:
+    """Totals of a bucket of contexts, for every bucket of words that knows some of them."""
     known, sent = known.sort_by("bucket"), sent.sort_by("bucket")
-    keys, place = np.unique(_read(known["keys"], np.uint64), return_inverse=True)
-    totals = np.zeros(len(keys), np.int64)
-    np.add.at(totals, place, _numbers(sent["totals"]))
-    bounds = np.cumsum([0, *(len(x) // 8 for x in known["keys"].to_pylist())])
-    told = [_by_byte(totals[place[a:b]]) for a, b in zip(bounds, bounds[1:])]
-    dealt, n = key[0].as_py(), known.num_rows
-    return pa.table([
-        pa.array([*known["bucket"].to_pylist(), dealt]), pa.array([False] * n + [True]), pa.array([dealt] * (n + 1)),
-        pa.array([b""] * n + [b"" if step else keys.tobytes()]), pa.array([*told, _by_byte(totals)])], _names(_TOTALS))
-
-
-def _distinct(words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct pairs, and the place of every pair among them."""
-    order = np.lexsort((contexts, words))
-    heads = _heads(words[order], contexts[order])
-    place = np.empty(len(order), np.int64)
-    place[order] = np.repeat(np.arange(len(heads)), _sizes(heads, len(order)))
-    return words[order[heads]], contexts[order[heads]], place
-
-
-def _ask(key: tuple, table: pa.Table, buckets: int) -> pa.Table:
-    words, contexts, _ = _distinct(*tokens(table["text"].combine_chunks())[:2])
-    keys = _keys(contexts)[0]
-    dealt = _by_context(keys, buckets)
-    keys = keys[np.argsort(dealt, kind="stable")]
-    of_words = np.searchsorted(_by_word(words, buckets), np.arange(buckets + 1))
-    of_keys = np.searchsorted(np.sort(dealt), np.arange(buckets + 1))
-    rows = [(i, key[0].as_py(), *_packed(words[a:b], contexts[a:b]), keys[c:d].tobytes())
-            for i, (a, b, c, d) in enumerate(zip(of_words, of_words[1:], of_keys, of_keys[1:])) if b > a or d > c]
-    return pa.table([pa.array(c) for c in zip(*rows)], _names(_ASKED))
-
-
-def _found(known: list[np.ndarray], wanted: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the distinct rows ``wanted`` are ``known``, and their places there."""
-    both = [np.concatenate(x) for x in zip(known, wanted)]
-    order = np.lexsort(both[::-1])
-    twice = np.flatnonzero(np.all([x[order[1:]] == x[order[:-1]] for x in both], axis=0))
-    return order[twice + 1] - len(known[0]), order[twice]
-
-
-def _answer(key: tuple, model: pa.Table, asked: pa.Table, buckets: int) -> pa.Table:
-    """Customers less discounts of every asked pair, and totals of the asked contexts, in the order asked."""
-    own = asked["own"]
-    asked, answers, own = (asked.filter(mask) for mask in (pc.is_null(own), pc.equal(own, False), pc.equal(own, True)))
-    seats = Seats(key[0].as_py(), model, answers, buckets) if model.num_rows and asked.num_rows else None
-    seated = list(seats.sweeps(SWEEPS))[BURN_IN:] if seats else []
-    own = own.sort_by("step")
-    names = np.frombuffer(own["keys"][0].as_py(), np.uint64) if own.num_rows else np.empty(0, np.uint64)
-    sums = _numbers(own["totals"]).reshape(-1, len(names)) if own.num_rows else np.empty((SWEEPS + 1, 0), np.int64)
-    if seats:
-        ending_words, ending = seats.words[seats.by_ending], seats.contexts[seats.by_ending] >> _SHIFT
-        known = ending_words[seats.by_word]
-        pair_left = sum(seats.counts - DISCOUNT[0] * low for low, _, _ in seated)
-        ending_left = np.array([_sum(low, seats.by_ending) - DISCOUNT[1] * middle for low, middle, _ in seated])
-        word_left = np.array([_sum(middle, seats.by_word) - DISCOUNT[2] * high for _, middle, high in seated])
-        word_counts = _sum(_sum(seats.counts, seats.by_ending), seats.by_word)
-    rows = []
-    for i in range(asked.num_rows):
-        row = asked.slice(i, 1)
-        words, contexts = _pairs(row)
-        by_ending = _heads(words, contexts >> _SHIFT)
-        single = words[_heads(words)]
-        pairs, counts = np.zeros(len(words), np.float32), np.zeros(len(single), np.int64)
-        endings, roots = (np.zeros((SWEEPS - BURN_IN, len(x)), np.float32) for x in (by_ending, single))
-        if seats:
-            at, there = _found([seats.words, seats.contexts], [words, contexts])
-            pairs[at] = pair_left[there]
-            at, there = _found([ending_words, ending], [words[by_ending], contexts[by_ending] >> _SHIFT])
-            endings[:, at] = ending_left[:, there]
-            at, there = _found([known], [single])
-            roots[:, at], counts[at] = word_left[:, there], word_counts[there]
-        keys = _read(row["wanted"], np.uint64)
-        totals = np.zeros((SWEEPS + 1, len(keys)), np.int64)
-        at, there = _found([names], [keys])
-        totals[:, at] = sums[:, there]
-        rows.append((row["page"][0].as_py(), key[0].as_py(), *(x.tobytes() for x in (pairs, endings, roots)), _by_byte(counts), _by_byte(totals)))
-    kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 5]
-    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 7, kinds)], _names(_ANSWER))
-
-
-def _score(docs: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
-    words, contexts, bounds = tokens(docs["text"].combine_chunks())
-    words, contexts, place = _distinct(words, contexts)
+    parts = [unpack(x) for x in known["keys"].to_pylist()]
+    keys, place = np.unique(np.concatenate(parts), return_inverse=True)
+    totals = np.bincount(place, _all(sent["totals"]), len(keys)).astype(np.int64)
+    return _table([{"bucket": bucket, "dealt": key[0].as_py(), "totals": pack(totals[at])}
+                   for bucket, at in zip(known["bucket"].to_pylist(), np.split(place, np.cumsum([len(x) for x in parts])[:-1]))], _TOTALS)
+
+
+def _answer(key: tuple, model: pa.Table, told: pa.Table) -> pa.Table:
+    """Log10 probability of every page's pairs, and the count of its words."""
+    rows = model.to_pylist()
+    seats = Seats(next(row for row in rows if row["page"] is None))
+    totals, seated = _history(told)
+    n_words, n_tokens = totals[0][[_WORDS, _TOKENS]].tolist()
+    chance = np.zeros(len(seats.counts))
+    for step in range(BURN_IN + 1, SWEEPS + 1):
+        (low, middle, high), now = seated[step], totals[step]
+        ending, _ = seats.parents(middle, high, low, now, 1 / (n_words + 1))
+        chance += seats.counts - DISCOUNT[0] * low + (STRENGTH[0] + DISCOUNT[0] * now[seats.place]) * np.repeat(ending, seats.per_ending)
+    scores = np.log10(chance / (SWEEPS - BURN_IN) / (STRENGTH[0] + totals[0][seats.place])).astype(np.float32).view(np.uint32)
+    word = np.repeat(np.repeat(np.arange(len(seats.by_word)), seats.per_word), seats.per_ending)
+    counts, out = seats.word_counts(), []
+    for row in rows:
+        if row["page"] is not None:
+            at = np.cumsum(unpack(row["pairs"]))
+            own = word[at]
+            out.append({"page": row["page"], "bucket": seats.bucket, "scores": pack(scores[at]), "counts": pack(counts[own[_heads(own)]]),
+                        "n_words": n_words, "n_tokens": n_tokens})
+    return _table(out, _ANSWER)
+
+
+def _score(key: tuple, docs: pa.Table, answers: pa.Table) -> pa.Table:
+    pairs, bounds = tokens(docs["text"].combine_chunks())
     answers = answers.sort_by("bucket")
-    side_by_side = lambda column, read, n: np.concatenate([read(x).reshape(n, -1) for x in answers[column].to_pylist()], axis=1)
-    keys, context = _keys(contexts)
-    totals = np.empty((SWEEPS + 1, len(keys)), np.int64)
-    totals[:, np.argsort(_by_context(keys, buckets), kind="stable")] = side_by_side("totals", _from_bytes, SWEEPS + 1)
-    by_ending = _heads(words, contexts >> _SHIFT)
-    ending = (contexts[by_ending] >> _SHIFT).astype(int)
-    by_word = _heads(words[by_ending])
-    per_ending, per_word = _sizes(by_ending, len(words)), _sizes(by_word, len(by_ending))
-    even = 1 / (totals[0, _WORDS] + 1)
-    chance = _read(answers["pairs"], np.float32).astype(float)
-    endings, roots = (side_by_side(c, partial(np.frombuffer, dtype=np.float32), SWEEPS - BURN_IN) for c in ("endings", "words"))
-    for now, of_ending, of_root in zip(totals[1 + BURN_IN:], endings, roots):
-        parent = _ending(of_ending, ending, np.repeat(_root(of_root, now, even), per_word), now)
-        chance += (STRENGTH[0] + DISCOUNT[0] * now[context]) * np.repeat(parent, per_ending)
-    score = np.log10(chance / (SWEEPS - BURN_IN) / (STRENGTH[0] + totals[0, context]))
-    count = np.repeat(np.repeat(_numbers(answers["counts"]), per_word), per_ending)[place]
-    trained = int(totals[0, _TOKENS])
-    base = np.log10((count + 0.1) / (trained + 0.1 * (totals[0, _WORDS] + 1)))
+    score = _all(answers["scores"]).astype(np.uint32).view(np.float32).astype(float)[pairs.place]
+    count = _all(answers["counts"])[pairs.word][pairs.place]
+    n_words, trained = answers["n_words"][0].as_py(), answers["n_tokens"][0].as_py()
+    base = np.log10((count + 0.1) / (trained + 0.1 * (n_words + 1)))
     total = lambda x: pa.array(np.add.reduceat(x, bounds[:-1]))
     return pa.table([docs["doc_id"], docs["held_out"], pa.array(np.diff(bounds)), total((count > 0).astype(np.int64)),
-                     pa.array(np.full(docs.num_rows, trained)), total(base), total(score[place])], _names(_SCORES))
+                     pa.array(np.full(docs.num_rows, trained)), total(base), total(score)], [x.split()[0] for x in _SCORES.split(", ")])
+
+
+def _probabilities(docs: DataFrame, buckets: int) -> DataFrame:
+    """Every page's answers, after all sweeps."""
+    with step_tables(docs.sparkSession) as keep:
+        pairs = docs.select("page", "text", "held_out").groupBy("page").applyInArrow(
+            lambda key, table: _count(key, table, buckets), _PAIRS)
+        model = keep(pairs.groupBy("bucket").applyInArrow(lambda key, table: _merge(key, table, buckets), _MODEL))
+        merged = model.where("counts is not null").select("bucket", "counts", "places", "group_sizes", "endings", "word_sizes", "deals")
+        known = model.where("keys is not null")
+        keys, sent = known.select("dealt", "bucket", "keys"), known.select("dealt", "bucket", "totals")
+        totals, seats = [], []
+        for step in range(SWEEPS + 1):
+            if step:
+                told = totals[-1] if step == 1 else totals[0].where("dealt = 0").unionByName(totals[-1])
+                told = told.unionByName(seats[-1], allowMissingColumns=True) if seats else told.withColumn("low", F.lit(None).cast("binary"))
+                seated = keep(merged.groupBy("bucket").cogroup(told.groupBy("bucket")).applyInArrow(
+                    partial(_sweep, step=step), _SEATED))
+                seats.append(seated.where("low is not null").select("bucket", "low", "middle", "high", F.lit(step).alias("step")))
+                sent = seated.where("low is null").select("dealt", "bucket", "totals")
+            totals.append(keep(keys.groupBy("dealt").cogroup(sent.groupBy("dealt")).applyInArrow(_add, _TOTALS)).withColumn("step", F.lit(step)))
+        told = seats[BURN_IN]
+        for table in [*seats[BURN_IN + 1:], totals[0], *totals[BURN_IN + 1:]]:
+            told = told.unionByName(table, allowMissingColumns=True)
+        asked = merged.unionByName(model.where("page is not null").select("bucket", "page", "pairs"), allowMissingColumns=True)
+        return saved(asked.groupBy("bucket").cogroup(told.groupBy("bucket")).applyInArrow(_answer, _ANSWER), "word-scores")
 
 
 def scored(docs: DataFrame) -> DataFrame:
@@ -398,20 +373,4 @@ def scored(docs: DataFrame) -> DataFrame:
     buckets, pages = 1 + size // BUCKET_BYTES, 1 + size // PAGE_BYTES
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", (F.crc32(number) % 10 == 0).alias("held_out"),
                        F.pmod(F.xxhash64("doc_id", "text"), F.lit(pages)).alias("page"))
-    model = (docs.where("not held_out").select("text").mapInArrow(partial(_count, buckets=buckets), _COUNTS)
-             .groupBy("bucket").applyInArrow(_merge, _COUNTS).repartition(buckets, "bucket").persist())
-    known = model.groupBy("bucket").applyInArrow(lambda key, table: _know(key, table, buckets), _KNOWN).repartition(buckets, "dealt").persist()
-    totals = docs.sparkSession.createDataFrame([], _TOTALS + ", step int")
-    for step in range(SWEEPS + 1):
-        sent = model.groupBy("bucket").cogroup(totals.where("not own").groupBy("bucket")).applyInArrow(
-            partial(_send, buckets=buckets, step=step), _SENT)
-        added = known.groupBy("dealt").cogroup(sent.groupBy("dealt")).applyInArrow(
-            partial(_add, step=step), _TOTALS)
-        totals = totals.union(saved(added.withColumn("step", F.lit(step)), "context-totals"))
-    asked = docs.select("page", "text").groupBy("page").applyInArrow(lambda key, table: _ask(key, table, buckets), _ASKED)
-    asked = asked.unionByName(totals, allowMissingColumns=True)
-    answers = saved(model.groupBy("bucket").cogroup(asked.groupBy("bucket")).applyInArrow(
-        partial(_answer, buckets=buckets), _ANSWER), "word-scores")
-    known.unpersist()
-    model.unpersist()
-    return docs.groupBy("page").cogroup(answers.groupBy("page")).applyInArrow(partial(_score, buckets=buckets), _SCORES)
+    return docs.groupBy("page").cogroup(_probabilities(docs, buckets).groupBy("page")).applyInArrow(_score, _SCORES)
