@@ -1,6 +1,8 @@
 import random
 
-from vitalscope.llm.mixing import mixed, mixed_sizes
+from pyspark.sql import functions as F
+
+from vitalscope.llm.mixing import BUCKETS, mixed, mixed_sizes, sized
 
 SCHEMA = "doc_id bigint, text string, source string, size string, target string"
 
@@ -46,3 +48,28 @@ def test_no_documents_give_no_mix(spark):
     assert mixed_sizes(spark.createDataFrame([], SCHEMA)).count() == 0
     assert mixed_sizes(spark.createDataFrame([(1, None, None, None, None)], SCHEMA).union(
         spark.createDataFrame([(1, None, None, None, None)], SCHEMA))).count() == 2
+
+
+def test_taken_documents_come_first_in_a_plain_sort(spark):
+    """Source b holds symbols only, so that its keys spread ten times as wide."""
+    rng = random.Random(4)
+    rows = [(i, ("## " if i % 3 == 1 else "w ") * rng.randrange(1, 30), "abc"[i % 3], None, None) for i in range(6000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    keys = sized(docs.select("doc_id", "text", "source")).collect()
+    taken = {r.doc_id: r for r in mixed_sizes(docs).collect()}
+    for source in "abc":
+        own = sorted((r for r in keys if r.source == source), key=lambda r: r._key)
+        source_size, target = taken[own[0].doc_id].source_size, taken[own[0].doc_id].target
+        epochs = int(target // source_size)
+        rest, running = target - epochs * source_size, 0
+        for r in own:
+            running += r["size"]
+            assert taken[r.doc_id].taken == r["size"] * (epochs + (running - r["size"] / 2 <= rest))
+
+
+def test_no_bucket_of_keys_is_crowded(spark):
+    """Texts made up for the test with every share of symbols."""
+    for symbols in (0, 3, 5, 7, 8, 9, 10):
+        docs = spark.range(200_000).selectExpr("id as doc_id", f"repeat('w ', {10 - symbols}) || repeat('# ', {symbols}) as text", "'s' as source")
+        parts = sized(docs).groupBy(F.expr(f"_bucket * 64 div {BUCKETS}")).count()
+        assert parts.agg(F.max("count")).first()[0] < 2.5 / 64 * 200_000

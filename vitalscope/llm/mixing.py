@@ -20,22 +20,28 @@ from vitalscope.sources.storage import saved
 #: A source is repeated this often at most.
 MOST_EPOCHS = 3
 SEED = 20
-_BUCKETS = 4096
+#: Quality weight of a text of symbols; plain text has 1.
+LEAST_WEIGHT = 0.1
+#: Buckets of keys per source.
+BUCKETS = 65536
 
 
 def sized(docs: DataFrame) -> DataFrame:
     """Add ``size`` (words), the sampling key ``_key`` and its bucket to ``docs``.
 
-    The quality weight is 1 for plain text and falls towards 0.1 as symbols
-    take the place of words.
+    The quality weight is 1 for plain text and falls towards LEAST_WEIGHT as
+    symbols take the place of words.  Buckets are even for a source whose documents
+    have the largest and the smallest weight in equal numbers.  Whatever the weights
+    are, a bucket is expected to hold at most 2.5 / BUCKETS of a source's documents.
     """
     text = F.coalesce("text", F.lit(""))
     size = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint")
     symbols = F.regexp_count(text, F.lit("[#*$%&|<>{}]"))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), text, F.lit(SEED)), 11) + F.lit(0.5)) * F.lit(2.0 ** -53)
-    weight = F.greatest(F.lit(0.1), 1 - symbols / F.greatest(F.col("size"), F.lit(1)))
+    weight = F.greatest(F.lit(LEAST_WEIGHT), 1 - symbols / F.greatest(F.col("size"), F.lit(1)))
+    beyond = (F.exp(-F.col("_key")) + F.exp(-LEAST_WEIGHT * F.col("_key"))) / 2
     return docs.withColumn("size", size).withColumn("_key", -F.log(uniform) / weight).withColumn(
-        "_bucket", F.floor(_BUCKETS * (1 - F.exp(-F.col("_key")))))
+        "_bucket", F.floor(BUCKETS * (1 - beyond)))
 
 
 def targets(sizes: DataFrame) -> DataFrame:
