@@ -1,12 +1,54 @@
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from math import log10
 
 import numpy as np
 
 from vitalscope.llm import language_model
 
+
+
+class Restaurant:
+    """Customers seated one after another, as the model is defined."""
+
+    def __init__(self, level, parent, rng):
+        self.discount, self.strength = language_model.DISCOUNT[level], language_model.STRENGTH[level]
+        self.parent, self.rng, self.tables, self.customers, self.n = parent, rng, defaultdict(list), 0, 0
+
+    def above(self, word):
+        return self.parent.chance(word) if isinstance(self.parent, Restaurant) else self.parent
+
+    def chance(self, word):
+        own = self.tables.get(word, [])
+        new = (self.strength + self.discount * self.n) * self.above(word)
+        return (sum(own) - self.discount * len(own) + new) / (self.strength + self.customers)
+
+    def add(self, word):
+        own = self.tables[word]
+        new = (self.strength + self.discount * self.n) * self.above(word)
+        at = self.rng.choices(range(len(own) + 1), [*(x - self.discount for x in own), new])[0]
+        self.customers += 1
+        if at < len(own):
+            own[at] += 1
+            return
+        own.append(1)
+        self.n += 1
+        if isinstance(self.parent, Restaurant):
+            self.parent.add(word)
+
+    def remove(self, word):
+        own = self.tables[word]
+        at = self.rng.choices(range(len(own)), own)[0]
+        self.customers -= 1
+        own[at] -= 1
+        if not own[at]:
+            own.pop(at)
+            self.n -= 1
+            if isinstance(self.parent, Restaurant):
+                self.parent.remove(word)
+
+
 SCHEMA = "doc_id bigint, text string, score string, page string"
 
 
@@ -46,6 +88,41 @@ def test_the_preceding_word_counts_not_only_its_ending(spark):
     assert len(unseen) > 20 and sum(r.score for r in unseen) > 0.5 * sum(r.base_score for r in unseen)
 
 
+def test_scores_come_near_those_of_a_sequential_sampler(spark, monkeypatch):
+    """Texts made up for the test: each word prefers a few successors."""
+    monkeypatch.setattr(language_model, "BUCKET_BYTES", 8_000)
+    monkeypatch.setattr(language_model, "PAGE_BYTES", 5_000)
+    rng, texts = random.Random(8), {}
+    words = [f"w{i}{end}" for i in range(30) for end in ("ka", "to", "mi")]
+    for i in range(300):
+        at, text = rng.randrange(90), []
+        for _ in range(rng.randrange(5, 25)):
+            text.append(words[at])
+            at = (7 * at + int(rng.paretovariate(1.2))) % 90
+        texts[i] = text
+    held = {i for i in texts if zlib.crc32(str(i).encode()) % 10 == 0}
+    pairs = {i: list(zip([None, *text], [*text, None])) for i, text in texts.items()}
+    learnt = [pair for i in texts if i not in held for pair in pairs[i]]
+    root = Restaurant(2, 1 / (len({w for _, w in learnt}) + 1), rng)
+    endings = {end: Restaurant(1, root, rng) for end in (None, "ka", "to", "mi")}
+    contexts = {w: Restaurant(0, endings[w and w[-2:]], rng) for w in [None, *words]}
+    for context, word in learnt:
+        contexts[context].add(word)
+    chances = Counter()
+    for sweep in range(12):
+        for context, word in learnt:
+            contexts[context].remove(word)
+            contexts[context].add(word)
+        if sweep >= 4:
+            for context, word in {pair for i in held for pair in pairs[i]}:
+                chances[context, word] += contexts[context].chance(word) / 8
+    rows = [(i, " ".join(text), None, None) for i, text in texts.items()]
+    got = {r.doc_id: r.score for r in language_model.scored(spark.createDataFrame(rows, SCHEMA)).collect()}
+    plain = {i: sum(log10(chances[pair]) for pair in pairs[i]) for i in held}
+    assert abs(sum(got[i] for i in held) / sum(plain.values()) - 1) < 0.02
+    assert all(abs(got[i] / plain[i] - 1) < 0.1 for i in held)
+
+
 def test_no_documents(spark):
     assert language_model.scored(spark.createDataFrame([], SCHEMA)).count() == 0
 
