@@ -1,5 +1,10 @@
 import random
 
+import numpy as np
+import pytest
+
+from vitalscope.llm import near_duplicates as module
+from vitalscope.llm.components import components
 from vitalscope.llm.near_duplicates import keep_one_of_each_group, least_matches, near_duplicates
 
 SCHEMA = "doc_id bigint, text string, lang string, node string, band string"
@@ -69,3 +74,32 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
 def test_fewest_matches_keep_pairs_at_the_threshold():
     assert [least_matches(n) for n in (32, 128)] == sorted(least_matches(n) for n in (32, 128))
     assert least_matches(128) < 0.75 * 128
+
+
+@pytest.mark.parametrize(("block", "joined"), [(8, 0), (8, 50), (100, 0)])
+def test_blocks_of_a_band_find_all_groups(spark, monkeypatch, block, joined):
+    """One band of 70 sets, of which the first ``joined`` are one component already."""
+    monkeypatch.setattr(module, "BLOCK", block)
+    rng, sets = random.Random(5), []
+    for k in range(70):
+        base = sets[rng.randrange(len(sets))] if k > 3 and k % 4 else [rng.getrandbits(64) for _ in range(60)]
+        sets.append([rng.getrandbits(64) if rng.random() < 0.08 else x for x in base])
+    sets = [np.unique(np.array(s, np.uint64)) for s in sets]
+    signatures = module._signatures(np.concatenate(sets), np.cumsum([0] + [len(s) for s in sets]))
+    signed = spark.createDataFrame([(i, bytearray(x.tobytes())) for i, x in enumerate(signatures)], "node bigint, signature binary")
+    shingles = spark.createDataFrame([(i, bytearray(x.tobytes())) for i, x in enumerate(sets)], "node bigint, shingles binary")
+    group = {i: 0 if i < joined else i for i in range(70)}
+    apart = spark.createDataFrame([(1, i, c) for i, c in group.items()], "band bigint, node bigint, component bigint")
+    links = module._linked_in_bands(apart, signed, shingles)
+    if block > 70:  # one task, whose links form trees
+        assert links.count() < 70
+    got = {r.node: r.component for r in components(apart.selectExpr("node as a", "component as b").union(links)).collect()}
+    for _ in range(70):
+        for a in range(70):
+            for b in range(a):
+                common = len(np.intersect1d(sets[a], sets[b])) if group[a] != group[b] else 0
+                if 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common):
+                    low, high = sorted((group[a], group[b]))
+                    group = {i: low if c == high else c for i, c in group.items()}
+    assert {i: got.get(i, i) for i in group} == group
+    assert 1 < len(set(group.values())) < 70

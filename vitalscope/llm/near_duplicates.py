@@ -10,14 +10,15 @@ confirmed on the full sets.
 
 Within a band all members are first compared with one of them.  Then they meet
 in small random slots.  Both cost as much as there are members and join nearly
-all copies.  Members that still lie in different components are then compared
-block by block inside tasks, so no link between components is lost and only
-links become rows.
+all copies.  Where a band still holds several components, the members outside
+the largest are compared with all others, block by block inside tasks, so no
+link between components is lost and only links that join them become rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from math import comb
 
 import numpy as np
@@ -108,6 +109,7 @@ def _describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array(key1), pa.array(key2), blobs(sets, bounds)], ["key1", "key2", "shingles"])
 
 
+@cache
 def least_matches(compared: int, percent: int = PERCENT, miss: float = MISS) -> int:
     """Fewest equal hashes out of ``compared`` with which a pair is kept.
 
@@ -213,36 +215,53 @@ def _crossing(dealt: DataFrame) -> DataFrame:
 
 
 def _linked_in_bands(apart: DataFrame, signed: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between components within each band, of which only those found become rows.
+    """Links between components within each band, as few as join them.
 
-    A band's members are dealt into blocks of bounded size and every two blocks
-    are compared in a task of their own.
+    Members outside a band's largest component are held against all members, in
+    blocks of bounded size.  So a band of copies with a few strangers costs as
+    much as it has members, times the strangers' blocks.
     """
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    sent = (apart.withColumn("blocks", blocks).withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-            .join(signed.select("node", "signature"), "node").join(sets, "node")
-            .select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "component", "signature", "shingles"))
+    sizes = apart.groupBy("band", "component").agg(F.count(F.lit(1)).alias("size"))
+    plan = sizes.groupBy("band").agg(F.sum("size").alias("all"), F.max(F.struct("size", "component")).alias("largest")).select(
+        "band", F.col("largest.component").alias("main"), F.ceil(F.col("all") / BLOCK).cast("int").alias("columns"),
+        F.ceil((F.col("all") - F.col("largest.size")) / BLOCK).cast("int").alias("rows"))
+    members = apart.select("band", "node", "component").join(plan, "band").select(
+        "*", (F.col("component") != F.col("main")).alias("outside"), F.pmod(F.xxhash64("node"), F.col("columns")).cast("int").alias("column"),
+        F.pmod(F.xxhash64("node", F.lit(1)), F.col("rows")).cast("int").alias("row"))
+    who = ["band", "node", "component", "outside"]
+    answering = members.select(*who, "row", F.explode(F.expr("sequence(0, rows - 1)")).alias("i"), F.col("column").alias("j")).where(
+        "not outside or i <> row").select(*who, "i", "j", F.lit(False).alias("asks"), F.lit(True).alias("answers"))
+    asking = members.where("outside").select(*who, "column", F.col("row").alias("i"), F.explode(F.expr("sequence(0, columns - 1)")).alias("j")).select(
+        *who, "i", "j", F.lit(True).alias("asks"), (F.col("j") == F.col("column")).alias("answers"))
+    sent = answering.union(asking).join(signed.select("node", "signature"), "node").join(sets, "node").select(
+        *who, "i", "j", "asks", "answers", "signature", "shingles")
     return sent.groupBy("band", "i", "j").applyInArrow(_compare_blocks, "a bigint, b bigint")
 
 
 def _compare_blocks(table: pa.Table) -> pa.Table:
-    node, component, own = (table[c].to_numpy() for c in ("node", "component", "own"))
+    """Links between rows that ask and rows that answer; components once joined aren't compared again."""
+    node, component, outside, asks, answers = (table[c].to_numpy() for c in ("node", "component", "outside", "asks", "answers"))
+    component = component.copy()
     signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, HASHES)
-    shingles = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
+    shingles = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
     sizes = np.array([len(x) for x in shingles])
-    least, two, found = least_matches(HASHES), len(np.unique(own)) > 1, [np.empty((0, 2), np.int64)]
-    for x in range(len(node) - 1):
-        others = np.flatnonzero((component[x + 1:] != component[x]) & ((own[x + 1:] != own[x]) | (not two))) + x + 1
-        others = others[(signatures[others] == signatures[x]).sum(1) >= least]
-        if len(others):
-            joined = np.concatenate([shingles[y] for y in others])
-            place = np.minimum(np.searchsorted(shingles[x], joined), sizes[x] - 1)
-            common = np.add.reduceat((shingles[x][place] == joined).astype(np.int64), np.cumsum(sizes[others]) - sizes[others])
-            linked = others[100 * common >= PERCENT * (sizes[x] + sizes[others] - common)]
-            found.append(np.column_stack([np.full(len(linked), node[x]), node[linked]]))
-    pairs = np.concatenate(found)
-    return pa.table([pairs[:, 0], pairs[:, 1]], ["a", "b"])
+    pairs = []
+    for x in np.flatnonzero(asks):
+        # Two rows from outside the largest component meet twice; the lower one asks.
+        others = np.flatnonzero(answers & (component != component[x]) & (~outside | (node > node[x])))
+        matches = np.zeros(len(node), np.int64)
+        for end in range(BATCH, HASHES + 1, BATCH):
+            matches[others] += (signatures[others, end - BATCH:end] == signatures[x, end - BATCH:end]).sum(1)
+            others = others[matches[others] >= least_matches(end)]
+        for y in others:
+            if component[y] == component[x]:
+                continue
+            place = np.minimum(np.searchsorted(shingles[x], shingles[y]), sizes[x] - 1)
+            common = int(np.count_nonzero(shingles[x][place] == shingles[y]))
+            if 100 * common >= PERCENT * (sizes[x] + sizes[y] - common):
+                pairs.append((node[x], node[y]))
+                component[component == component[y]] = component[x]
+    return pa.table([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
 def _apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
