@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from vitalscope.llm.divergence import divergences
+from vitalscope.llm.divergence import _pairs, divergences
 
 SCHEMA = "text string, lang string, source string, term string, p string, block string"
 
@@ -54,6 +54,16 @@ def test_audit_equals_whole_vocabularies(spark, blocks):
     assert len(got) == len(set(got)) and set(got) == audit(rows, 10, 4)
 
 
+def test_pairs_add_up_in_whatever_order_sources_come(spark):
+    """Every other term comes from the second source first."""
+    held = [(source, f"t{i}", 10 + i if source == "a" else 40) for i in range(12) for source in ("ab" if i % 2 else "ba")]
+    shares = spark.createDataFrame([*held, ("a", "", 1), ("b", "", 1)], "source string, term string, p bigint").coalesce(1).selectExpr(
+        "'en' as lang", "*", "0L as block", "1L as blocks", "6L as term_blocks")
+    groups = spark.createDataFrame([("en", 12)], "lang string, v bigint")
+    value = sum((30 - i)**2 // (50 + i) for i in range(12))
+    assert sorted(tuple(r) for r in _pairs(shares, groups).collect()) == [("en", "a", "pair", "b", value, 1), ("en", "b", "pair", "a", value, 1)]
+
+
 def hash_of(name):
     return sum((name or "").encode())
 

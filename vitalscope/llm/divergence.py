@@ -86,7 +86,6 @@ def _cell(table: pa.Table) -> pa.Table:
     """
     lang, term = table.column("lang")[0].as_py(), table.column("term").combine_chunks().dictionary_encode()
     p = table.column("p").to_numpy()
-    # Sources in order, whatever the order of the rows.
     names = table.column("source").combine_chunks().dictionary_encode()
     source = names.indices.to_numpy()
     side = table.column("block").to_numpy()
@@ -152,7 +151,9 @@ def _pairs(shares: DataFrame, groups: DataFrame) -> DataFrame:
         "lang", "source", "block", "term", "p", "k", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
     parts = cells.groupBy("lang", "i", "j", "k").applyInArrow(
         _cell, "lang string, a string, b string, value bigint, empty bigint, terms bigint")
-    whole = parts.groupBy("lang", "a", "b").agg(F.sum("value").alias("value"), F.first("empty").alias("empty"), F.sum("terms").alias("terms"))
+    # Blocks of terms may hold a pair either way round.
+    whole = parts.groupBy("lang", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
+        F.sum("value").alias("value"), F.first("empty").alias("empty"), F.sum("terms").alias("terms"))
     # Terms that no group of the two blocks holds were in no slice.
     v = groups.select("lang", "v").distinct()
     whole = whole.join(v, "lang").withColumn("value", F.col("value") + (F.col("v") - F.col("terms")) * F.col("empty"))
