@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.conftest import tables
 from vitalscope.functions import mlp, network
 from vitalscope.operators import prepare as prep
+from vitalscope.operators import train as trainer
 from vitalscope.operators.train import TrainConfig, train_network
 from vitalscope.plans import holdout, training
 from vitalscope.sources.tables import VITALS
@@ -84,3 +85,20 @@ def test_many_small_shards_learn(spark, scratch):
     train, val, test, zf = clean_inputs(spark)
     many = train_network(spark, train, val, zf, TrainConfig(epochs=25, n_shards=40, lr=1e-2), scratch)
     assert accuracy(many.params, test, zf) >= 0.75
+
+
+def test_every_epoch_is_trained_once(spark, scratch, monkeypatch):
+    """Even where its rate depends on the loss before it: here each loss halves the rate."""
+    rows = spark.range(300).selectExpr("id as record_id", "float(id % 7) as z", "int(id % 3) as label", "1.0d as weight")
+    trained, run = [], trainer._run_epoch_job
+    monkeypatch.setattr(trainer, "_run_epoch_job", lambda rows, state, n: (trained.append(state["epoch"]) if state["train"] else None, run(rows, state, n))[1])
+    result = train_network(spark, rows, rows, ["z"], TrainConfig(epochs=4, lr_patience=1, min_delta=10.0), scratch)
+    assert trained == [1, 2, 3, 4]
+    # The first loss is lower than none, which is no cut.
+    assert [h["learning_rate"] for h in result.history] == [1e-3, 1e-3, 5e-4, 2.5e-4]
+
+
+def test_networks_that_share_the_cluster_get_fewer_tasks(spark):
+    rows = spark.range(9).selectExpr("id as record_id", "float(id) as z", "int(id % 3) as label", "1.0d as weight")
+    parts = [trainer.shard_rows(rows, rows.select("z", "label"), ["z"], 48, "float32", at_once=n)[1] for n in (1, 4)]
+    assert parts == [12, 3]
