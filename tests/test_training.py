@@ -102,3 +102,31 @@ def test_networks_that_share_the_cluster_get_fewer_tasks(spark):
     rows = spark.range(9).selectExpr("id as record_id", "float(id) as z", "int(id % 3) as label", "1.0d as weight")
     parts = [trainer.shard_rows(rows, rows.select("z", "label"), ["z"], 48, "float32", at_once=n)[1] for n in (1, 4)]
     assert parts == [12, 3]
+
+
+def test_more_rows_make_longer_shards():
+    """The same rows in longer shards learn more per epoch; small inputs and set numbers stay as they are."""
+    config = TrainConfig()
+    assert [trainer.shards_for(n, config) for n in (0, 20_000, 720_000)] == [1, 1, 48]
+    assert trainer.shards_for(12_000_000, config) == 195
+    assert 10**9 / trainer.shards_for(10**9, config) <= trainer.LONGEST * config.rows_per_shard * 1.01
+    assert trainer.shards_for(12_000_000, TrainConfig(n_shards=3)) == 3
+
+
+def test_a_shard_of_many_batches_is_packed_as_one(spark):
+    rows = spark.range(25_000).selectExpr("id as record_id", "double(id) as z", "int(id % 3) as label", "1.0d as weight")
+    packed = trainer.shard_rows(rows, rows.limit(100).select("z", "label"), ["z"], 2, "float32")[0].collect()
+    assert sorted(r.shard for r in packed) == [0, 1]
+    ids = [np.frombuffer(r.x, np.float32) for r in packed]
+    assert all((np.diff(x) > 0).all() for x in ids) and sorted(np.concatenate(ids)) == list(range(25_000))
+    assert sum(len(r.val_y) for r in packed) == 100 * 4
+
+
+def test_a_new_run_curates_once(spark, scratch, monkeypatch):
+    for name in ("vitals", "risk_levels"):
+        spark.read.parquet(f"{tables('sf0.001')}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    curated, run = [], training.training_rows
+    monkeypatch.setattr(training, "training_rows", lambda *args: (curated.append(1), run(*args))[1])
+    folder = training.current_model(spark, scratch, TrainConfig(epochs=1))
+    assert curated == [1]
+    assert {r[0] for r in training.split_of(spark, folder).select("split").distinct().collect()} == {"train", "validation", "test"}
