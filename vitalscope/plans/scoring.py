@@ -252,10 +252,11 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, model_version: str = D
 # --- held-out diagnostics ---------------------------------------------------------------
 
 def scored_test_rows(spark: SparkSession, tables_dir: str, model_version: str = DEFAULT_VERSION,
-                     params: dict | None = None, scaler: dict | None = None) -> DataFrame:
+                     params: dict | None = None, scaler: dict | None = None, split: DataFrame | None = None) -> DataFrame:
+    """Test rows of ``split`` (by default that of the current training rows), scored by a stored or given model."""
     params = params or store.load_network(spark, tables_dir, model_version)
     scaler = scaler or store.load_scaler(spark, tables_dir, model_version)
-    test = split_training_rows(spark, tables_dir, VITALS).filter(F.col("split") == "test")
+    test = (split or split_training_rows(spark, tables_dir, VITALS)).filter(F.col("split") == "test")
     s = _proba(test.select("record_id", *VITALS, LABEL), params, scaler)
     p = F.col("probability")
     return s.select("record_id", F.lit(model_version).alias("model_version"), *VITALS,
