@@ -104,6 +104,23 @@ def test_networks_that_share_the_cluster_get_fewer_tasks(spark):
     assert parts == [12, 3]
 
 
+def test_tasks_come_in_full_rounds(spark):
+    """A few tasks more than a round would keep most cores waiting in every epoch."""
+    rows = spark.range(9).selectExpr("id as record_id", "float(id) as z", "int(id % 3) as label", "1.0d as weight")
+    parts = [trainer.shard_rows(rows, rows.select("z", "label"), ["z"], n, "float32")[1] for n in (195, 404, 700)]
+    assert parts == [12, 24, 35]
+
+
+def test_validation_alone_reads_no_training_rows(spark):
+    rows = spark.range(90).selectExpr("id as record_id", "float(id) as z", "int(id % 3) as label", "1.0d as weight")
+    packed, n_parts = trainer.shard_rows(rows, rows.select("z", "label"), ["z"], 2, "float64")
+    init = mlp.init_params(1, (4, 2), 3, 1)
+    zeros = {k: np.zeros_like(init[k]) for k in mlp.TRAINABLE}
+    state = {"vector": mlp.flatten(init, zeros, zeros).tolist(), "shapes": mlp.layout(init), "dtype": "float64", "train": False, "validate": True}
+    (n, loss, _), trained = trainer._run_epoch_job(packed.drop("x", "y", "w"), state, n_parts)
+    assert n == 90 and loss > 0 and trained is None
+
+
 def test_more_rows_make_longer_shards():
     """The same rows in longer shards learn more per epoch; small inputs and set numbers stay as they are."""
     config = TrainConfig()
