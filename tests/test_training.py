@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import tables
 from vitalscope.functions import mlp, network
+from vitalscope.functions.keyed import uniform
 from vitalscope.operators import prepare as prep
 from vitalscope.operators import train as trainer
 from vitalscope.operators.train import TrainConfig, train_network
@@ -130,6 +131,14 @@ def test_more_rows_make_longer_shards():
     assert trainer.shards_for(12_000_000, TrainConfig(n_shards=3)) == 3
 
 
+def test_stored_draws_give_the_same_split(spark):
+    rows = spark.range(3000).selectExpr("id as record_id", "int(id % 3) as label")
+    plain = prep.stratified_split(rows, "record_id", "label")
+    stored = prep.stratified_split(rows.withColumn("draw", uniform("split", "record_id")), "record_id", "label", draw="draw")
+    assert stored.columns == plain.columns
+    assert stored.count() == 3000 and stored.exceptAll(plain).isEmpty()
+
+
 def test_a_shard_of_many_batches_is_packed_as_one(spark):
     rows = spark.range(25_000).selectExpr("id as record_id", "double(id) as z", "int(id % 3) as label", "1.0d as weight")
     packed = trainer.shard_rows(rows, rows.limit(100).select("z", "label"), ["z"], 2, "float32")[0].collect()

@@ -100,8 +100,9 @@ def _cut_rows(drawn: DataFrame, key: str, label: str, test: Fraction, validation
     quotas = split_quotas(counts, label, test, validation).select(
         label, F.posexplode(F.array(F.col("test"), F.col("test") + F.col("validation"))).alias("_cut", "_at"))
     ends = buckets.withColumn("_end", F.sum("n").over(Window.partitionBy(label).orderBy("_b")))
-    wanted = ends.join(quotas, label).where("_at >= _end - n and _at < _end").select(
-        label, "_b", "_cut", (F.col("_at") - F.col("_end") + F.col("n") + 1).alias("_place"))
+    # Stored like the cuts, so that the rows need not be shuffled to meet a few buckets.
+    wanted = saved(ends.join(quotas, label).where("_at >= _end - n and _at < _end").select(
+        label, "_b", "_cut", (F.col("_at") - F.col("_end") + F.col("n") + 1).alias("_place")), "split-places")
     # Only the buckets that hold a cut are ranked.
     order = Window.partitionBy(label, "_b", "_cut").orderBy("_u", key)
     found = drawn.select(label, "_b", "_u", key).join(wanted, [label, "_b"]).withColumn(
@@ -113,7 +114,7 @@ def _cut_rows(drawn: DataFrame, key: str, label: str, test: Fraction, validation
 
 def stratified_split(df: DataFrame, key: str, label: str, tag: str = "split",
                      seed: int = DEFAULT_SEED, test: Fraction = Fraction(1, 5),
-                     validation: Fraction = Fraction(1, 8)) -> DataFrame:
+                     validation: Fraction = Fraction(1, 8), draw: str | None = None) -> DataFrame:
     """Add ``split`` (train / validation / test) keeping class shares.
 
     Within each class rows rank by ``(u(tag, key), key)`` (``key`` unique);
@@ -123,8 +124,9 @@ def stratified_split(df: DataFrame, key: str, label: str, tag: str = "split",
     and draw bucket, the buckets that hold a cut are ranked, and every row is
     compared with the two cut rows of its class.  Counts, quotas and cuts stay
     in tables, whatever the number of classes.  ``df`` is read three times, so it
-    should be a stored table or cheap to work out."""
-    drawn = df.where(F.col(label).isNotNull()).withColumn("_u", uniform(tag, key, seed)).withColumn(
+    should be a stored table or cheap to work out.  A stored table can hold
+    ``u(tag, key)`` in a column ``draw``, which is left out of the result."""
+    drawn = df.where(F.col(label).isNotNull()).withColumn("_u", F.col(draw) if draw else uniform(tag, key, seed)).withColumn(
         "_b", F.floor(F.col("_u") * F.lit(SPLIT_BUCKETS)).cast("int"))
     # Stored, so that Spark knows its size and sends it to the rows if it is small.
     cuts = saved(_cut_rows(drawn, key, label, test, validation), "split-cuts")
@@ -134,7 +136,7 @@ def stratified_split(df: DataFrame, key: str, label: str, tag: str = "split",
         return F.col(cut).isNull() | (row < F.col(cut))
 
     split = F.when(before("_test"), "test").when(before("_validation"), "validation").otherwise("train")
-    return drawn.join(cuts, label, "left").withColumn("split", split).select(*df.columns, "split")
+    return drawn.join(cuts, label, "left").withColumn("split", split).select(*[c for c in df.columns if c != draw], "split")
 
 
 def _literal_map(d: dict) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalscope.functions.keyed import uniform
 from vitalscope.operators import curate
 from vitalscope.operators.prepare import stratified_split
 from vitalscope.sources.storage import saved
@@ -37,8 +38,8 @@ def split_training_rows(spark: SparkSession, tables_dir: str, columns: list[str]
                         **kw) -> DataFrame:
     """Training rows with their stratified 70/10/20 ``split``; vitals are curated once."""
     cols = None if columns is None else list(dict.fromkeys(["record_id", *columns, LABEL]))
-    rows = saved(training_rows(spark, tables_dir, cols), "training-rows")
-    return stratified_split(rows, "record_id", LABEL, "split", **kw)
+    rows = saved(training_rows(spark, tables_dir, cols).withColumn("draw", uniform("split", "record_id")), "training-rows")
+    return stratified_split(rows, "record_id", LABEL, draw="draw", **kw)
 
 
 def earliest_requests(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from vitalscope.operators.profile import class_weights, split_summary
 from vitalscope.operators.score import predict_proba
 from vitalscope.operators.train import HISTORY_SCHEMA, TrainConfig, TrainResult, n_parameters, train_network
 from vitalscope.functions import mlp, network
+from vitalscope.functions.keyed import uniform
 from vitalscope.plans.common import training_rows
 from vitalscope.sources import model_store as store
 from vitalscope.sources.storage import output_path, path_exists, step_tables, write_table
@@ -91,11 +92,11 @@ def _trained(spark: SparkSession, tables_dir: str, config: TrainConfig, again: b
     """Folder of the run on the current rows.  A completed run is left as it is unless ``again`` is set."""
     with step_tables(spark) as step:
         # The curated rows feed the fingerprint, the class counts, the rank buckets and the split.
-        curated = step(training_rows(spark, tables_dir, ["record_id", *VITALS, LABEL]))
-        folder = run_folder(spark, tables_dir, curated, config)
+        curated = step(training_rows(spark, tables_dir, ["record_id", *VITALS, LABEL]).withColumn("draw", uniform("split", "record_id")))
+        folder = run_folder(spark, tables_dir, curated.drop("draw"), config)
         is_split = path_exists(spark, f"{folder}/split/_SUCCESS")
         if not is_split:
-            write_table(prep.stratified_split(curated, "record_id", LABEL, "split"), f"{folder}/split")
+            write_table(prep.stratified_split(curated, "record_id", LABEL, draw="draw"), f"{folder}/split")
         if again or not is_split or not path_exists(spark, f"{folder}/summary/_SUCCESS"):
             _train(spark, folder, config)
     return folder
